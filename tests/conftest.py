@@ -2,6 +2,9 @@ import os
 
 import pytest
 
+from tests.helpers import load, write_table
+from tests.odd_rows import odd_tables
+from tickerlake import schemas
 from tickerlake.session import get_session
 
 
@@ -19,12 +22,32 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(tmp_path_factory):
+    """The sample tables with the odd rows added."""
+    folder = tmp_path_factory.mktemp("tables")
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for name, rows in odd_tables().items():
+        write_table(folder, name, load(sample, name) + rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in schemas.TABLES:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def small_data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +24,14 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a crash at a chosen point of a job."""
+
+
+def stop(*_args, **_options):
+    raise Stopped
+
+
 def day(text):
     return date.fromisoformat(text)
 
@@ -33,20 +42,35 @@ def at(text):
 
 def arrow_table(name, records):
     """One of the input tables from dicts. Columns that a dict leaves out are null."""
-    fields = [field.split() for field in schemas.TABLES[name].split(",")]
-    return pa.Table.from_pylist(list(records), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
+    return pa.Table.from_pylist(list(records), _arrow_schema(schemas.TABLES[name]))
 
 
 def table(spark, name, records):
     return spark.createDataFrame(arrow_table(name, records), schemas.TABLES[name])
 
 
+def write_table(data_dir, name, records):
+    pq.write_table(arrow_table(name, records), f"{data_dir}/{name}.parquet")
+
+
 def load(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def dicts(frame):
-    return frame.toArrow().to_pylist()
+def dicts(rows):
+    return rows.toArrow().to_pylist()
+
+
+def evaluate(spark, function, values, kind="string"):
+    """A column function applied to each of the values."""
+    rows = spark.createDataFrame(pa.table({"value": pa.array(values, _ARROW_TYPES[kind])}), f"value {kind}")
+    return rows.select(function(rows.value).alias("result")).toArrow()["result"].to_pylist()
+
+
+def frame(spark, schema, rows):
+    """A DataFrame from tuples, for a schema of simple types."""
+    fields = _arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
 
 
 def run_sql(data_dir, statement):
@@ -56,9 +80,10 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame, data_dir, statement):
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+def assert_matches_sql(rows, data_dir, statement):
+    actual, expected = rows.toArrow(), run_sql(data_dir, statement)
+    got, wanted = ([(field.name, field.type) for field in result.schema] for result in (actual, expected))
+    assert got == wanted, f"got columns {got}, wanted {wanted}"
     assert_rows(actual.to_pylist(), expected.to_pylist())
 
 
@@ -72,8 +97,19 @@ def assert_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder):
+    """The visible files under a folder, each with a mark that changes when it is rewritten."""
+    paths = [path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file()]
+    visible = [path for path in paths if not any(part.startswith((".", "_")) for part in path.parts)]
+    return {str(path): (Path(folder) / path).stat().st_mtime_ns for path in visible}
+
+
+def _arrow_schema(schema):
+    return pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(","))])
 
 
 def _listed(rows):

@@ -128,10 +128,17 @@ def _decode_entities(value: Column, in_attribute: bool = False) -> Column:
     bare_name = f"(?:{_NAMES_WITHOUT_SEMICOLON})" + (r"(?![=\p{Alnum}])" if in_attribute else "")
     token = rf"[^&]++|&(?:#\d++;?|#[xX]\p{{XDigit}}++;?|\p{{Alnum}}++;|{bare_name})?"
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
+
+    def by_name(piece: Column) -> Column:
+        # An unknown name may still start with one of the old names that need no semicolon.
+        names = F.array(piece, F.regexp_extract(piece, f"^&{bare_name}", 0))
+        readings = F.transform(names, lambda name: F.concat(named[name], F.substr(piece, F.length(name) + 1)))
+        return F.coalesce(F.get(F.array_compact(readings), 0), piece)
+
     decoded = F.transform(
         F.regexp_extract_all(value, F.lit(token), 0),
         lambda piece: F.when(piece.startswith("&#"), let(_code_point(piece), _character))
-        .when(piece.startswith("&"), F.coalesce(named[piece], piece))
+        .when(piece.startswith("&"), by_name(piece))
         .otherwise(piece),
     )
     return F.when(value.contains("&"), F.array_join(decoded, "")).otherwise(value)

@@ -1,16 +1,15 @@
 """Sectors learned from business summaries, for the profiles that lack one."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.sources.scratch import materialize
 
-# The model holds one weight per sector and word hash, so these two bound its size at 250 MB.
+# The model holds one weight per sector and word, so these two bound its size at 250 MB.
 MAX_SECTORS = 500
-_WORD_HASHES = 2**16
+VOCABULARY_SIZE = 2**16
 _TEST_EVERY = 5
 
 
@@ -34,8 +33,7 @@ def classify_sectors(profiles: DataFrame) -> DataFrame:
     if len(sectors) < 2:
         predicted = F.lit(sectors[0] if sectors else None).cast("string")
     else:
-        labelled = training.withColumn("label", F.array_position(F.lit(sectors), F.col("sector")) - 1.0)
-        described = _classifier().fit(labelled).transform(described)
+        described = _predict(described, sectors)
         predicted = F.get(F.lit(sectors), F.col("prediction").cast("int"))
     return described.select("symbol", "sector", "split", predicted.alias("predicted_sector"))
 
@@ -47,11 +45,22 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     return tested.agg(F.count("*").alias("test_profiles"), F.avg(correct).alias("accuracy"))
 
 
-def _classifier() -> Pipeline:
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_HASHES, binary=True),
-            NaiveBayes(smoothing=0.01),
-        ]
+def _predict(described: DataFrame, sectors: list[str]) -> DataFrame:
+    """Add ``prediction``, the position in ``sectors`` of the most likely one."""
+    is_training = F.col("split") == "train"
+    tokenizer = RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
+    tokenized = tokenizer.transform(described)
+    # Hashed words would not do: smoothing all the unused hashes drowns the evidence for small sectors.
+    # Ties are broken by the word, which CountVectorizer would leave to chance.
+    common_words = (
+        tokenized.where(is_training)
+        .select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"), "word")
+        .take(VOCABULARY_SIZE)
     )
+    vocabulary = [row.word for row in common_words] or [""]
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(tokenized)
+    label = F.array_position(F.lit(sectors), F.col("sector")) - 1.0
+    return NaiveBayes().fit(counted.where(is_training).withColumn("label", label)).transform(counted)

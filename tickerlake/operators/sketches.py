@@ -69,8 +69,9 @@ def frequent_symbols(prices: DataFrame, share: float = 0.002) -> DataFrame:
         prices.select("symbol", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(symbol, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        # With a grouping key, no input gives no row instead of an empty sketch, which Spark cannot merge.
+        .groupBy(F.lit(True).alias("everything"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_records"))
-        .where(F.col("total_records") > 0)
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("symbol", "records"), "total_records")
         .where(F.col("records") >= 0.75 * share * F.col("total_records"))
     )
