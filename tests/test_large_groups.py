@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, dicts, frame
+from tests.helpers import assert_rows, dicts, frame, physical_plan
 from tickerlake.operators import joins
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.medians import exact_median
@@ -37,6 +37,22 @@ def skewed_sides(spark):
     return frame(spark, "a string, x int", left), frame(spark, "b string, y int", right)
 
 
+def test_rows_joined_to_their_own_totals_are_split(spark, many_partitions, settings):
+    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    settings({f"spark.sql.adaptive.{key}": value for key, value in adaptive.items()})
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 80_000, 1, 16).select(key, F.sha1(F.col("id").cast("string")))
+    totals = rows.groupBy("key").count()
+
+    def is_split(joined):
+        result = joined.groupBy("key", "count").agg(F.max(rows[1]))
+        result.collect()
+        return "skew=true" in physical_plan(result)
+
+    assert not is_split(rows.join(totals, "key"))
+    assert is_split(joins.splittable_join(rows, totals, ["key"]))
+
+
 @pytest.mark.parametrize("how", ["full_outer", "left", "inner"])
 def test_spread_join_equals_the_plain_join(spark, how):
     left, right = skewed_sides(spark)

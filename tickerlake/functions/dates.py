@@ -13,21 +13,14 @@ _TIME_TEXT = r"^\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1
 
 def read_day(text: Column) -> Column:
     """The day that ``yyyy``, ``yyyy-m`` or ``yyyy-m-d`` names, ignoring any time; else null."""
-    return F.when(_starts_with_year(text) | text.rlike(_DAY_TEXT), text.try_cast("date"))
+    # The cast also takes signed and longer years. Usual text can skip the slow pattern that excludes them.
+    has_plain_year = (text >= "1") & (F.substring(text, 5, 1) == "-")
+    return F.when(has_plain_year | text.rlike(_DAY_TEXT), text.try_cast("date"))
 
 
 def read_time(text: Column) -> Column:
     """A day alone or with ``HH:mm:ss`` and up to six fraction digits; else null."""
-    ends_in_microseconds = (F.octet_length(text) == 26) & (
-        F.rtrim(F.substring(text, 20, 7), F.lit("0123456789")) == "."
-    )
-    readable = (_starts_with_year(text) & ends_in_microseconds) | text.rlike(_TIME_TEXT)
-    return F.when(readable, text.try_cast("timestamp_ntz"))
-
-
-def _starts_with_year(text: Column) -> Column:
-    """A shortcut past the patterns, which cost twice as much as the cast that checks the rest."""
-    return (text >= "1") & (F.substring(text, 5, 1) == "-")
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def format_bar_time(time: Column) -> Column:

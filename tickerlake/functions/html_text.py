@@ -28,7 +28,7 @@ _MARKUP = (
     rf"|/?[a-z]{_ATTRIBUTES}>?"
     r"|[!?][^>]*+>?)"
 )
-_OUTER_SPACE = r"(?U)^\s++|\s(?<!\s\s)\s*+\z"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Spark searches a map from its start, so the entities that old HTML already had come first.
 _ENTITY_NAMES = sorted(html5, key=lambda name: name2codepoint.get(name.rstrip(";"), 0x110000))
@@ -78,7 +78,7 @@ def text(fragment: Column) -> Column:
 
 def strip(value: Column) -> Column:
     """Remove outer Unicode white space. ``trim`` would leave line breaks and no-break spaces."""
-    return F.regexp_replace(value, _OUTER_SPACE, "")
+    return F.btrim(value, F.lit(_WHITE_SPACE))
 
 
 def _find_all(fragment: Column, pattern: str) -> Column:

@@ -10,6 +10,7 @@ from tickerlake.functions.slots import FILINGS, PRICES
 from tickerlake.jobs.raw_zone import read_records
 from tickerlake.operators import coverage
 from tickerlake.operators.combine import combine
+from tickerlake.operators.joins import splittable_join
 from tickerlake.sources import combined_table
 from tickerlake.sources.scratch import materialize
 
@@ -64,4 +65,5 @@ def check_monthly_counts(summary: DataFrame, expected: DataFrame) -> None:
 def look_up(location: str, watchlist: DataFrame, first: date, last: date) -> DataFrame:
     """The monthly table's rows for the ``symbol`` values of a watchlist, from ``first`` to ``last``."""
     in_range = combined_table.read_date_range(watchlist.sparkSession, location, first, last)
-    return in_range.join(watchlist.select(F.col("symbol").alias("ticker")).distinct(), "ticker", "left_semi")
+    tickers = watchlist.select(F.col("symbol").alias("ticker")).distinct()
+    return splittable_join(in_range, tickers, ["ticker"], "left_semi")

@@ -1,28 +1,24 @@
 """A combined table that follows new raw records without being rebuilt."""
 
 import logging
-import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions.dates import read_day
-from tickerlake.operators.combine import combine
+from tickerlake.operators.combine import filing_side, join_sides, price_side, with_ticker_and_source
 from tickerlake.sources import files
 from tickerlake.sources.partitioned import write_partitioned
-from tickerlake.sources.tables import no_rows, read_stored
+from tickerlake.sources.tables import no_rows, read_stored, store
 
 log = logging.getLogger(__name__)
 
-Partition = tuple[date | None, bool]
-
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """The combined table under ``<location>/table``, beside the raw records that it was made from.
+    """The combined table under ``<location>/table``, beside the typed records that it was made from.
 
     Repeated records count, so an increment is known by its name and not by its rows. Its records are
     kept under that name, and the partitions that they affect are then computed anew from all kept
@@ -37,78 +33,66 @@ class IncrementalTable:
     grain: str = "month"
 
     def read(self) -> DataFrame:
-        return self._stored().select(*schemas.COMBINED_COLUMNS)
-
-    def apply(self, name: str, prices: DataFrame, filings: DataFrame) -> list[Partition]:
-        """Add one increment of raw records, and return the partitions that were rewritten."""
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
-            raise ValueError(f"An increment's name must be usable as a folder name, unlike {name!r}")
-        applied = f"{self.location}/applied/{name}"
-        if files.exists(self.spark, applied):
+        return read_stored(self.spark, f"{self.location}/table", schemas.COMBINED)
+
+    def apply(self, name: str, prices: DataFrame, filings: DataFrame) -> bool:
+        """Add one increment of raw records. Returns false if one of that name was applied before."""
+        files.require_plain_name(name)
+        applied = files.children(self.spark, f"{self.location}/applied")
+        if name in applied:
             log.info("Increment %s has already been applied", name)
-            return []
-        self._keep("raw_prices", name, prices.withColumn("day", F.col("fetch_date")))
-        self._keep("raw_filings", name, filings.withColumn("day", read_day(F.col("filing_date"))))
-        all_prices, all_filings = self._kept("raw_prices"), self._kept("raw_filings")
-        affected = self._affected(name, all_prices, all_filings)
-        self._rewrite(affected, all_prices, all_filings)
-        files.touch(self.spark, applied)
-        log.info("Increment %s rewrote %d partitions", name, len(affected))
-        return affected
-
-    def _affected(self, name: str, prices: DataFrame, filings: DataFrame) -> list[Partition]:
-        key, is_new = ["symbol", "day"], F.col("increment") == name
-        filing_keys = filings.groupBy(*key).agg(F.max(is_new).alias("is_new"))
-        new_filing_keys = filing_keys.where("is_new")
-        gains_prices = (
-            prices.where(is_new)
-            .select(*key)
-            .distinct()
-            .join(filing_keys, key, "left")
-            .select("day", F.col("is_new").isNotNull().alias("has_filing"))
-        )
-        gains_filings = new_filing_keys.select("day", F.lit(True))
-        loses_prices = (
-            self._stored()
-            .where(~F.col("has_filing"))
-            .select(F.col("ticker").alias("symbol"), F.col("date").alias("day"))
-            .distinct()
-            .join(new_filing_keys, key, "left_semi")
-            .select("day", F.lit(False))
+            return False
+        all_prices = self._keep("prices", name, price_side(prices))
+        all_filings = self._keep("filings", name, filing_side(filings))
+        periods = _affected_periods(all_prices, all_filings, is_new=~F.col("increment").isin(applied))
+        self._rewrite(periods, all_prices, all_filings)
+        files.touch(self.spark, f"{self.location}/applied/{name}")
+        return True
+
+    def _keep(self, side: str, name: str, records: DataFrame) -> DataFrame:
+        """Store one side of an increment, and return that side of all increments."""
+        folder = f"{self.location}/{side}"
+        kept = store(records.withColumn("period", F.trunc("date", self.grain)), f"{folder}/increment={name}")
+        return read_stored(self.spark, folder, f"{kept.schema.toDDL()}, increment string")
+
+    def _rewrite(self, periods: list[Row], prices: DataFrame, filings: DataFrame) -> None:
+        with_filing = _period_in([row.period for row in periods if row.with_filing_changes])
+        price_only = _period_in([row.period for row in periods if row.price_only_changes])
+        sides = [side.where(with_filing | price_only).drop("period", "increment") for side in (prices, filings)]
+        rows = (
+            with_ticker_and_source(join_sides(*sides))
+            .withColumns({"has_filing": F.col("filing_ticker").isNotNull(), "period": F.trunc("date", self.grain)})
+            .where(F.when(F.col("has_filing"), with_filing).otherwise(price_only))
+            .select(*schemas.COMBINED_COLUMNS, "has_filing", "period")
         )
-        changes = gains_prices.union(gains_filings).union(loses_prices)
-        return [tuple(row) for row in changes.select(self._period("day"), "has_filing").distinct().collect()]
-
-    def _rewrite(self, partitions: list[Partition], prices: DataFrame, filings: DataFrame) -> None:
-        key = ["symbol", "day"]
-        for has_filing in (True, False):
-            periods = [period for period, flag in partitions if flag == has_filing]
-            if not periods:
-                continue
-            wanted = self._period("day").isin(periods) | (F.col("day").isNull() & F.lit(None in periods))
-            filing_keys = filings.where(wanted).select(*key).distinct()
-            own_prices = prices.where(wanted).join(filing_keys, key, "left_semi" if has_filing else "left_anti")
-            own_filings = filings.where(wanted & F.lit(has_filing))
-            folder = f"{self.location}/table/has_filing={str(has_filing).lower()}"
-            rows = combine(own_prices, own_filings).withColumn("period", self._period("date"))
-            write_partitioned(rows, folder, ["period"], ["ticker", "date"], replace="partitions")
-            if not has_filing:
-                self._empty_drained(folder, periods, own_prices)
-
-    def _empty_drained(self, folder: str, periods: list[date], unpaired_prices: DataFrame) -> None:
-        """Overwriting skips a partition that gets no rows, as when all its prices have found a filing."""
-        filled = {row[0] for row in unpaired_prices.select(self._period("day")).distinct().collect()}
-        for period in set(periods) - filled:
-            no_rows(self.spark, schemas.COMBINED).write.parquet(f"{folder}/period={period}", "overwrite")
-
-    def _keep(self, table: str, name: str, records: DataFrame) -> None:
-        records.write.parquet(f"{self.location}/{table}/increment={name}", "overwrite")
-
-    def _kept(self, table: str) -> DataFrame:
-        return read_stored(self.spark, f"{self.location}/{table}", f"{schemas.TABLES[table]}, day date, increment string")
-
-    def _stored(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.location}/table", f"{schemas.COMBINED}, has_filing boolean, period date")
-
-    def _period(self, day: str) -> Column:
-        return F.trunc(day, self.grain)
+        table = f"{self.location}/table"
+        write_partitioned(rows, table, ["has_filing", "period"], ["ticker", "date"], replace="partitions")
+        # Overwriting skips a partition that gets no rows, as when all its prices have found a filing.
+        for row in periods:
+            if row.price_only_changes and not row.price_only_remains:
+                store(no_rows(self.spark, schemas.COMBINED), f"{table}/has_filing=false/period={row.period}")
+
+
+def _affected_periods(prices: DataFrame, filings: DataFrame, is_new: Column) -> list[Row]:
+    """One row per period with new records, saying which of its two partitions they change."""
+    key, is_price = ["period", "ticker", "date"], F.col("is_price")
+    records = prices.select(*key, "increment", F.lit(True).alias("is_price")).union(
+        filings.select(*key, "increment", F.lit(False))
+    )
+    keys = records.groupBy(*key).agg(
+        F.bool_or(is_new).alias("touched"),
+        F.bool_or(is_price).alias("has_price"),
+        F.bool_or(~is_price).alias("has_filing"),
+        F.bool_or(~is_price & ~is_new).alias("had_filing"),
+    )
+    periods = keys.groupBy("period").agg(
+        F.expr("bool_or(touched AND has_filing) AS with_filing_changes"),
+        F.expr("bool_or(touched AND has_price AND NOT had_filing) AS price_only_changes"),
+        F.expr("bool_or(has_price AND NOT has_filing) AS price_only_remains"),
+    )
+    return periods.where("with_filing_changes OR price_only_changes").collect()
+
+
+def _period_in(periods: list[date | None]) -> Column:
+    dated = F.col("period").isin([period for period in periods if period])
+    return dated | F.col("period").isNull() if None in periods else dated

@@ -12,6 +12,7 @@ from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages, rejected_p
 from tickerlake.operators.prices import check_bars
 from tickerlake.operators.profiles import company_profiles
 from tickerlake.operators.requests import FILING_JOB, PRICE_JOB, only_requested, parse_requests, work_items
+from tickerlake.sources import files
 from tickerlake.sources.raw_zone import write_slots
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.tables import read_stored, store
@@ -71,6 +72,7 @@ def screen_bars(bars: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
     """
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     checked = check_bars(bars.distinct()).withColumn("verdict", verdict)
+    files.require_output_folder(bars.sparkSession, location, "verdict=")
     checked.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", partitionBy="verdict")
     stored = read_stored(bars.sparkSession, location, checked.schema)
     return (

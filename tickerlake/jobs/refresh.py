@@ -18,8 +18,12 @@ COVERAGE_BY_SOURCE = """
 
 
 def refresh_catalog(spark: SparkSession, location: str, table: str = TABLE_NAME) -> catalog.Refresh:
-    """Bring the catalog's entry for the combined table in line with its folder."""
-    return catalog.refresh_table(spark, table, location, BY_TICKER_DAY, schemas.COMBINED)
+    """Bring the catalog's entry for the combined table in line with its folder.
+
+    Partitions that a rebuild left without files are logged beside the table, in ``<location>_vanished``.
+    """
+    vanished_log = f"{location.rstrip('/')}_vanished"
+    return catalog.refresh_table(spark, table, location, BY_TICKER_DAY, schemas.COMBINED, vanished_log)
 
 
 def refresh_all(

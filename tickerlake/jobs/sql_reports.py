@@ -1,7 +1,6 @@
 """SQL reports over the catalog's tables, each stored as its own result."""
 
 import logging
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from tickerlake.sources import files
 from tickerlake.sources.combined_table import TABLE_NAME
 from tickerlake.sources.sql_results import write_result
 
@@ -40,13 +40,13 @@ def run_reports(
     A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here.
     """
     for name in statements:
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
-            raise ValueError(f"A report's name must be usable as a folder name, unlike {name!r}")
+        files.require_plain_name(name)
     outcomes = []
     for name, statement in statements.items():
         location = f"{output_dir}/{name}"
         try:
-            write_result(spark.sql(statement, {"table": table}), location)
+            with files.batched_listing(spark):
+                write_result(spark.sql(statement, {"table": table}), location)
         except (PySparkException, Py4JJavaError) as error:
             log.error("Report %s failed: %s", name, error)
             outcomes.append(ReportOutcome(name, error=str(error)))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import read_day, read_time
 from tickerlake.functions.numbers import whole_number
 from tickerlake.operators.joins import ROWS_PER_CELL, spread_join
-from tickerlake.operators.ranking import first_rows, latest_per_key
+from tickerlake.operators.ranking import latest_per_key, top_per_key
 from tickerlake.schemas import COMBINED_COLUMNS, PRICE_COLUMNS
+from tickerlake.sources.scratch import materialize
 
 # The values of data_source: the price feed, the filing feed, or neither.
 PRICE_SOURCE = "yahoo"
@@ -37,12 +38,7 @@ def combine(
         prices = _without_refetches(prices, read_day(F.col("date")))
         filings = _without_refetches(filings, F.col("filing_url"))
     joined = join_sides(price_side(prices, date_source), filing_side(filings), rows_per_cell)
-    return joined.withColumns(
-        {
-            "ticker": F.coalesce("price_ticker", "filing_ticker") if coalesce_ticker else F.col("price_ticker"),
-            "data_source": data_source(F.col("close"), F.col("filing_type")),
-        }
-    ).select(*COMBINED_COLUMNS)
+    return with_ticker_and_source(joined, coalesce_ticker).select(*COMBINED_COLUMNS)
 
 
 def join_sides(prices: DataFrame, filings: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
@@ -88,34 +84,37 @@ def filing_side(filings: DataFrame) -> DataFrame:
     )
 
 
-def data_source(close: Column, filing_type: Column) -> Column:
-    """Which feed a combined row is credited to. A row that has both counts as a price."""
-    return F.when(close.isNotNull(), PRICE_SOURCE).when(filing_type.isNotNull(), FILING_SOURCE).otherwise(UNKNOWN_SOURCE)
+def with_ticker_and_source(joined: DataFrame, coalesce_ticker: bool = False) -> DataFrame:
+    """Complete the combined columns. ``data_source`` credits a row that has both feeds to the prices."""
+    ticker = F.coalesce("price_ticker", "filing_ticker") if coalesce_ticker else F.col("price_ticker")
+    source = (
+        F.when(F.col("close").isNotNull(), PRICE_SOURCE)
+        .when(F.col("filing_type").isNotNull(), FILING_SOURCE)
+        .otherwise(UNKNOWN_SOURCE)
+    )
+    return joined.withColumns({"ticker": ticker, "data_source": source})
 
 
 def preview(prices: DataFrame, filings: DataFrame, count: int = 5) -> DataFrame:
     """The first rows of both inputs and of their combination, by ticker, date, close and URL."""
-    shown = ["ticker", "date", "close", "filing_url"]
-    first_prices = first_rows(price_side(prices).select(*shown[:3]), shown[:3], count)
-    all_filings = filing_side(filings).select("ticker", "date", "filing_url")
+    key, shown = ["ticker", "date"], ["ticker", "date", "close", "filing_url"]
+    order = [F.asc_nulls_last(column) for column in shown]
+
+    def first_rows(rows: DataFrame, dataset: str) -> DataFrame:
+        return rows.select(F.lit(dataset).alias("dataset"), *shown).orderBy(*order).limit(count)
+
+    price_rows = price_side(prices).withColumn("filing_url", F.lit(None).cast("string"))
+    filing_rows = filing_side(filings).withColumn("close", F.lit(None).cast("double"))
+    first_prices = materialize(first_rows(price_rows, "prices"), "preview")
     # Every price gives at least one combined row, and unpaired filings sort last. So the first combined
     # rows come from the first prices, and from unpaired filings only if those are all the prices.
-    few_prices = F.broadcast(first_prices.drop("place").withColumn("priced_ticker", F.col("ticker")))
-    filing_rows = all_filings.join(few_prices, ["ticker", "date"], "left")
-    paired_keys = filing_rows.where(F.col("priced_ticker").isNotNull()).select("ticker", "date").distinct()
-    combined = filing_rows.unionByName(
-        few_prices.join(paired_keys, ["ticker", "date"], "left_anti"), allowMissingColumns=True
-    ).select(F.col("priced_ticker").alias("ticker"), *shown[1:])
-    return (
-        first_rows(combined, shown, count)
-        .withColumn("dataset", F.lit("combined"))
-        .unionByName(first_prices.withColumn("dataset", F.lit("prices")), allowMissingColumns=True)
-        .unionByName(
-            first_rows(all_filings, all_filings.columns, count).withColumn("dataset", F.lit("filings")),
-            allowMissingColumns=True,
-        )
-        .select("dataset", "place", *shown)
-    )
+    few = first_prices.select(*key, "close", F.col("ticker").alias("price_ticker"))
+    with_filing = filing_rows.select(*key, "filing_url").join(F.broadcast(few), key, "left")
+    paired_keys = with_filing.where(F.col("price_ticker").isNotNull()).select(*key).distinct()
+    combined = with_filing.unionByName(few.join(paired_keys, key, "left_anti"), allowMissingColumns=True)
+    first_combined = first_rows(combined.withColumn("ticker", F.col("price_ticker")), "combined")
+    together = first_prices.union(first_rows(filing_rows, "filings")).union(first_combined)
+    return top_per_key(together, ["dataset"], order, count).select("dataset", "place", *shown)
 
 
 def _without_refetches(records: DataFrame, subject: Column) -> DataFrame:

@@ -7,6 +7,7 @@ grows with the logarithm of a chain's length, and the number of edges never grow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import splittable_join
 from tickerlake.sources.scratch import materialize
 
 
@@ -29,14 +30,14 @@ def _smallest_neighbour(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of every node to its smallest neighbour."""
-    joined = edges.join(_smallest_neighbour(edges, "low"), "low", "left")
+    joined = splittable_join(edges, _smallest_neighbour(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_smallest_neighbour(edges, "high"), "high")
+    joined = splittable_join(edges, _smallest_neighbour(edges, "high"), ["high"])
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 

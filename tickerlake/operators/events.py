@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.filings import ANNUAL_REPORT, FILING, QUARTERLY_REPORT
 from tickerlake.operators.history import BAR, by_day, with_returns
-from tickerlake.operators.joins import as_of_join, days_leading_to
+from tickerlake.operators.joins import as_of_join, days_leading_to, splittable_join
 
 MAX_DAYS_TO_TRADING = 7
 
@@ -20,7 +20,7 @@ def with_filing_days(bars: DataFrame, within: int = MAX_DAYS_TO_TRADING) -> Data
 def next_trading_day(filings: DataFrame, bars: DataFrame, within: int = MAX_DAYS_TO_TRADING) -> DataFrame:
     """Each filing with the first bar on or after its day, if one follows within so many days."""
     waiting = with_filing_days(bars.select(*BAR, "close"), within)
-    return filings.join(waiting, ["symbol", "filing_date"], "left").select(
+    return splittable_join(filings, waiting, ["symbol", "filing_date"], "left").select(
         *FILING,
         "filing_type",
         "filing_date",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import read_day, read_time
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.history import RECORD_RECENCY
-from tickerlake.operators.joins import as_of_join
+from tickerlake.operators.joins import as_of_join, splittable_join
 from tickerlake.operators.ranking import latest, latest_per_key, top_per_key
 
 FILING = ("symbol", "filing_url")
@@ -92,7 +92,7 @@ def amendment_links(filings: DataFrame) -> DataFrame:
         F.min("filing_url").alias("original_url"), F.col("filing_date").alias("original_date")
     )
     links = as_of_join(amendments.select(*keys, "filing_date").distinct(), originals, keys, "filing_date")
-    return amendments.join(links, [*keys, "filing_date"]).select(
+    return splittable_join(amendments, links, [*keys, "filing_date"]).select(
         *FILING,
         "filing_type",
         "filing_date",
@@ -106,8 +106,7 @@ def discovery_lag(records: DataFrame) -> DataFrame:
     followed = records.groupBy("symbol").agg(F.min("fetch_date").alias("followed_since"))
     lag, filings = F.col("lag"), F.col("count")
     return (
-        filing_index(records)
-        .join(followed, "symbol")
+        splittable_join(filing_index(records), followed, ["symbol"])
         .where(F.col("filing_date") >= F.col("followed_since"))
         # Lags are whole days, so the median below sees a short histogram and not the filings.
         .groupBy("filing_type", F.datediff("first_seen", "filing_date").alias("lag"))
@@ -151,9 +150,9 @@ def issuer_groups(records: DataFrame) -> DataFrame:
         .agg(F.min("symbol").alias("smallest"), F.count("*").alias("symbols"))
         .where(F.col("symbols") > 1)
     )
-    followers = connected_components(listed.join(shared, "filing_url").select("symbol", "smallest"))
+    followers = connected_components(splittable_join(listed, shared, ["filing_url"]).select("symbol", "smallest"))
     sizes = followers.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    members = followers.join(sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
+    members = splittable_join(followers, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     return (
         records.select("symbol")
         .distinct()

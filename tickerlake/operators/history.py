@@ -99,35 +99,31 @@ def intraday_changes(prices: DataFrame) -> DataFrame:
     )
 
 
-def period_bars(asks: DataFrame, bars: DataFrame, asks_per_task: int = 5_000) -> DataFrame:
+def period_bars(asks: DataFrame, bars: DataFrame, asks_per_task: int = 1_000) -> DataFrame:
     """For each row with a ``symbol``, an ``as_of`` day and a ``period``, the daily bars in that period.
 
     ``5d`` means the last five bars up to that day, however old; ``3mo`` and ``1y`` mean calendar months
     and years. Any other period covers nothing. Returns start afresh in each period.
     """
     asks = asks.where(F.col("period").rlike(r"^\d{1,3}(d|mo|y)\z"))
-    series = bars.groupBy(F.col("symbol").alias("series_symbol")).agg(
-        F.sort_array(F.collect_list(F.struct("date", "close"))).alias("series")
-    )
-    after = F.col("after")
-
-    def with_return(bar: Column, position: Column) -> Column:
-        return bar.withField("daily_return", percent_change(bar.close, F.get("covered", position - 1).close))
-
-    return (
-        spread_lookup(asks, series, {"symbol": "series_symbol"}, asks_per_task)
-        .withColumn("known", F.filter("series", lambda bar: bar.date <= F.col("as_of")))
-        .withColumn("after", _day_before_period(F.col("period"), F.col("as_of"), F.col("known")))
-        .withColumn("covered", F.filter("known", lambda bar: after.isNull() | (bar.date > after)))
-        .select(*asks.columns, F.inline(F.transform("covered", with_return)))
-    )
+    values = ("date", "close", "daily_return")
+    in_order = F.sort_array(F.collect_list(F.struct(*values)))
+    series = with_returns(bars).groupBy("symbol").agg(*[in_order[name].alias(name) for name in values])
+    length = F.regexp_extract("period", r"\d+", 0).cast("int")
+    months = F.when(F.col("period").endswith("y"), 12 * length).otherwise(length)
+    known, covered = F.col("known"), F.col("covered")
 
+    def bars_up_to(day: str) -> Column:
+        return F.size(F.filter("date", lambda date: date <= F.col(day)))
 
-def _day_before_period(period: Column, as_of: Column, known: Column) -> Column:
-    """The last day that a period leaves out; null if it covers all known bars."""
-    length = F.regexp_extract(period, r"\d+", 0).cast("int")
+    in_period = F.arrays_zip(*[F.slice(name, known - covered + 1, covered).alias(name) for name in values])
     return (
-        F.when(period.endswith("d"), F.get(known, F.size(known) - length - 1).date)
-        .when(period.endswith("mo"), F.add_months(as_of, -length))
-        .otherwise(F.add_months(as_of, -12 * length))
+        spread_lookup(asks, series.withColumnRenamed("symbol", "owner"), {"symbol": "owner"}, asks_per_task)
+        .withColumns({"known": bars_up_to("as_of"), "day_before": F.add_months("as_of", -months)})
+        .withColumn(
+            "covered",
+            F.when(F.col("period").endswith("d"), F.least(length, known)).otherwise(known - bars_up_to("day_before")),
+        )
+        .select(*asks.columns, F.posexplode(in_period).alias("position", "bar"))
+        .select(*asks.columns, "bar.date", "bar.close", F.when(F.col("position") > 0, F.col("bar.daily_return")).alias("daily_return"))
     )

@@ -2,18 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.numbers import bucket_of
-
 ROWS_PER_CELL = 250_000
 # The bound on the broadcast list of busy keys. Keys beyond it are joined in one piece.
 MAX_BUSY_KEYS = 100_000
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A many-to-one equi-join whose large keys adaptive execution can split.
+
+    Spark leaves a skewed join whole if it shares its shuffle with an aggregate before or after it, as when
+    rows are joined to their own totals. A hash as one more key gives the join a shuffle of its own.
+    """
+    key_hash = F.xxhash64(*keys)
+    joined = rows.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), ["_hash", *keys], how)
+    return joined.drop("_hash")
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str, rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
@@ -38,16 +47,13 @@ def spread_lookup(rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], row
 
 
 def _join_in_cells(left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str, grids: DataFrame) -> DataFrame:
-    grids = F.broadcast(grids)
-    conditions = [F.col(one) == F.col(other) for one, other in on.items()]
-    conditions += [F.col("_left_own") == F.col("_right_other"), F.col("_left_other") == F.col("_right_own")]
-    joined = _place_in_cells(left, list(on), grids, "left", "right").join(
-        _place_in_cells(right, list(on.values()), grids, "right", "left"), conditions, how
-    )
+    left_cells = _place_in_cells(left, list(on), grids, "left", "right")
+    right_cells = _place_in_cells(right, list(on.values()), grids, "right", "left")
+    conditions = [F.col(one) == F.col(other) for one, other in {**on, "_left_cell": "_right_cell"}.items()]
     # A row whose key has partners is not unmatched just because none of them fell into its cell.
-    paired = F.col("_left_own").isNotNull() & F.col("_right_own").isNotNull()
-    has_partners = F.coalesce("_left_has_partners", "_right_has_partners", F.lit(False))
-    return joined.where(paired | ~has_partners).select(*left.columns, *right.columns)
+    is_pair = F.col("_left_cell") == F.col("_right_cell")
+    may_be_unmatched = F.coalesce("_left_cell", "_right_cell") >= 0
+    return left_cells.join(right_cells, conditions, how).where(may_be_unmatched | is_pair).drop("_left_cell", "_right_cell")
 
 
 def _busy_key_grids(left: DataFrame, right: DataFrame, on: Mapping[str, str], rows_per_cell: int) -> DataFrame:
@@ -76,20 +82,23 @@ def _busy_key_grids(left: DataFrame, right: DataFrame, on: Mapping[str, str], ro
 
 
 def _place_in_cells(rows: DataFrame, keys: Sequence[str], grids: DataFrame, side: str, other: str) -> DataFrame:
+    """Add the cell of each row or copy: 0 for an ordinary key, and negative for a busy one with partners."""
     # The input partition separates exact copies. Unlike a random number it is the same in a retried task.
-    identity = [*rows.columns, F.spark_partition_id()]
-    has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    # A row with a null key matches nothing, so it may go anywhere.
-    parts = F.when(has_key, F.col(f"_{side}_parts")).otherwise(2**30)
+    identity = F.hash(*rows.columns, F.spark_partition_id())
+    part = {side: F.pmod(identity, F.col(f"_{side}_parts")), other: F.col("_copy")}
+    place = part["left"].cast("bigint") * F.col("_right_parts") + part["right"]
+    cell = (
+        F.when(F.col("_has_partners"), -1 - place)
+        .when(~F.col("_has_partners"), place)
+        # A row with a null key matches nothing, so it may go anywhere.
+        .when(reduce(or_, [F.col(key).isNull() for key in keys]), F.abs(identity.cast("bigint")))
+        .otherwise(0)
+    )
+    is_listed = [F.col(key) == F.col(f"_key_{position}") for position, key in enumerate(keys)]
     return (
-        rows.join(grids, [F.col(key) == F.col(f"_key_{position}") for position, key in enumerate(keys)], "left")
-        .withColumn(f"_{side}_own", F.when(parts > 1, bucket_of(parts, *identity)).otherwise(0))
-        .select(
-            *rows.columns,
-            f"_{side}_own",
-            F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_parts", F.lit(1)) - 1)).alias(f"_{side}_other"),
-            F.col("_has_partners").alias(f"_{side}_has_partners"),
-        )
+        rows.join(F.broadcast(grids), is_listed, "left")
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)))
+        .select(*rows.columns, cell.alias(f"_{side}_cell"))
     )
 
 

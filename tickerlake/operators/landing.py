@@ -7,7 +7,7 @@ from tickerlake.functions.dates import format_fetch_time
 from tickerlake.functions.json_text import write_records
 from tickerlake.functions.slots import FILINGS, PRICES, Zone
 from tickerlake.operators.pages import FILING_FIELDS, with_filings
-from tickerlake.operators.prices import FETCH, normalize_bars, with_fetch_returns
+from tickerlake.operators.prices import FETCH, distinct_bars, normalize_bars, with_fetch_returns
 from tickerlake.operators.ranking import latest_per_key
 
 
@@ -17,14 +17,14 @@ def with_slot(answers: DataFrame, zone: Zone) -> DataFrame:
 
 
 def surviving_bars(bars: DataFrame) -> DataFrame:
-    """The bars of the latest fetch in each hourly slot."""
+    """The distinct bars of the latest fetch in each hourly slot."""
     survivors = (
         with_slot(bars, PRICES)
         .groupBy(*PRICES.keys)
         .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("fetch"))
         .select("symbol", "fetch.*")
     )
-    return bars.join(survivors, list(FETCH), "left_semi")
+    return distinct_bars(bars).join(survivors, list(FETCH), "left_semi")
 
 
 def surviving_pages(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import splittable_join
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -24,7 +26,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
     group = Window.partitionBy(*keys)
     up_to, half = F.col("up_to"), F.col("total") / 2
     return (
-        values.join(brackets, "group")
+        splittable_join(values, brackets, ["group"])
         .select("group.*", clamped.alias("value"))
         .groupBy(*keys, "value")
         .count()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import bucket_of
 from tickerlake.operators.history import daily_returns
+from tickerlake.operators.joins import splittable_join
 from tickerlake.operators.market import MIN_RETURNS
 from tickerlake.operators.ranking import top_per_key
 from tickerlake.session import ship_with_tasks
@@ -43,7 +44,7 @@ def correlated_peers(
         .select("symbol", F.col("series.day").alias("days"), F.col("series.daily_return").alias("returns"))
     )
     tiles = (
-        series.join(members.join(sizes, "industry"), "symbol")
+        series.join(splittable_join(members, sizes, ["industry"]), "symbol")
         .withColumn("block", bucket_of(F.col("blocks"), "symbol"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")})

@@ -13,6 +13,11 @@ from tickerlake.schemas import BAR_COLUMNS, PRICE_COLUMNS
 FETCH = ("fetch_id", "symbol", "fetched_at")
 
 
+def distinct_bars(bars: DataFrame) -> DataFrame:
+    """Each bar of each fetch once, however often it was delivered."""
+    return bars.select(*FETCH, "bar_time", *BAR_COLUMNS).distinct()
+
+
 def normalize_bars(bars: DataFrame) -> DataFrame:
     """Add the two texts that a price record carries, ``date`` and ``fetch_timestamp``."""
     return bars.withColumns(
@@ -26,8 +31,7 @@ def with_fetch_returns(bars: DataFrame) -> DataFrame:
     The return starts afresh with every fetch, and is null after a close that is zero or null.
     """
     previous_close = F.lag("close").over(Window.partitionBy(*FETCH).orderBy("bar_time"))
-    distinct_bars = bars.select(*FETCH, "bar_time", *BAR_COLUMNS).distinct()
-    return distinct_bars.withColumn("daily_return", percent_change(F.col("close"), previous_close))
+    return distinct_bars(bars).withColumn("daily_return", percent_change(F.col("close"), previous_close))
 
 
 def price_history(bars: DataFrame) -> DataFrame:

@@ -6,28 +6,22 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import read_day
 from tickerlake.functions.numbers import percent_change
 from tickerlake.operators.history import BAR, RECORD_RECENCY, by_day, usable_records
+from tickerlake.operators.joins import splittable_join
 from tickerlake.operators.runs import count_changes
 
 
 def bar_revisions(prices: DataFrame) -> DataFrame:
     """The finished trading days whose close changed between fetches, as after a split or correction."""
-    sightings = (
-        usable_records(prices)
-        .where(F.col("fetch_date") > F.col("date"))
-        .select(*BAR, *RECORD_RECENCY, "close")
-        .distinct()
-    )
-    return (
-        count_changes(sightings, BAR, RECORD_RECENCY, "close")
-        .where(F.col("changes") > 0)
-        .select(
-            *BAR,
-            F.col("rows").alias("sightings"),
-            "changes",
-            F.col("first").alias("first_close"),
-            F.col("last").alias("last_close"),
-            percent_change(F.col("last"), F.col("first")).alias("change_pct"),
-        )
+    finished = usable_records(prices).where(F.col("fetch_date") > F.col("date"))
+    revised = finished.groupBy(*BAR).agg((F.min("close") < F.max("close")).alias("revised")).where("revised")
+    sightings = splittable_join(finished.select(*BAR, *RECORD_RECENCY, "close"), revised, BAR, "left_semi")
+    return count_changes(sightings.distinct(), BAR, RECORD_RECENCY, "close").select(
+        *BAR,
+        F.col("rows").alias("sightings"),
+        "changes",
+        F.col("first").alias("first_close"),
+        F.col("last").alias("last_close"),
+        percent_change(F.col("last"), F.col("first")).alias("change_pct"),
     )
 
 

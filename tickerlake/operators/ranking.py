@@ -23,9 +23,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
 def latest(columns: Sequence[str], recency: Sequence[str]) -> Column:
     """The same choice as an aggregate, which gives a struct of ``columns``."""
     return F.max_by(F.struct(*columns), F.struct(*recency))
-
-
-def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first rows of a whole table in ascending order, nulls last, numbered from 1 in ``place``."""
-    ascending = [F.asc_nulls_last(column) for column in order]
-    return rows.orderBy(*ascending).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*ascending)))

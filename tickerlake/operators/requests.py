@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import json_text
 from tickerlake.functions.binding import let, once
+from tickerlake.operators.joins import splittable_join
 
 PRICE_JOB = "prices"
 FILING_JOB = "filings"
@@ -56,7 +57,8 @@ def work_items(requests: DataFrame, job: str | None = None) -> DataFrame:
 
 def only_requested(answers: DataFrame, items: DataFrame) -> DataFrame:
     """The provider's answers whose own request lists their symbol."""
-    return answers.join(items, ["request_id", "symbol"], "left_semi").select(*answers.columns)
+    keys = ["request_id", "symbol"]
+    return splittable_join(answers, items.select(*keys).distinct(), keys, "left_semi").select(*answers.columns)
 
 
 def reconcile(items: DataFrame, price_fetches: DataFrame, filing_pages: DataFrame) -> DataFrame:

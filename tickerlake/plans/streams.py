@@ -88,4 +88,4 @@ def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, data_dir: str, names: list[str], job: Callable[..., DataStreamWriter]) -> None:
-    inbox.replay({name: read_table(spark, data_dir, name) for name in names}, job, scratch_dir(spark, "replay"))
+    inbox.replay({name: read_table(spark, data_dir, name) for name in names}, job)

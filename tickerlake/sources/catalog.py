@@ -67,31 +67,30 @@ def register_table(
 
 
 def refresh_table(
-    spark: SparkSession, table: str, location: str, partition_schema: str, schema: str | None = None
+    spark: SparkSession,
+    table: str,
+    location: str,
+    partition_schema: str,
+    schema: str | None = None,
+    vanished_log: str | None = None,
 ) -> Refresh:
     """Register a folder or catch up with it, and report what changed.
 
-    The catalog only grows: a column or partition whose files have vanished is logged and stays.
+    The catalog only grows: a column or partition whose files have vanished stays. Such partitions cause a
+    warning and, if a location is given as ``vanished_log``, are all appended to a Parquet table there.
     """
     added_columns = _update_definition(spark, table, location, partition_schema, schema)
     known = list_partitions(spark, table)
     keys = known.columns
     spark.catalog.recoverPartitions(table)
-    found = spark.table(table).groupBy(*keys).agg(F.count("*").alias("records"))
-    partitions = materialize(
-        found.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.when(F.count("known") == 0, "added")
-            .when(F.count("records") == 0, "gone")
-            .otherwise("kept")
-            .alias("status"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        ),
-        "partitions",
-    )
-    for gone in partitions.where(F.col("status") == "gone").select(*keys).toLocalIterator():
-        log.warning("Partition %s of %s has no files; it stays in the catalog", gone.asDict(), table)
+    with files.batched_listing(spark):
+        partitions = materialize(_compare_partitions(known, spark.table(table)), "partitions")
+    vanished = partitions.where(F.col("status") == "gone").select(*keys)
+    if count := vanished.count():
+        log.warning("%d partitions of %s have no files any more, such as %s", count, table, vanished.take(5))
+        if vanished_log:
+            noticed = vanished.withColumns({"table": F.lit(table), "noticed_at": F.current_timestamp()})
+            noticed.write.parquet(vanished_log, "append")
     columns = [name for name in spark.table(table).columns if name not in keys]
     log.info("%s has columns %s and partition keys %s", table, columns, keys)
     return Refresh(table, columns, keys, added_columns, partitions)
@@ -106,6 +105,16 @@ def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def _compare_partitions(known: DataFrame, rows: DataFrame) -> DataFrame:
+    status = F.when(F.count("known") == 0, "added").when(F.count("records") == 0, "gone").otherwise("kept")
+    return (
+        rows.select(*known.columns, F.lit(1).alias("records"))
+        .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*known.columns)
+        .agg(status.alias("status"), F.count("records").alias("records"))
+    )
+
+
 def _update_definition(
     spark: SparkSession, table: str, location: str, partition_schema: str, schema: str | None
 ) -> list[str]:

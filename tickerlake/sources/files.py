@@ -1,5 +1,6 @@
 """The few file system calls that DataFrames do not offer, made through Spark's Hadoop client."""
 
+import re
 import uuid
 from contextlib import AbstractContextManager
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tickerlake.session import unless_configured
 
+_ENTRIES_CHECKED = 100
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
@@ -33,11 +36,43 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def require_output_folder(spark: SparkSession, location: str, entry_prefix: str = "part-") -> None:
+    """Refuse to overwrite a location whose first entries do not look like an earlier run's output."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return
+    entries = file_system.listStatusIterator(path)
+    for _ in range(_ENTRIES_CHECKED):
+        if not entries.hasNext():
+            return
+        name = entries.next().getPath().getName()
+        if not name.startswith((entry_prefix, "_", ".")):
+            raise FileExistsError(f"{location} holds {name!r}, which this job did not write")
+
+
+def require_plain_name(name: str) -> None:
+    """Refuse a name that could not safely become one level of a path."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+        raise ValueError(f"{name!r} cannot be used as the name of a folder")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     file_system, path = _resolve(spark, location)

@@ -30,6 +30,8 @@ def write_partitioned(
         "partitions": ("overwrite", "dynamic"),
         "nothing": ("append", "static"),
     }[replace]
+    if replace != "nothing":
+        files.require_output_folder(rows.sparkSession, location, f"{keys[0]}=")
     arranged = rows.hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
     # Creating folders costs more than their bytes suggest, so even a small write uses all cores.
     with unless_configured(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.sources import files
+
 # Null is written \N to tell it from empty text. Text that looks like that gets one more backslash.
 _CSV_OPTIONS = {
     "header": "true",
@@ -16,6 +18,7 @@ _CSV_OPTIONS = {
 
 def write_result(result: DataFrame, location: str) -> None:
     """Store a result in place of any earlier one at the location."""
+    files.require_output_folder(result.sparkSession, location)
     _rewrite_cells(result, r"^(\\+N)\z", r"\\$1").write.options(**_CSV_OPTIONS).csv(location, "overwrite")
 
 

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from tickerlake import schemas
 from tickerlake.sources import files
 
+_DEALT_BYTES_PER_CORE = 64 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -20,12 +22,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of HTML or JSON texts that are about to be parsed.
 
-    Such text compresses so well that a few files hold minutes of parsing. If there are fewer files than
-    cores, the rows are dealt out to all cores first; a large table is parsed where it is read.
+    Such text compresses so well that one small file holds minutes of parsing. A table that is too small
+    to give every core a file is therefore dealt out first; a larger one is parsed where it is read.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    few_files = len(table.inputFiles()) < cores
+    if few_files and files.size(spark, f"{data_dir}/{name}.parquet") < cores * _DEALT_BYTES_PER_CORE:
+        return table.repartition(cores)
+    return table
 
 
 def read_stored(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -38,6 +43,7 @@ def read_stored(spark: SparkSession, location: str, schema: StructType | str) ->
 
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Write rows as a Parquet table in place of any earlier one, and read them back."""
+    files.require_output_folder(rows.sparkSession, location)
     rows.write.parquet(location, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

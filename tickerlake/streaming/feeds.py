@@ -8,6 +8,7 @@ from tickerlake.functions.dates import read_day
 from tickerlake.functions.numbers import bucket_of, is_positive, percent_change
 from tickerlake.operators.ranking import latest_per_key
 from tickerlake.sources.partitioned import MergeTable
+from tickerlake.streaming.dedupe import first_sightings, thin_out_copies
 
 NEW_FILINGS = "symbol string, filing_url string, filing_type string, filing_date date"
 FILING_DAY_PRICES = "record_id bigint, filing_url string, ticker string, date date, hour int, close double"
@@ -20,7 +21,7 @@ QUOTES = (
 def announce_new_filings(filings: DataFrame, location: str) -> DataStreamWriter:
     """Append each complete, dated filing once, however often it is fetched again."""
     dated = filings.select("symbol", "filing_url", "filing_type", read_day(F.col("filing_date")).alias("filing_date"))
-    return dated.dropna().dropDuplicates().writeStream.format("parquet").option("path", location)
+    return first_sightings(dated.dropna()).writeStream.format("parquet").option("path", location)
 
 
 def match_filing_day_prices(prices: DataFrame, filings: DataFrame, location: str, lanes: int = 8) -> DataStreamWriter:
@@ -30,18 +31,13 @@ def match_filing_day_prices(prices: DataFrame, filings: DataFrame, location: str
     ``lanes`` and the far fewer distinct filings are copied to all of them. A checkpoint must keep the
     number of lanes that it started with.
     """
-    records = (
-        prices.select("record_id", F.col("symbol").alias("ticker"), F.col("fetch_date").alias("date"), "hour", "close")
-        .dropDuplicates(["record_id"])
-        .withColumn("lane", bucket_of(lanes, "record_id"))
-    )
-    documents = (
-        filings.select(F.col("symbol").alias("ticker"), read_day(F.col("filing_date")).alias("date"), "filing_url")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    matches = records.join(documents, ["ticker", "date", "lane"]).drop("lane")
+    ticker = F.col("symbol").alias("ticker")
+    records = prices.select("record_id", ticker, F.col("fetch_date").alias("date"), "hour", "close")
+    documents = filings.select(ticker, read_day(F.col("filing_date")).alias("date"), "filing_url").dropna()
+    in_own_lane = thin_out_copies(records).withColumn("lane", bucket_of(lanes, "record_id"))
+    in_all_lanes = first_sightings(documents).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    # Most prices never match, so remembering the matches takes far less state than remembering the prices.
+    matches = in_own_lane.join(in_all_lanes, ["ticker", "date", "lane"]).drop("lane").dropDuplicates()
     return matches.writeStream.format("parquet").option("path", location)
 
 

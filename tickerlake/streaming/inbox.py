@@ -7,13 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickerlake import schemas
 from tickerlake.functions.numbers import bucket_of
+from tickerlake.session import unless_configured
+from tickerlake.sources import files
+from tickerlake.sources.scratch import scratch_dir
 
 DELIVERIES = 3
 
 
 def follow(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in an inbox, as a stream with the schema of one of the input tables."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
+    """The files that arrive in or under an inbox, as a stream with the schema of one of the input tables."""
+    reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -21,6 +24,7 @@ def follow(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
+    """Add rows to an inbox. Each file appears only once it is complete."""
     rows.write.parquet(inbox, "append")
 
 
@@ -29,16 +33,23 @@ def drain(job: DataStreamWriter, checkpoint: str) -> None:
     job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(
-    tables: Mapping[str, DataFrame], job: Callable[..., DataStreamWriter], work_dir: str, deliveries: int = DELIVERIES
-) -> None:
+def replay(tables: Mapping[str, DataFrame], job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES) -> None:
     """Backfill a streaming job: feed it whole tables, in several deliveries and in no particular order.
 
-    ``job`` gets one stream per table. The inboxes and the checkpoint are kept under ``work_dir``.
+    ``job`` gets one stream per table. It is stopped after each delivery and resumed from its checkpoint.
     """
     spark = next(iter(tables.values())).sparkSession
-    for delivery in range(deliveries):
-        for name, rows in tables.items():
-            deliver(rows.where(bucket_of(deliveries, rows.columns[0]) == delivery), f"{work_dir}/inbox/{name}")
-        streams = [follow(spark, f"{work_dir}/inbox/{name}", name) for name in tables]
-        drain(job(*streams), f"{work_dir}/checkpoint")
+    work_dir = scratch_dir(spark, "replay")
+    for name, rows in tables.items():
+        numbered = rows.withColumn("delivery", bucket_of(deliveries, rows.columns[0]))
+        numbered.write.parquet(f"{work_dir}/waiting/{name}", partitionBy="delivery")
+        files.make_folder(spark, f"{work_dir}/inbox/{name}")
+    # Adaptive execution cannot merge the partitions of stream state, so there should not be needlessly many.
+    with unless_configured(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        for delivery in range(deliveries):
+            for name in tables:
+                parcel = f"{work_dir}/waiting/{name}/delivery={delivery}"
+                if files.exists(spark, parcel):
+                    files.move(spark, parcel, f"{work_dir}/inbox/{name}/{delivery}")
+            streams = [follow(spark, f"{work_dir}/inbox/{name}", name) for name in tables]
+            drain(job(*streams), f"{work_dir}/checkpoint")

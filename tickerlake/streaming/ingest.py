@@ -6,10 +6,12 @@ decided from the journal's rows for their days. Repeated rows count once, which
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickerlake.functions.slots import FILINGS, PRICES, Zone
 from tickerlake.operators import landing
+from tickerlake.operators.joins import splittable_join
 from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages, rejected_pages
 from tickerlake.sources.partitioned import write_partitioned
 from tickerlake.sources.raw_zone import write_slots
@@ -44,10 +46,13 @@ def land_filing_stream(
 
 def _with_earlier_rivals(answers: DataFrame, zone: Zone, journal: str) -> DataFrame:
     """Append answers to the journal, and return all that it holds for their slots."""
-    touched = answers.select(*zone.keys).distinct()
-    days = [row.fetch_date for row in answers.select("fetch_date").distinct().collect()]
-    if not days:
+    time_keys = zone.keys[1:]
+    times = answers.select(*time_keys).distinct().collect()
+    if not times:
         return answers
     write_partitioned(answers, journal, ["fetch_date"], ["fetched_at"], replace="nothing")
     reader = answers.sparkSession.read.schema(answers.schema).option("basePath", journal)
-    return reader.parquet(*[f"{journal}/fetch_date={day}" for day in days]).join(touched, zone.keys, "left_semi")
+    rivals = reader.parquet(*{f"{journal}/fetch_date={row.fetch_date}" for row in times})
+    for key in time_keys:
+        rivals = rivals.where(F.col(key).isin({row[key] for row in times}))
+    return splittable_join(rivals, answers.select(*zone.keys).distinct(), zone.keys, "left_semi")

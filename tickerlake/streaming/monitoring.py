@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickerlake.functions.dates import floor_to_hours
 from tickerlake.functions.numbers import bucket_of
 from tickerlake.sources.partitioned import MergeTable
+from tickerlake.streaming.dedupe import first_sightings
 
 # The column that identifies a call in each feed.
 CALL_IDS = {"prices": "fetch_id", "profiles": "fetch_id", "filings": "page_id"}
@@ -23,8 +24,7 @@ _SPANS = "array<struct<span:timestamp_ntz,started_at:timestamp_ntz,ended_at:time
 def track_fetch_health(feeds: Mapping[str, DataFrame], location: str) -> DataStreamWriter:
     """Keep a table of calls and failures per feed and clock hour. A late call updates its own hour."""
     hours = (
-        _calls(feeds)
-        .dropDuplicates(["feed", "call_id"])
+        first_sightings(_calls(feeds).drop("symbol"))
         .groupBy("feed", floor_to_hours(F.col("fetched_at")).alias("hour_start"))
         .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failures"))
         .withColumns({"failure_rate": F.col("failures") / F.col("calls"), "day": F.col("hour_start").cast("date")})
@@ -44,9 +44,7 @@ def track_incidents(feeds: Mapping[str, DataFrame], location: str, buckets: int
     incident, so incidents are put together from spans, of which even the busiest symbol has twelve a day.
     """
     spans = (
-        _calls(feeds)
-        .where("failed")
-        .dropDuplicates(["feed", "call_id"])
+        first_sightings(_calls(feeds).where("failed"))
         .groupBy("feed", "symbol", floor_to_hours(F.col("fetched_at"), INCIDENT_GAP_HOURS).alias("span"))
         .agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures"))
         .withColumn("bucket", bucket_of(buckets, "symbol"))
