@@ -111,7 +111,8 @@ def landed_filings(pages):
 
 
 def read_day(text):
-    match = re.fullmatch(r"(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?", (text or "").strip(" \t\r\n"), re.DOTALL | re.ASCII)
+    pattern = r"(?as)\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*"
+    match = re.fullmatch(pattern, text or "")
     try:
         return date(*map(int, match.groups("1"))) if match else None
     except ValueError:

@@ -22,7 +22,8 @@ def fetch_bars(fetch_id, symbol, fetched_at, closes, request_id=1, first_day=1):
 
 
 def index_html(*links, filed="2024-01-03"):
-    rows = "".join(f'<tr><td>10-Q</td><td><a href="{link}">Open</a></td><td></td><td>{filed}</td></tr>' for link in links)
+    row = '<tr><td>10-Q</td><td><a href="{}">Open</a></td><td></td><td>{}</td></tr>'
+    rows = "".join(row.format(link, filed) for link in links)
     return f'<span class="companyName">ACME [1]</span><table class="tableFile2"><tr></tr>{rows}</table>'
 
 

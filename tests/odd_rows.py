@@ -5,7 +5,9 @@ Everything here is made up for the tests, the corrupted JSON and HTML included.
 
 import json
 import random
+from collections import defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from tests.helpers import INF, NAN
 
@@ -35,13 +37,19 @@ FETCH_TIMES = [
     datetime(2024, 8, 5, 0, 0, 0, 250000),
 ]
 BROKEN_JSON = [None, "", "null", "7", '"text"', "[]", "{", '{"a": 1} x', '{"a": 1}{"a": 2}', "{'a': 1}", '{}, "end": 1']
-BROKEN_BODIES = ["", " \n", "[]", " [ ] ", "[{}]", "{}", "null", "[1]", "[{}, null]", "[[]]", "[{}] [{}]", "[{}]]", '[{"a": ']
+BROKEN_BODIES = [
+    "", " \n", "[]", " [ ] ", "[{}]", "{}", "null", "[1]", "[{}, null]", "[[]]", "[{}] [{}]", "[{}]]", '[{"a": ',
+]
+LINKS = ['<a href="/doc/{}">', "<A id=x HREF=/doc/{}>", "<a title='href=no > <td>' href = '/doc/{}?a&amp;b'>"]
+STRANGE_LINKS = ["<abbr>", '<a name="x" data-href="/no">', "<a href>", '<a href="https://other.example/{}">']
+FORM_CELLS = ["10-Q", " <b>10&#45;K</b>\n", "8&#x2D;K&nbsp;", "\u2003S&hearts;&#150;&#128512;&unknown; < 1", ""]
+TABLE_CLASSES = ["'a tableFile2\tb'", "tableFile2", '"tablefile2"', '"x-tableFile2"']
 
 
 def odd_tables(seed=0):
     rng = random.Random(seed)
     ids = iter(rng.sample(range(-(2**62), 2**62 - 1), 20_000))
-    tables = {name: [] for name in ("ingest_requests", "price_fetches", "provider_bars", "profile_payloads", "filing_pages")}
+    tables = defaultdict(list)
     for _ in range(70):
         _add_request(rng, ids, tables)
     tables["raw_prices"] = [{"record_id": next(ids), **record} for record in _price_records(rng)]
@@ -59,8 +67,9 @@ def _sometimes(rng, usual, unusual, rate=0.15):
 
 def _bar(rng):
     close = float(rng.randint(8, 14))
-    usual = {"open": close - 1, "high": close + rng.randint(-1, 9), "low": close - 2, "close": close, "volume": close * 100}
-    return {name: _sometimes(rng, value, NUMBERS if name == "volume" else NUMBERS[:6], 0.08) for name, value in usual.items()}
+    prices = {"open": close - 1, "high": close + rng.randint(-1, 9), "low": close - 2, "close": close}
+    prices = {name: _sometimes(rng, value, NUMBERS[:6], 0.08) for name, value in prices.items()}
+    return {**prices, "volume": _sometimes(rng, close * 100, NUMBERS, 0.08)}
 
 
 def _add_request(rng, ids, tables):
@@ -73,10 +82,10 @@ def _add_request(rng, ids, tables):
         "Symbols": ["WRONG"],
         "note": {"symbols": None, "period": 'say "1y"'},
     }
-    payload = json.dumps({key: value for key, value in settings.items() if rng.random() < 0.85}, indent=rng.choice([None, 2]))
-    tables["ingest_requests"].append(
-        {"request_id": request_id, "job": job, "payload": _sometimes(rng, payload, BROKEN_JSON), "received_at": FETCH_TIMES[0]}
-    )
+    present = {key: value for key, value in settings.items() if rng.random() < 0.85}
+    payload = _sometimes(rng, json.dumps(present, indent=rng.choice([None, 2])), BROKEN_JSON)
+    request = {"request_id": request_id, "job": job, "payload": payload, "received_at": FETCH_TIMES[0]}
+    tables["ingest_requests"].append(request)
     for position, symbol in enumerate(symbols):
         for _ in range(rng.choice([0, 1, 1, 2, 3])):
             call = {
@@ -114,18 +123,17 @@ def _add_price_fetch(rng, call, tables):
 
 def _page(rng):
     def row():
-        link = _sometimes(
-            rng,
-            rng.choice(['<a href="/doc/{}">', "<A id=x HREF=/doc/{}>", "<a title='href=no > <td>' href = '/doc/{}?a&amp;b'>"]),
-            ["<abbr>", '<a name="x" data-href="/no">', "<a href>", '<a href="https://other.example/{}">'],
-            0.06,
-        )
-        form = rng.choice(["10-Q", " <b>10&#45;K</b>\n", "8&#x2D;K&nbsp;", " S&hearts;&#150;&#128512;&unknown; < 1", ""])
-        cells = [form, link.format(rng.randint(0, 40)) + "Open</a>", "<!-- </td> -->", rng.choice(DAY_TEXTS[1:] + ["2024-08-02"] * 9)]
+        link = _sometimes(rng, rng.choice(LINKS), STRANGE_LINKS, 0.06)
+        cells = [
+            rng.choice(FORM_CELLS),
+            link.format(rng.randint(0, 40)) + "Open</a>",
+            "<!-- </td> -->",
+            rng.choice(DAY_TEXTS[1:] + ["2024-08-02"] * 9),
+        ]
         return "<tr>" + "".join(f"<td>{cell}</td>" for cell in _sometimes(rng, cells, [cells[:3], cells * 2])) + "</tr>"
 
     def filing_table():
-        classes = _sometimes(rng, '"tableFile2"', ["'a tableFile2\tb'", "tableFile2", '"tablefile2"', '"x-tableFile2"'], 0.4)
+        classes = _sometimes(rng, '"tableFile2"', TABLE_CLASSES, 0.4)
         return f"<table class={classes}>" + "".join(row() for _ in range(rng.randint(0, 6))) + "</table>"
 
     company = _sometimes(
@@ -173,12 +181,15 @@ def _filing_record(rng):
 
 
 def _file_version(rng, version_id):
-    symbol, folder_day = rng.choice(FILE_SYMBOLS), _sometimes(rng, "2024-05-05", ["2024-07-29", "2024-02-30", "2024-5-5"], 0.3)
+    symbol = rng.choice(FILE_SYMBOLS)
+    folder_day = _sometimes(rng, "2024-05-05", ["2024-07-29", "2024-02-30", "2024-5-5"], 0.3)
     if rng.random() < 0.6:
         hour = _sometimes(rng, "09", ["23", "24", "9"], 0.3)
-        path, make = f"raw/market_data/symbol={symbol}/date={folder_day}/hour={hour}/data.json", lambda: _price_record(rng, 5)
+        path = f"raw/market_data/symbol={symbol}/date={folder_day}/hour={hour}/data.json"
+        make = partial(_price_record, rng, days=5)
     else:
-        path, make = f"raw/company_financials/symbol={symbol}/date={folder_day}/filings.json", lambda: _filing_record(rng)
+        path = f"raw/company_financials/symbol={symbol}/date={folder_day}/filings.json"
+        make = partial(_filing_record, rng)
     other_types = ["NaN", "12", 2024, True, [1], {"close": 1}]
     records = [
         {key: _sometimes(rng, value, other_types, 0.05) for key, value in make().items() if rng.random() < 0.95}

@@ -13,6 +13,7 @@ from tests.helpers import INF, NAN, assert_rows, at, day, evaluate
 from tickerlake.functions import dates, html_text, json_text, numbers, slots
 
 few_examples = hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)
+day_like_texts = st.from_regex(r"[ +]?[0-9]{3,5}(-[0-9]{0,3}){0,3}[ Tx]?.?", fullmatch=True, alphabet="0123-+ Tx")
 
 
 def check(spark, function, cases, kind="string"):
@@ -31,7 +32,7 @@ def test_read_day(spark, either_mode):
 
 
 @few_examples
-@given(st.lists(st.from_regex(r"[ +]?[0-9]{3,5}(-[0-9]{0,3}){0,3}[ Tx]?.?", fullmatch=True, alphabet="0123-+ Tx"), min_size=40))
+@given(st.lists(day_like_texts, min_size=40))
 def test_read_day_agrees_with_plain_python(spark, texts):
     assert evaluate(spark, dates.read_day, texts) == [brute_force.read_day(text) for text in texts]
 
@@ -106,7 +107,8 @@ def test_only_a_complete_array_of_objects_has_records(spark, texts):
         return len(value) if isinstance(value, list) and all(isinstance(item, dict) for item in value) else None
 
     texts = [variant for text in texts for variant in (text, f"[{text}]", f'[{{"a":{text}}}]', f"[{{}}]{text}")]
-    check(spark, lambda text: F.array_size(json_text.parse_records(text, ["a"])), {text: length(text) for text in texts})
+    lengths = {text: length(text) for text in texts}
+    check(spark, lambda text: F.array_size(json_text.parse_records(text, ["a"])), lengths)
 
 
 def test_written_records_keep_null_and_bare_nan(spark):
@@ -119,7 +121,7 @@ def test_written_records_keep_null_and_bare_nan(spark):
 
 
 def test_entities_decode_as_in_the_standard_library(spark, either_mode):
-    numeric = ["&#45;", "&#45", "&#X2d;", "&#0000065;", "&#0;", "&#150;", "&#129;", "&#xD800;", "&#x1F600;", "&#99999999999;"]
+    numeric = "&#45; &#45 &#X2d; &#0000065; &#0; &#150; &#129; &#xD800; &#x1F600; &#99999999999;".split()
     others = ["&amp;amp;", "&nothing;", "AT&T", "&", "&#;", "&ampere", "& amp;"]
     texts = [f"({entity})" for entity in [*numeric, *others, *(f"&{name}" for name in html5)]]
     check(spark, html_text.text, {text: html.unescape(text) for text in texts})

@@ -31,7 +31,8 @@ def largest_share(rows):
 
 
 def skewed_sides(spark):
-    sizes = {"both": (40, 30), "left": (90, 1), "right": (2, 70), "only_left": (50, 0), "only_right": (0, 50), None: (20, 20)}
+    sizes = {"both": (40, 30), "left": (90, 1), "right": (2, 70)}
+    sizes |= {"only_left": (50, 0), "only_right": (0, 50), None: (20, 20)}
     sizes |= {f"small{number}": (number % 3, number % 2) for number in range(12)}
     left, right = ([(key, n % 7) for key, size in sizes.items() for n in range(size[side])] for side in (0, 1))
     return frame(spark, "a string, x int", left), frame(spark, "b string, y int", right)
@@ -92,7 +93,7 @@ def test_runs_are_stitched_across_ranges(spark, many_partitions):
     }
     rows = [(key, time, value) for key, values in series.items() for time, value in enumerate(values)]
     shuffled = frame(spark, "key string, time int, state string", rng.sample(rows, len(rows)))
-    runs = {key: [list(run) for _, run in groupby(enumerate(values), lambda item: item[1])] for key, values in series.items()}
+    runs = {key: [list(run) for _, run in groupby(enumerate(series[key]), lambda item: item[1])] for key in series}
     assert_rows(
         number_runs(shuffled, ["key"], ["time"], ["state"]),
         [(key, n, run[0][1], (run[0][0],), len(run)) for key in runs for n, run in enumerate(runs[key], 1)],
@@ -106,7 +107,8 @@ def test_runs_are_stitched_across_ranges(spark, many_partitions):
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     rng = random.Random(2)
-    groups = {f"size {size}": [rng.lognormvariate(0, 3) for _ in range(size)] for size in [*range(1, 45), 20_000, 20_001]}
+    sizes = [*range(1, 45), 20_000, 20_001]
+    groups = {f"size {size}": [rng.lognormvariate(0, 3) for _ in range(size)] for size in sizes}
     groups |= {"ties": [1.0] * 500 + [2.0] * 500, None: [5.0, -1.0]}
     rows = [(key, value) for key, values in groups.items() for value in values] + [("ties", None), ("only nulls", None)]
     medians = exact_median(frame(spark, "key string, x double", rng.sample(rows, len(rows))), ["key"], "x", accuracy)

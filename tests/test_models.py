@@ -29,7 +29,8 @@ def test_the_factor_is_the_leading_singular_vector(spark, data_dir, matrix_cells
     vectors, values, _ = np.linalg.svd(matrix, full_matrices=False)
     scores = vectors[:, 0] * np.sign(vectors[:, 0] @ matrix.sum(axis=1))
     share = float(values[0] ** 2 / (matrix**2).sum())
-    result = factor.market_factor(history.daily_bars(read_table(spark, data_dir, "raw_prices")), matrix_cells=matrix_cells)
+    bars = history.daily_bars(read_table(spark, data_dir, "raw_prices"))
+    result = factor.market_factor(bars, matrix_cells=matrix_cells)
     assert_rows(result, [(*row, share) for row in zip(returns.index, returns.count(axis=1).tolist(), scores.tolist())])
 
 
@@ -57,7 +58,8 @@ def test_clusters_ignore_a_constant_feature_and_the_input_layout(spark):
 def test_cluster_features_skip_unusable_volumes(spark):
     volumes = {"A": [math.e - 1, 0.0, -5.0, math.nan, math.inf, None], "B": [None] * 6}
     rows = [(s, START + timedelta(n), 2.0**n, None, None, v) for s in volumes for n, v in enumerate(volumes[s])]
-    assert_rows(clusters.symbol_features(frame(spark, BARS, rows), min_returns=5), [("A", 100.0, 0.5), ("B", 100.0, 0.0)])
+    features = clusters.symbol_features(frame(spark, BARS, rows), min_returns=5)
+    assert_rows(features, [("A", 100.0, 0.5), ("B", 100.0, 0.0)])
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "large_data_dir"])
@@ -114,7 +116,7 @@ def test_planted_anomalies_get_their_verdicts(spark):
         high, low = (close - 1, close + 1) if number == 100 else (close + 1, close - 1)
         rows.append(("A", START + timedelta(number), close, high, low, rng.uniform(900, 1100)))
     rows.append(("NEW", START, 1.0, None, math.nan, None))
-    filings = frame(spark, "symbol string, filing_date date", [("A", START + timedelta(59)), ("A", START + timedelta(10))])
+    filings = frame(spark, "symbol string, filing_date date", [("A", START + timedelta(n)) for n in (10, 59)])
     scored = dicts(anomalies.score_bars(frame(spark, BARS, rows), filings))
     flagged = {(row["date"] - START).days: row["verdict"] for row in scored if row["verdict"] != "normal"}
     assert flagged == {20: "glitch", 40: "split", 60: "filing_move", 80: "unexplained", 100: "glitch"}

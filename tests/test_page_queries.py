@@ -99,7 +99,8 @@ def test_statuses_per_request(spark, data_dir, results):
         if symbols is None:
             expected.add((request_id, request["job"], 500, None, None, True))
         else:
-            expected.add((request_id, request["job"], 200, f"Processed {len(symbols)} symbols", records[request_id], None))
+            message = f"Processed {len(symbols)} symbols"
+            expected.add((request_id, request["job"], 200, message, records[request_id], None))
     summary = ingest.ingest_run_summary(spark, data_dir)
     assert_rows(summary.withColumn("error", summary.error != ""), expected)
 
@@ -133,5 +134,6 @@ def test_whole_chain(spark, data_dir, landed):
     expected = []
     for key, rows in groups.items():
         days = [day for day, _ in rows if day]
-        expected.append((*key, len(rows), sum(paired for _, paired in rows), min(days, default=None), max(days, default=None)))
+        with_filing = sum(has_filing for _, has_filing in rows)
+        expected.append((*key, len(rows), with_filing, min(days, default=None), max(days, default=None)))
     assert_rows(warehouse.end_to_end_refresh(spark, data_dir), expected)

@@ -50,7 +50,8 @@ def test_packed_bodies_are_plain_json_in_bar_order(spark, data_dir):
 def test_months_are_clamped_to_their_end(spark):
     days = ["2024-02-28", "2024-02-29", "2024-03-01", "2024-03-31", "2024-04-01"]
     bars = frame(spark, "symbol string, date date, close double", [("A", day(text), 1.0) for text in days])
-    asks = frame(spark, "symbol string, as_of date, period string", [("A", day("2024-03-31"), p) for p in ("1mo", "3d")])
+    as_of = day("2024-03-31")
+    asks = frame(spark, "symbol string, as_of date, period string", [("A", as_of, "1mo"), ("A", as_of, "3d")])
     expected = [("1mo", day(text)) for text in days[2:4]] + [("3d", day(text)) for text in days[1:4]]
     assert_rows(history.period_bars(asks, bars).select("period", "date"), expected)
 

@@ -34,7 +34,8 @@ def test_the_last_fetch_of_an_hour_is_one_file_under_the_plain_symbol(spark, tmp
     ]
     assert land(spark, root, bars) == 2
     assert set(data_files(root)) == {SLOT.format("^IDX", "09"), SLOT.format("EUR=X", "10")}
-    first, second = json.loads((root / SLOT.format("^IDX", "09")).read_text(), parse_constant=lambda name: f"bare {name}")
+    text = (root / SLOT.format("^IDX", "09")).read_text()
+    first, second = json.loads(text, parse_constant=lambda name: f"bare {name}")
     assert first == {
         "symbol": "^IDX",
         "date": "2024-01-01 00:00:00",
@@ -51,7 +52,8 @@ def test_the_last_fetch_of_an_hour_is_one_file_under_the_plain_symbol(spark, tmp
 
 
 def test_landing_replaces_only_the_slots_it_touches(spark, tmp_path):
-    land(spark, tmp_path, fetch_bars(1, "007", "2024-01-06 09:05", [1.0, 2.0]) + fetch_bars(2, "007", "2024-01-06 10:05", [3.0]))
+    at_nine = fetch_bars(1, "007", "2024-01-06 09:05", [1.0, 2.0])
+    land(spark, tmp_path, at_nine + fetch_bars(2, "007", "2024-01-06 10:05", [3.0]))
     before = data_files(tmp_path)
     assert land(spark, tmp_path, []) == 0
     land(spark, tmp_path, fetch_bars(3, "007", "2024-01-06 09:40", [9.0]))
@@ -90,7 +92,8 @@ def test_a_filter_on_slot_keys_does_not_open_other_files(spark, tmp_path):
 
 def test_restoring_an_earlier_state(spark, tmp_path):
     path = SLOT.format("AAA", "09")
-    versions = table(spark, "raw_objects", [file_version(path, "old", "2024-01-06 09:00"), file_version(path, "new", "2024-01-06 09:30")])
+    written = [file_version(path, "old", "2024-01-06 09:00"), file_version(path, "new", "2024-01-06 09:30")]
+    versions = table(spark, "raw_objects", written)
     raw_zone.restore(versions, str(tmp_path), before=at("2024-01-06 09:30"))
     assert (tmp_path / path).read_text() == "old"
     raw_zone.restore(versions, str(tmp_path))
@@ -114,10 +117,14 @@ def test_the_price_ingest_reports_failures_and_goes_on(spark, tmp_path):
     )
     assert_rows(
         spark.read.parquet(str(tmp_path / "reports/results")).select("symbol", "status", "records", "detail", "name"),
-        [("AAPL", "success", 2, None, "Acme"), ("MSFT", "success", 0, "timed out", None), ("GOOGL", "success", 0, None, None)],
+        [
+            ("AAPL", "success", 2, None, "Acme"),
+            ("MSFT", "success", 0, "timed out", None),
+            ("GOOGL", "success", 0, None, None),
+        ],
     )
     assert_rows(
-        spark.read.parquet(str(tmp_path / "reports/statuses")).select("request_id", "status_code", "message", "records"),
+        spark.read.parquet(str(tmp_path / "reports/statuses")).drop("job", "error"),
         [(1, 200, "Processed 3 symbols", 2), (2, 500, None, None)],
     )
 
@@ -128,7 +135,8 @@ def test_the_filing_ingest_records_why_a_page_was_discarded(spark, tmp_path):
         page(2, "AAA", "2024-01-06 10:00", index_html("/3").replace("href", "name")),
     ]
     requests = table(spark, "ingest_requests", [request(1, "filings", symbols=["AAA"])])
-    report = ingest.ingest_filings(requests, table(spark, "filing_pages", pages), str(tmp_path), str(tmp_path / "reports"), "host")
+    fetched = table(spark, "filing_pages", pages)
+    report = ingest.ingest_filings(requests, fetched, str(tmp_path), str(tmp_path / "reports"), "host")
     body = json.loads((tmp_path / "raw/company_financials/symbol=AAA/date=2024-01-06/filings.json").read_text())
     assert [record["filing_url"] for record in body] == ["host/2", "host/1"]
     assert list(body[0]) == list(FILINGS.record)
@@ -137,9 +145,11 @@ def test_the_filing_ingest_records_why_a_page_was_discarded(spark, tmp_path):
 
 
 def test_every_distinct_bar_is_accepted_or_quarantined(spark, tmp_path):
-    bars = [{**bar, "open": 2.0, "high": 3.0, "low": 1.0} for bar in fetch_bars(1, "AAA", "2024-01-06", [2.0, 4.0, 0.0, NAN])]
+    closes = [2.0, 4.0, 0.0, NAN]
+    bars = [{**bar, "open": 2.0, "high": 3.0, "low": 1.0} for bar in fetch_bars(1, "AAA", "2024-01-06", closes)]
     accepted, quarantined = ingest.screen_bars(table(spark, "provider_bars", bars * 2), str(tmp_path / "bars"))
     assert_rows(accepted, table(spark, "provider_bars", bars[:1]))
     assert_rows(
-        quarantined.select("close", "reason"), [(4.0, "outside_range"), (0.0, "price_not_positive"), (NAN, "missing_value")]
+        quarantined.select("close", "reason"),
+        [(4.0, "outside_range"), (0.0, "price_not_positive"), (NAN, "missing_value")],
     )

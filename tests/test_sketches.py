@@ -20,11 +20,12 @@ def folder(request):
 
 def test_distinct_counts(spark, folder):
     periods = defaultdict(list)
-    for row in run_sql(folder, combined_sql.COMBINE_PRICES_FILINGS).select(["ticker", "date", "filing_url"]).to_pylist():
+    whole_table = run_sql(folder, combined_sql.COMBINE_PRICES_FILINGS)
+    for row in whole_table.select(["ticker", "date", "filing_url"]).to_pylist():
         for period in ("all", f"{row['date']:%Y-%m}" if row["date"] else "undated"):
             periods[period].append(row)
     estimates = dicts(combined.approx_table_statistics(spark, folder))
-    assert_rows([(row["period"], row["records"]) for row in estimates], [(key, len(rows)) for key, rows in periods.items()])
+    assert_rows([(row["period"], row["records"]) for row in estimates], [(key, len(periods[key])) for key in periods])
     for estimate in estimates:
         for column, source in (("tickers", "ticker"), ("filings", "filing_url")):
             exact = len({row[source] for row in periods[estimate["period"]]} - {None})
@@ -37,7 +38,7 @@ def test_quantiles(spark, folder):
         if row["daily_return"] is not None and math.isfinite(row["daily_return"]) and (day := read_day(row["date"])):
             months[day.replace(day=1)].append(row["daily_return"])
     estimates = dicts(prices.approx_return_quantiles(spark, folder))
-    assert_rows([(row["month"], row["records"]) for row in estimates], [(key, len(rows)) for key, rows in months.items()])
+    assert_rows([(row["month"], row["records"]) for row in estimates], [(key, len(months[key])) for key in months])
     for estimate in estimates:
         values = sorted(months[estimate["month"]])
         slack = 0.002 * len(values) + 1
@@ -56,7 +57,8 @@ def assert_frequent(reported, counts):
 
 
 def test_frequent_symbols(spark, folder):
-    assert_frequent(dicts(prices.frequent_symbols(spark, folder)), Counter(row["symbol"] for row in load(folder, "raw_prices")))
+    counts = Counter(row["symbol"] for row in load(folder, "raw_prices"))
+    assert_frequent(dicts(prices.frequent_symbols(spark, folder)), counts)
 
 
 def test_frequent_symbols_among_far_more_than_the_sketch_tracks(spark):

@@ -76,8 +76,10 @@ def test_an_emptied_file_stays_empty_when_an_older_version_arrives(spark, harnes
         return raw_files.mirror_raw_files(versions, harness.output)
 
     one, other = (f"raw/market_data/symbol={symbol}/date=2024-01-06/hour=09/data.json" for symbol in "AB")
-    harness.run(job, raw_objects=[file_version(path, [{"volume": 1.0}] * 3, "2024-01-06 09:10") for path in (one, other)])
-    harness.run(job, raw_objects=[file_version(one, "", "2024-01-06 09:30"), file_version(other, [{"volume": 2.0}], "2024-01-06 09:30")])
+    first = [file_version(path, [{"volume": 1.0}] * 3, "2024-01-06 09:10") for path in (one, other)]
+    newest = [file_version(one, "", "2024-01-06 09:30"), file_version(other, [{"volume": 2.0}], "2024-01-06 09:30")]
+    harness.run(job, raw_objects=first)
+    harness.run(job, raw_objects=newest)
     harness.forget_last_commit()
     harness.run(job, raw_objects=[file_version(one, [{"volume": 3.0}], "2024-01-06 09:20")])
     assert_rows(raw_files.read_records(spark, harness.output, PRICES).select("symbol", "volume"), [("B", 2)])
@@ -112,7 +114,8 @@ def test_a_late_quote_does_not_displace_a_newer_one(harness):
 
     harness.run(job, provider_bars=fetch_bars(1, "A", "2024-01-06", [1.0, 2.0, 0.0]))
     harness.forget_last_commit()
-    harness.run(job, provider_bars=fetch_bars(2, "A", "2024-01-05", [8.0, 9.0]) + fetch_bars(3, "B", "2024-01-05", [5.0]))
+    late = fetch_bars(2, "A", "2024-01-05", [8.0, 9.0]) + fetch_bars(3, "B", "2024-01-05", [5.0])
+    harness.run(job, provider_bars=late)
     assert_rows(harness.stored("symbol", "close"), [("A", 2.0), ("B", 5.0)])
 
 
@@ -124,7 +127,8 @@ def test_a_late_call_updates_its_own_hour_once(harness):
     harness.forget_last_commit()
     harness.run(job, price_fetches=[call(1, "09:00"), call(3, "09:59:59.999999", None)])
     assert_rows(
-        harness.stored("hour_start", "calls", "failure_rate"), [(at("2024-01-06 09:00"), 2, 0.5), (at("2024-01-06 10:00"), 1, 0.0)]
+        harness.stored("hour_start", "calls", "failure_rate"),
+        [(at("2024-01-06 09:00"), 2, 0.5), (at("2024-01-06 10:00"), 1, 0.0)],
     )
 
 

@@ -51,7 +51,8 @@ def test_the_corrections_also_apply_to_files(spark, tmp_path):
     files[FILING_FILE] = [{"filing_date": "2024-01-02", "filing_url": "/1"}] * 2
     build(spark, tmp_path, files, date_source="bar", coalesce_ticker=True, dedupe=True)
     stored = combined_table.read_by_ticker_day(spark, str(tmp_path / "table"))
-    assert_rows(stored.select("ticker", "date", "close"), [("A", day("2024-01-05"), 10.0), ("F", day("2024-01-02"), None)])
+    expected = [("A", day("2024-01-05"), 10.0), ("F", day("2024-01-02"), None)]
+    assert_rows(stored.select("ticker", "date", "close"), expected)
 
 
 def test_a_table_gains_columns_without_rewriting_files(spark, tmp_path, name):
@@ -71,7 +72,8 @@ def test_a_type_conflict_names_its_column(spark, tmp_path, name, files):
         rows.write.parquet(str(tmp_path / "part=1"), "append")
     with pytest.raises(catalog.SchemaConflict) as raised:
         catalog.register_table(spark, name, str(tmp_path), "part int")
-    assert {column: set(kinds) for column, kinds in raised.value.columns.items()} == {"daily_return": {"double", "string"}}
+    [(column, kinds)] = raised.value.columns.items()
+    assert (column, set(kinds)) == ("daily_return", {"double", "string"})
 
 
 def test_a_failed_report_does_not_stop_the_next(spark, tmp_path, name):
@@ -86,7 +88,25 @@ def test_a_failed_report_does_not_stop_the_next(spark, tmp_path, name):
     assert dicts(read_result(spark, outcomes[2].location)) == [{"ticker": "007", "count": "2"}]
 
 
-@pytest.mark.parametrize("cells", [[None, "", " 007 ", r"\N", r"\\N", 'a,"b"\\', "two\r\nlines", "#x", "é", "the.cell"], []])
+def test_reports_may_quote_a_database_name(spark, tmp_path, name):
+    frame(spark, "x int", [(1,)]).write.parquet(str(tmp_path / "table/part=1"))
+    catalog.register_table(spark, f"markets.{name}", str(tmp_path / "table"), "part int")
+    [outcome] = run_reports(spark, str(tmp_path), {"rows": f'SELECT count(*) AS n FROM "markets".{name};'})
+    assert_rows(read_result(spark, outcome.location), [("1",)])
+
+
+def test_a_folder_with_other_contents_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        combine_jobs.rebuild(spark, str(tmp_path), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    with pytest.raises(ValueError, match="name of a folder"):
+        run_reports(spark, str(tmp_path), {"..": "SELECT 1"})
+
+
+@pytest.mark.parametrize(
+    "cells", [[None, "", " 007 ", r"\N", r"\\N", 'a,"b"\\', "two\r\nlines", "#x", "é", "the.cell"], []]
+)
 def test_results_read_back_cell_for_cell(spark, tmp_path, cells):
     write_result(frame(spark, "cell string", [(cell,) for cell in cells]).toDF("the.cell"), str(tmp_path / "result"))
     result = read_result(spark, str(tmp_path / "result"))

@@ -53,7 +53,8 @@ def ingest_filings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def restore_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the raw zone's files from the log of their versions."""
-    print(f"Restored {raw_zone.restore(read_table(spark, args.data, 'raw_objects'), args.raw, before=args.before)} files")
+    restored = raw_zone.restore(read_table(spark, args.data, "raw_objects"), args.raw, before=args.before)
+    print(f"Restored {restored} files")
 
 
 def build_combined(spark: SparkSession, args: argparse.Namespace) -> None:

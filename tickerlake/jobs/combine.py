@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.slots import FILINGS, PRICES
+from tickerlake.functions.slots import ZONES
 from tickerlake.jobs.raw_zone import read_records
 from tickerlake.operators import coverage
 from tickerlake.operators.combine import combine
 from tickerlake.operators.joins import splittable_join
 from tickerlake.sources import combined_table
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize, temporary_dir
+from tickerlake.sources.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,9 @@ def rebuild(spark: SparkSession, raw_root: str, location: str, **options) -> Row
     ``options`` are those of ``combine``. Returns the total records, distinct tickers and date range.
     """
     # The join reads its inputs twice, and the files should be opened and parsed only once.
-    prices = materialize(read_records(spark, raw_root, PRICES), "prices")
-    filings = materialize(read_records(spark, raw_root, FILINGS), "filings")
-    combined_table.write_by_ticker_day(combine(prices, filings, **options), location)
+    with temporary_dir(spark, "records") as folder:
+        prices, filings = (store(read_records(spark, raw_root, zone), f"{folder}/{zone.name}") for zone in ZONES)
+        combined_table.write_by_ticker_day(combine(prices, filings, **options), location)
     stored = combined_table.read_by_ticker_day(spark, location)
     statistics = coverage.statistics(coverage.stored_records(stored)).first()
     log.info("Combined table at %s: %s", location, statistics.asDict())

@@ -10,11 +10,11 @@ from tickerlake.functions.slots import FILINGS, PRICES
 from tickerlake.operators import landing, reports
 from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages, rejected_pages
 from tickerlake.operators.prices import check_bars
-from tickerlake.operators.profiles import company_profiles
+from tickerlake.operators.profiles import company_profiles, profile_versions
 from tickerlake.operators.requests import FILING_JOB, PRICE_JOB, only_requested, parse_requests, work_items
 from tickerlake.sources import files
 from tickerlake.sources.raw_zone import write_slots
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import temporary_dir
 from tickerlake.sources.tables import read_stored, store
 
 log = logging.getLogger(__name__)
@@ -58,11 +58,17 @@ def ingest_filings(
     requests: DataFrame, pages: DataFrame, raw_root: str, report_dir: str, base_url: str = DEFAULT_BASE_URL
 ) -> IngestReport:
     """Land filings, and store ``results``, ``statuses`` and ``rejected_pages`` under ``report_dir``."""
-    parsed = materialize(parse_pages(pages, base_url), "pages")
-    slots = land_filings(requests, parsed, raw_root)
-    store(rejected_pages(parsed), f"{report_dir}/rejected_pages")
-    results = reports.filing_results(work_items(requests, FILING_JOB), parsed)
-    return _deliver(slots, requests, FILING_JOB, results, report_dir)
+    with temporary_dir(pages.sparkSession, "pages") as folder:
+        parsed = store(parse_pages(pages, base_url), f"{folder}/parsed")
+        slots = land_filings(requests, parsed, raw_root)
+        store(rejected_pages(parsed), f"{report_dir}/rejected_pages")
+        results = reports.filing_results(work_items(requests, FILING_JOB), parsed)
+        return _deliver(slots, requests, FILING_JOB, results, report_dir)
+
+
+def keep_profile_history(payloads: DataFrame, location: str) -> DataFrame:
+    """Store the profiles, which the price ingest only reports, as versions with periods of validity."""
+    return store(profile_versions(payloads), location)
 
 
 def screen_bars(bars: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:

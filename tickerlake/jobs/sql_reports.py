@@ -8,12 +8,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from tickerlake.session import unless_configured
 from tickerlake.sources import files
 from tickerlake.sources.combined_table import TABLE_NAME
 from tickerlake.sources.sql_results import write_result
 
 log = logging.getLogger(__name__)
 
+_QUOTED_NAMES = "spark.sql.ansi.doubleQuotedIdentifiers"
+
 STANDING_REPORTS = {
     "total_records": "SELECT count(*) AS total_records FROM IDENTIFIER(:table)",
     "records_per_ticker": "SELECT ticker, count(*) AS records FROM IDENTIFIER(:table) GROUP BY ticker",
@@ -37,7 +40,8 @@ def run_reports(
 ) -> list[ReportOutcome]:
     """Store each statement's result under ``<output_dir>/<name>``. One that fails does not stop the rest.
 
-    A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here.
+    A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here. As in
+    standard SQL, double quotes enclose names.
     """
     for name in statements:
         files.require_plain_name(name)
@@ -45,7 +49,7 @@ def run_reports(
     for name, statement in statements.items():
         location = f"{output_dir}/{name}"
         try:
-            with files.batched_listing(spark):
+            with files.batched_listing(spark), unless_configured(spark, _QUOTED_NAMES, "true"):
                 write_result(spark.sql(statement, {"table": table}), location)
         except (PySparkException, Py4JJavaError) as error:
             log.error("Report %s failed: %s", name, error)

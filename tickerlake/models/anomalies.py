@@ -88,7 +88,10 @@ def _with_norms(features: DataFrame) -> DataFrame:
     for name in _FEATURES:
         deviation = F.abs(F.col(name) - F.col(f"{name}_centre"))
         centred = centred.withColumns(
-            {f"{name}_spread": F.median(deviation).over(symbol) / _NORMAL_MAD, f"{name}_count": F.count(name).over(symbol)}
+            {
+                f"{name}_spread": F.median(deviation).over(symbol) / _NORMAL_MAD,
+                f"{name}_count": F.count(name).over(symbol),
+            }
         )
     return centred
 

@@ -1,6 +1,6 @@
 """Groups of symbols that are alike in volatility and liquidity."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from tickerlake.sources.scratch import materialize
 
 FEATURES = ("typical_move", "log_volume")
 _SYMBOLS_PER_TASK = 200_000
+_FEWEST_TASKS = 8
+_MAX_STARTS = 5
+# k good clusters leave about this much, divided by k, of the variation in a shapeless cloud in the plane.
+_EXPECTED_RESIDUAL = 1.7
 
 
 def symbol_features(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -43,6 +47,18 @@ def cluster_symbols(features: DataFrame, clusters: int = 5, seed: int = 7) -> Da
         return features.withColumn("cluster", F.lit(0))
     points = features.withColumn("point", array_to_vector(F.array(*scaled)))
     # The seed picks starting points by position, so the layout must depend on the data alone.
-    arranged = points.repartition(summary.symbols // _SYMBOLS_PER_TASK + 1, "symbol").sortWithinPartitions("symbol")
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, featuresCol="point", predictionCol="cluster")
-    return k_means.fit(arranged).transform(points).drop("point")
+    tasks = max(_FEWEST_TASKS, summary.symbols // _SYMBOLS_PER_TASK)
+    arranged = points.repartition(tasks, "symbol").sortWithinPartitions("symbol")
+    model = _fit(arranged, clusters, seed, total_variation=summary.symbols * len(scaled))
+    return model.transform(points).drop("point")
+
+
+def _fit(points: DataFrame, clusters: int, seed: int, total_variation: float) -> KMeansModel:
+    """k-means may settle in a poor local optimum, so a fit that explains too little is tried again."""
+    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, featuresCol="point", predictionCol="cluster")
+    models = []
+    for attempt in range(_MAX_STARTS):
+        models.append(k_means.setSeed(seed + attempt).fit(points))
+        if models[-1].summary.trainingCost <= _EXPECTED_RESIDUAL / clusters * total_variation:
+            break
+    return min(models, key=lambda model: round(model.summary.trainingCost / total_variation, 9))

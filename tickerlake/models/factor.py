@@ -94,7 +94,9 @@ def _apply_gram(series: DataFrame, days: np.ndarray, basis: np.ndarray, matrix_c
     return cells.sort_by("cell")["value"].to_numpy().reshape(basis.shape)
 
 
-def _partial_product(shared: Broadcast, matrix_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_product(
+    shared: Broadcast, matrix_cells: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     days, basis = shared.value
     total = np.zeros_like(basis)
     step = max(1, matrix_cells // len(days))

@@ -44,7 +44,9 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         return F.sqrt(F.avg((F.col(column) - F.col("actual")) ** 2))
 
     return forecasts.agg(
-        F.count("*").alias("forecasts"), error("predicted").alias("model_error"), error("baseline").alias("baseline_error")
+        F.count("*").alias("forecasts"),
+        error("predicted").alias("model_error"),
+        error("baseline").alias("baseline_error"),
     )
 
 

@@ -15,20 +15,19 @@ _KEY = ["ticker", "date"]
 
 def key_counts(prices: DataFrame, filings: DataFrame) -> DataFrame:
     """Per symbol (``ticker``) and day: the raw rows of each side and the combined ``records`` they give."""
-    sides = (
-        price_side(prices)
-        .select(*_KEY, F.col("close").isNotNull().alias("has_close"))
-        .unionByName(
-            filing_side(filings).select(*_KEY, F.col("filing_type").isNotNull().alias("has_type")),
-            allowMissingColumns=True,
-        )
+    price_rows = price_side(prices).select(
+        *_KEY, F.lit(True).alias("is_price"), F.col("close").isNotNull().alias("has_close")
+    )
+    filing_rows = filing_side(filings).select(
+        *_KEY, F.lit(False).alias("is_price"), F.col("filing_type").isNotNull().alias("has_type")
     )
     return (
-        sides.groupBy(*_KEY)
+        price_rows.unionByName(filing_rows, allowMissingColumns=True)
+        .groupBy(*_KEY)
         .agg(
-            F.count("has_close").alias("price_rows"),
+            F.count_if("is_price").alias("price_rows"),
             F.count_if("has_close").alias("rows_with_close"),
-            F.count("has_type").alias("filing_rows"),
+            F.count_if(~F.col("is_price")).alias("filing_rows"),
             F.count_if("has_type").alias("rows_with_type"),
         )
         .withColumn("records", F.greatest("price_rows", F.lit(1)) * F.greatest("filing_rows", F.lit(1)))

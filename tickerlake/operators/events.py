@@ -62,7 +62,9 @@ def bars_with_last_report(bars: DataFrame, filings: DataFrame) -> DataFrame:
 
 def company_snapshot(profiles: DataFrame, bars: DataFrame, filings: DataFrame) -> DataFrame:
     """One row per symbol with its current profile, its last bar and its last dated filing."""
-    last_bars = bars.groupBy("symbol").agg(F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"))
+    last_bars = bars.groupBy("symbol").agg(
+        F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close")
+    )
     last_filings = filings.groupBy("symbol").agg(
         F.count("*").alias("filings"),
         F.max("filing_date").alias("last_filing_date"),

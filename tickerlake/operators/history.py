@@ -69,9 +69,9 @@ def cumulative_returns(bars: DataFrame) -> DataFrame:
 
 def roll_up(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Longer bars for each grain that ``trunc`` knows. Weeks start on Monday."""
-    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start")) for grain in grains])
+    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start")) for grain in grains]
     return (
-        bars.select("*", F.inline(periods))
+        bars.select("*", F.inline(F.array(*periods)))
         .groupBy("symbol", "grain", "period_start")
         .agg(
             F.min_by("open", "date").alias("open"),
@@ -125,5 +125,6 @@ def period_bars(asks: DataFrame, bars: DataFrame, asks_per_task: int = 1_000) ->
             F.when(F.col("period").endswith("d"), F.least(length, known)).otherwise(known - bars_up_to("day_before")),
         )
         .select(*asks.columns, F.posexplode(in_period).alias("position", "bar"))
-        .select(*asks.columns, "bar.date", "bar.close", F.when(F.col("position") > 0, F.col("bar.daily_return")).alias("daily_return"))
+        .withColumn("daily_return", F.when(F.col("position") > 0, F.col("bar.daily_return")))
+        .select(*asks.columns, "bar.date", "bar.close", "daily_return")
     )

@@ -53,7 +53,8 @@ def _join_in_cells(left: DataFrame, right: DataFrame, on: Mapping[str, str], how
     # A row whose key has partners is not unmatched just because none of them fell into its cell.
     is_pair = F.col("_left_cell") == F.col("_right_cell")
     may_be_unmatched = F.coalesce("_left_cell", "_right_cell") >= 0
-    return left_cells.join(right_cells, conditions, how).where(may_be_unmatched | is_pair).drop("_left_cell", "_right_cell")
+    joined = left_cells.join(right_cells, conditions, how)
+    return joined.where(may_be_unmatched | is_pair).drop("_left_cell", "_right_cell")
 
 
 def _busy_key_grids(left: DataFrame, right: DataFrame, on: Mapping[str, str], rows_per_cell: int) -> DataFrame:

@@ -72,6 +72,7 @@ def frequent_symbols(prices: DataFrame, share: float = 0.002) -> DataFrame:
         # With a grouping key, no input gives no row instead of an empty sketch, which Spark cannot merge.
         .groupBy(F.lit(True).alias("everything"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_records"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("symbol", "records"), "total_records")
+        .withColumn("candidates", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
+        .select(F.inline("candidates").alias("symbol", "records"), "total_records")
         .where(F.col("records") >= 0.75 * share * F.col("total_records"))
     )

@@ -25,7 +25,10 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date of every raw record, as written and as a day; null where the text is unreadable."""
     prices, filings = (
         read_table(spark, data_dir, f"raw_{dataset}").select(
-            F.lit(dataset).alias("dataset"), "record_id", F.col(column).alias("written"), read_day(F.col(column)).alias("day")
+            F.lit(dataset).alias("dataset"),
+            "record_id",
+            F.col(column).alias("written"),
+            read_day(F.col(column)).alias("day"),
         )
         for dataset, column in (("prices", "date"), ("filings", "filing_date"))
     )

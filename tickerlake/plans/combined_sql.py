@@ -53,7 +53,8 @@ PREVIEW_ROWS = query(
         UNION ALL SELECT 'prices', ticker, date, close, NULL FROM prices
         UNION ALL SELECT 'filings', ticker, date, NULL, filing_url FROM filings)""",
     select="""
-    SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY ticker, date, close, filing_url))::INTEGER AS place,
+    SELECT dataset,
+           (row_number() OVER (PARTITION BY dataset ORDER BY ticker, date, close, filing_url))::INTEGER AS place,
            ticker, date, close, filing_url
     FROM datasets QUALIFY place <= 5""",
 )

@@ -28,7 +28,8 @@ def percent(value: str, base: str) -> str:
 
 
 def json_string(document: str, key: str) -> str:
-    return f"(CASE WHEN json_type({document}, '$.{key}') = 'VARCHAR' THEN json_extract_string({document}, '$.{key}') END)"
+    is_string = f"json_type({document}, '$.{key}') = 'VARCHAR'"
+    return f"(CASE WHEN {is_string} THEN json_extract_string({document}, '$.{key}') END)"
 
 
 def json_number(document: str, key: str) -> str:
@@ -66,7 +67,8 @@ USABLE_PRICES = f"""usable_prices AS (
 BARS = f"""{USABLE_PRICES}, bars AS (
     SELECT * EXCLUDE (daily_return), count(*) OVER (PARTITION BY symbol, date) AS versions
     FROM usable_prices
-    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetch_timestamp DESC NULLS LAST, record_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, date ORDER BY fetch_timestamp DESC NULLS LAST, record_id DESC) = 1)"""
 
 RETURNS = f"""{BARS}, bar_returns AS (
     SELECT *, {percent("close", "lag(close) OVER days")} AS daily_return, row_number() OVER days AS bar_number
@@ -115,7 +117,8 @@ RAW_FILES = rf"""current_versions AS (
            regexp_extract(path, 'symbol=([^/]+)', 1) AS symbol,
            CASE WHEN zone <> 'other' THEN day END AS fetch_date,
            try_cast(regexp_extract(path, '/hour=(\d\d)/', 1) AS INTEGER) AS hour,
-           CASE WHEN len([e FOR e IN elements IF json_type(e) IS DISTINCT FROM 'OBJECT']) = 0 THEN elements END AS records
+           CASE WHEN len([e FOR e IN elements IF json_type(e) IS DISTINCT FROM 'OBJECT']) = 0
+                THEN elements END AS records
     FROM current_versions)"""
 
 FILE_RECORDS = f"""{RAW_FILES}, file_records AS (

@@ -12,7 +12,7 @@ from tickerlake.operators.pages import parse_pages
 from tickerlake.operators.requests import FILING_JOB, PRICE_JOB, work_items
 from tickerlake.schemas import BAR_COLUMNS
 from tickerlake.sources.raw_zone import write_slots
-from tickerlake.sources.scratch import materialize, scratch_dir
+from tickerlake.sources.scratch import scratch_dir
 from tickerlake.sources.tables import read_documents, read_table, read_tables
 
 
@@ -70,7 +70,8 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of each symbol's name, sector and industry, with periods of validity."""
-    return materialize(profiles.profile_versions(read_table(spark, data_dir, "profile_payloads")), "profile-history")
+    payloads = read_table(spark, data_dir, "profile_payloads")
+    return ingest.keep_profile_history(payloads, f"{scratch_dir(spark, 'profiles')}/history")
 
 
 def landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ _LANDED = f"""
     SELECT symbol, {_SLOT}, {_BAR_TEXT} AS date, open, high, low, close, volume, daily_return,
            fetched_at AS fetch_timestamp
     FROM fetch_returns
-    QUALIFY rank() OVER (PARTITION BY symbol, date_trunc('hour', fetched_at) ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+    QUALIFY rank() OVER (
+        PARTITION BY symbol, date_trunc('hour', fetched_at) ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
 EXPAND_REQUESTS = query(_ITEMS, select="SELECT * FROM items")
 

@@ -39,7 +39,8 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each daily bar is, and whether a glitch, a split or a filing is the likely cause."""
-    return anomalies.score_bars(_bars(spark, data_dir), filings.dated_filings(read_table(spark, data_dir, "raw_filings")))
+    dated = filings.dated_filings(read_table(spark, data_dir, "raw_filings"))
+    return anomalies.score_bars(_bars(spark, data_dir), dated)
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:

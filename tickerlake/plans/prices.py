@@ -27,7 +27,8 @@ def requested_period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price fetch answered from stored history: the trailing bars of its period, with returns."""
     as_of = F.col("fetched_at").cast("date").alias("as_of")
     asks = read_table(spark, data_dir, "price_fetches").select("fetch_id", "symbol", as_of, "period").distinct()
-    return history.period_bars(asks, _bars(spark, data_dir)).select("fetch_id", "date", "symbol", "close", "daily_return")
+    answers = history.period_bars(asks, _bars(spark, data_dir))
+    return answers.select("fetch_id", "date", "symbol", "close", "daily_return")
 
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

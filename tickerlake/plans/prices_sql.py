@@ -135,7 +135,8 @@ MAX_DRAWDOWN = query(
     "troughs AS (FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown DESC, date) = 1)",
     select="""
     SELECT symbol, drawdown AS max_drawdown,
-           (SELECT min(b.date) FROM bars b WHERE b.symbol = t.symbol AND drawdown > 0 AND b.close = t.peak) AS peak_date,
+           (SELECT min(b.date) FROM bars b
+            WHERE b.symbol = t.symbol AND drawdown > 0 AND b.close = t.peak) AS peak_date,
            CASE WHEN drawdown > 0 THEN date END AS trough_date,
            (SELECT min(b.date) FROM bars b
             WHERE b.symbol = t.symbol AND drawdown > 0 AND b.date > t.date AND b.close >= t.peak) AS recovery_date

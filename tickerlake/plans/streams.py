@@ -18,7 +18,11 @@ from tickerlake.streaming import feeds, inbox, ingest, monitoring, raw_files
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land arriving provider answers in hourly slots, and read the final files."""
     output = scratch_dir(spark, "price-stream")
-    _backfill(spark, data_dir, ["provider_bars"], lambda bars: ingest.land_price_stream(bars, output, f"{output}/journal"))
+
+    def job(bars: DataFrame) -> DataStreamWriter:
+        return ingest.land_price_stream(bars, output, f"{output}/journal")
+
+    _backfill(spark, data_dir, ["provider_bars"], job)
     return landed_prices(spark, output)
 
 

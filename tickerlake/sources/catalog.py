@@ -123,6 +123,8 @@ def _update_definition(
     declared = StructType.fromDDL(schema) if schema else StructType()
     wanted = StructType(declared.fields + _new_columns(declared, merged_schema(spark, location)))
     if not spark.catalog.tableExists(table):
+        if database := table.rpartition(".")[0]:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         columns = StructType(_new_columns(keys, wanted) + keys.fields)
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({columns.toDDL()}) USING parquet"

@@ -81,7 +81,7 @@ def touch(spark: SparkSession, location: str) -> None:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List a wide folder tree in a few tasks per core instead of one task per folder."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
+    tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
     return unless_configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
 
 

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, where it survives the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return folder.location
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """The same for a job that is done with the folder when the block ends."""
+    folder = OwnFolder(spark, _shared_root(spark), f"tickerlake-{label}")
+    try:
+        yield folder.location
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back from Parquet, which cuts their lineage."""
     return store(rows, f"{scratch_dir(rows.sparkSession, label)}/rows")

@@ -13,7 +13,7 @@ from tickerlake.functions.slots import FILINGS, PRICES, Zone
 from tickerlake.operators import landing
 from tickerlake.operators.joins import splittable_join
 from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages, rejected_pages
-from tickerlake.sources.partitioned import write_partitioned
+from tickerlake.operators.prices import distinct_bars
 from tickerlake.sources.raw_zone import write_slots
 
 
@@ -21,7 +21,7 @@ def land_price_stream(bars: DataFrame, raw_root: str, journal: str) -> DataStrea
     """Keep each hourly slot equal to all bars of its latest fetch."""
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        contenders = _with_earlier_rivals(landing.with_slot(batch, PRICES), PRICES, journal)
+        contenders = _with_earlier_rivals(landing.with_slot(distinct_bars(batch), PRICES), PRICES, journal)
         write_slots(landing.price_files(contenders), raw_root, PRICES)
 
     return bars.writeStream.foreachBatch(land)
@@ -50,7 +50,7 @@ def _with_earlier_rivals(answers: DataFrame, zone: Zone, journal: str) -> DataFr
     times = answers.select(*time_keys).distinct().collect()
     if not times:
         return answers
-    write_partitioned(answers, journal, ["fetch_date"], ["fetched_at"], replace="nothing")
+    answers.sortWithinPartitions(*time_keys).write.parquet(journal, "append", partitionBy="fetch_date")
     reader = answers.sparkSession.read.schema(answers.schema).option("basePath", journal)
     rivals = reader.parquet(*{f"{journal}/fetch_date={row.fetch_date}" for row in times})
     for key in time_keys:

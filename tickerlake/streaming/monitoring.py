@@ -46,7 +46,11 @@ def track_incidents(feeds: Mapping[str, DataFrame], location: str, buckets: int
     spans = (
         first_sightings(_calls(feeds).where("failed"))
         .groupBy("feed", "symbol", floor_to_hours(F.col("fetched_at"), INCIDENT_GAP_HOURS).alias("span"))
-        .agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("failures"))
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+        )
         .withColumn("bucket", bucket_of(buckets, "symbol"))
     )
 

@@ -41,11 +41,12 @@ def read_records(spark: SparkSession, location: str, zone: Zone) -> DataFrame:
 
 def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     """One row per mirrored path, with its current version and the number of its stored records."""
+    described = ["path", "zone", "version_id", "damaged"]
     prices, filings = (
-        _table(spark, location, zone).read().select("path", F.lit(zone.name).alias("zone"), "version_id", "damaged", "position")
+        _table(spark, location, zone).read().withColumn("zone", F.lit(zone.name)).select(*described, "position")
         for zone in ZONES
     )
-    return prices.union(filings).groupBy("path", "zone", "version_id", "damaged").agg(F.count("position").alias("records"))
+    return prices.union(filings).groupBy(*described).agg(F.count("position").alias("records"))
 
 
 def _table(spark: SparkSession, location: str, zone: Zone) -> MergeTable:
