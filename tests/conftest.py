@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             # No result may depend on the time zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "1",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,7 +3,7 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_rows
 from tickerlake.cli import main
 from tickerlake.jobs.raw_zone import landed_prices
-from tickerlake.plans import combined_sql, ingest_sql, named_queries, warehouse_sql
+from tickerlake.plans import combined_sql, ingest_sql, named_queries, pages, warehouse_sql
 from tickerlake.sources.combined_table import read_by_ticker_day
 from tickerlake.sources.sql_results import read_result
 from tickerlake.sources.tables import read_table
@@ -26,15 +26,23 @@ def test_from_file_versions_to_reports(spark, small_data_dir, tmp_path):
 
 
 def test_streaming_from_an_inbox(spark, small_data_dir, tmp_path):
-    deliver(read_table(spark, small_data_dir, "provider_bars"), str(tmp_path / "inbox"))
-    assert run("stream-prices", inbox=tmp_path / "inbox", raw=tmp_path, state=tmp_path / "state") == 0
+    # Each of the two files is a batch of its own, and most fetches are split between them.
+    deliver(read_table(spark, small_data_dir, "provider_bars").repartition(2), str(tmp_path), "provider_bars")
+    folders = {"inbox": tmp_path, "output": tmp_path, "checkpoint": tmp_path / "checkpoint"}
+    assert run("stream", "prices", "--batch-bytes=1", **folders) == 0
     assert_matches_sql(landed_prices(spark, str(tmp_path)), small_data_dir, ingest_sql.SINK_PRICES_JSON)
 
 
+def test_merging_into_a_table_that_does_not_exist_yet(spark, small_data_dir, tmp_path):
+    assert run("merge-index", data=small_data_dir, output=tmp_path / "index") == 0
+    expected = pages.extract_filings(spark, small_data_dir).select("symbol", "filing_url").distinct()
+    assert_rows(spark.read.parquet(str(tmp_path / "index")).select("symbol", "filing_url"), expected)
+
+
 def test_named_queries(spark, small_data_dir, tmp_path, capsys):
     assert run("queries") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
-    assert run("query", "ticker_coverage", data=small_data_dir, output=tmp_path / "out") == 0
+    assert run("query", "ticker_coverage", data=small_data_dir, save=tmp_path / "out") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), small_data_dir, combined_sql.TICKER_COVERAGE)
     with pytest.raises(SystemExit):
         run("query", "no_such_query", data=small_data_dir)

@@ -1,3 +1,5 @@
+"""Column functions. The broken JSON and HTML here are made up for the tests."""
+
 import html
 import json
 from html.entities import html5
@@ -129,7 +131,7 @@ def test_entities_decode_as_in_the_standard_library(spark, either_mode):
 
 def test_text_drops_markup_and_outer_white_space(spark):
     cases = {
-        "\n <b>a</b>  b&nbsp; ": "a  b",
+        "\n <b>a</b>  b&nbsp;\u2003": "a  b",
         '<a title="x > y">a</a><!-- <b> -->': "a",
         "1 < 2 &lt;b&gt;": "1 < 2 <b>",
         "a<script>'<td>'</script><a href='cut": "a",

@@ -75,6 +75,16 @@ def test_spread_join_splits_even_exact_copies(spark, many_partitions, key):
     assert largest_share(joins.spread_join(left, right, {"a": "b"}, "full_outer", rows_per_cell=20)) < 0.25
 
 
+def test_rows_return_to_their_cells_after_the_loss_of_an_executor(spark, many_partitions):
+    left, right = (side.repartition(5, side.columns[1]) for side in skewed_sides(spark))
+    joined = joins.spread_join(left, right, {"a": "b"}, "full_outer", rows_per_cell=5)
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = placed.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(placed.collect(), before)
+
+
 def test_spread_lookup_splits_a_busy_key(spark, many_partitions):
     rows = frame(spark, "a string, x int", [("busy" if n % 10 else f"k{n}", n) for n in range(2000)])
     lookup = frame(spark, "b string, y int", [("busy", 1), ("k10", 2), ("unused", 3)])

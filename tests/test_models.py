@@ -1,12 +1,14 @@
 import math
 import random
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, day, dicts, frame, run_sql
+from tests.helpers import assert_rows, day, dicts, frame, load, run_sql
+from tickerlake.functions.numbers import is_finite
 from tickerlake.models import anomalies, clusters, factor, sectors, volume
 from tickerlake.operators import history
 from tickerlake.plans import learned, prices_sql
@@ -69,6 +71,19 @@ def test_the_forecast_beats_the_previous_value_on_later_days(spark, request, fol
     assert errors.model_error <= 0.95 * errors.baseline_error
 
 
+def test_every_later_bar_with_enough_history_is_forecast(spark, data_dir):
+    volumes = {record["record_id"]: record["volume"] for record in load(data_dir, "raw_prices")}
+    earlier, expected = defaultdict(list), []
+    for bar in run_sql(data_dir, prices_sql.DAILY_BARS).sort_by("date").to_pylist():
+        if 0 < (volumes[bar["record_id"]] or 0) < math.inf:
+            value, values = math.log(volumes[bar["record_id"]]), earlier[bar["symbol"]]
+            if bar["date"] >= day("2024-06-01") and len(values) >= 5:
+                expected.append((bar["symbol"], bar["date"], value, values[-1], True))
+            values.append(value)
+    forecasts = learned.volume_forecast(spark, data_dir)
+    assert_rows(forecasts.withColumn("predicted", is_finite(F.col("predicted"))), expected)
+
+
 @pytest.mark.parametrize("holdout_after", [30, 0], ids=["trained", "nothing to learn from"])
 def test_a_forecast_does_not_see_its_own_day_or_later_ones(spark, holdout_after):
     rng = random.Random(6)

@@ -10,15 +10,16 @@ from tickerlake.streaming import feeds, inbox, ingest, monitoring, raw_files
 
 
 class Harness:
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.output = spark, folder, str(folder / "output")
+    def __init__(self, spark, folder, job, tables):
+        self.spark, self.folder, self.job, self.tables = spark, folder, job, tables
+        self.output = str(folder / "output")
 
-    def run(self, job, **deliveries):
-        """Deliver rows to each named table's inbox and let the job catch up."""
+    def run(self, **deliveries):
+        """Deliver rows of the named tables and let the job catch up."""
         for name, rows in deliveries.items():
-            inbox.deliver(table(self.spark, name, rows).coalesce(1), str(self.folder / name))
-        streams = [inbox.follow(self.spark, str(self.folder / name), name) for name in deliveries]
-        inbox.drain(job(*streams), str(self.folder / "checkpoint"))
+            inbox.deliver(table(self.spark, name, rows).coalesce(1), str(self.folder / "inbox"), name)
+        streams = [inbox.follow(self.spark, str(self.folder / "inbox"), name) for name in self.tables]
+        inbox.drain(self.job(*streams, self.output), str(self.folder / "checkpoint"))
 
     def forget_last_commit(self):
         """As after a crash between writing a batch and recording it, the next run repeats that batch."""
@@ -31,115 +32,98 @@ class Harness:
 
 
 @pytest.fixture
-def harness(spark, tmp_path, settings):
+def start(spark, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
-    return Harness(spark, tmp_path)
+    return lambda job, *tables: Harness(spark, tmp_path, job, tables)
 
 
 def call(fetch_id, fetched_at, error="failed"):
     return {"fetch_id": fetch_id, "symbol": "A", "fetched_at": at(f"2024-01-06 {fetched_at}"), "fetch_error": error}
 
 
-def test_price_slots_with_a_split_fetch_and_a_late_one(spark, harness):
-    def job(bars):
-        return ingest.land_price_stream(bars, harness.output, str(harness.folder / "journal"))
-
+def test_price_slots_with_a_split_fetch_and_a_late_one(spark, start):
+    harness = start(ingest.land_price_stream, "provider_bars")
     newest = fetch_bars(2, "A", "2024-01-06 09:40", [10.0, 20.0, 30.0])
-    harness.run(job, provider_bars=newest[::2] + fetch_bars(5, "B", "2024-01-06 09:00", [1.0]))
-    before = data_files(harness.output)
-    harness.run(job, provider_bars=newest[:2])
+    harness.run(provider_bars=newest[::2] + fetch_bars(5, "B", "2024-01-06 09:00", [1.0]))
+    slots = f"{harness.output}/{PRICES.folder}"
+    before = data_files(slots)
+    harness.run(provider_bars=newest[:2])
     harness.forget_last_commit()
-    harness.run(job, provider_bars=fetch_bars(1, "A", "2024-01-06 09:40", [7.0] * 5))
+    harness.run(provider_bars=fetch_bars(1, "A", "2024-01-06 09:40", [7.0] * 5))
     assert_rows(
         landed_prices(spark, harness.output).select("symbol", "close", "daily_return"),
         [("A", 10.0, None), ("A", 20.0, 100.0), ("A", 30.0, 50.0), ("B", 1.0, None)],
     )
-    assert ["symbol=B" in path for path, _ in before.items() & data_files(harness.output).items()] == [True]
-
-
-def test_filing_slots_with_a_late_page_and_a_bad_one(spark, harness):
-    rejects = str(harness.folder / "rejects")
+    assert ["symbol=B" in path for path, _ in before.items() & data_files(slots).items()] == [True]
 
-    def job(pages):
-        return ingest.land_filing_stream(pages, harness.output, str(harness.folder / "journal"), rejects, base_url="")
 
-    harness.run(job, filing_pages=[page(2, "A", "2024-01-06 10:00", index_html("/new"))])
-    harness.run(job, filing_pages=[page(3, "A", "2024-01-06 11:00", index_html("/bad").replace("href", "id"))])
+def test_filing_slots_with_a_late_page_and_a_bad_one(spark, start):
+    harness = start(ingest.land_filing_stream, "filing_pages")
+    harness.run(filing_pages=[page(2, "A", "2024-01-06 10:00", index_html("/new"))])
+    harness.run(filing_pages=[page(3, "A", "2024-01-06 11:00", index_html("/bad").replace("href", "id"))])
     harness.forget_last_commit()
-    harness.run(job, filing_pages=[page(9, "A", "2024-01-06 09:00", index_html("/old", "/older"))])
-    assert_rows(landed_filings(spark, harness.output).select("filing_url"), [("/new",)])
-    assert_rows(spark.read.parquet(rejects).select("page_id", "reason"), [(3, "no_href")])
+    harness.run(filing_pages=[page(9, "A", "2024-01-06 09:00", index_html("/old", "/older"))])
+    assert_rows(landed_filings(spark, harness.output).select("filing_url"), [("https://filings.example/new",)])
+    assert_rows(spark.read.parquet(f"{harness.output}/rejected_pages").select("page_id", "reason"), [(3, "no_href")])
 
 
-def test_an_emptied_file_stays_empty_when_an_older_version_arrives(spark, harness):
-    def job(versions):
-        return raw_files.mirror_raw_files(versions, harness.output)
-
+def test_an_emptied_file_stays_empty_when_an_older_version_arrives(spark, start):
+    harness = start(raw_files.mirror_raw_files, "raw_objects")
     one, other = (f"raw/market_data/symbol={symbol}/date=2024-01-06/hour=09/data.json" for symbol in "AB")
     first = [file_version(path, [{"volume": 1.0}] * 3, "2024-01-06 09:10") for path in (one, other)]
     newest = [file_version(one, "", "2024-01-06 09:30"), file_version(other, [{"volume": 2.0}], "2024-01-06 09:30")]
-    harness.run(job, raw_objects=first)
-    harness.run(job, raw_objects=newest)
+    harness.run(raw_objects=first)
+    harness.run(raw_objects=newest)
     harness.forget_last_commit()
-    harness.run(job, raw_objects=[file_version(one, [{"volume": 3.0}], "2024-01-06 09:20")])
+    harness.run(raw_objects=[file_version(one, [{"volume": 3.0}], "2024-01-06 09:20")])
     assert_rows(raw_files.read_records(spark, harness.output, PRICES).select("symbol", "volume"), [("B", 2)])
     assert_rows(raw_files.read_inventory(spark, harness.output).select("path", "records"), [(one, 0), (other, 1)])
 
 
-def test_a_filing_is_announced_once(harness):
-    def job(filings):
-        return feeds.announce_new_filings(filings, harness.output)
-
-    harness.run(job, raw_filings=[raw_filing("A", "2024-01-03"), raw_filing("A", "n/a")])
+def test_a_filing_is_announced_once(start):
+    harness = start(feeds.announce_new_filings, "raw_filings")
+    harness.run(raw_filings=[raw_filing("A", "2024-01-03"), raw_filing("A", "n/a")])
     harness.forget_last_commit()
-    harness.run(job, raw_filings=[raw_filing("A", "2024-1-3", fetch_date="2025-01-01"), raw_filing("A", "2024-01-04")])
+    harness.run(raw_filings=[raw_filing("A", "2024-1-3", fetch_date="2025-01-01"), raw_filing("A", "2024-01-04")])
     assert_rows(harness.stored("filing_date"), [(day("2024-01-03"),), (day("2024-01-04"),)])
 
 
-def test_a_match_is_appended_once_whichever_side_comes_first(harness):
-    def job(prices, filings):
-        return feeds.match_filing_day_prices(prices, filings, harness.output)
-
+def test_a_match_is_appended_once_whichever_side_comes_first(start):
+    harness = start(feeds.match_filing_day_prices, "raw_prices", "raw_filings")
     prices = [raw_price("A", "2020-01-03"), raw_price("B", "2024-01-03")]
-    harness.run(job, raw_prices=prices[:1], raw_filings=[raw_filing("B", "2024-01-03", "/b")])
-    harness.run(job, raw_prices=prices, raw_filings=[raw_filing("A", "2020-01-03", "/a")])
+    harness.run(raw_prices=prices[:1], raw_filings=[raw_filing("B", "2024-01-03", "/b")])
+    harness.run(raw_prices=prices, raw_filings=[raw_filing("A", "2020-01-03", "/a")])
     harness.forget_last_commit()
-    harness.run(job, raw_prices=prices, raw_filings=[raw_filing("A", "2020-1-3", "/a")])
+    harness.run(raw_prices=prices, raw_filings=[raw_filing("A", "2020-1-3", "/a")])
     assert_rows(harness.stored("ticker", "filing_url"), [("A", "/a"), ("B", "/b")])
 
 
-def test_a_late_quote_does_not_displace_a_newer_one(harness):
-    def job(bars):
-        return feeds.keep_latest_quotes(bars, harness.output)
-
-    harness.run(job, provider_bars=fetch_bars(1, "A", "2024-01-06", [1.0, 2.0, 0.0]))
+def test_a_late_quote_does_not_displace_a_newer_one(start):
+    harness = start(feeds.keep_latest_quotes, "provider_bars")
+    harness.run(provider_bars=fetch_bars(1, "A", "2024-01-06", [1.0, 2.0, 0.0]))
     harness.forget_last_commit()
     late = fetch_bars(2, "A", "2024-01-05", [8.0, 9.0]) + fetch_bars(3, "B", "2024-01-05", [5.0])
-    harness.run(job, provider_bars=late)
+    harness.run(provider_bars=late)
     assert_rows(harness.stored("symbol", "close"), [("A", 2.0), ("B", 5.0)])
 
 
-def test_a_late_call_updates_its_own_hour_once(harness):
-    def job(fetches):
-        return monitoring.track_fetch_health({"prices": fetches}, harness.output)
-
-    harness.run(job, price_fetches=[call(1, "09:00"), call(2, "10:00", None)])
+def test_a_late_call_updates_its_own_hour_once(start):
+    harness = start(monitoring.track_fetch_health, "price_fetches", "profile_payloads", "filing_pages")
+    harness.run(price_fetches=[call(1, "09:00"), call(2, "10:00", None)])
     harness.forget_last_commit()
-    harness.run(job, price_fetches=[call(1, "09:00"), call(3, "09:59:59.999999", None)])
+    harness.run(price_fetches=[call(1, "09:00"), call(3, "09:59:59.999999", None)])
     assert_rows(
         harness.stored("hour_start", "calls", "failure_rate"),
         [(at("2024-01-06 09:00"), 2, 0.5), (at("2024-01-06 10:00"), 1, 0.0)],
     )
 
 
-def test_a_late_failure_merges_two_incidents(harness):
-    def job(fetches):
-        return monitoring.track_incidents({"prices": fetches}, harness.output)
-
-    harness.run(job, price_fetches=[call(1, "09:00"), call(2, "11:00"), call(3, "13:00"), call(4, "12:00", None)])
+def test_a_late_failure_merges_two_incidents(start):
+    harness = start(monitoring.track_incidents, "price_fetches", "filing_pages")
+    harness.run(price_fetches=[call(1, "09:00"), call(2, "11:00"), call(3, "13:00"), call(4, "12:00", None)])
     assert_rows(harness.stored("failures"), [(1,)] * 3)
     harness.forget_last_commit()
-    harness.run(job, price_fetches=[call(5, "10:59:59.999999"), call(1, "09:00")])
+    harness.run(price_fetches=[call(5, "10:59:59.999999"), call(1, "09:00")])
     assert_rows(
         harness.stored("started_at", "ended_at", "failures"),
         [(at("2024-01-06 09:00"), at("2024-01-06 11:00"), 3), (at("2024-01-06 13:00"), at("2024-01-06 13:00"), 1)],

@@ -40,6 +40,7 @@ def test_rebuilds_leave_no_stale_folder_and_the_catalog_only_logs_it(spark, tmp_
     assert_rows(refreshed.partitions, expected)
     assert (len(refreshed.columns), refreshed.partition_keys) == (13, ["ticker", "date"])
     assert "'007'" in caplog.text
+    assert_rows(spark.read.parquet(str(tmp_path / "table_vanished")).select("ticker", "table"), [("007", name)])
 
     again = refresh.refresh_catalog(spark, str(tmp_path / "table"), name)
     assert again.added_columns == [] and again.partitions.where("status = 'added'").isEmpty()
@@ -65,6 +66,16 @@ def test_a_table_gains_columns_without_rewriting_files(spark, tmp_path, name):
     assert before.items() <= data_files(tmp_path).items()
 
 
+def test_a_name_stays_with_its_folder(spark, tmp_path, name):
+    for folder in ("one table", "another"):
+        frame(spark, "x int", [(1,)]).write.parquet(str(tmp_path / folder / "part=1"))
+    for _ in range(2):
+        catalog.register_table(spark, name, str(tmp_path / "one table"), "part int")
+    assert_rows(spark.table(name), [(1, 1)])
+    with pytest.raises(ValueError, match="already stands for"):
+        catalog.register_table(spark, name, str(tmp_path / "another"), "part int")
+
+
 @pytest.mark.parametrize("files", [1, 40])
 def test_a_type_conflict_names_its_column(spark, tmp_path, name, files):
     for kind in ("double", "string"):

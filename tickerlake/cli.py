@@ -6,35 +6,54 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickerlake.jobs import combine, ingest, raw_zone, refresh, sql_reports
+from tickerlake.jobs import combine, ingest, raw_zone, refresh, sql_reports, upserts
+from tickerlake.jobs.incremental import IncrementalTable
+from tickerlake.operators import filings, history
 from tickerlake.operators.combine import DATE_SOURCES
-from tickerlake.operators.pages import DEFAULT_BASE_URL
+from tickerlake.operators.pages import DEFAULT_BASE_URL, page_filings, parse_pages
 from tickerlake.plans import named_queries
 from tickerlake.session import get_session
 from tickerlake.sources.combined_table import TABLE_NAME
 from tickerlake.sources.sql_results import read_result
 from tickerlake.sources.tables import read_documents, read_table, read_tables
-from tickerlake.streaming import inbox
+from tickerlake.streaming import feeds, inbox, monitoring
 from tickerlake.streaming.ingest import land_filing_stream, land_price_stream
+from tickerlake.streaming.raw_files import mirror_raw_files
+
+# Each streaming job with the tables that it follows.
+_STREAMS = {
+    "prices": (land_price_stream, ["provider_bars"]),
+    "filings": (land_filing_stream, ["filing_pages"]),
+    "raw-files": (mirror_raw_files, ["raw_objects"]),
+    "new-filings": (feeds.announce_new_filings, ["raw_filings"]),
+    "filing-day-prices": (feeds.match_filing_day_prices, ["raw_prices", "raw_filings"]),
+    "quotes": (feeds.keep_latest_quotes, ["provider_bars"]),
+    "health": (monitoring.track_fetch_health, ["price_fetches", "profile_payloads", "filing_pages"]),
+    "incidents": (monitoring.track_incidents, ["price_fetches", "filing_pages"]),
+}
 
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
     "--raw": {"required": True, "help": "root of the raw zone"},
     "--reports": {"required": True, "help": "folder for the run's reports"},
     "--combined": {"required": True, "help": "folder of the combined table"},
+    "--output": {"required": True, "help": "folder that the job maintains"},
     "--table": {"default": TABLE_NAME, "help": "catalog name of the combined table"},
-    "--base-url": {"default": DEFAULT_BASE_URL, "help": "put in front of every filing's link"},
+    "--base-url": {"default": DEFAULT_BASE_URL, "help": "put in front of every link on an index page"},
     "--before": {"type": datetime.fromisoformat, "help": "ignore versions written at or after this time"},
     "--date-source": {"choices": DATE_SOURCES, "default": "fetch", "help": "date prices by fetch or trading day"},
     "--coalesce-ticker": {"action": "store_true", "help": "keep the symbol of filings without a price"},
     "--dedupe": {"action": "store_true", "help": "keep only the latest record of each bar and filing"},
+    "--create": {"action": "store_true", "help": "first build the table anew from the archive"},
     "--sql": {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL"), "help": "replaces the standing reports"},
-    "--inbox": {"required": True, "help": "folder in which new Parquet files arrive"},
-    "--state": {"required": True, "help": "folder for the stream's checkpoint and journal"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files arrive, under the name of their table"},
+    "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep running with this interval, like '1 hour'; by default stop when caught up"},
-    "--output": {"help": "new folder to write the result to; by default its first rows are shown"},
+    "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
+    "--save": {"help": "new folder to write the result to; by default its first rows are shown"},
+    "increment": {"help": "the increment's name; applying it a second time changes nothing"},
+    "job": {"choices": _STREAMS},
     "name": {"help": "one of the names that 'queries' lists"},
 }
 
@@ -89,24 +108,57 @@ def refresh_all(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh.refresh_all(requests, bars, pages, args.raw, args.combined, args.table, args.base_url).show()
 
 
-def stream_prices(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land provider bars as they arrive in an inbox."""
-    bars = inbox.follow(spark, args.inbox, "provider_bars")
-    _run_stream(land_price_stream(bars, args.raw, f"{args.state}/journal"), args)
+def screen_bars(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sort the fetched bars into accepted and quarantined ones."""
+    _, quarantined = ingest.screen_bars(read_table(spark, args.data, "provider_bars"), args.output)
+    quarantined.groupBy("reason").count().show()
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the archive's combined table by month, and check its row counts."""
+    combine.compact(*read_tables(spark, args.data, "raw_prices", "raw_filings"), args.output).orderBy("month").show()
+
 
+def apply_increment(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder's raw records to an incrementally maintained combined table."""
+    records = read_tables(spark, args.data, "raw_prices", "raw_filings")
+    IncrementalTable(spark, args.output).apply(args.increment, *records)
 
-def stream_filings(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the filings of index pages as they arrive in an inbox."""
-    pages = inbox.follow(spark, args.inbox, "filing_pages")
-    journal, rejects = f"{args.state}/journal", f"{args.state}/rejected_pages"
-    _run_stream(land_filing_stream(pages, args.raw, journal, rejects, args.base_url), args)
+
+def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the fetched bars into the stored daily history."""
+    table = upserts.PriceHistory(spark, args.output)
+    if args.create:
+        table.create(history.daily_bars(read_table(spark, args.data, "raw_prices")))
+    table.merge(read_table(spark, args.data, "provider_bars")).groupBy("action").count().show()
+
+
+def merge_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the filings on the fetched pages into the stored filing index."""
+    table = upserts.FilingIndex(spark, args.output)
+    if args.create:
+        table.create(filings.filing_index(read_table(spark, args.data, "raw_filings")))
+    parsed = parse_pages(read_documents(spark, args.data, "filing_pages"), args.base_url)
+    table.merge(page_filings(parsed)).groupBy("action").count().show()
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on what arrives in an inbox."""
+    job, tables = _STREAMS[args.job]
+    streams = [inbox.follow(spark, args.inbox, table, args.batch_bytes) for table in tables]
+    options = {"base_url": args.base_url} if job is land_filing_stream else {}
+    writer = job(*streams, args.output, **options)
+    if args.every:
+        writer.trigger(processingTime=args.every).start(checkpointLocation=args.checkpoint).awaitTermination()
+    else:
+        inbox.drain(writer, args.checkpoint)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query."""
     result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    if args.save:
+        result.write.parquet(args.save)
     else:
         result.show(truncate=False)
 
@@ -119,9 +171,13 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     refresh_catalog: ("--combined", "--table"),
     report: ("--combined", "--reports", "--table", "--sql"),
     refresh_all: ("--data", "--raw", "--combined", "--table", "--base-url"),
-    stream_prices: ("--inbox", "--raw", "--state", "--every"),
-    stream_filings: ("--inbox", "--raw", "--state", "--every", "--base-url"),
-    query: ("name", "--data", "--output"),
+    screen_bars: ("--data", "--output"),
+    compact: ("--data", "--output"),
+    apply_increment: ("increment", "--data", "--output"),
+    merge_history: ("--data", "--output", "--create"),
+    merge_index: ("--data", "--output", "--create", "--base-url"),
+    stream: ("job", "--inbox", "--output", "--checkpoint", "--every", "--batch-bytes", "--base-url"),
+    query: ("name", "--data", "--save"),
 }
 
 
@@ -151,11 +207,3 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.")
     return parser
-
-
-def _run_stream(job: DataStreamWriter, args: argparse.Namespace) -> None:
-    checkpoint = f"{args.state}/checkpoint"
-    if args.every:
-        job.option("checkpointLocation", checkpoint).trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        inbox.drain(job, checkpoint)

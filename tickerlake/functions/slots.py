@@ -54,6 +54,7 @@ class Zone:
         return keys
 
 
+# The folder and file names that all writers and readers of a raw zone share.
 PRICES = Zone("prices", "raw/market_data", "data.json", True, schemas.PRICE_RECORD)
 FILINGS = Zone("filings", "raw/company_financials", "filings.json", False, schemas.FILING_RECORD)
 ZONES = (PRICES, FILINGS)

@@ -105,15 +105,17 @@ class FilingIndex:
             )
         )
         is_stale = F.col("new_last") < F.col("last_seen")
+        values = {name: F.when(is_stale, F.col(name)).otherwise(F.col("new")[name]) for name in DESCRIPTION}
+        values |= {"first_seen": F.least("first_seen", "new_first"), "last_seen": F.greatest("last_seen", "new_last")}
+        new_row = [value.alias(name) for name, value in values.items()]
         merged = incoming.join(self.read(), list(FILING), "left").select(
             *FILING,
-            *[F.when(is_stale, F.col(name)).otherwise(F.col("new")[name]).alias(name) for name in DESCRIPTION],
-            F.least("first_seen", "new_first").alias("first_seen"),
-            F.greatest("last_seen", "new_last").alias("last_seen"),
+            *new_row,
+            (F.struct(*new_row) != F.struct(*values)).alias("differs"),
             F.when(F.col("last_seen").isNull(), "inserted").otherwise("matched").alias("action"),
         )
         changes = materialize(merged, "index-changes")
-        self._table.upsert(self._in_buckets(changes), FILING)
+        self._table.upsert(self._in_buckets(changes.where("differs")), FILING)
         return changes.select(*FILING, "action")
 
     def _in_buckets(self, index: DataFrame) -> DataFrame:

@@ -4,10 +4,7 @@ Each table arrives in several deliveries and out of order. The job stops after e
 from its checkpoint, and the query returns what it has stored in the end.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickerlake.jobs.raw_zone import landed_filings, landed_prices
 from tickerlake.sources.scratch import scratch_dir
@@ -17,79 +14,50 @@ from tickerlake.streaming import feeds, inbox, ingest, monitoring, raw_files
 
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land arriving provider answers in hourly slots, and read the final files."""
-    output = scratch_dir(spark, "price-stream")
-
-    def job(bars: DataFrame) -> DataStreamWriter:
-        return ingest.land_price_stream(bars, output, f"{output}/journal")
-
-    _backfill(spark, data_dir, ["provider_bars"], job)
-    return landed_prices(spark, output)
+    return landed_prices(spark, _backfill(spark, data_dir, ingest.land_price_stream, "provider_bars"))
 
 
 def stream_filing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract arriving index pages into daily slots, and read the final files."""
-    output = scratch_dir(spark, "filing-stream")
-
-    def job(pages: DataFrame) -> DataStreamWriter:
-        return ingest.land_filing_stream(pages, output, f"{output}/journal", f"{output}/rejected_pages")
-
-    _backfill(spark, data_dir, ["filing_pages"], job)
-    return landed_filings(spark, output)
+    return landed_filings(spark, _backfill(spark, data_dir, ingest.land_filing_stream, "filing_pages"))
 
 
 def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep typed tables in step with the raw zone's files, and list what they hold for each path."""
-    output = scratch_dir(spark, "raw-mirror")
-    _backfill(spark, data_dir, ["raw_objects"], lambda versions: raw_files.mirror_raw_files(versions, output))
-    return raw_files.read_inventory(spark, output)
+    return raw_files.read_inventory(spark, _backfill(spark, data_dir, raw_files.mirror_raw_files, "raw_objects"))
 
 
 def stream_new_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each filing once, although every daily fetch delivers it again."""
-    output = scratch_dir(spark, "new-filings")
-    _backfill(spark, data_dir, ["raw_filings"], lambda filings: feeds.announce_new_filings(filings, output))
+    output = _backfill(spark, data_dir, feeds.announce_new_filings, "raw_filings")
     return read_stored(spark, output, feeds.NEW_FILINGS)
 
 
 def stream_filing_day_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the price and filing streams, emitting each price record fetched on a filing's day."""
-    output = scratch_dir(spark, "filing-day-prices")
-
-    def job(prices: DataFrame, filings: DataFrame) -> DataStreamWriter:
-        return feeds.match_filing_day_prices(prices, filings, output)
-
-    _backfill(spark, data_dir, ["raw_prices", "raw_filings"], job)
+    output = _backfill(spark, data_dir, feeds.match_filing_day_prices, "raw_prices", "raw_filings")
     return read_stored(spark, output, feeds.FILING_DAY_PRICES)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest quote of every symbol current as provider answers arrive."""
-    output = scratch_dir(spark, "quotes")
-    _backfill(spark, data_dir, ["provider_bars"], lambda bars: feeds.keep_latest_quotes(bars, output))
+    output = _backfill(spark, data_dir, feeds.keep_latest_quotes, "provider_bars")
     return read_stored(spark, output, feeds.QUOTES)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor calls and failure rates per provider feed and clock hour."""
-    output = scratch_dir(spark, "fetch-health")
-
-    def job(prices: DataFrame, profiles: DataFrame, filings: DataFrame) -> DataStreamWriter:
-        return monitoring.track_fetch_health({"prices": prices, "profiles": profiles, "filings": filings}, output)
-
-    _backfill(spark, data_dir, ["price_fetches", "profile_payloads", "filing_pages"], job)
-    return read_stored(spark, output, monitoring.HEALTH)
+    calls = ("price_fetches", "profile_payloads", "filing_pages")
+    return read_stored(spark, _backfill(spark, data_dir, monitoring.track_fetch_health, *calls), monitoring.HEALTH)
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group fetch failures into incidents per feed and symbol as they arrive."""
-    output = scratch_dir(spark, "incidents")
-
-    def job(prices: DataFrame, filings: DataFrame) -> DataStreamWriter:
-        return monitoring.track_incidents({"prices": prices, "filings": filings}, output)
-
-    _backfill(spark, data_dir, ["price_fetches", "filing_pages"], job)
+    output = _backfill(spark, data_dir, monitoring.track_incidents, "price_fetches", "filing_pages")
     return read_stored(spark, output, monitoring.INCIDENTS)
 
 
-def _backfill(spark: SparkSession, data_dir: str, names: list[str], job: Callable[..., DataStreamWriter]) -> None:
-    inbox.replay({name: read_table(spark, data_dir, name) for name in names}, job)
+def _backfill(spark: SparkSession, data_dir: str, job: inbox.StreamJob, *tables: str) -> str:
+    output = scratch_dir(spark, "stream")
+    inbox.replay({name: read_table(spark, data_dir, name) for name in tables}, job, output)
+    return output

@@ -1,7 +1,8 @@
 """Stored tables: building, naming, querying and updating them. Each query returns what it reads back."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import reduce
 
@@ -15,7 +16,7 @@ from tickerlake.jobs.incremental import IncrementalTable
 from tickerlake.operators import coverage, filings, history, pages
 from tickerlake.plans.combined import combine_prices_filings, project_combined
 from tickerlake.sources import catalog, combined_table
-from tickerlake.sources.scratch import scratch_dir
+from tickerlake.sources.scratch import materialize, scratch_dir
 from tickerlake.sources.sql_results import read_result, write_result
 from tickerlake.sources.tables import read_documents, read_table, read_tables
 
@@ -35,27 +36,30 @@ def sink_combined_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_refresh_job(spark: SparkSession, data_dir: str, earlier: datetime = datetime(2024, 7, 30, 15)) -> DataFrame:
     """The partitions that are added, kept or gone when the table as of an ``earlier`` time is rebuilt."""
     objects = read_table(spark, data_dir, "raw_objects")
-    raw_root, location, table = scratch_dir(spark, "raw-zone"), _new_location(spark), _new_table_name()
-    for before in (earlier, None):
-        raw_zone.restore(objects, raw_root, before=before)
-        combine_jobs.rebuild(spark, raw_root, location)
-        refreshed = refresh.refresh_catalog(spark, location, table)
+    raw_root, location = scratch_dir(spark, "raw-zone"), _new_location(spark)
+    with _own_table_name(spark) as table:
+        for before in (earlier, None):
+            raw_zone.restore(objects, raw_root, before=before)
+            combine_jobs.rebuild(spark, raw_root, location)
+            refreshed = refresh.refresh_catalog(spark, location, table)
     return refreshed.partitions
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's combined rows, register the folder, and read them by the table's name."""
-    location, table = _new_location(spark), _new_table_name()
+    """Store the archive's combined rows, register the folder, and query their coverage by the table's name."""
+    location = _new_location(spark)
     combined_table.write_by_month(combine_prices_filings(spark, data_dir), location)
-    catalog.register_table(spark, table, location, combined_table.BY_MONTH, schemas.COMBINED)
-    return spark.table(table).drop("month")
+    with _own_table_name(spark) as table:
+        catalog.register_table(spark, table, location, combined_table.BY_MONTH, schemas.COMBINED)
+        return materialize(spark.sql(refresh.COVERAGE_BY_SOURCE, {"table": table}), "coverage")
 
 
 def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standing SQL reports on the named combined table, and read their results back as text."""
-    location, table = _build_from_raw_zone(spark, data_dir), _new_table_name()
-    catalog.register_table(spark, table, location, combined_table.BY_TICKER_DAY, schemas.COMBINED)
-    outcomes = sql_reports.run_reports(spark, scratch_dir(spark, "reports"), table=table)
+    location = _build_from_raw_zone(spark, data_dir)
+    with _own_table_name(spark) as table:
+        catalog.register_table(spark, table, location, combined_table.BY_TICKER_DAY, schemas.COMBINED)
+        outcomes = sql_reports.run_reports(spark, scratch_dir(spark, "reports"), table=table)
     results = [
         read_result(spark, outcome.location)
         .withColumnRenamed("total_records", "records")
@@ -69,10 +73,10 @@ def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's coverage by ticker and source as a CSV result, and read it back as text."""
-    view, location = _new_table_name(), _new_location(spark)
-    combine_prices_filings(spark, data_dir).createTempView(view)
-    write_result(spark.sql(refresh.COVERAGE_BY_SOURCE, {"table": view}), location)
-    spark.catalog.dropTempView(view)
+    location = _new_location(spark)
+    with _own_table_name(spark) as view:
+        combine_prices_filings(spark, data_dir).createTempView(view)
+        write_result(spark.sql(refresh.COVERAGE_BY_SOURCE, {"table": view}), location)
     return read_result(spark, location)
 
 
@@ -80,8 +84,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both ingests, the combine job and the catalog refresh, and report coverage by ticker and source."""
     requests, bars = read_tables(spark, data_dir, "ingest_requests", "provider_bars")
     fetched_pages = read_documents(spark, data_dir, "filing_pages")
-    raw_root = scratch_dir(spark, "raw-zone")
-    return refresh.refresh_all(requests, bars, fetched_pages, raw_root, _new_location(spark), _new_table_name())
+    raw_root, location = scratch_dir(spark, "raw-zone"), _new_location(spark)
+    with _own_table_name(spark) as table:
+        return materialize(refresh.refresh_all(requests, bars, fetched_pages, raw_root, location, table), "coverage")
 
 
 def combine_incremental(
@@ -143,6 +148,11 @@ def _new_location(spark: SparkSession) -> str:
     return f"{scratch_dir(spark, 'warehouse')}/table"
 
 
-def _new_table_name() -> str:
-    """A name of its own for each run, so that none touches a table that the catalog already has."""
-    return f"{combined_table.TABLE_NAME}_{uuid.uuid4().hex}"
+@contextmanager
+def _own_table_name(spark: SparkSession) -> Iterator[str]:
+    """A new catalog name that is given up after the block, so a query leaves the catalog as it was."""
+    name = f"{combined_table.TABLE_NAME}_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

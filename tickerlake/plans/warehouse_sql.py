@@ -18,7 +18,13 @@ CATALOG_REFRESH_JOB = f"""
     FROM first_build a FULL JOIN second_build b
       ON a.ticker IS NOT DISTINCT FROM b.ticker AND a.date IS NOT DISTINCT FROM b.date"""
 
-CATALOG_TABLE_SCAN = query(COMBINED, select=COMBINED_ROWS)
+CATALOG_TABLE_SCAN = query(
+    COMBINED,
+    select="""
+    SELECT ticker, data_source, count(*) AS records, count(filing_url) AS filing_records,
+           min(date) AS earliest, max(date) AS latest
+    FROM combined GROUP BY ALL""",
+)
 
 SQL_REPORT_JOB = query(
     FILES_COMBINED,
@@ -30,13 +36,7 @@ SQL_REPORT_JOB = query(
     UNION ALL SELECT 'total_records', NULL, count(*)::VARCHAR, NULL, NULL FROM combined""",
 )
 
-SINK_QUERY_RESULT = query(
-    COMBINED,
-    select="""
-    SELECT ticker, data_source, count(*)::VARCHAR AS records, count(filing_url)::VARCHAR AS filing_records,
-           min(date)::VARCHAR AS earliest, max(date)::VARCHAR AS latest
-    FROM combined GROUP BY ALL""",
-)
+SINK_QUERY_RESULT = f"SELECT COLUMNS(*)::VARCHAR FROM ({CATALOG_TABLE_SCAN})"
 
 COMBINE_INCREMENTAL = query(COMBINED, select=COMBINED_ROWS)
 

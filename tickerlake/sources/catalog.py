@@ -1,5 +1,6 @@
 """Making a partitioned Parquet folder queryable by name, and keeping that name current."""
 
+import json
 import logging
 import re
 from dataclasses import dataclass
@@ -122,7 +123,9 @@ def _update_definition(
     keys = StructType.fromDDL(partition_schema)
     declared = StructType.fromDDL(schema) if schema else StructType()
     wanted = StructType(declared.fields + _new_columns(declared, merged_schema(spark, location)))
-    if not spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table):
+        _require_location(spark, table, location)
+    else:
         if database := table.rpartition(".")[0]:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         columns = StructType(_new_columns(keys, wanted) + keys.fields)
@@ -137,6 +140,13 @@ def _update_definition(
     return added.names
 
 
+def _require_location(spark: SparkSession, table: str, location: str) -> None:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0]
+    registered = json.loads(details).get("location")
+    if registered is None or files.absolute(spark, registered) != files.absolute(spark, location):
+        raise ValueError(f"The name {table} already stands for {registered or 'a view'}, not for {location}")
+
+
 def _new_columns(known: StructType, other: StructType) -> list[StructField]:
     _require_same_types(known, other)
     return [field for field in other if field.name not in known.names]

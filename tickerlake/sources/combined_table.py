@@ -9,6 +9,7 @@ from tickerlake import schemas
 from tickerlake.sources.partitioned import write_partitioned
 from tickerlake.sources.tables import read_stored
 
+# The name that the standing SQL reports know the table by, and the partition columns of each layout.
 TABLE_NAME = "combined_finance_data"
 BY_TICKER_DAY = "ticker string, date date"
 BY_MONTH = "month date"

@@ -47,7 +47,7 @@ class MergeTable:
     lose rows. New partitions are therefore first written under ``_staged``, which readers ignore, and
     the next merge finishes whatever was staged but not published.
 
-    ``partition`` must have few values, such as days or hash buckets.
+    ``partition`` must have few values, such as days or hash buckets, and is never null.
     """
 
     spark: SparkSession

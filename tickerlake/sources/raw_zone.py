@@ -20,7 +20,7 @@ from tickerlake.sources.tables import no_rows
 ship_with_tasks(__name__)
 
 # On these stores an upload appears whole or not at all, and most of its time is spent waiting.
-_OBJECT_STORES = ("s3", "gcs")
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 _UPLOADS_PER_TASK = 16
 
 

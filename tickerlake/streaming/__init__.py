@@ -1,4 +1,4 @@
-"""Continuous jobs. Each takes streaming DataFrames and returns a ``DataStreamWriter``.
+"""Continuous jobs. Each takes streaming DataFrames and an output location, and returns a ``DataStreamWriter``.
 
 The caller chooses the checkpoint and the trigger, for instance with ``inbox.drain``. No job sets a
 watermark, because nothing may be dropped for lateness. Their state therefore grows with the keys seen,

@@ -1,4 +1,4 @@
-"""Inboxes: append-only folders of Parquet files that the streams follow."""
+"""Inboxes: append-only folders of Parquet files, one per input table, that the streams follow."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,47 +9,50 @@ from tickerlake import schemas
 from tickerlake.functions.numbers import bucket_of
 from tickerlake.session import unless_configured
 from tickerlake.sources import files
-from tickerlake.sources.scratch import scratch_dir
+from tickerlake.sources.scratch import temporary_dir
 
 DELIVERIES = 3
 
+# Called with one stream per input table and then the output location.
+StreamJob = Callable[..., DataStreamWriter]
+
 
 def follow(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in or under an inbox, as a stream with the schema of one of the input tables."""
+    """The files that arrive under ``<inbox>/<table>``, as a stream with that input table's schema."""
+    files.make_folder(spark, f"{inbox}/{table}")
     reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(inbox)
+    return reader.option("maxFileAge", "36500d").parquet(f"{inbox}/{table}")
 
 
-def deliver(rows: DataFrame, inbox: str) -> None:
-    """Add rows to an inbox. Each file appears only once it is complete."""
-    rows.write.parquet(inbox, "append")
+def deliver(rows: DataFrame, inbox: str, table: str) -> None:
+    """Add rows of an input table to an inbox. Each file appears only once it is complete."""
+    rows.write.parquet(f"{inbox}/{table}", "append")
 
 
-def drain(job: DataStreamWriter, checkpoint: str) -> None:
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint was last used, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(tables: Mapping[str, DataFrame], job: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES) -> None:
-    """Backfill a streaming job: feed it whole tables, in several deliveries and in no particular order.
+def replay(tables: Mapping[str, DataFrame], job: StreamJob, output: str, deliveries: int = DELIVERIES) -> None:
+    """Feed whole tables to a streaming job, in several deliveries and in no particular order.
 
-    ``job`` gets one stream per table. It is stopped after each delivery and resumed from its checkpoint.
+    The job is stopped after each delivery and resumed from its checkpoint.
     """
     spark = next(iter(tables.values())).sparkSession
-    work_dir = scratch_dir(spark, "replay")
-    for name, rows in tables.items():
-        numbered = rows.withColumn("delivery", bucket_of(deliveries, rows.columns[0]))
-        numbered.write.parquet(f"{work_dir}/waiting/{name}", partitionBy="delivery")
-        files.make_folder(spark, f"{work_dir}/inbox/{name}")
     # Adaptive execution cannot merge the partitions of stream state, so there should not be needlessly many.
-    with unless_configured(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+    one_per_core = unless_configured(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    with one_per_core, temporary_dir(spark, "replay") as work_dir:
+        for name, rows in tables.items():
+            numbered = rows.withColumn("delivery", bucket_of(deliveries, rows.columns[0]))
+            numbered.write.parquet(f"{work_dir}/waiting/{name}", partitionBy="delivery")
+        writer = job(*[follow(spark, f"{work_dir}/inbox", name) for name in tables], output)
         for delivery in range(deliveries):
             for name in tables:
                 parcel = f"{work_dir}/waiting/{name}/delivery={delivery}"
                 if files.exists(spark, parcel):
                     files.move(spark, parcel, f"{work_dir}/inbox/{name}/{delivery}")
-            streams = [follow(spark, f"{work_dir}/inbox/{name}", name) for name in tables]
-            drain(job(*streams), f"{work_dir}/checkpoint")
+            drain(writer, f"{work_dir}/checkpoint")

@@ -1,8 +1,9 @@
 """Continuous ingest: answers land in their slots as they arrive, in whatever order.
 
 A slot's file does not say which fetch wrote it, and the bars of one fetch may arrive in several batches.
-So each batch's contenders for a slot are appended to a journal, and the slots that the batch touches are
-decided from the journal's rows for their days. Repeated rows count once, which makes replays harmless.
+So each batch's contenders for a slot are appended to ``journal``, a folder beside ``raw``, and the slots
+that the batch touches are decided from the journal's rows for their days. Repeated rows count once, which
+makes replays harmless.
 """
 
 from pyspark.sql import DataFrame
@@ -17,26 +18,24 @@ from tickerlake.operators.prices import distinct_bars
 from tickerlake.sources.raw_zone import write_slots
 
 
-def land_price_stream(bars: DataFrame, raw_root: str, journal: str) -> DataStreamWriter:
+def land_price_stream(bars: DataFrame, raw_root: str) -> DataStreamWriter:
     """Keep each hourly slot equal to all bars of its latest fetch."""
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        contenders = _with_earlier_rivals(landing.with_slot(distinct_bars(batch), PRICES), PRICES, journal)
+        contenders = _with_earlier_rivals(landing.with_slot(distinct_bars(batch), PRICES), PRICES, raw_root)
         write_slots(landing.price_files(contenders), raw_root, PRICES)
 
     return bars.writeStream.foreachBatch(land)
 
 
-def land_filing_stream(
-    pages: DataFrame, raw_root: str, journal: str, rejects: str, base_url: str = DEFAULT_BASE_URL
-) -> DataStreamWriter:
-    """Keep each daily slot equal to its latest page that has filings, and list bad pages under ``rejects``."""
+def land_filing_stream(pages: DataFrame, raw_root: str, base_url: str = DEFAULT_BASE_URL) -> DataStreamWriter:
+    """Keep each daily slot equal to its latest page that has filings. Bad pages go to ``rejected_pages``."""
 
     def land(parsed: DataFrame, batch_id: int) -> None:
         parsed.persist()
         try:
-            rejected_pages(parsed).write.parquet(f"{rejects}/batch={batch_id}", "overwrite")
-            contenders = _with_earlier_rivals(landing.surviving_pages(parsed), FILINGS, journal)
+            rejected_pages(parsed).write.parquet(f"{raw_root}/rejected_pages/batch={batch_id}", "overwrite")
+            contenders = _with_earlier_rivals(landing.surviving_pages(parsed), FILINGS, raw_root)
             write_slots(landing.filing_files(contenders), raw_root, FILINGS)
         finally:
             parsed.unpersist()
@@ -44,9 +43,9 @@ def land_filing_stream(
     return parse_pages(pages, base_url).writeStream.foreachBatch(land)
 
 
-def _with_earlier_rivals(answers: DataFrame, zone: Zone, journal: str) -> DataFrame:
+def _with_earlier_rivals(answers: DataFrame, zone: Zone, raw_root: str) -> DataFrame:
     """Append answers to the journal, and return all that it holds for their slots."""
-    time_keys = zone.keys[1:]
+    journal, time_keys = f"{raw_root}/journal/{zone.name}", zone.keys[1:]
     times = answers.select(*time_keys).distinct().collect()
     if not times:
         return answers

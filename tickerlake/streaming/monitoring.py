@@ -1,8 +1,5 @@
 """Monitors for the provider calls, whose failures the ingests report as success."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +9,6 @@ from tickerlake.functions.numbers import bucket_of
 from tickerlake.sources.partitioned import MergeTable
 from tickerlake.streaming.dedupe import first_sightings
 
-# The column that identifies a call in each feed.
-CALL_IDS = {"prices": "fetch_id", "profiles": "fetch_id", "filings": "page_id"}
 INCIDENT_GAP_HOURS = 2
 
 HEALTH = "feed string, hour_start timestamp_ntz, calls bigint, failures bigint, failure_rate double"
@@ -21,10 +16,11 @@ INCIDENTS = "feed string, symbol string, started_at timestamp_ntz, ended_at time
 _SPANS = "array<struct<span:timestamp_ntz,started_at:timestamp_ntz,ended_at:timestamp_ntz,failures:bigint>>"
 
 
-def track_fetch_health(feeds: Mapping[str, DataFrame], location: str) -> DataStreamWriter:
+def track_fetch_health(fetches: DataFrame, profiles: DataFrame, pages: DataFrame, location: str) -> DataStreamWriter:
     """Keep a table of calls and failures per feed and clock hour. A late call updates its own hour."""
+    calls = _calls(fetches, "prices").union(_calls(profiles, "profiles")).union(_calls(pages, "filings", "page_id"))
     hours = (
-        first_sightings(_calls(feeds).drop("symbol"))
+        first_sightings(calls.drop("symbol"))
         .groupBy("feed", floor_to_hours(F.col("fetched_at")).alias("hour_start"))
         .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failures"))
         .withColumns({"failure_rate": F.col("failures") / F.col("calls"), "day": F.col("hour_start").cast("date")})
@@ -36,15 +32,16 @@ def track_fetch_health(feeds: Mapping[str, DataFrame], location: str) -> DataStr
     return hours.writeStream.outputMode("update").foreachBatch(apply)
 
 
-def track_incidents(feeds: Mapping[str, DataFrame], location: str, buckets: int = 8) -> DataStreamWriter:
+def track_incidents(fetches: DataFrame, pages: DataFrame, location: str, buckets: int = 8) -> DataStreamWriter:
     """Keep a table of incidents: failures of one feed and symbol that are less than two hours apart.
 
     A session window would need a watermark, or would emit every incident again in every batch. Instead
     the stream counts failures in fixed spans as long as the gap. All failures of a span belong to one
     incident, so incidents are put together from spans, of which even the busiest symbol has twelve a day.
     """
+    calls = _calls(fetches, "prices").union(_calls(pages, "filings", "page_id"))
     spans = (
-        first_sightings(_calls(feeds).where("failed"))
+        first_sightings(calls.where("failed"))
         .groupBy("feed", "symbol", floor_to_hours(F.col("fetched_at"), INCIDENT_GAP_HOURS).alias("span"))
         .agg(
             F.min("fetched_at").alias("started_at"),
@@ -61,13 +58,9 @@ def track_incidents(feeds: Mapping[str, DataFrame], location: str, buckets: int
     return spans.writeStream.outputMode("update").foreachBatch(apply)
 
 
-def _calls(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def _calls(rows: DataFrame, feed: str, call_id: str = "fetch_id") -> DataFrame:
     failed = F.col("fetch_error").isNotNull().alias("failed")
-    per_feed = [
-        rows.select(F.lit(feed).alias("feed"), F.col(CALL_IDS[feed]).alias("call_id"), "symbol", "fetched_at", failed)
-        for feed, rows in feeds.items()
-    ]
-    return reduce(DataFrame.union, per_feed)
+    return rows.select(F.lit(feed).alias("feed"), F.col(call_id).alias("call_id"), "symbol", "fetched_at", failed)
 
 
 def _regroup_incidents(incidents: DataFrame, changed_spans: DataFrame) -> DataFrame:
