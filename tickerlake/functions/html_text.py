@@ -1,7 +1,7 @@
 """Picking tables, cells, attributes and text out of HTML with Spark's regular expressions.
 
-The patterns step through a page token by token and never backtrack, so their time is linear and markup
-inside comments, scripts or attribute values is not mistaken for tags. As in a browser, a cell or row
+The patterns step through a page token by token and never backtrack, so pages of any length are safe and
+markup inside comments, scripts or attribute values is not mistaken for tags. As in a browser, a cell or row
 ends where the next one starts, and whatever is still open ends with the page.
 """
 
@@ -18,16 +18,19 @@ from tickerlake.functions.binding import let
 # recurse, so each level is spelled out. Elements around the wanted one do not count.
 NESTING_DEPTH = 6
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# Inside a possessive group nothing backtracks, so character runs there use Java's faster greedy loop.
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG = rf"</?[a-z]{_ATTRIBUTES}>?+"
 _MARKUP = (
-    r"<(?>!--.*?(?:-->|\z)"
-    r"|script\b.*?(?:</script\s*>|\z)"
-    r"|style\b.*?(?:</style\s*>|\z)"
-    rf"|/?[a-z]{_ATTRIBUTES}>?"
-    r"|[!?][^>]*+>?)"
+    rf"<(?>(?!script\b|style\b)/?[a-z]{_ATTRIBUTES}>?"
+    r"|!--.*?(?:-->|\z)"
+    r"|script.*?(?:</script\s*>|\z)"
+    r"|style.*?(?:</style\s*>|\z)"
+    r"|[!?][^>]*>?)"
 )
+# Most tags on a page are like <td> or </a>, and trying those first is much faster.
+_SHORT_TAG = "</?[a-z][a-z]?>"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # Spark searches a map from its start, so the entities that old HTML already had come first.
@@ -106,8 +109,8 @@ def _start_with_class(tag: str, css_class: str) -> str:
 
 def _until(stop: str, whole: str | None = None) -> str:
     """Tokens up to the first one that starts with ``stop``. A match of ``whole`` counts as one token."""
-    token = f"{whole}|{_MARKUP}|<" if whole else f"{_MARKUP}|<"
-    return rf"(?:[^<]++|(?!{stop})(?:{token}))*+"
+    markup = "|".join(filter(None, [whole, _SHORT_TAG, _MARKUP, "<"]))
+    return rf"(?>[^<]*)(?:(?!{stop})(?:{markup})[^<]*)*+"
 
 
 def _balanced(tag: str, depth: int = NESTING_DEPTH) -> str:
@@ -138,7 +141,7 @@ def _decode_entities(value: Column, in_attribute: bool = False) -> Column:
     decoded = F.transform(
         F.regexp_extract_all(value, F.lit(token), 0),
         lambda piece: F.when(piece.startswith("&#"), let(_code_point(piece), _character))
-        .when(piece.startswith("&"), by_name(piece))
+        .when(piece.startswith("&") & (piece != "&"), by_name(piece))
         .otherwise(piece),
     )
     return F.when(value.contains("&"), F.array_join(decoded, "")).otherwise(value)

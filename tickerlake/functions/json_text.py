@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.binding import let
 
 _TAG = "s"
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING = r'"((?:[^"\\]+|\\.)*+"?)'
 _QUOTED_NON_FINITE = r'":"(NaN|-?Infinity)"'
 
 
