@@ -1,6 +1,6 @@
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, run_sql
 from tickerlake.cli import main
 from tickerlake.jobs.raw_zone import landed_prices
 from tickerlake.plans import combined_sql, ingest_sql, named_queries, pages, warehouse_sql
@@ -39,6 +39,21 @@ def test_merging_into_a_table_that_does_not_exist_yet(spark, small_data_dir, tmp
     assert_rows(spark.read.parquet(str(tmp_path / "index")).select("symbol", "filing_url"), expected)
 
 
+@pytest.mark.parametrize(
+    ("arguments", "stored", "statement"),
+    [
+        (["screen-bars"], "", ingest_sql.PRICE_HISTORY),
+        (["compact"], "", combined_sql.COMBINE_PRICES_FILINGS),
+        (["apply-increment", "first"], "table", combined_sql.COMBINE_PRICES_FILINGS),
+        (["merge-history", "--create"], "", warehouse_sql.PRICE_HISTORY_UPSERT),
+    ],
+    ids=["screen", "compact", "increment", "history"],
+)
+def test_table_jobs_store_every_row(spark, small_data_dir, tmp_path, arguments, stored, statement):
+    assert run(*arguments, data=small_data_dir, output=tmp_path) == 0
+    assert spark.read.parquet(str(tmp_path / stored)).count() == run_sql(small_data_dir, statement).num_rows
+
+
 def test_named_queries(spark, small_data_dir, tmp_path, capsys):
     assert run("queries") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

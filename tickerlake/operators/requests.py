@@ -15,6 +15,8 @@ DEFAULT_SYMBOLS = ["AAPL", "MSFT", "GOOGL"]
 DEFAULT_PERIOD = "1d"
 DEFAULT_FILING_TYPE = "10-Q"
 
+_ITEM = ["job", "request_id", "symbol_pos", "symbol"]
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per request with its ``symbols`` and its job's option, or with an ``error``.
@@ -63,11 +65,10 @@ def only_requested(answers: DataFrame, items: DataFrame) -> DataFrame:
 
 def reconcile(items: DataFrame, price_fetches: DataFrame, filing_pages: DataFrame) -> DataFrame:
     """Match work items with provider calls, and name the ``outcome`` of each."""
-    keys = ["job", "request_id", "symbol_pos", "symbol"]
 
     def calls(rows: DataFrame, job: str, call_id: str) -> DataFrame:
         failed = F.col("fetch_error").isNotNull().alias("failed")
-        return rows.withColumn("job", F.lit(job)).select(*keys, F.col(call_id).alias("call_id"), failed)
+        return rows.withColumn("job", F.lit(job)).select(*_ITEM, F.col(call_id).alias("call_id"), failed)
 
     all_calls = calls(price_fetches, PRICE_JOB, "fetch_id").union(calls(filing_pages, FILING_JOB, "page_id"))
     attempts = F.count("call_id")
@@ -81,7 +82,41 @@ def reconcile(items: DataFrame, price_fetches: DataFrame, filing_pages: DataFram
     )
     return (
         all_calls.distinct()
-        .unionByName(items.select(*keys, F.lit(True).alias("requested")), allowMissingColumns=True)
-        .groupBy(*keys)
+        .unionByName(items.select(*_ITEM, F.lit(True).alias("requested")), allowMissingColumns=True)
+        .groupBy(*_ITEM)
         .agg(attempts.alias("attempts"), failures.alias("failures"), outcome.alias("outcome"))
     )
+
+
+def unanswered(items: DataFrame, price_fetches: DataFrame, filing_pages: DataFrame) -> DataFrame:
+    """The work items for which no call succeeded, because all failed or none was made."""
+    fetched, paged = (
+        calls.where(F.col("fetch_error").isNull()).withColumn("job", F.lit(job)).select(*_ITEM)
+        for calls, job in ((price_fetches, PRICE_JOB), (filing_pages, FILING_JOB))
+    )
+    return items.join(fetched.union(paged).distinct(), _ITEM, "left_anti")
+
+
+def as_requests(items: DataFrame) -> DataFrame:
+    """The ``job`` and ``payload`` of one request for each distinct thing that work items ask for."""
+
+    def payload(option: str) -> Column:
+        # A null option is written out, since leaving it out would ask for the default.
+        return F.to_json(F.struct(F.array("symbol").alias("symbols"), option), {"ignoreNullFields": "false"})
+
+    text = F.when(F.col("job") == PRICE_JOB, payload("period")).otherwise(payload("filing_type"))
+    known_jobs = items.where(F.col("job").isin(PRICE_JOB, FILING_JOB))
+    return known_jobs.select("job", "symbol", text.alias("payload")).distinct()
+
+
+def items_for_gaps(gaps: DataFrame, as_of: Column) -> DataFrame:
+    """One price work item per symbol, for the fewest months before ``as_of`` that cover every ``gap_start``."""
+    start = F.min("gap_start")
+    months_back = F.months_between(F.trunc("as_of", "month"), F.trunc(start, "month")).cast("int")
+    months = F.when(F.add_months("as_of", -months_back) < start, months_back).otherwise(months_back + 1)
+    return (
+        gaps.withColumn("as_of", as_of)
+        .groupBy("symbol", "as_of")
+        .agg(F.format_string("%dmo", F.greatest(months, F.lit(1))).alias("period"))
+        .select(F.lit(PRICE_JOB).alias("job"), "symbol", "period", F.lit(None).cast("string").alias("filing_type"))
+    )

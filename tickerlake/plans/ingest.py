@@ -131,3 +131,9 @@ def request_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested symbols against provider calls, which shows the failures that are reported as success."""
     calls = read_tables(spark, data_dir, "price_fetches", "filing_pages")
     return requests.reconcile(expand_requests(spark, data_dir), *calls)
+
+
+def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New requests for everything that was asked for but whose calls all failed or were never made."""
+    calls = read_tables(spark, data_dir, "price_fetches", "filing_pages")
+    return requests.as_requests(requests.unanswered(expand_requests(spark, data_dir), *calls))

@@ -143,3 +143,10 @@ REQUEST_RECONCILIATION = query(
                 WHEN failed = made THEN 'failed' WHEN made > 1 THEN 'repeated' ELSE 'fetched' END AS outcome
     FROM items FULL JOIN calls USING (job, request_id, symbol_pos, symbol)""",
 )
+
+RETRY_REQUESTS = f"""
+    SELECT DISTINCT job, symbol,
+           if(job = 'prices', json_object('symbols', [symbol], 'period', period),
+              json_object('symbols', [symbol], 'filing_type', filing_type))::VARCHAR AS payload
+    FROM ({EXPAND_REQUESTS}) JOIN ({REQUEST_RECONCILIATION}) USING (job, request_id, symbol_pos, symbol)
+    WHERE outcome IN ('failed', 'never_fetched') AND job IN ('prices', 'filings')"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import history, market, peers, profiles, quality, sketches
+from tickerlake.operators import history, market, peers, profiles, quality, requests, sketches
 from tickerlake.sources.tables import read_table
 
 
@@ -51,6 +51,12 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_trading_days(_archive(spark, data_dir))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price requests whose periods reach from the archive's last fetch day back over each symbol's holes."""
+    last_fetch_day = _archive(spark, data_dir).agg(F.max("fetch_date")).scalar()
+    return requests.as_requests(requests.items_for_gaps(missing_trading_days(spark, data_dir), last_fetch_day))
+
+
 def hourly_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the hourly schedule was kept, per symbol and fetch day."""
     return quality.hourly_slot_gaps(_archive(spark, data_dir))

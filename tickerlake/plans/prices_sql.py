@@ -93,6 +93,13 @@ MISSING_TRADING_DAYS = query(
     FROM missed GROUP BY symbol, gap""",
 )
 
+BACKFILL_REQUESTS = f"""
+    SELECT 'prices' AS job, symbol, json_object('symbols', [symbol], 'period', min(months) || 'mo')::VARCHAR AS payload
+    FROM (SELECT symbol, min(gap_start) AS start, unnest(range(1, 1000)) AS months
+          FROM ({MISSING_TRADING_DAYS}) GROUP BY symbol)
+    WHERE start > (SELECT max(fetch_date) FROM raw_prices) - to_months(months::INTEGER)
+    GROUP BY symbol"""
+
 HOURLY_SLOT_GAPS = """
     SELECT symbol, fetch_date, count(*)::INTEGER AS slots, min(hour) AS first_hour, max(hour) AS last_hour,
            (max(hour) - min(hour) + 1 - count(*))::INTEGER AS missed_hours, coalesce(max(step) - 1, 0) AS longest_gap
