@@ -54,6 +54,11 @@ def test_rows_joined_to_their_own_totals_are_split(spark, many_partitions, setti
     assert is_split(joins.splittable_join(rows, totals, ["key"]))
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.splittable_join(frame(spark, "id int", [(1,)]), spark.range(2), ["id"])
+
+
 @pytest.mark.parametrize("how", ["full_outer", "left", "inner"])
 def test_spread_join_equals_the_plain_join(spark, how):
     left, right = skewed_sides(spark)

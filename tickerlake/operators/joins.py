@@ -18,6 +18,9 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     Spark leaves a skewed join whole if it shares its shuffle with an aggregate before or after it, as when
     rows are joined to their own totals. A hash as one more key gives the join a shuffle of its own.
     """
+    own_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(own_types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides to hash alike")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), ["_hash", *keys], how)
     return joined.drop("_hash")
@@ -53,7 +56,8 @@ def _join_in_cells(left: DataFrame, right: DataFrame, on: Mapping[str, str], how
     # A row whose key has partners is not unmatched just because none of them fell into its cell.
     is_pair = F.col("_left_cell") == F.col("_right_cell")
     may_be_unmatched = F.coalesce("_left_cell", "_right_cell") >= 0
-    joined = left_cells.join(right_cells, conditions, how)
+    # Broadcasting one side would bring all cells of a key back to the task that holds its other side.
+    joined = left_cells.join(right_cells.hint("merge"), conditions, how)
     return joined.where(may_be_unmatched | is_pair).drop("_left_cell", "_right_cell")
 
 

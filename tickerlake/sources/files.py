@@ -36,10 +36,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at or under a location, and their bytes."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def require_output_folder(spark: SparkSession, location: str, entry_prefix: str = "part-") -> None:

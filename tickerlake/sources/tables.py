@@ -27,10 +27,8 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    few_files = len(table.inputFiles()) < cores
-    if few_files and files.size(spark, f"{data_dir}/{name}.parquet") < cores * _DEALT_BYTES_PER_CORE:
-        return table.repartition(cores)
-    return table
+    count, size = files.count_and_size(spark, f"{data_dir}/{name}.parquet")
+    return table.repartition(cores) if count < cores and size < cores * _DEALT_BYTES_PER_CORE else table
 
 
 def read_stored(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
