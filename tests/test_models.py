@@ -127,14 +127,14 @@ def test_planted_anomalies_get_their_verdicts(spark):
     rows, level = [], 100.0
     for number in range(120):
         level *= lasting.get(number, 1) * rng.uniform(0.99, 1.01)
-        close = level * 100 if number == 20 else level
+        close = level * 100 if number in (0, 20, 119) else level
         high, low = (close - 1, close + 1) if number == 100 else (close + 1, close - 1)
         rows.append(("A", START + timedelta(number), close, high, low, rng.uniform(900, 1100)))
     rows.append(("NEW", START, 1.0, None, math.nan, None))
     filings = frame(spark, "symbol string, filing_date date", [("A", START + timedelta(n)) for n in (10, 59)])
     scored = dicts(anomalies.score_bars(frame(spark, BARS, rows), filings))
     flagged = {(row["date"] - START).days: row["verdict"] for row in scored if row["verdict"] != "normal"}
-    assert flagged == {20: "glitch", 40: "split", 60: "filing_move", 80: "unexplained", 100: "glitch"}
+    assert flagged == {40: "split", 60: "filing_move", 80: "unexplained"} | dict.fromkeys([0, 20, 100, 119], "glitch")
     assert len(scored) == len(rows)
     assert all((row["score"] >= anomalies.UNUSUAL_SCORE) == (row["verdict"] != "normal") for row in scored)
 

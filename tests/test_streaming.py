@@ -1,12 +1,13 @@
 """Late, split and repeated deliveries. Every job is stopped after each delivery and resumed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fetch_bars, file_version, index_html, page, raw_filing, raw_price
-from tests.helpers import assert_rows, at, data_files, day, table
+from tests.helpers import NAN, assert_rows, at, data_files, day, table
 from tickerlake.functions.slots import PRICES
 from tickerlake.jobs.raw_zone import landed_filings, landed_prices
-from tickerlake.streaming import feeds, inbox, ingest, monitoring, raw_files
+from tickerlake.streaming import dedupe, feeds, inbox, ingest, monitoring, raw_files
 
 
 class Harness:
@@ -80,6 +81,12 @@ def test_an_emptied_file_stays_empty_when_an_older_version_arrives(spark, start)
     assert_rows(raw_files.read_inventory(spark, harness.output).select("path", "records"), [(one, 0), (other, 1)])
 
 
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    close = F.when(F.col("id") % 2 == 0, NAN).alias("close")
+    copies = spark.range(0, 20_000, 1, 4).select(close, F.lit("A").alias("symbol"))
+    assert_rows(dedupe.thin_out_copies(copies), [(NAN, "A"), (None, "A")] * 4)
+
+
 def test_a_filing_is_announced_once(start):
     harness = start(feeds.announce_new_filings, "raw_filings")
     harness.run(raw_filings=[raw_filing("A", "2024-01-03"), raw_filing("A", "n/a")])

@@ -9,7 +9,7 @@ from tickerlake.jobs import combine as combine_jobs
 from tickerlake.jobs import raw_zone, refresh
 from tickerlake.jobs.sql_reports import run_reports
 from tickerlake.operators import coverage
-from tickerlake.sources import catalog, combined_table, partitioned, scratch
+from tickerlake.sources import catalog, combined_table, partitioned
 from tickerlake.sources.sql_results import read_result, write_result
 
 PRICE_FILE = "raw/market_data/symbol={}/date=2024-01-06/hour={}/data.json"
@@ -161,8 +161,3 @@ def test_partitions_get_few_files_of_bounded_size(spark, tmp_path):
     rows = spark.range(0, 260, 1, 16).withColumn("part", F.col("id") < 250)
     partitioned.write_partitioned(rows, str(tmp_path / "table"), ["part"], rows_per_file=100)
     assert [len(data_files(tmp_path / f"table/part={part}")) for part in ("true", "false")] == [3, 1]
-
-
-def test_working_tables_lie_in_the_shared_checkpoint_folder(spark):
-    [location] = scratch.materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()) in location

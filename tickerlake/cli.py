@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tickerlake.jobs import combine, ingest, raw_zone, refresh, sql_reports, upserts
-from tickerlake.jobs.incremental import IncrementalTable
+from tickerlake.jobs.incremental import GRAINS, IncrementalTable
 from tickerlake.operators import filings, history
 from tickerlake.operators.combine import DATE_SOURCES
 from tickerlake.operators.pages import DEFAULT_BASE_URL, page_filings, parse_pages
@@ -45,6 +45,7 @@ _OPTIONS = {
     "--date-source": {"choices": DATE_SOURCES, "default": "fetch", "help": "date prices by fetch or trading day"},
     "--coalesce-ticker": {"action": "store_true", "help": "keep the symbol of filings without a price"},
     "--dedupe": {"action": "store_true", "help": "keep only the latest record of each bar and filing"},
+    "--grain": {"choices": GRAINS, "default": "month", "help": "partition length; the same in every run"},
     "--create": {"action": "store_true", "help": "first build the table anew from the archive"},
     "--sql": {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL"), "help": "replaces the standing reports"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive, under the name of their table"},
@@ -122,7 +123,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def apply_increment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a folder's raw records to an incrementally maintained combined table."""
     records = read_tables(spark, args.data, "raw_prices", "raw_filings")
-    IncrementalTable(spark, args.output).apply(args.increment, *records)
+    IncrementalTable(spark, args.output, args.grain).apply(args.increment, *records)
 
 
 def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +174,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     refresh_all: ("--data", "--raw", "--combined", "--table", "--base-url"),
     screen_bars: ("--data", "--output"),
     compact: ("--data", "--output"),
-    apply_increment: ("increment", "--data", "--output"),
+    apply_increment: ("increment", "--data", "--output", "--grain"),
     merge_history: ("--data", "--output", "--create"),
     merge_index: ("--data", "--output", "--create", "--base-url"),
     stream: ("job", "--inbox", "--output", "--checkpoint", "--every", "--batch-bytes", "--base-url"),

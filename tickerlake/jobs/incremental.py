@@ -15,6 +15,8 @@ from tickerlake.sources.tables import no_rows, read_stored, store
 
 log = logging.getLogger(__name__)
 
+GRAINS = ("day", "week", "month")
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
@@ -24,14 +26,18 @@ class IncrementalTable:
     kept under that name, and the partitions that they affect are then computed anew from all kept
     records. Both steps overwrite, which makes it safe to repeat an increment that was stopped.
 
-    The table is partitioned by ``period``, the week or month of the date, and by ``has_filing``. Every
-    fetch lands old filings again; this way it does not rewrite the far larger price-only partitions.
+    The table is partitioned by ``has_filing`` and by ``period``, the date at the table's fixed ``grain``.
+    Every fetch lands old filings again; this way it does not rewrite the far larger price-only partitions.
     """
 
     spark: SparkSession
     location: str
     grain: str = "month"
 
+    def __post_init__(self) -> None:
+        if self.grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
+
     def read(self) -> DataFrame:
         return read_stored(self.spark, f"{self.location}/table", schemas.COMBINED)
 
@@ -49,10 +55,13 @@ class IncrementalTable:
         files.touch(self.spark, f"{self.location}/applied/{name}")
         return True
 
+    def _period(self) -> Column:
+        return F.col("date") if self.grain == "day" else F.trunc("date", self.grain)
+
     def _keep(self, side: str, name: str, records: DataFrame) -> DataFrame:
         """Store one side of an increment, and return that side of all increments."""
         folder = f"{self.location}/{side}"
-        kept = store(records.withColumn("period", F.trunc("date", self.grain)), f"{folder}/increment={name}")
+        kept = store(records.withColumn("period", self._period()), f"{folder}/increment={name}")
         return read_stored(self.spark, folder, f"{kept.schema.toDDL()}, increment string")
 
     def _rewrite(self, periods: list[Row], prices: DataFrame, filings: DataFrame) -> None:
@@ -61,7 +70,7 @@ class IncrementalTable:
         sides = [side.where(with_filing | price_only).drop("period", "increment") for side in (prices, filings)]
         rows = (
             with_ticker_and_source(join_sides(*sides))
-            .withColumns({"has_filing": F.col("filing_ticker").isNotNull(), "period": F.trunc("date", self.grain)})
+            .withColumns({"has_filing": F.col("filing_ticker").isNotNull(), "period": self._period()})
             .where(F.when(F.col("has_filing"), with_filing).otherwise(price_only))
             .select(*schemas.COMBINED_COLUMNS, "has_filing", "period")
         )

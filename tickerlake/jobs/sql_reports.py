@@ -40,8 +40,8 @@ def run_reports(
 ) -> list[ReportOutcome]:
     """Store each statement's result under ``<output_dir>/<name>``. One that fails does not stop the rest.
 
-    A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here. As in
-    standard SQL, double quotes enclose names.
+    A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here. In ANSI
+    mode, which is Spark's default, double quotes enclose names as in standard SQL.
     """
     for name in statements:
         files.require_plain_name(name)

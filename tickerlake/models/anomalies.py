@@ -23,15 +23,16 @@ _NORMAL_MAD = 0.6745
 # The market's spread counts as much as this many bars of a symbol's own.
 _MARKET_WEIGHT = 10
 _SMALLEST_SPREAD = 1e-4
-# No real price moves by half and comes straight back.
+# A close is a spike if it moves by half and comes straight back, or if it looks quoted in cents.
 _SPIKE = math.log(1.5)
+_CENTS = math.log(100)
 _FILING_DAYS = 4
 
 
 def score_bars(bars: DataFrame, filings: DataFrame, unusual: float = UNUSUAL_SCORE) -> DataFrame:
     """Score daily bars in robust standard deviations of price move and volume, and give each a ``verdict``.
 
-    * ``glitch``: the bar contradicts itself, or its close is a spike that the next bar takes back;
+    * ``glitch``: the bar contradicts itself, or its close is a spike that neither neighbour shares;
     * ``split``: a lasting jump by a usual split ratio;
     * ``filing_move``: an unusual bar on or just after the day of a dated filing;
     * ``unexplained``: any other unusual bar;
@@ -70,13 +71,15 @@ def _features(bars: DataFrame, filings: DataFrame) -> DataFrame:
     level = F.log("close")
     before, after = F.lag(level).over(by_day()), F.lead(level).over(by_day())
     jump = F.abs(level - before)
+    taken_back = (jump > _SPIKE) & (F.abs(after - before) < jump / 4)
+    in_cents = F.abs(level - F.greatest(before, after) - _CENTS) < _SPIKE
     last_sound = F.last(F.when(~F.col("spike"), level), ignorenulls=True).over(
         by_day().rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         as_of_join(measured, filing_days, ["symbol"], "date")
         .withColumn("near_filing", (F.datediff("date", "filing_date") <= _FILING_DAYS).eqNullSafe(True))
-        .withColumn("spike", ((jump > _SPIKE) & (F.abs(after - before) < jump / 4)).eqNullSafe(True))
+        .withColumn("spike", (taken_back | in_cents).eqNullSafe(True))
         .withColumn("move", level - last_sound)
         .drop("filing_date")
     )

@@ -45,7 +45,7 @@ class MergeTable:
 
     Overwriting a partition deletes it before its replacement is moved in, so a stop in between would
     lose rows. New partitions are therefore first written under ``_staged``, which readers ignore, and
-    the next merge finishes whatever was staged but not published.
+    the next merge finishes whatever was staged but not published. A merge removes only its own staging.
 
     ``partition`` must have few values, such as days or hash buckets, and is never null.
     """
