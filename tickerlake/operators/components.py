@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.joins import splittable_join
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "links")
+    passes = Passes(links.sparkSession, "links")
+    edges = passes.advance(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -32,6 +32,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, f"{scratch_dir(rows.sparkSession, label)}/rows")
 
 
+class Passes:
+    """The states of an iteration. Each is stored like ``materialize`` does, and replaces the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = OwnFolder(spark, _shared_root(spark), f"tickerlake-{label}")
+        self._folder.remove_on_exit()
+        self._count = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        stored = store(rows, f"{self._folder.location}/pass-{self._count + 1}")
+        self._folder.remove(f"pass-{self._count}")
+        self._count += 1
+        return stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
