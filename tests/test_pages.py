@@ -1,6 +1,7 @@
 """Extraction from single pages. The pages, and the damage done to them, are made up for the tests."""
 
 import re
+import time
 
 import pytest
 
@@ -23,6 +24,11 @@ FIRST = ("ACME & SONS", "10-Q", "2024-01-03", "host/1")
 SECOND = ("ACME & SONS", "10-Q/A", "2023-11-01", "host/2")
 BOTH = [FIRST, SECOND]
 
+
+def nested(content, depth):
+    return "<table><tr><td>" * depth + content + "</td></tr></table>" * depth
+
+
 CASES = {
     "plain": (PAGE, BOTH, None),
     "no link": (PAGE.replace('<a href="/2">', ""), [], "no_link"),
@@ -40,6 +46,16 @@ CASES = {
     "unclosed first table": (SPAN + TABLE.replace("</table>", "") + TABLE, BOTH * 2, None),
     "misnested tags": (PAGE.replace("<b>10-Q/A</b></td>", "<b><i>10-Q/A</b></td></i>"), BOTH, None),
     "tables inside a cell": (PAGE.replace("Q3", INNER.format(INNER.format(INNER))), BOTH, None),
+    **{
+        f"tables {depth} deep": (PAGE.replace("2024-01-03", nested("2024-01-03", depth)), BOTH, None)
+        for depth in (7, 50, 500)
+    },
+    **{
+        f"spans {depth} deep": (PAGE.replace("ACME", f"{'<span>' * depth}ACME{'</span>' * depth}"), BOTH, None)
+        for depth in (7, 50, 500)
+    },
+    "a filing table in a cell of another": (PAGE.replace("Q3", nested(TABLE, 2)), BOTH * 2, None),
+    "stray end tags": ("</table></span>" * 3 + PAGE.replace("2024-01", "2024</th>-01") + "</table>", BOTH, None),
     "tags in an attribute": (PAGE.replace("<br>", '<br title="</td></tr></table>">'), BOTH, None),
 }
 
@@ -67,3 +83,14 @@ def test_a_huge_page_is_read_to_its_end(spark):
     html = "<span></span>" * 50_000 + index_html(*links).replace("10-Q", "10" + " " * 100_000 + "Q", 1)
     [huge] = dicts(parse_pages(table(spark, "filing_pages", [page(1, "A", "2024-01-06", html)]), ""))
     assert [filing["filing_url"] for filing in huge["filings"]] == links
+
+
+def test_time_grows_in_proportion_to_the_unclosed_tables(spark):
+    def seconds(tables):
+        html = SPAN + TABLE.replace("</table>", "") * tables
+        started = time.perf_counter()
+        [result] = dicts(parse_pages(table(spark, "filing_pages", [page(1, "A", "2024-01-06", html)])))
+        assert result["data_rows"] == 2 * tables
+        return time.perf_counter() - started
+
+    assert seconds(8_000) < 24 * seconds(1_000)

@@ -3,6 +3,9 @@
 The patterns step through a page token by token and never backtrack, so pages of any length are safe and
 markup inside comments, scripts or attribute values is not mistaken for tags. As in a browser, a cell or row
 ends where the next one starts, and whatever is still open ends with the page.
+
+Patterns cannot count, so nesting is left to arrays: a page is cut into pieces at one tag's starts and ends, and
+each piece gets its depth. That takes time in proportion to the page, however deep it is nested.
 """
 
 import html
@@ -14,10 +17,6 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let
 
-# How deep tables may lie inside a wanted table, or spans inside a wanted span. Java's patterns cannot
-# recurse, so each level is spelled out. Elements around the wanted one do not count.
-NESTING_DEPTH = 6
-
 # Inside a possessive group nothing backtracks, so character runs there use Java's faster greedy loop.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
@@ -41,15 +40,50 @@ _NAMES_WITHOUT_SEMICOLON = "|".join(name for name in html5 if not name.endswith(
 _WINDOWS_CHARACTERS = "".join(html.unescape(f"&#{number};") for number in range(128, 160))
 
 
-def elements(page: Column, tag: str, css_class: str) -> Column:
-    """Every element of a tag that has ``css_class`` among its classes, in page order."""
-    start = _start_with_class(tag, css_class)
-    return _find_all(page, rf"\G{_until(start)}(?=({_balanced(tag)})){_TAG}")
+def tables(page: Column, css_class: str) -> Column:
+    """Every table that has ``css_class`` among its classes, in page order, ready for ``table_rows``.
+
+    Other tables inside one lose their own rows and cells, so their content is part of the cell around them.
+    A table of the class inside another stands alone.
+    """
+    wanted = f"(?is)^{_start_with_class('table', css_class)}"
+    through_structure = rf"(?is)\G({_until(_start_or_end('t(?:able|[rdh]|head|body|foot)'))}){_TAG}"
+
+    def without_other_tables(pieces: Column) -> Column:
+        def kept(piece: Column) -> Column:
+            is_last = F.get(pieces, piece.place + 1).startswith("</")
+            content = F.regexp_replace(pieces[piece.place], f"(?is)^(?=</){_TAG}", "")
+            return _placed(piece, F.when(is_last, F.concat(content, F.lit("</table>"))).otherwise(content))
+
+        def dissolved(piece: Column) -> Column:
+            return _placed(piece, F.regexp_replace(pieces[piece.place], through_structure, "$1<i>"))
+
+        def rewritten(own: Column) -> Column:
+            is_wanted = pieces[own[0].place].rlike(wanted)
+            return F.when(is_wanted, F.transform(own, kept)).otherwise(F.transform(own, dissolved))
+
+        return F.array_join(F.sort_array(F.flatten(F.transform(_own_pieces(pieces), rewritten))).html, "")
+
+    def separated(pieces: Column) -> Column:
+        def joined(own: Column) -> Column:
+            return _placed(own[0], F.array_join(F.transform(own, lambda piece: pieces[piece.place]), ""))
+
+        inside_tables = F.filter(_own_pieces(pieces), lambda own: own[0].depth > 0)
+        return F.sort_array(F.transform(inside_tables, joined)).html
+
+    return let(_pieces(let(_pieces(page, "table"), without_other_tables), "table"), separated)
 
 
 def first_element(page: Column, tag: str, css_class: str) -> Column:
-    """The first such element, or null. The rest of the page is not read."""
-    return _find(page, rf"^{_until(_start_with_class(tag, css_class))}({_balanced(tag)})")
+    """The first element of a tag that has ``css_class`` among its classes, or null."""
+    # The rest of the page is taken along only if another such tag starts before one ends.
+    content = rf"{_TAG}{_until(_start_or_end(tag))}(?:{_start(tag)}.*)?"
+
+    def until_closed(pieces: Column) -> Column:
+        outside = F.filter(_depths(pieces), lambda piece: (piece.depth <= 0) & (piece.place > 0))
+        return F.array_join(F.slice(pieces, 1, F.coalesce(F.array_min(outside.place), F.size(pieces))), "")
+
+    return let(_pieces(_find(page, rf"^{_until(_start_with_class(tag, css_class))}({content})"), tag), until_closed)
 
 
 def first_tag(fragment: Column, tag: str) -> Column:
@@ -58,13 +92,13 @@ def first_tag(fragment: Column, tag: str) -> Column:
 
 
 def table_rows(table: Column) -> Column:
-    """The rows of a table, without those of tables inside it."""
-    return _find_all(table, rf"\G(?:^{_TAG})?+" + _table_part("tr", ends_at="tr"))
+    """The rows of one of ``tables``."""
+    return _find_all(table, _table_part("tr", ends_at=r"</?t(?:r|head|body|foot)[\s/>]"))
 
 
 def row_cells(row: Column) -> Column:
-    """The ``td`` cells of a row. A table inside a cell stays part of that cell."""
-    return _find_all(row, r"\G" + _table_part("td", ends_at="t[dh]"))
+    """The ``td`` cells of a row."""
+    return _find_all(row, _table_part("td", ends_at=r"<(?:/?td|th)[\s/>]"))
 
 
 def attribute(tag: Column, name: str) -> Column:
@@ -107,23 +141,60 @@ def _start_with_class(tag: str, css_class: str) -> str:
     return rf"{_start(tag)}{_up_to_attribute('class')}\s*+=\s*+{classes}"
 
 
-def _until(stop: str, whole: str | None = None) -> str:
-    """Tokens up to the first one that starts with ``stop``. A match of ``whole`` counts as one token."""
-    markup = "|".join(filter(None, [whole, _SHORT_TAG, _MARKUP, "<"]))
-    return rf"(?>[^<]*)(?:(?!{stop})(?:{markup})[^<]*)*+"
+def _start_or_end(tag: str) -> str:
+    return rf"</?{tag}[\s/>]"
 
 
-def _balanced(tag: str, depth: int = NESTING_DEPTH) -> str:
-    """An element from its start tag to the matching end tag."""
-    inner = _balanced(tag, depth - 1) if depth else None
-    end = rf"</{tag}[\s/>]"
-    return rf"{_start(tag)}{_ATTRIBUTES}>?+{_until(end, inner)}(?:{_TAG})?+"
+def _until(stop: str) -> str:
+    """Tokens up to the first one that starts with ``stop``."""
+    return rf"(?>[^<]*)(?:(?!{stop})(?:{_SHORT_TAG}|{_MARKUP}|<)[^<]*)*+"
 
 
 def _table_part(tag: str, ends_at: str) -> str:
-    nested = _balanced("table", NESTING_DEPTH - 1)
-    boundary = rf"</?{ends_at}[\s/>]"
-    return rf"{_until(_start(tag), nested)}({_TAG}{_until(boundary, nested)})"
+    return rf"\G{_until(_start(tag))}({_TAG}{_until(ends_at)})"
+
+
+def _pieces(fragment: Column, tag: str) -> Column:
+    """What comes before the first start or end of a tag, and then each of those with what follows it."""
+    return _find_all(F.concat(F.lit("<i>"), fragment), rf"({_TAG}{_until(_start_or_end(tag))})")
+
+
+def _depths(pieces: Column) -> Column:
+    """Each piece's ``depth`` and ``place``, and whether it ``opens`` an element. The first piece has depth 0.
+
+    If a piece is the n-th that opens an element, all other pieces before it closed one, and the other way round.
+    """
+
+    def of_kind(opens: bool) -> Column:
+        places = F.array_compact(F.transform(pieces, lambda each, place: F.when(each.startswith("</") != opens, place)))
+
+        def described(place: Column, alike: Column) -> Column:
+            depth = 2 * alike - place if opens else place - 2 * alike - 2
+            return F.struct(depth.alias("depth"), place.alias("place"), F.lit(opens).alias("opens"))
+
+        return F.transform(places, described)
+
+    return F.concat(of_kind(True), of_kind(False))
+
+
+def _own_pieces(pieces: Column) -> Column:
+    """For each element, the pieces that lie directly in it. Ordered by depth, those follow its start."""
+
+    def runs(ordered: Column) -> Column:
+        def if_first(piece: Column, rank: Column) -> Column:
+            return F.when(piece.opens | ~piece.depth.eqNullSafe(F.get(ordered, rank - 1).depth), rank)
+
+        def cut(firsts: Column) -> Column:
+            ends = F.array_append(F.slice(firsts, 2, F.size(firsts)), F.size(ordered))
+            return F.zip_with(firsts, ends, lambda first, end: F.slice(ordered, first + 1, end - first))
+
+        return let(F.array_compact(F.transform(ordered, if_first)), cut)
+
+    return let(F.sort_array(_depths(pieces)), runs)
+
+
+def _placed(piece: Column, fragment: Column) -> Column:
+    return F.struct(piece.place.alias("place"), fragment.alias("html"))
 
 
 def _decode_entities(value: Column, in_attribute: bool = False) -> Column:

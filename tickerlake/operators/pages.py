@@ -28,7 +28,7 @@ def data_rows(page: Column) -> Column:
         after_header = F.filter(html.table_rows(table), lambda _, position: position > 0)
         return F.filter(F.transform(after_header, html.row_cells), lambda cells: F.size(cells) > DATE_CELL)
 
-    return F.flatten(F.transform(html.elements(page, "table", FILING_TABLE_CLASS), rows_of))
+    return F.flatten(F.transform(html.tables(page, FILING_TABLE_CLASS), rows_of))
 
 
 def row_fields(cells: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
