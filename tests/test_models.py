@@ -36,6 +36,18 @@ def test_the_factor_is_the_leading_singular_vector(spark, data_dir, matrix_cells
     assert_rows(result, [(*row, share) for row in zip(returns.index, returns.count(axis=1).tolist(), scores.tolist())])
 
 
+def test_an_unconverged_factor_is_never_returned(spark, data_dir):
+    bars = history.daily_bars(read_table(spark, data_dir, "raw_prices"))
+    with pytest.raises(factor.NoDominantFactor):
+        factor.market_factor(bars, matrix_cells=1_000, max_passes=2)
+
+
+def test_loose_clusters_cause_a_warning(spark, caplog):
+    rows = [(f"S{number}", float(number % 10), float(number // 10)) for number in range(100)]
+    clusters.cluster_symbols(frame(spark, "symbol string, typical_move double, log_volume double", rows), clusters=2)
+    assert [record.levelname for record in caplog.records if "variation" in record.message] == ["WARNING"]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "large_data_dir"])
 def test_clusters_are_tight_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -121,6 +133,17 @@ def test_the_classifier_learns_from_training_rows_only(spark):
         assert_rows(few.select("predicted_sector"), [(predicted,)] * 2)
 
 
+def test_any_number_of_sectors_and_words(spark):
+    # Made-up summaries: 501 sectors with a word each, after 66,000 more common words.
+    common = " ".join(f"common{number}" for number in range(66_000))
+    rows = [(f"C{number}", 1, "Wordy", common) for number in range(2)]
+    rows += [(f"{split}{n}", split, f"Sector {n}", f"rare{n}") for n in range(501) for split in (1, 5)]
+    predictions = sectors.classify_sectors(
+        frame(spark, "symbol string, fetch_id bigint, sector string, summary string", rows)
+    )
+    assert_rows(sectors.held_out_accuracy(predictions), [(501, 1.0)])
+
+
 def test_planted_anomalies_get_their_verdicts(spark):
     rng = random.Random(7)
     lasting = {40: 0.5, 60: 1.15, 80: 0.85}
@@ -139,6 +162,23 @@ def test_planted_anomalies_get_their_verdicts(spark):
     assert all((row["score"] >= anomalies.UNUSUAL_SCORE) == (row["verdict"] != "normal") for row in scored)
 
 
+def test_long_glitches_and_jumps_on_filing_days(spark):
+    rng = random.Random(8)
+    fall, restated_split, traded_split = 60, 85, 110
+    wrong = [0, 1, 20, 21, 40, 41, 42, 137, 138, 139]
+    rows, level = [], 100.0
+    for number in range(140):
+        level *= {fall: 0.66, restated_split: 0.5, traded_split: 0.5}.get(number, 1) * rng.uniform(0.99, 1.01)
+        volume = rng.uniform(900, 1100) * (2 if number >= traded_split else 1)
+        rows.append(("A", START + timedelta(number), level * (100 if number in wrong else 1), None, None, volume))
+    days = [("A", START + timedelta(number)) for number in (fall, restated_split, traded_split)]
+    filings, restated = frame(spark, "symbol string, filing_date date", days), frame(spark, BARS, days[1:2])
+    scored = dicts(anomalies.score_bars(frame(spark, BARS, rows), filings, restated))
+    verdicts = {(row["date"] - START).days: row["verdict"] for row in scored}
+    assert sorted(number for number in verdicts if verdicts[number] == "glitch") == wrong
+    assert [verdicts[number] for number in (fall, restated_split, traded_split)] == ["filing_move", "split", "split"]
+
+
 def test_every_bar_gets_a_finite_score_and_most_are_normal(spark, data_dir):
     scored = dicts(learned.bar_anomaly_scores(spark, data_dir))
     assert len(scored) == run_sql(data_dir, prices_sql.DAILY_BARS).num_rows

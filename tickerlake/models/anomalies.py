@@ -23,29 +23,41 @@ _NORMAL_MAD = 0.6745
 # The market's spread counts as much as this many bars of a symbol's own.
 _MARKET_WEIGHT = 10
 _SMALLEST_SPREAD = 1e-4
-# A close is a spike if it moves by half and comes straight back, or if it looks quoted in cents.
+# A close is a spike if it is half off the closes around it, which agree; or if it looks quoted in another unit.
 _SPIKE = math.log(1.5)
-_CENTS = math.log(100)
+_OTHER_UNIT = math.log(30)
+# The bars on either side whose median a bar is compared with. An error may last up to half as many.
+_NEIGHBOURS = 10
 _FILING_DAYS = 4
 
 
-def score_bars(bars: DataFrame, filings: DataFrame, unusual: float = UNUSUAL_SCORE) -> DataFrame:
+def score_bars(
+    bars: DataFrame, filings: DataFrame, restated: DataFrame | None = None, unusual: float = UNUSUAL_SCORE
+) -> DataFrame:
     """Score daily bars in robust standard deviations of price move and volume, and give each a ``verdict``.
 
-    * ``glitch``: the bar contradicts itself, or its close is a spike that neither neighbour shares;
-    * ``split``: a lasting jump by a usual split ratio;
+    * ``glitch``: the bar contradicts itself, or its close is a spike against the median of the bars around it;
+    * ``split``: a lasting jump at which the provider ``restated`` closes (a table of symbols and dates), or one
+      by a usual split ratio. Near a filing the ratio is not enough: volume must shift the other way to match;
     * ``filing_move``: an unusual bar on or just after the day of a dated filing;
     * ``unexplained``: any other unusual bar;
     * ``normal``: the rest. The bar after a spike is measured from the last sound close.
     """
-    features = materialize(_with_norms(_features(bars, filings)), "bar-features")
+    is_restated = F.lit(False)
+    if restated is not None:
+        bars = bars.join(restated.select(*BAR, F.lit(True).alias("restated")).distinct(), list(BAR), "left")
+        is_restated = F.col("restated").eqNullSafe(True)
+    features = materialize(_with_norms(_features(bars.withColumn("restated", is_restated), filings)), "bar-features")
     spreads = {name: _spread(features, name) for name in _FEATURES}
     move_score, volume_score = (F.abs(F.col(name) - F.col(f"{name}_centre")) / spreads[name] for name in _FEATURES)
     size = F.abs("move")
     off_ratio = F.least(*[F.abs(size - math.log(ratio)) for ratio in SPLIT_RATIOS])
+    has_ratio = off_ratio <= F.least(unusual * spreads["move"], size / 5)
+    volume_matches = F.abs(F.col("volume_shift") + F.col("move")) <= size / 2
+    is_split = F.col("restated") | has_ratio & (~F.col("near_filing") | volume_matches)
     verdict = (
         F.when(F.col("inconsistent") | F.col("spike"), "glitch")
-        .when((F.col("move_score") >= unusual) & (off_ratio <= F.least(unusual * spreads["move"], size / 5)), "split")
+        .when((F.col("move_score") >= unusual) & is_split, "split")
         .when(F.col("score") < unusual, "normal")
         .when(F.col("near_filing"), "filing_move")
         .otherwise("unexplained")
@@ -65,26 +77,37 @@ def _features(bars: DataFrame, filings: DataFrame) -> DataFrame:
     measured = bars.select(
         *BAR,
         "close",
+        "restated",
         F.when(is_positive(F.col("volume")), F.log("volume")).alias("log_volume"),
         inconsistent.eqNullSafe(True).alias("inconsistent"),
     )
-    level = F.log("close")
-    before, after = F.lag(level).over(by_day()), F.lead(level).over(by_day())
-    jump = F.abs(level - before)
-    taken_back = (jump > _SPIKE) & (F.abs(after - before) < jump / 4)
-    in_cents = F.abs(level - F.greatest(before, after) - _CENTS) < _SPIKE
+    level, log_volume = F.log("close"), F.col("log_volume")
+    jump = F.abs(level - _rolling_median(level, -_NEIGHBOURS, _NEIGHBOURS))
+    drift = F.abs(_rolling_median(level, 1, _NEIGHBOURS) - _rolling_median(level, -_NEIGHBOURS, -1))
     last_sound = F.last(F.when(~F.col("spike"), level), ignorenulls=True).over(
         by_day().rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         as_of_join(measured, filing_days, ["symbol"], "date")
-        .withColumn("near_filing", (F.datediff("date", "filing_date") <= _FILING_DAYS).eqNullSafe(True))
-        .withColumn("spike", (taken_back | in_cents).eqNullSafe(True))
+        .withColumns(
+            {
+                "near_filing": (F.datediff("date", "filing_date") <= _FILING_DAYS).eqNullSafe(True),
+                "spike": ((jump > _OTHER_UNIT) | (jump > _SPIKE) & (drift < jump / 2)).eqNullSafe(True),
+                "volume_shift": _rolling_median(log_volume, 1, _NEIGHBOURS)
+                - _rolling_median(log_volume, -_NEIGHBOURS, -1),
+            }
+        )
         .withColumn("move", level - last_sound)
         .drop("filing_date")
     )
 
 
+def _rolling_median(value: Column, first: int, last: int) -> Column:
+    """The lower median, which is always one of the values and never halfway between a sound and a wrong one."""
+    nearby = F.collect_list(value).over(by_day().rowsBetween(first, last))
+    return F.get(F.sort_array(nearby), F.shiftright(F.size(nearby) - 1, 1))
+
+
 def _with_norms(features: DataFrame) -> DataFrame:
     symbol = Window.partitionBy("symbol")
     centred = features.withColumns({f"{name}_centre": F.median(name).over(symbol) for name in _FEATURES})

@@ -1,5 +1,7 @@
 """Groups of symbols that are alike in volatility and liquidity."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from tickerlake.operators.history import with_returns
 from tickerlake.operators.market import MIN_RETURNS
 from tickerlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("typical_move", "log_volume")
 _SYMBOLS_PER_TASK = 200_000
 _FEWEST_TASKS = 8
@@ -34,8 +38,11 @@ def symbol_features(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
     )
 
 
-def cluster_symbols(features: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
-    """Add a k-means ``cluster`` on features scaled to unit variance. A constant feature is ignored."""
+def cluster_symbols(features: DataFrame, clusters: int = 5, seed: int = 7, max_residual: float = 0.4) -> DataFrame:
+    """Add a k-means ``cluster`` on features scaled to unit variance. A constant feature is ignored.
+
+    The share of the variation that stays within the clusters is logged, as a warning if it exceeds ``max_residual``.
+    """
     features = materialize(features, "features")
     summary = features.agg(
         F.count("*").alias("symbols"),
@@ -49,7 +56,11 @@ def cluster_symbols(features: DataFrame, clusters: int = 5, seed: int = 7) -> Da
     # The seed picks starting points by position, so the layout must depend on the data alone.
     tasks = max(_FEWEST_TASKS, summary.symbols // _SYMBOLS_PER_TASK)
     arranged = points.repartition(tasks, "symbol").sortWithinPartitions("symbol")
-    model = _fit(arranged, clusters, seed, total_variation=summary.symbols * len(scaled))
+    total_variation = summary.symbols * len(scaled)
+    model = _fit(arranged, clusters, seed, total_variation)
+    residual = model.summary.trainingCost / total_variation
+    level = logging.WARNING if residual > max_residual else logging.INFO
+    log.log(level, "The clusters leave %.3f of the variation; %.3f at most is wanted", residual, max_residual)
     return model.transform(points).drop("point")
 
 

@@ -4,7 +4,6 @@ With A the matrix of days by symbols, the factor is the leading eigenvector of A
 over symbols, so the executors compute it, and only matrices with one row per day are ever collected.
 """
 
-import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,17 +20,25 @@ from tickerlake.sources.scratch import materialize
 from tickerlake.sources.tables import no_rows
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 SCHEMA = "date date, symbols bigint, score double, explained_share double"
 # The size of the matrices that are broadcast, collected, or built inside a task: 16 MB.
 MATRIX_CELLS = 2**21
 _TOLERANCE = 1e-11
-_MAX_PASSES = 200
+MAX_PASSES = 1000
 
 
-def market_factor(bars: DataFrame, min_returns: int = MIN_RETURNS, matrix_cells: int = MATRIX_CELLS) -> DataFrame:
-    """Each day's ``score`` in the factor, which has length 1 and is positive when most symbols rise."""
+class NoDominantFactor(RuntimeError):
+    """The iteration did not settle, because several factors are almost equally strong."""
+
+
+def market_factor(
+    bars: DataFrame, min_returns: int = MIN_RETURNS, matrix_cells: int = MATRIX_CELLS, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """Each day's ``score`` in the factor, which has length 1 and is positive when most symbols rise.
+
+    Raises ``NoDominantFactor`` rather than return scores that have not converged in ``max_passes``.
+    """
     series = materialize(_standardized_series(bars, min_returns), "standardized")
     calendar = (
         series.select(F.inline("series"))
@@ -42,7 +49,7 @@ def market_factor(bars: DataFrame, min_returns: int = MIN_RETURNS, matrix_cells:
     )
     if not calendar.num_rows:
         return no_rows(bars.sparkSession, SCHEMA)
-    value, vector = _leading_eigenpair(series, calendar["day"].to_numpy(), matrix_cells)
+    value, vector = _leading_eigenpair(series, calendar["day"].to_numpy(), matrix_cells, max_passes)
     result = {
         "date": calendar["day"].cast(pa.date32()),
         "symbols": calendar["symbols"],
@@ -66,20 +73,20 @@ def _standardized_series(bars: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _leading_eigenpair(series: DataFrame, days: np.ndarray, matrix_cells: int) -> tuple[float, np.ndarray]:
+def _leading_eigenpair(
+    series: DataFrame, days: np.ndarray, matrix_cells: int, max_passes: int
+) -> tuple[float, np.ndarray]:
     """Subspace iteration. Up to about 1,400 days the subspace is the whole space and one pass is exact."""
     width = min(len(days), max(2, matrix_cells // len(days)))
     product = np.random.default_rng(0).standard_normal((len(days), width))
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         basis = np.linalg.qr(product).Q
         product = _apply_gram(series, days, basis, matrix_cells)
         values, vectors = np.linalg.eigh(basis.T @ product)
         value, vector = values[-1], basis @ vectors[:, -1]
         if np.linalg.norm(product @ vectors[:, -1] - value * vector) <= _TOLERANCE * value:
-            break
-    else:
-        log.warning("No single factor dominates; the scores mix several of almost equal strength")
-    return value, vector
+            return value, vector
+    raise NoDominantFactor(f"The factor has not converged after {max_passes} passes")
 
 
 def _apply_gram(series: DataFrame, days: np.ndarray, basis: np.ndarray, matrix_cells: int) -> np.ndarray:

@@ -1,41 +1,41 @@
-"""Sectors learned from business summaries, for the profiles that lack one."""
+"""Sectors learned from business summaries, for the profiles that lack one.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
-from pyspark.sql import DataFrame
+The model is multinomial naive Bayes. Its counts stay in a table and summaries are scored by a join, so there
+is no limit on the number of words or sectors.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import splittable_join
+from tickerlake.operators.ranking import top_per_key
 from tickerlake.sources.scratch import materialize
 
-# The model holds one weight per sector and word, so these two bound its size at 250 MB.
-MAX_SECTORS = 500
-VOCABULARY_SIZE = 2**16
 _TEST_EVERY = 5
 
 
 def classify_sectors(profiles: DataFrame) -> DataFrame:
-    """Predict a sector for every current profile that has a ``summary``, by naive Bayes on its words.
+    """Predict a sector for every current profile that has a ``summary``.
 
-    A fifth of the labelled profiles is held out as the ``test`` split, and the model sees only ``train``.
+    A fifth of the labelled profiles is held out as the ``test`` split, and the model sees only ``train``. The
+    choice is among the sectors that share a word with the summary, or else the most common one. Ties go to
+    the name that sorts first.
     """
     split = (
         F.when(F.col("sector").isNull(), "unlabelled")
         .when(F.col("fetch_id") % _TEST_EVERY == 0, "test")
         .otherwise("train")
     )
+    words = F.regexp_extract_all(F.lower("summary"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
     described = materialize(
-        profiles.where(F.col("summary") != "").select("symbol", "sector", split.alias("split"), "summary"), "summaries"
+        profiles.where(F.col("summary") != "").select("symbol", "sector", split.alias("split"), words), "summaries"
+    )
+    training = described.where(F.col("split") == "train").withColumnRenamed("sector", "choice")
+    sectors = training.groupBy("choice").agg(F.count("*").alias("profiles"), F.sum(F.size("words")).alias("total"))
+    most_common = sectors.orderBy(F.desc("profiles"), "choice").limit(1).select("choice").scalar()
+    return described.join(_likeliest(described, training, sectors), "symbol", "left").select(
+        "symbol", "sector", "split", F.coalesce("choice", most_common).alias("predicted_sector")
     )
-    training = described.where(F.col("split") == "train")
-    sectors = [row.sector for row in training.select("sector").distinct().orderBy("sector").take(MAX_SECTORS + 1)]
-    if len(sectors) > MAX_SECTORS:
-        raise ValueError(f"The profiles name more than {MAX_SECTORS} different sectors")
-    if len(sectors) < 2:
-        predicted = F.lit(sectors[0] if sectors else None).cast("string")
-    else:
-        described = _predict(described, sectors)
-        predicted = F.get(F.lit(sectors), F.col("prediction").cast("int"))
-    return described.select("symbol", "sector", "split", predicted.alias("predicted_sector"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -45,22 +45,24 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     return tested.agg(F.count("*").alias("test_profiles"), F.avg(correct).alias("accuracy"))
 
 
-def _predict(described: DataFrame, sectors: list[str]) -> DataFrame:
-    """Add ``prediction``, the position in ``sectors`` of the most likely one."""
-    is_training = F.col("split") == "train"
-    tokenizer = RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
-    tokenized = tokenizer.transform(described)
-    # Hashed words would not do: smoothing all the unused hashes drowns the evidence for small sectors.
-    # Ties are broken by the word, which CountVectorizer would leave to chance.
-    common_words = (
-        tokenized.where(is_training)
-        .select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+def _likeliest(described: DataFrame, training: DataFrame, sectors: DataFrame) -> DataFrame:
+    """With add-one smoothing, a word that a sector lacks adds only to the denominator, so the join stays sparse."""
+    word = F.explode("words").alias("word")
+    counts = materialize(training.select("choice", word).groupBy("word", "choice").count(), "word-counts")
+    vocabulary = counts.select("word").distinct()
+    uses = described.select("symbol", word).groupBy("symbol", "word").agg(F.count("*").alias("uses"))
+    known = splittable_join(uses, vocabulary, ["word"]).groupBy("symbol").agg(F.sum("uses").alias("known"))
+    evidence = (
+        splittable_join(uses, counts, ["word"])
+        .groupBy("symbol", "choice")
+        .agg(F.sum(F.col("uses") * _exact_log(F.col("count") + 1)).alias("evidence"))
     )
-    vocabulary = [row.word for row in common_words] or [""]
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(tokenized)
-    label = F.array_position(F.lit(sectors), F.col("sector")) - 1.0
-    return NaiveBayes().fit(counted.where(is_training).withColumn("label", label)).transform(counted)
+    denominator = _exact_log(F.col("total") + vocabulary.agg(F.count("*")).scalar())
+    score = _exact_log(F.col("profiles")) + F.col("evidence") - F.col("known") * denominator
+    scored = splittable_join(evidence.join(known, "symbol"), sectors, ["choice"]).withColumn("score", score)
+    return top_per_key(scored, ["symbol"], [F.desc("score"), "choice"], 1).select("symbol", "choice")
+
+
+def _exact_log(value: Column) -> Column:
+    """In whole billionths, so that sums do not depend on the order of their terms."""
+    return F.round(F.log(value) * 1e9).cast("long")

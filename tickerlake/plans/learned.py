@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.models import anomalies, clusters, factor, sectors, volume
-from tickerlake.operators import filings, history, profiles
+from tickerlake.operators import filings, history, profiles, splits
 from tickerlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,8 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each daily bar is, and whether a glitch, a split or a filing is the likely cause."""
     dated = filings.dated_filings(read_table(spark, data_dir, "raw_filings"))
-    return anomalies.score_bars(_bars(spark, data_dir), dated)
+    restated = splits.basis_breaks(read_table(spark, data_dir, "raw_prices")).where("is_break")
+    return anomalies.score_bars(_bars(spark, data_dir), dated, restated)
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
