@@ -1,4 +1,4 @@
-"""Awkward rows for all eight input tables: ties, nulls, copies, strange symbols and broken texts.
+"""Awkward rows for the input tables: ties, nulls, copies, strange symbols and broken texts.
 
 Everything here is made up for the tests, the corrupted JSON and HTML included.
 """
@@ -58,6 +58,7 @@ def odd_tables(seed=0):
         rows += rng.choices(rows, k=len(rows) // 10)
         rng.shuffle(rows)
     tables["raw_objects"] = [_file_version(rng, next(ids)) for _ in range(150)]
+    tables["malformed_pages"] = []
     return tables
 
 
@@ -74,7 +75,7 @@ def _bar(rng):
 
 def _add_request(rng, ids, tables):
     request_id, job = next(ids), rng.choice(["prices", "prices", "filings", "filings", "other"])
-    symbols = rng.choices(SYMBOLS[:-1] if job == "prices" else SYMBOLS, k=rng.randint(0, 6))
+    symbols = rng.choices(SYMBOLS, k=rng.randint(0, 6))
     settings = {
         "symbols": _sometimes(rng, symbols, [None, "ODD", ["ODD", 7], ["ODD", None], [["ODD"]], {"a": "ODD"}]),
         "period": rng.choice([*PERIODS, 5, "", ["1d"]]),

@@ -150,8 +150,7 @@ def test_attribute(spark):
     check(spark, lambda tag: html_text.attribute(tag, "href"), cases)
 
 
-def test_folder_names_round_trip(spark):
-    plain = ["AAA", "^IDX", "EUR=X", "BRK-B", "007", " A.B"]
-    check(spark, slots.escape_folder, {symbol: symbol for symbol in plain})
-    awkward = ["A/B", "50%41", "a+b c/", "X:Y", "Å\n"]
-    check(spark, lambda symbol: slots.unescape_folder(slots.escape_folder(symbol)), {s: s for s in plain + awkward})
+def test_which_symbols_can_name_a_folder(spark):
+    fine = ["AAA", "^IDX", " ", "..", "50%41", "X:Y", "Å\n", "é" * 124]
+    impossible = ["", "A/B", "A\0", "é" * 124 + "x"]
+    check(spark, slots.can_name_folder, dict.fromkeys(fine, True) | dict.fromkeys(impossible, False))

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import Stopped, stop
-from tickerlake.session import unless_configured
+from tickerlake.session import tuned
 from tickerlake.sources import files, scratch
 
 
@@ -25,11 +25,28 @@ def test_a_failing_job_removes_only_its_own_folder(spark):
     assert files.exists(spark, neighbour) and not files.exists(spark, own)
 
 
-def test_tuning_yields_to_the_caller_and_is_undone(spark, settings):
+def test_only_the_latest_pass_stays_on_disk(spark):
+    passes = scratch.Passes(spark, "numbers")
+    first = passes.advance(spark.range(0, 3, 1, 1))
+    [superseded] = first.inputFiles()
+    assert passes.advance(first.where("id > 0")).count() == 2
+    assert not files.exists(spark, superseded)
+
+
+def test_tuning_yields_to_the_caller_and_never_touches_its_session(spark, settings):
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with unless_configured(spark, key, "7"):
-        assert spark.conf.get(key) == "7"
-    assert spark.conf.get(key, None) is None
+    copy = tuned(spark, {key: "7"})
+    assert (copy.conf.get(key), spark.conf.get(key, None)) == ("7", None)
+    assert copy.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     settings({key: "9"})
-    with unless_configured(spark, key, "7"):
-        assert spark.conf.get(key) == "9"
+    assert tuned(spark, {key: "7"}).conf.get(key) == "9"
+
+
+@pytest.mark.parametrize("foreign", ["notes.txt", "p", "part", "party", "zpart-1"])
+def test_one_foreign_entry_among_many_is_found(spark, tmp_path, foreign):
+    for name in ["_SUCCESS", ".hidden", *(f"part-{number}" for number in range(1000))]:
+        (tmp_path / name).touch()
+    files.require_output_folder(spark, str(tmp_path))
+    (tmp_path / foreign).touch()
+    with pytest.raises(FileExistsError, match=f"'{foreign}'"):
+        files.require_output_folder(spark, str(tmp_path))

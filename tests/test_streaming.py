@@ -56,6 +56,28 @@ def test_price_slots_with_a_split_fetch_and_a_late_one(spark, start):
         [("A", 10.0, None), ("A", 20.0, 100.0), ("A", 30.0, 50.0), ("B", 1.0, None)],
     )
     assert ["symbol=B" in path for path, _ in before.items() & data_files(slots).items()] == [True]
+    assert_rows(spark.read.parquet(f"{harness.output}/journal/prices").select("fetch_id"), [(2,), (2,), (2,), (5,)])
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    inbox.deliver(table(spark, "provider_bars", fetch_bars(1, "A", "2024-01-06", [1.0] * 3)), tmp_path, "provider_bars")
+    writer = ingest.land_price_stream(inbox.follow(spark, tmp_path, "provider_bars"), str(tmp_path))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 3
+
+
+@pytest.mark.parametrize("zone", ["prices", "filings"])
+def test_a_bad_symbol_does_not_block_a_stream(spark, start, zone):
+    symbols = list(enumerate(["", "A/B", "X" * 249, "FINE"]))
+    if zone == "prices":
+        harness, landed = start(ingest.land_price_stream, "provider_bars"), landed_prices
+        harness.run(provider_bars=[bar for n, symbol in symbols for bar in fetch_bars(n, symbol, "2024-01-06", [1.0])])
+    else:
+        harness, landed = start(ingest.land_filing_stream, "filing_pages"), landed_filings
+        harness.run(filing_pages=[page(n, symbol, "2024-01-06", index_html("/1")) for n, symbol in symbols])
+    assert_rows(landed(spark, harness.output).select("symbol"), [("FINE",)])
+    assert_rows(spark.read.parquet(f"{harness.output}/bad_symbols/{zone}").drop("fetched_at", "batch"), symbols[:3])
 
 
 def test_filing_slots_with_a_late_page_and_a_bad_one(spark, start):
@@ -103,15 +125,16 @@ def test_a_match_is_appended_once_whichever_side_comes_first(start):
     harness.forget_last_commit()
     harness.run(raw_prices=prices, raw_filings=[raw_filing("A", "2020-1-3", "/a")])
     assert_rows(harness.stored("ticker", "filing_url"), [("A", "/a"), ("B", "/b")])
+    assert not (harness.folder / "checkpoint/state").exists()
 
 
-def test_a_late_quote_does_not_displace_a_newer_one(start):
+def test_a_late_quote_does_not_displace_a_newer_one(spark, start):
     harness = start(feeds.keep_latest_quotes, "provider_bars")
     harness.run(provider_bars=fetch_bars(1, "A", "2024-01-06", [1.0, 2.0, 0.0]))
     harness.forget_last_commit()
     late = fetch_bars(2, "A", "2024-01-05", [8.0, 9.0]) + fetch_bars(3, "B", "2024-01-05", [5.0])
     harness.run(provider_bars=late)
-    assert_rows(harness.stored("symbol", "close"), [("A", 2.0), ("B", 5.0)])
+    assert_rows(feeds.quote_table(spark, harness.output).read().select("symbol", "close"), [("A", 2.0), ("B", 5.0)])
 
 
 def test_a_late_call_updates_its_own_hour_once(start):
@@ -125,13 +148,14 @@ def test_a_late_call_updates_its_own_hour_once(start):
     )
 
 
-def test_a_late_failure_merges_two_incidents(start):
+def test_a_late_failure_merges_two_incidents(spark, start):
     harness = start(monitoring.track_incidents, "price_fetches", "filing_pages")
     harness.run(price_fetches=[call(1, "09:00"), call(2, "11:00"), call(3, "13:00"), call(4, "12:00", None)])
-    assert_rows(harness.stored("failures"), [(1,)] * 3)
+    incidents = monitoring.incident_table(spark, harness.output)
+    assert_rows(incidents.read().select("failures"), [(1,)] * 3)
     harness.forget_last_commit()
     harness.run(price_fetches=[call(5, "10:59:59.999999"), call(1, "09:00")])
     assert_rows(
-        harness.stored("started_at", "ended_at", "failures"),
+        incidents.read().select("started_at", "ended_at", "failures"),
         [(at("2024-01-06 09:00"), at("2024-01-06 11:00"), 3), (at("2024-01-06 13:00"), at("2024-01-06 13:00"), 1)],
     )

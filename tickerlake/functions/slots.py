@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.dates import read_day
 
-# What Spark and Hive call a folder whose value is null or empty.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_SYMBOL_FOLDER = "symbol="
+_MAX_NAME_BYTES = 255
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,12 @@ class Zone:
         columns = {"fetch_date": fetched_at.cast("date"), "hour": F.hour(fetched_at)}
         return {key: columns[key] for key in self.keys[1:]}
 
+    def symbol_folder(self, symbol: Column) -> Column:
+        return F.concat(F.lit(f"{self.folder}/{_SYMBOL_FOLDER}"), symbol)
+
     def path(self, symbol: Column) -> Column:
         """The path of the file for a symbol and the row's time keys."""
-        parts = [F.lit(f"{self.folder}/symbol="), symbol, F.lit("/date="), F.col("fetch_date").cast("string")]
+        parts = [self.symbol_folder(symbol), F.lit("/date="), F.col("fetch_date").cast("string")]
         if self.hourly:
             parts += [F.lit("/hour="), F.lpad(F.col("hour").cast("string"), 2, "0")]
         return F.concat(*parts, F.lit(f"/{self.file_name}"))
@@ -60,16 +63,6 @@ FILINGS = Zone("filings", "raw/company_financials", "filings.json", False, schem
 ZONES = (PRICES, FILINGS)
 
 
-def escape_folder(value: Column) -> Column:
-    """A symbol as a folder name. Usual symbols, ``^IDX`` and ``EUR=X`` among them, stay as they are."""
-    return (
-        F.when(value == "", _NO_VALUE)
-        .when(value.rlike(r"^[\w .^=&+-]+\z"), value)
-        .otherwise(F.replace(F.url_encode(value), F.lit("+"), F.lit("%20")))
-    )
-
-
-def unescape_folder(name: Column) -> Column:
-    """Undo the percent escapes in a folder name or URI; null for the folder without a value."""
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name != _NO_VALUE, F.coalesce(decoded, name))
+def can_name_folder(symbol: Column) -> Column:
+    """Whether a file system can hold the symbol's folder. Symbols are never escaped."""
+    return symbol.rlike(r"^[^/\x00]+\z") & (F.octet_length(symbol) <= _MAX_NAME_BYTES - len(_SYMBOL_FOLDER))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.slots import ZONES
 from tickerlake.jobs.raw_zone import read_records
 from tickerlake.operators import coverage
-from tickerlake.operators.combine import combine
+from tickerlake.operators.combine import combine, combine_sides, typed_sides
 from tickerlake.operators.joins import splittable_join
 from tickerlake.sources import combined_table
 from tickerlake.sources.scratch import materialize, temporary_dir
@@ -22,27 +22,36 @@ class RowCountMismatch(RuntimeError):
     """A stored table does not have as many rows as its source."""
 
 
-def rebuild(spark: SparkSession, raw_root: str, location: str, **options) -> Row:
+def rebuild(
+    spark: SparkSession,
+    raw_root: str,
+    location: str,
+    date_source: str = "fetch",
+    coalesce_ticker: bool = False,
+    dedupe: bool = False,
+) -> Row:
     """Replace the table at ``location`` with the combination of the raw zone's files.
 
-    ``options`` are those of ``combine``. Returns the total records, distinct tickers and date range.
+    The options are those of ``combine``. Returns the total records, distinct tickers and date range, which are
+    worked out from the two sides so that the table's many folders need not be listed again.
     """
-    # The join reads its inputs twice, and the files should be opened and parsed only once.
+    sides = typed_sides(*(read_records(spark, raw_root, zone) for zone in ZONES), date_source, dedupe)
+    # The sides are read three times, and the files should be opened and parsed only once.
     with temporary_dir(spark, "records") as folder:
-        prices, filings = (store(read_records(spark, raw_root, zone), f"{folder}/{zone.name}") for zone in ZONES)
-        combined_table.write_by_ticker_day(combine(prices, filings, **options), location)
-    stored = combined_table.read_by_ticker_day(spark, location)
-    statistics = coverage.statistics(coverage.stored_records(stored)).first()
+        prices, filings = (store(side, f"{folder}/{zone.name}") for side, zone in zip(sides, ZONES))
+        combined_table.write_by_ticker_day(combine_sides(prices, filings, coalesce_ticker), location)
+        statistics = coverage.statistics(coverage.records_of_sides(prices, filings, coalesce_ticker)).first()
     log.info("Combined table at %s: %s", location, statistics.asDict())
     return statistics
 
 
-def compact(prices: DataFrame, filings: DataFrame, location: str) -> DataFrame:
+def compact(prices: DataFrame, filings: DataFrame, location: str, by_ticker: bool = False) -> DataFrame:
     """Store the combination of raw records by month, and return a summary of what was stored.
 
-    Raises ``RowCountMismatch`` unless every month holds as many rows as the inputs' key counts call for.
+    ``by_ticker`` splits each month into buckets of tickers, for ``look_up``. Raises ``RowCountMismatch``
+    unless every month holds as many rows as the inputs' key counts call for.
     """
-    combined_table.write_by_month(combine(prices, filings), location)
+    combined_table.write_by_month(combine(prices, filings), location, by_ticker=by_ticker)
     stored = combined_table.read_by_month(prices.sparkSession, location)
     summary = materialize(coverage.monthly_summary(stored), "months")
     check_monthly_counts(summary, coverage.expected_records(prices, filings))
@@ -64,7 +73,11 @@ def check_monthly_counts(summary: DataFrame, expected: DataFrame) -> None:
 
 
 def look_up(location: str, watchlist: DataFrame, first: date, last: date) -> DataFrame:
-    """The monthly table's rows for the ``symbol`` values of a watchlist, from ``first`` to ``last``."""
-    in_range = combined_table.read_date_range(watchlist.sparkSession, location, first, last)
+    """The monthly table's rows for the ``symbol`` values of a watchlist, from ``first`` to ``last``.
+
+    Only those months are opened, and in a table that is stored by ticker only the watchlist's buckets.
+    """
     tickers = watchlist.select(F.col("symbol").alias("ticker")).distinct()
+    buckets = [row[0] for row in tickers.select(combined_table.ticker_bucket()).distinct().collect()]
+    in_range = combined_table.read_date_range(watchlist.sparkSession, location, first, last, buckets)
     return splittable_join(in_range, tickers, ["ticker"], "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.operators.combine import filing_side, join_sides, price_side, with_ticker_and_source
 from tickerlake.sources import files
-from tickerlake.sources.partitioned import write_partitioned
+from tickerlake.sources.partitioned import read_partitions, write_partitioned
 from tickerlake.sources.tables import no_rows, read_stored, store
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,8 @@ class IncrementalTable:
     """The combined table under ``<location>/table``, beside the typed records that it was made from.
 
     Repeated records count, so an increment is known by its name and not by its rows. Its records are
-    kept under that name, and the partitions that they affect are then computed anew from all kept
-    records. Both steps overwrite, which makes it safe to repeat an increment that was stopped.
+    kept under that name, and the partitions that they affect are then computed anew from the kept records
+    of those periods; no other period is opened. Both steps overwrite, so a stopped increment can be repeated.
 
     The table is partitioned by ``has_filing`` and by ``period``, the date at the table's fixed ``grain``.
     Every fetch lands old filings again; this way it does not rewrite the far larger price-only partitions.
@@ -48,21 +48,26 @@ class IncrementalTable:
         if name in applied:
             log.info("Increment %s has already been applied", name)
             return False
-        all_prices = self._keep("prices", name, price_side(prices))
-        all_filings = self._keep("filings", name, filing_side(filings))
-        periods = _affected_periods(all_prices, all_filings, is_new=~F.col("increment").isin(applied))
-        self._rewrite(periods, all_prices, all_filings)
+        sides = {"prices": price_side(prices), "filings": filing_side(filings)}
+        touched = set().union(*(self._keep(side, name, records) for side, records in sides.items()))
+        kept = [self._kept(side, records, touched) for side, records in sides.items()]
+        self._rewrite(_affected_periods(*kept, is_new=~F.col("increment").isin(applied)), *kept)
         files.touch(self.spark, f"{self.location}/applied/{name}")
         return True
 
     def _period(self) -> Column:
         return F.col("date") if self.grain == "day" else F.trunc("date", self.grain)
 
-    def _keep(self, side: str, name: str, records: DataFrame) -> DataFrame:
-        """Store one side of an increment, and return that side of all increments."""
-        folder = f"{self.location}/{side}"
-        kept = store(records.withColumn("period", self._period()), f"{folder}/increment={name}")
-        return read_stored(self.spark, folder, f"{kept.schema.toDDL()}, increment string")
+    def _keep(self, side: str, name: str, records: DataFrame) -> set[date | None]:
+        """Store one side of an increment by period, and return its periods."""
+        placed = records.withColumns({"period": self._period(), "increment": F.lit(name)})
+        write_partitioned(placed, f"{self.location}/{side}", ["period", "increment"], replace="partitions")
+        return {row.period for row in placed.select("period").distinct().collect()}
+
+    def _kept(self, side: str, like: DataFrame, periods: set[date | None]) -> DataFrame:
+        """One side of all increments, in the given periods."""
+        schema = f"{like.schema.toDDL()}, period date, increment string"
+        return read_partitions(self.spark, f"{self.location}/{side}", schema, "period", periods)
 
     def _rewrite(self, periods: list[Row], prices: DataFrame, filings: DataFrame) -> None:
         with_filing = _period_in([row.period for row in periods if row.with_filing_changes])

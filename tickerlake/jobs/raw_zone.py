@@ -1,7 +1,7 @@
 """Restoring the raw zone from the log of its file versions, and reading its records."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,19 @@ def restore_to_scratch(objects: DataFrame, zones: Sequence[Zone] = ZONES) -> str
     return raw_root
 
 
-def read_records(spark: SparkSession, raw_root: str, zone: Zone) -> DataFrame:
-    """The raw records in a zone's files, with their slot keys, ``position`` and ``damaged``."""
-    return parse_files(read_slots(spark, raw_root, zone), zone)
+def read_records(
+    spark: SparkSession,
+    raw_root: str,
+    zone: Zone,
+    symbols: Sequence[str] | None = None,
+    fetched: tuple[date, date] | None = None,
+) -> DataFrame:
+    """The raw records in a zone's files, with their slot keys, ``position`` and ``damaged``.
+
+    If given, only the files of ``symbols`` are listed, and only those ``fetched`` from one day to another opened.
+    """
+    slots = read_slots(spark, raw_root, zone, symbols)
+    return parse_files(slots.where(F.col("fetch_date").between(*fetched)) if fetched else slots, zone)
 
 
 def landed_prices(spark: SparkSession, raw_root: str) -> DataFrame:

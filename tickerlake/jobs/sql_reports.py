@@ -2,19 +2,24 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from tickerlake.session import unless_configured
+from tickerlake.session import tuned
 from tickerlake.sources import files
 from tickerlake.sources.combined_table import TABLE_NAME
 from tickerlake.sources.sql_results import write_result
+from tickerlake.sources.tables import store
 
 log = logging.getLogger(__name__)
 
+OUTCOMES = "name string, location string, error string"
+# No report can have this name.
+OUTCOMES_FOLDER = "+outcomes"
+
 _QUOTED_NAMES = "spark.sql.ansi.doubleQuotedIdentifiers"
 
 STANDING_REPORTS = {
@@ -41,19 +46,22 @@ def run_reports(
     """Store each statement's result under ``<output_dir>/<name>``. One that fails does not stop the rest.
 
     A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here. In ANSI
-    mode, which is Spark's default, double quotes enclose names as in standard SQL.
+    mode, which is Spark's default, double quotes enclose names as in standard SQL. The outcomes are also
+    stored, as the Parquet table ``<output_dir>/+outcomes``.
     """
     for name in statements:
         files.require_plain_name(name)
+    session = tuned(files.batched_listing(spark), {_QUOTED_NAMES: "true"})
     outcomes = []
     for name, statement in statements.items():
         location = f"{output_dir}/{name}"
         try:
-            with files.batched_listing(spark), unless_configured(spark, _QUOTED_NAMES, "true"):
-                write_result(spark.sql(statement, {"table": table}), location)
+            write_result(session.sql(statement, {"table": table}), location)
         except (PySparkException, Py4JJavaError) as error:
             log.error("Report %s failed: %s", name, error)
             outcomes.append(ReportOutcome(name, error=str(error)))
         else:
             outcomes.append(ReportOutcome(name, location))
+    stored = spark.createDataFrame([astuple(outcome) for outcome in outcomes], OUTCOMES)
+    store(stored.coalesce(1), f"{output_dir}/{OUTCOMES_FOLDER}")
     return outcomes

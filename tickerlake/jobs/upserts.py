@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import read_day
-from tickerlake.functions.numbers import bucket_of, is_positive, whole_number
+from tickerlake.functions.numbers import is_positive, whole_number
 from tickerlake.operators.filings import DESCRIPTION, FILING
 from tickerlake.operators.history import BAR, with_returns
 from tickerlake.operators.ranking import latest, latest_per_key
+from tickerlake.sources.change_log import ChangeLogTable
 from tickerlake.sources.partitioned import MergeTable
 from tickerlake.sources.scratch import materialize
 
@@ -67,33 +68,28 @@ class PriceHistory:
 
 
 class FilingIndex:
-    """One row per symbol and filing URL with when it was seen, partitioned by a hash of the two.
-
-    A table must always be opened with the number of ``buckets`` that it was created with.
-    """
+    """One row per symbol and filing URL with when it was seen. A merge writes only the rows that it changes."""
 
     SCHEMA = (
         "symbol string, filing_url string, company_name string, filing_type string, filing_date date,"
         " first_seen date, last_seen date"
     )
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
-        self._table = MergeTable(spark, location, f"{self.SCHEMA}, bucket int", "bucket")
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, location: str):
+        self._table = ChangeLogTable(spark, location, self.SCHEMA, FILING)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
     def create(self, index: DataFrame) -> None:
         """Replace the index with the given rows."""
-        self._table.overwrite(self._in_buckets(index))
+        self._table.overwrite(index)
 
     def merge(self, page_filings: DataFrame) -> DataFrame:
         """Take in filings extracted from pages. A page older than the last sighting changes no description.
 
         Returns the incoming keys with an ``action`` of ``inserted`` or ``matched``.
         """
-        self._table.finish_stopped_merge()
         day = F.col("fetched_at").cast("date")
         incoming = (
             page_filings.withColumn("filing_date", read_day(F.col("filing_date")))
@@ -108,20 +104,20 @@ class FilingIndex:
         values = {name: F.when(is_stale, F.col(name)).otherwise(F.col("new")[name]) for name in DESCRIPTION}
         values |= {"first_seen": F.least("first_seen", "new_first"), "last_seen": F.greatest("last_seen", "new_last")}
         new_row = [value.alias(name) for name, value in values.items()]
-        merged = incoming.join(self.read(), list(FILING), "left").select(
+        # Once stored, a few incoming keys are known to be few, and the index is filtered without a shuffle.
+        incoming = materialize(incoming, "index-incoming")
+        stored = self.read().join(incoming, list(FILING), "left_semi")
+        merged = incoming.join(stored, list(FILING), "left").select(
             *FILING,
             *new_row,
             (F.struct(*new_row) != F.struct(*values)).alias("differs"),
             F.when(F.col("last_seen").isNull(), "inserted").otherwise("matched").alias("action"),
         )
         changes = materialize(merged, "index-changes")
-        self._table.upsert(self._in_buckets(changes.where("differs")), FILING)
+        if not changes.where("differs").isEmpty():
+            self._table.upsert(changes.where("differs"))
         return changes.select(*FILING, "action")
 
-    def _in_buckets(self, index: DataFrame) -> DataFrame:
-        bucket = bucket_of(self._buckets, *FILING).alias("bucket")
-        return index.select(*FILING, *DESCRIPTION, "first_seen", "last_seen", bucket)
-
 
 def with_actions(table: DataFrame, actions: DataFrame) -> DataFrame:
     """A merged table with what the merge did to each row."""

@@ -33,11 +33,28 @@ def combine(
     * ``date_source="bar"`` dates a price by its trading day instead of the day it was fetched;
     * ``coalesce_ticker`` keeps the symbol of an unpaired filing, whose ticker is otherwise null;
     * ``dedupe`` keeps only the latest record of each bar and filing, where refetches otherwise multiply.
+
+    The join reads the keys of its inputs twice, so deduplicated sides are stored first.
     """
+    sides = typed_sides(prices, filings, date_source, dedupe)
+    if dedupe:
+        sides = [materialize(side, "latest-records") for side in sides]
+    return combine_sides(*sides, coalesce_ticker, rows_per_cell)
+
+
+def typed_sides(prices: DataFrame, filings: DataFrame, date_source: str, dedupe: bool) -> list[DataFrame]:
+    """The first half of ``combine``: what the price and the filing records bring to the join."""
     if dedupe:
         prices = _without_refetches(prices, read_day(F.col("date")))
         filings = _without_refetches(filings, F.col("filing_url"))
-    joined = join_sides(price_side(prices, date_source), filing_side(filings), rows_per_cell)
+    return [price_side(prices, date_source), filing_side(filings)]
+
+
+def combine_sides(
+    prices: DataFrame, filings: DataFrame, coalesce_ticker: bool = False, rows_per_cell: int = ROWS_PER_CELL
+) -> DataFrame:
+    """The second half: the combined columns for two typed sides."""
+    joined = join_sides(prices, filings, rows_per_cell)
     return with_ticker_and_source(joined, coalesce_ticker).select(*COMBINED_COLUMNS)
 
 

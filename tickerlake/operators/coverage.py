@@ -15,12 +15,13 @@ _KEY = ["ticker", "date"]
 
 def key_counts(prices: DataFrame, filings: DataFrame) -> DataFrame:
     """Per symbol (``ticker``) and day: the raw rows of each side and the combined ``records`` they give."""
-    price_rows = price_side(prices).select(
-        *_KEY, F.lit(True).alias("is_price"), F.col("close").isNotNull().alias("has_close")
-    )
-    filing_rows = filing_side(filings).select(
-        *_KEY, F.lit(False).alias("is_price"), F.col("filing_type").isNotNull().alias("has_type")
-    )
+    return _key_counts_of_sides(price_side(prices), filing_side(filings))
+
+
+def _key_counts_of_sides(prices: DataFrame, filings: DataFrame) -> DataFrame:
+    price_rows = prices.select(*_KEY, F.lit(True).alias("is_price"), F.col("close").isNotNull().alias("has_close"))
+    has_type = F.col("filing_type").isNotNull().alias("has_type")
+    filing_rows = filings.select(*_KEY, F.lit(False).alias("is_price"), has_type)
     return (
         price_rows.unionByName(filing_rows, allowMissingColumns=True)
         .groupBy(*_KEY)
@@ -36,8 +37,13 @@ def key_counts(prices: DataFrame, filings: DataFrame) -> DataFrame:
 
 def expected_records(prices: DataFrame, filings: DataFrame) -> DataFrame:
     """The combined table's ``ticker`` and ``date`` columns, each row standing for ``records`` rows."""
-    ticker = F.when(F.col("price_rows") > 0, F.col("ticker"))
-    return key_counts(prices, filings).select(ticker.alias("ticker"), "date", "records")
+    return records_of_sides(price_side(prices), filing_side(filings))
+
+
+def records_of_sides(prices: DataFrame, filings: DataFrame, coalesce_ticker: bool = False) -> DataFrame:
+    """The same for two sides that are already typed."""
+    ticker = F.col("ticker") if coalesce_ticker else F.when(F.col("price_rows") > 0, F.col("ticker"))
+    return _key_counts_of_sides(prices, filings).select(ticker.alias("ticker"), "date", "records")
 
 
 def stored_records(combined: DataFrame) -> DataFrame:

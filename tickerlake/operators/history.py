@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import read_day, read_time
 from tickerlake.functions.numbers import finite, is_positive, percent_change, whole_number
 from tickerlake.operators.joins import spread_lookup
-from tickerlake.operators.ranking import latest, latest_per_key
+from tickerlake.operators.ranking import latest_per_key
 from tickerlake.schemas import BAR_COLUMNS
 
 BAR = ("symbol", "date")
@@ -34,16 +34,9 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
 def daily_bars_with_versions(prices: DataFrame) -> DataFrame:
     """Daily bars with a whole volume and the number of distinct records, ``versions``, behind each."""
-    return (
-        usable_records(prices)
-        .groupBy(*BAR)
-        .agg(
-            latest(["record_id", *BAR_COLUMNS, "fetch_timestamp"], RECORD_RECENCY).alias("bar"),
-            F.count_distinct("record_id").alias("versions"),
-        )
-        .select(*BAR, "bar.*", "versions")
-        .withColumn("volume", whole_number(F.col("volume")))
-    )
+    versions = usable_records(prices).groupBy(*BAR).agg(F.count_distinct("record_id").alias("versions"))
+    bars = daily_bars(prices).select(*BAR, "record_id", *BAR_COLUMNS, "fetch_timestamp")
+    return bars.join(versions, list(BAR)).withColumn("volume", whole_number(F.col("volume")))
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

@@ -34,7 +34,12 @@ def surviving_pages(parsed: DataFrame) -> DataFrame:
 
 def price_files(bars: DataFrame) -> DataFrame:
     """One JSON array per hourly slot, in bar order. It is as long as one answer of the provider."""
-    records = with_slot(normalize_bars(with_fetch_returns(surviving_bars(bars))), PRICES)
+    return price_bodies(surviving_bars(bars))
+
+
+def price_bodies(survivors: DataFrame) -> DataFrame:
+    """The same for bars among which each slot has only one fetch."""
+    records = with_slot(normalize_bars(with_fetch_returns(survivors)), PRICES)
     in_order = F.sort_array(F.collect_list(F.struct("bar_time", F.struct(*PRICES.record).alias("record"))))
     # A slot now holds one fetch. Naming it among the keys reuses the shuffle that the returns needed.
     slots = records.groupBy(*FETCH, *PRICES.keys[1:]).agg(_body(in_order["record"], PRICES))

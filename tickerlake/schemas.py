@@ -17,6 +17,9 @@ TABLES = {
         "page_id bigint, request_id bigint, symbol_pos int, symbol string, filing_type string,"
         " html string, fetch_error string, fetched_at timestamp_ntz"
     ),
+    "malformed_pages": (
+        "page_id bigint, symbol string, filing_type string, html string, fetch_error string, fetched_at timestamp_ntz"
+    ),
     "raw_objects": "version_id bigint, path string, body string, written_at timestamp_ntz",
     "raw_prices": (
         "record_id bigint, symbol string, date string, open double, high double, low double,"

@@ -1,13 +1,18 @@
 """Session helpers. Every job also runs in a session that the caller configured."""
 
 import sys
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 RECOMMENDED_SETTINGS = {
+    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
@@ -23,17 +28,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def unless_configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a tuning value inside the block, unless the caller has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with those settings that the caller has not chosen. The original is not changed.
+
+    Unlike ``newSession``, the copy keeps the caller's settings, temporary views and current database.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        if copy.conf.get(key, None) is None:
+            copy.conf.set(key, value)
+    return copy
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,22 +1,41 @@
-"""Making a partitioned Parquet folder queryable by name, and keeping that name current."""
+"""Making a partitioned Parquet folder queryable by name, and keeping that name current.
+
+A *manifest* beside the folder, in ``<location>_manifest``, remembers each file's rows and columns and every
+partition that the catalog knows. Tasks list the folder and compare it with the manifest, so a refresh opens
+only new files and tells the catalog only of new partitions.
+"""
 
 import json
 import logging
 import re
 from dataclasses import dataclass
+from itertools import islice
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from tickerlake.functions.slots import unescape_folder
+from tickerlake.session import ship_with_tasks
 from tickerlake.sources import files
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.partitioned import partition_value
+from tickerlake.sources.tables import no_rows, read_stored, store
+from tickerlake.sources.trees import Tree
 
+ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
+PARTITIONS_PER_CALL = 500
+
+# A partition whose files have all vanished keeps one row without a path.
+_MANIFEST = "folder string, path string, bytes long, modified long, records long, columns string, is_added boolean"
+_FILE = ["folder", "path", "bytes", "modified"]
+# Two manifests take turns. This table property names the one that matches the catalog, and is set last.
+_MANIFEST_PROPERTY = "tickerlake.manifest"
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
 
 class SchemaConflict(ValueError):
     """The files of one table disagree about the type of a column."""
@@ -31,7 +50,7 @@ class SchemaConflict(ValueError):
 class Refresh:
     """What the catalog holds after a refresh.
 
-    ``partitions`` has the partition keys, ``records`` and a ``status`` of ``added``, ``kept`` or ``gone``.
+    ``partitions`` has the partition keys, a ``status`` of ``added``, ``kept`` or ``gone``, and ``records``.
     """
 
     table: str
@@ -41,30 +60,35 @@ class Refresh:
     partitions: DataFrame
 
 
-def merged_schema(spark: SparkSession, location: str) -> StructType:
-    """Every column that any file under a location has. The executors read the files' footers."""
-    try:
-        with files.batched_listing(spark):
-            return spark.read.parquet(location, mergeSchema=True, recursiveFileLookup=True).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return StructType()
-        # Spark prints the two schemas that it could not merge, but does not name the column.
-        printed = re.findall(r'^"(STRUCT<.*>)"', str(error), re.MULTILINE)
-        if len(printed) >= 2:
-            _require_same_types(StructType.fromDDL(printed[0]), StructType.fromDDL(printed[1]))
-        raise
-
-
 def register_table(
     spark: SparkSession, table: str, location: str, partition_schema: str, schema: str | None = None
-) -> None:
-    """Name a folder in the catalog, without copying it, and make all its partitions visible.
+) -> Refresh:
+    """Name a folder in the catalog, without copying it, or catch up with it.
 
-    The table gets the columns of ``schema`` and any others that its files have.
+    The table gets the columns of ``schema`` and any others that its files have. The catalog only grows: a
+    column or partition whose files have vanished stays.
     """
-    _update_definition(spark, table, location, partition_schema, schema)
-    spark.catalog.recoverPartitions(table)
+    keys, location = StructType.fromDDL(partition_schema), files.absolute(spark, location)
+    in_use = _manifest_in_use(spark, table, location)
+    known = read_stored(spark, in_use, _MANIFEST) if in_use else no_rows(spark, _MANIFEST)
+    first, second = (f"{location}_manifest/{table}/{turn}" for turn in "ab")
+    spare = second if in_use == first else first
+    manifest = store(_updated_manifest(Tree(spark, location), keys, known), spare)
+
+    # There is one distinct list of columns for each generation of files, however many files there are.
+    generations = manifest.where("path IS NOT NULL").select("columns").distinct().collect()
+    wanted = StructType.fromDDL(schema) if schema else StructType()
+    for (columns,) in sorted(generations):
+        wanted = StructType(wanted.fields + _new_columns(wanted, StructType.fromJson(json.loads(columns)).toNullable()))
+    added_columns = _update_definition(spark, table, location, keys, wanted)
+
+    partitions = _partitions(manifest, keys)
+    _add_partitions(table, location, partitions.where("status = 'added'"), keys.names)
+    change = f"SET TBLPROPERTIES ('{_MANIFEST_PROPERTY}' = {_literal(spare)})"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", {"table": table})
+    spark.catalog.refreshTable(table)
+    columns = [name for name in spark.table(table).columns if name not in keys.names]
+    return Refresh(table, columns, keys.names, added_columns, partitions.drop("folder"))
 
 
 def refresh_table(
@@ -75,64 +99,96 @@ def refresh_table(
     schema: str | None = None,
     vanished_log: str | None = None,
 ) -> Refresh:
-    """Register a folder or catch up with it, and report what changed.
-
-    The catalog only grows: a column or partition whose files have vanished stays. Such partitions cause a
-    warning and, if a location is given as ``vanished_log``, are all appended to a Parquet table there.
-    """
-    added_columns = _update_definition(spark, table, location, partition_schema, schema)
-    known = list_partitions(spark, table)
-    keys = known.columns
-    spark.catalog.recoverPartitions(table)
-    with files.batched_listing(spark):
-        partitions = materialize(_compare_partitions(known, spark.table(table)), "partitions")
-    vanished = partitions.where(F.col("status") == "gone").select(*keys)
+    """The same with a log. Vanished partitions cause a warning, and are appended to ``vanished_log`` if given."""
+    refreshed = register_table(spark, table, location, partition_schema, schema)
+    vanished = refreshed.partitions.where("status = 'gone'").select(*refreshed.partition_keys)
     if count := vanished.count():
         log.warning("%d partitions of %s have no files any more, such as %s", count, table, vanished.take(5))
         if vanished_log:
             noticed = vanished.withColumns({"table": F.lit(table), "noticed_at": F.current_timestamp()})
             noticed.write.parquet(vanished_log, "append")
-    columns = [name for name in spark.table(table).columns if name not in keys]
-    log.info("%s has columns %s and partition keys %s", table, columns, keys)
-    return Refresh(table, columns, keys, added_columns, partitions)
+    log.info("%s has columns %s and partition keys %s", table, refreshed.columns, refreshed.partition_keys)
+    return refreshed
 
 
-def list_partitions(spark: SparkSession, table: str) -> DataFrame:
-    """The partitions that the catalog knows, as typed, unescaped values."""
-    keys = [column for column in spark.catalog.listColumns(table) if column.isPartition]
-    values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-    return spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table}).select(
-        *[unescape_folder(values[key.name]).cast(key.dataType).alias(key.name) for key in keys]
+def _manifest_in_use(spark: SparkSession, table: str, location: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    details = json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0])
+    registered = details.get("location")
+    if registered is None or files.absolute(spark, registered) != location:
+        raise ValueError(f"The name {table} already stands for {registered or 'a view'}, not for {location}")
+    return details.get("table_properties", {}).get(_MANIFEST_PROPERTY)
+
+
+def _updated_manifest(tree: Tree, keys: StructType, known: DataFrame) -> DataFrame:
+    in_partition = "^(" + "/".join(f"{re.escape(key)}=[^/]*" for key in keys.names) + ")/"
+    listed = tree.list_files("", len(keys)).withColumn("folder", F.regexp_extract("path", in_partition, 1))
+    seen = (
+        listed.where("folder <> '' AND bytes > 0")
+        .withColumn("is_listed", F.lit(True))
+        .unionByName(known.withColumn("is_listed", F.lit(False)), allowMissingColumns=True)
+        .repartition(known.sparkSession.sparkContext.defaultParallelism, "folder")
+        .groupBy(*_FILE)
+        .agg(
+            F.bool_or("is_listed").alias("is_listed"),
+            F.bool_and("is_listed").alias("is_new"),
+            F.struct(F.max("records").alias("records"), F.max("columns").alias("columns")).alias("remembered"),
+        )
+        .withColumn("is_added", F.expr("bool_and(is_new) OVER (PARTITION BY folder)"))
+    )
+    is_listed, is_new = F.col("is_listed"), F.col("is_new")
+    opened = tree.read(F.when(is_new, F.col("path")), _read_footer, "struct<records:long,columns:string>")
+    footer = F.when(is_new, opened).when(is_listed, F.col("remembered"))
+    present = [F.when(is_listed, F.col(column)).alias(column) for column in _FILE[1:]]
+    described = seen.select("folder", *present, footer.alias("footer"), "is_added")
+    return described.select(*_FILE, "footer.*", "is_added").distinct()
+
+
+def _read_footer(source: pa.NativeFile) -> tuple[int, str]:
+    footer = pq.read_metadata(source)
+    if declared := (footer.metadata or {}).get(_SPARK_SCHEMA):
+        return footer.num_rows, declared.decode()
+    return footer.num_rows, from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True).json()
+
+
+def _partitions(manifest: DataFrame, keys: StructType) -> DataFrame:
+    status = F.when(F.count("path") == 0, "gone").when(F.bool_or("is_added"), "added").otherwise("kept")
+    names = F.str_to_map("folder", F.lit("/"), F.lit("="))
+    return manifest.groupBy("folder").agg(
+        *[partition_value(names[key.name]).cast(key.dataType).alias(key.name) for key in keys],
+        status.alias("status"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
     )
 
 
-def _compare_partitions(known: DataFrame, rows: DataFrame) -> DataFrame:
-    status = F.when(F.count("known") == 0, "added").when(F.count("records") == 0, "gone").otherwise("kept")
-    return (
-        rows.select(*known.columns, F.lit(1).alias("records"))
-        .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*known.columns)
-        .agg(status.alias("status"), F.count("records").alias("records"))
-    )
+def _add_partitions(table: str, location: str, added: DataFrame, keys: list[str]) -> None:
+    def clause(partition: Row) -> str:
+        values = ", ".join(f"`{key}` = {_literal(partition[key])}" for key in keys)
+        return f"PARTITION ({values}) LOCATION {_literal(f'{location}/{partition.folder}')}"
+
+    waiting = added.select("folder", *[F.col(key).cast("string") for key in keys]).toLocalIterator()
+    while clauses := " ".join(map(clause, islice(waiting, PARTITIONS_PER_CALL))):
+        added.sparkSession.sql(f"ALTER TABLE IDENTIFIER({_literal(table)}) ADD IF NOT EXISTS {clauses}")
+
+
+def _literal(text: str | None) -> str:
+    """A SQL string in which nothing can end the string or be taken for a variable."""
+    return "NULL" if text is None else "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 def _update_definition(
-    spark: SparkSession, table: str, location: str, partition_schema: str, schema: str | None
+    spark: SparkSession, table: str, location: str, keys: StructType, wanted: StructType
 ) -> list[str]:
     """Create the table or add the columns that it lacks, and return the names of the added ones."""
-    keys = StructType.fromDDL(partition_schema)
-    declared = StructType.fromDDL(schema) if schema else StructType()
-    wanted = StructType(declared.fields + _new_columns(declared, merged_schema(spark, location)))
-    if spark.catalog.tableExists(table):
-        _require_location(spark, table, location)
-    else:
+    if not spark.catalog.tableExists(table):
         if database := table.rpartition(".")[0]:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         columns = StructType(_new_columns(keys, wanted) + keys.fields)
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({columns.toDDL()}) USING parquet"
             f" PARTITIONED BY ({', '.join(keys.names)}) LOCATION :location",
-            {"table": table, "location": files.absolute(spark, location)},
+            {"table": table, "location": location},
         )
     added = StructType(_new_columns(spark.table(table).schema, wanted))
     if added.fields:
@@ -140,23 +196,12 @@ def _update_definition(
     return added.names
 
 
-def _require_location(spark: SparkSession, table: str, location: str) -> None:
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table}).first()[0]
-    registered = json.loads(details).get("location")
-    if registered is None or files.absolute(spark, registered) != files.absolute(spark, location):
-        raise ValueError(f"The name {table} already stands for {registered or 'a view'}, not for {location}")
-
-
 def _new_columns(known: StructType, other: StructType) -> list[StructField]:
-    _require_same_types(known, other)
-    return [field for field in other if field.name not in known.names]
-
-
-def _require_same_types(one: StructType, other: StructType) -> None:
     conflicts = {
         field.name: (field.dataType.simpleString(), other[field.name].dataType.simpleString())
-        for field in one
+        for field in known
         if field.name in other.names and field.dataType != other[field.name].dataType
     }
     if conflicts:
         raise SchemaConflict(conflicts)
+    return [field for field in other if field.name not in known.names]

@@ -1,11 +1,13 @@
 """The two stored layouts of the combined table: by ticker and date, and by month."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.functions.numbers import bucket_of
 from tickerlake.sources.partitioned import write_partitioned
 from tickerlake.sources.tables import read_stored
 
@@ -13,6 +15,8 @@ from tickerlake.sources.tables import read_stored
 TABLE_NAME = "combined_finance_data"
 BY_TICKER_DAY = "ticker string, date date"
 BY_MONTH = "month date"
+# Part of the stored layout: a table must be written anew if this changes.
+TICKER_BUCKETS = 16
 
 
 def write_by_ticker_day(combined: DataFrame, location: str) -> None:
@@ -24,10 +28,14 @@ def read_by_ticker_day(spark: SparkSession, location: str) -> DataFrame:
     return read_stored(spark, location, schemas.COMBINED)
 
 
-def write_by_month(combined: DataFrame, location: str, replace: str = "table") -> None:
-    """Write one folder per month. The files are sorted, so a lookup by ticker skips most of each."""
-    by_month = combined.withColumn("month", F.trunc("date", "month"))
-    write_partitioned(by_month, location, ["month"], ["ticker", "date"], replace)
+def ticker_bucket() -> Column:
+    return bucket_of(TICKER_BUCKETS, "ticker")
+
+
+def write_by_month(combined: DataFrame, location: str, replace: str = "table", by_ticker: bool = False) -> None:
+    """Write one folder per month, or ``by_ticker`` one per month and bucket of tickers, sorted by ticker and date."""
+    keys = {"month": F.trunc("date", "month")} | ({"ticker_bucket": ticker_bucket()} if by_ticker else {})
+    write_partitioned(combined.withColumns(keys), location, list(keys), ["ticker", "date"], replace)
 
 
 def read_by_month(spark: SparkSession, location: str) -> DataFrame:
@@ -35,10 +43,11 @@ def read_by_month(spark: SparkSession, location: str) -> DataFrame:
     return read_stored(spark, location, f"{schemas.COMBINED}, {BY_MONTH}")
 
 
-def read_date_range(spark: SparkSession, location: str, first: date, last: date) -> DataFrame:
-    """The monthly table's rows from ``first`` to ``last``, both included. No other month is opened."""
+def read_date_range(spark: SparkSession, location: str, first: date, last: date, buckets: Sequence[int]) -> DataFrame:
+    """The monthly table's rows from ``first`` to ``last``. No other month is opened, and no other ticker bucket."""
+    in_buckets = F.col("ticker_bucket").isNull() | F.col("ticker_bucket").isin(buckets)
     return (
-        read_by_month(spark, location)
-        .where(F.col("month").between(first.replace(day=1), last) & F.col("date").between(first, last))
-        .drop("month")
+        read_stored(spark, location, f"{schemas.COMBINED}, {BY_MONTH}, ticker_bucket int")
+        .where(F.col("month").between(first.replace(day=1), last) & F.col("date").between(first, last) & in_buckets)
+        .drop("month", "ticker_bucket")
     )

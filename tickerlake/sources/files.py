@@ -2,13 +2,10 @@
 
 import re
 import uuid
-from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from tickerlake.session import unless_configured
-
-_ENTRIES_CHECKED = 100
+from tickerlake.session import tuned
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -36,25 +33,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:
-    """The number of files at or under a location, and their bytes."""
-    file_system, path = _resolve(spark, location)
-    summary = file_system.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
-
-
 def require_output_folder(spark: SparkSession, location: str, entry_prefix: str = "part-") -> None:
-    """Refuse to overwrite a location whose first entries do not look like an earlier run's output."""
+    """Refuse to overwrite a location that has any entry which does not look like an earlier run's output."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return
-    entries = file_system.listStatusIterator(path)
-    for _ in range(_ENTRIES_CHECKED):
-        if not entries.hasNext():
-            return
-        name = entries.next().getPath().getName()
-        if not name.startswith((entry_prefix, "_", ".")):
-            raise FileExistsError(f"{location} holds {name!r}, which this job did not write")
+    # A glob cannot negate a prefix, so it names every way to stop short of it or depart from it.
+    departures = [f"{entry_prefix[:at]}{{,[!{entry_prefix[at]}]*}}" for at in range(1, len(entry_prefix))]
+    pattern = "{" + ",".join([f"[!{entry_prefix[0]}_.]*", *departures]) + "}"
+    foreign = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    if len(foreign):
+        raise FileExistsError(f"{location} holds {foreign[0].getPath().getName()!r}, which this job did not write")
 
 
 def require_plain_name(name: str) -> None:
@@ -80,10 +69,10 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List a wide folder tree in a few tasks per core instead of one task per folder."""
+def batched_listing(spark: SparkSession) -> SparkSession:
+    """A session that lists a wide folder tree in a few tasks per core instead of one task per folder."""
     tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
-    return unless_configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
 class OwnFolder:

@@ -1,16 +1,34 @@
 """Writing partitioned Parquet, and merging into it without loss if a run stops halfway."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.session import unless_configured
+from tickerlake.session import tuned
 from tickerlake.sources import files
-from tickerlake.sources.tables import read_stored
+from tickerlake.sources.tables import in_session, no_rows, read_stored
 
 ROWS_PER_FILE = 5_000_000
+# What Spark and Hive call a folder whose value is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_value(name: Column) -> Column:
+    """The value that a partition's folder is named for, without Spark's percent escapes."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name != _NO_VALUE, F.coalesce(decoded, name))
+
+
+def read_partitions(spark: SparkSession, location: str, schema: str, key: str, values: Iterable) -> DataFrame:
+    """The rows of the partitions with the given dates or numbers. No other folder is even listed."""
+    folders = [f"{location}/{key}={_NO_VALUE if value is None else value}" for value in values]
+    existing, nothing = [folder for folder in folders if files.exists(spark, folder)], no_rows(spark, schema)
+    if not existing:
+        return nothing
+    reader = files.batched_listing(spark).read.schema(schema).option("basePath", location)
+    return nothing.unionByName(reader.parquet(*existing))
 
 
 def write_partitioned(
@@ -32,11 +50,11 @@ def write_partitioned(
     }[replace]
     if replace != "nothing":
         files.require_output_folder(rows.sparkSession, location, f"{keys[0]}=")
-    arranged = rows.hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
     # Creating folders costs more than their bytes suggest, so even a small write uses all cores.
-    with unless_configured(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        writer = arranged.write.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=rows_per_file)
-        writer.parquet(location, mode, partitionBy=list(keys))
+    spark = tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    arranged = in_session(spark, rows).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
+    writer = arranged.write.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=rows_per_file)
+    writer.parquet(location, mode, partitionBy=list(keys))
 
 
 @dataclass(frozen=True)
@@ -47,7 +65,8 @@ class MergeTable:
     lose rows. New partitions are therefore first written under ``_staged``, which readers ignore, and
     the next merge finishes whatever was staged but not published. A merge removes only its own staging.
 
-    ``partition`` must have few values, such as days or hash buckets, and is never null.
+    ``partition`` is a day or month that is never null. Where changes do not cluster in time, a
+    ``ChangeLogTable`` writes far less.
     """
 
     spark: SparkSession
@@ -63,15 +82,15 @@ class MergeTable:
         self.finish_stopped_merge()
         write_partitioned(rows, self.location, [self.partition])
 
-    def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``incoming`` touches by ``resolve(their rows, incoming)``."""
+    def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the partitions that ``incoming`` touches by ``resolve(their rows, incoming)``, and return them."""
         self.finish_stopped_merge()
         incoming.persist()
         try:
             touched = [row[0] for row in incoming.select(self.partition).distinct().collect()]
             if not touched:
-                return
-            stored = self.read().where(F.col(self.partition).isin(touched))
+                return no_rows(self.spark, self.schema)
+            stored = read_partitions(self.spark, self.location, self.schema, self.partition, touched)
             stage = files.OwnFolder(self.spark, f"{self.location}/_staged", "merge")
             resolve(stored, incoming).select(*stored.columns).write.parquet(f"{stage.location}/rows")
         finally:
@@ -80,6 +99,7 @@ class MergeTable:
         self._publish(stage.location)
         stage.remove("ready")
         stage.remove()
+        return read_partitions(self.spark, self.location, self.schema, self.partition, touched)
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Add the incoming rows, each in place of any stored row with its keys."""

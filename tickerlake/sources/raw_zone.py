@@ -1,88 +1,37 @@
 """The files of the raw zone, as rows of slot keys and ``body``."""
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.slots import Zone, escape_folder, unescape_folder
-from tickerlake.session import ship_with_tasks
-from tickerlake.sources import files
-from tickerlake.sources.tables import no_rows
+from tickerlake.functions.slots import Zone, can_name_folder
+from tickerlake.sources.trees import Tree
 
-ship_with_tasks(__name__)
 
-# On these stores an upload appears whole or not at all, and most of its time is spent waiting.
-_OBJECT_STORES = ("s3", "gcs", "abfs")
-_UPLOADS_PER_TASK = 16
+def read_slots(spark: SparkSession, root: str, zone: Zone, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Every file of a zone under ``root``, or of some ``symbols``. Files elsewhere in the tree are ignored.
 
-
-def read_slots(spark: SparkSession, root: str, zone: Zone) -> DataFrame:
-    """Every file of a zone under ``root``. Files that lie elsewhere in the tree are ignored.
-
-    The keys come from the folder names, and a filter on them skips files without opening them. Bodies
-    are read as text because Spark's JSON source would let the ``date`` folder overwrite each record's
-    own ``date``, and would return part of a damaged file.
+    Tasks list and open the files. The keys come from the folder names, and a filter on them skips files
+    without opening them. Bodies are read as text because Spark's JSON source would let the ``date`` folder
+    overwrite each record's own ``date``, and would return part of a damaged file.
     """
-    folder = f"{root}/{zone.folder}"
-    if files.exists(spark, folder):
-        with files.batched_listing(spark):
-            found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=zone.file_name)
-        found = found.select(F.col("_metadata.file_path").alias("uri"), "content")
-    else:
-        found = no_rows(spark, "uri string, content binary")
-    depth = len(zone.folder.split("/")) + len(zone.keys) + 1
-    keys = zone.parse_path(unescape_folder(F.substring_index("uri", "/", -depth)))
-    keys["symbol"] = F.coalesce(unescape_folder(keys["symbol"]), F.lit(""))
+    tree, path = Tree(spark, root), F.col("path")
+    wanted = None if symbols is None else path.isin([zone.symbol_folder(F.lit(symbol)) for symbol in symbols])
+    body = tree.read(path, lambda source: source.read(), "binary").cast("string")
     return (
-        found.withColumns(keys)
+        tree.list_files(zone.folder, len(zone.keys), wanted)
+        .withColumns(zone.parse_path(path))
         .where(F.col("fetch_date").isNotNull())
-        .select(*zone.keys, F.col("content").cast("string").alias("body"))
+        .select(*zone.keys, body.alias("body"))
     )
 
 
 def write_slots(slots: DataFrame, root: str, zone: Zone) -> int:
     """Replace the file of each given slot, leave all others alone, and return how many were written.
 
-    The tasks put the files in place themselves. Spark's partitioned writer cannot name a file, and it
-    commits folders one after another, which takes hours for millions of slots. Each file is replaced
-    atomically and a retried task writes the same bytes again, so no commit is needed.
+    A symbol that cannot name a folder has no file; the ingests report it. A failure of the store fails the job.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", files.to_uri(slots.sparkSession, root))
-    contents = slots.select(zone.path(escape_folder(F.col("symbol"))).alias("path"), F.col("body").cast("binary"))
-    written = contents.mapInArrow(partial(_put_files, uri), "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
-
-
-def _put_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = FileSystem.from_uri(root_uri)
-    for batch in batches:
-        paths = [f"{root}/{path}" for path in batch.column(0).to_pylist()]
-        bodies = batch.column(1).to_pylist()
-        if store.type_name in _OBJECT_STORES:
-            with ThreadPoolExecutor(_UPLOADS_PER_TASK) as pool:
-                list(pool.map(partial(_write, store), paths, bodies))
-        else:
-            for path, body in zip(paths, bodies):
-                _write_and_rename(store, path, body)
-        yield pa.record_batch({"files": [len(paths)]})
-
-
-def _write(store: FileSystem, path: str, body: bytes) -> None:
-    with store.open_output_stream(path, compression=None) as stream:
-        stream.write(body)
-
-
-def _write_and_rename(store: FileSystem, path: str, body: bytes) -> None:
-    folder = posixpath.dirname(path)
-    hidden = f"{folder}/.{uuid.uuid4().hex}"
-    store.create_dir(folder)
-    _write(store, hidden, body)
-    store.move(hidden, path)
+    symbol = F.col("symbol")
+    contents = slots.where(can_name_folder(symbol)).select(zone.path(symbol).alias("path"), "body")
+    return Tree(slots.sparkSession, root).write(contents)

@@ -7,8 +7,6 @@ from pyspark.sql.types import StructType
 from tickerlake import schemas
 from tickerlake.sources import files
 
-_DEALT_BYTES_PER_CORE = 64 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -19,24 +17,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of HTML or JSON texts that are about to be parsed.
-
-    Such text compresses so well that one small file holds minutes of parsing. A table that is too small
-    to give every core a file is therefore dealt out first; a larger one is parsed where it is read.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    count, size = files.count_and_size(spark, f"{data_dir}/{name}.parquet")
-    return table.repartition(cores) if count < cores and size < cores * _DEALT_BYTES_PER_CORE else table
-
-
 def read_stored(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """The given columns of a Parquet folder that a job maintains; no rows if there is none yet."""
     if not files.exists(spark, location):
         return no_rows(spark, schema)
-    with files.batched_listing(spark):
-        return spark.read.schema(schema).parquet(location).select(*_struct(schema).names)
+    listed = files.batched_listing(spark).read.schema(schema).parquet(location)
+    return in_session(spark, listed.select(*_struct(schema).names))
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:
@@ -52,5 +38,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).limit(0).select(*columns)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan, to be run with another session's settings. A union belongs to its first input's session."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

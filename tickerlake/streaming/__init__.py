@@ -1,7 +1,7 @@
 """Continuous jobs. Each takes streaming DataFrames and an output location, and returns a ``DataStreamWriter``.
 
 The caller chooses the checkpoint and the trigger, for instance with ``inbox.drain``. No job sets a
-watermark, because nothing may be dropped for lateness. Their state therefore grows with the keys seen,
-and a large deployment should configure the RocksDB state store. All sinks are idempotent, so a batch that
-is replayed after a stop changes nothing.
+watermark, because nothing may be dropped for lateness. What they remember therefore grows with the keys seen.
+It lies in Parquet tables or, with the recommended settings, in RocksDB, and never on the heap. All sinks are
+idempotent, so a batch that is replayed after a stop changes nothing.
 """

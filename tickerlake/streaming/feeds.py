@@ -1,14 +1,20 @@
 """Feeds for downstream readers: new filings, prices on filing days, and current quotes."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickerlake.functions.dates import read_day
-from tickerlake.functions.numbers import bucket_of, is_positive, percent_change
+from tickerlake.functions.numbers import is_positive, percent_change
+from tickerlake.operators.joins import splittable_join
 from tickerlake.operators.ranking import latest_per_key
-from tickerlake.sources.partitioned import MergeTable
-from tickerlake.streaming.dedupe import first_sightings, thin_out_copies
+from tickerlake.sources.change_log import ChangeLogTable
+from tickerlake.sources.partitioned import read_partitions, write_partitioned
+from tickerlake.streaming.dedupe import first_sightings
+from tickerlake.streaming.inbox import read_once
 
 NEW_FILINGS = "symbol string, filing_url string, filing_type string, filing_date date"
 FILING_DAY_PRICES = "record_id bigint, filing_url string, ticker string, date date, hour int, close double"
@@ -24,42 +30,76 @@ def announce_new_filings(filings: DataFrame, location: str) -> DataStreamWriter:
     return first_sightings(dated.dropna()).writeStream.format("parquet").option("path", location)
 
 
-def match_filing_day_prices(prices: DataFrame, filings: DataFrame, location: str, lanes: int = 8) -> DataStreamWriter:
-    """Append each pair of a price record and a filing of its fetch day once, whichever comes first.
+def match_filing_day_prices(prices: DataFrame, filings: DataFrame, location: str) -> DataStreamWriter:
+    """Store each pair of a price record and a filing of its fetch day once, whichever comes first.
 
-    Adaptive execution does not split stateful joins, so the prices of each symbol and day are dealt into
-    ``lanes`` and the far fewer distinct filings are copied to all of them. A checkpoint must keep the
-    number of lanes that it started with.
+    The stream has no state. Both sides are kept by month under ``_seen``, and what is new in a batch is joined
+    with the months that it touches. That is a batch join, which adaptive execution splits where a day is busy.
+    A batch's matches go to its own folder and depend only on earlier batches, so a replay changes nothing.
     """
-    ticker = F.col("symbol").alias("ticker")
+    ticker, key = F.col("symbol").alias("ticker"), ["ticker", "date"]
     records = prices.select("record_id", ticker, F.col("fetch_date").alias("date"), "hour", "close")
     documents = filings.select(ticker, read_day(F.col("filing_date")).alias("date"), "filing_url").dropna()
-    in_own_lane = thin_out_copies(records).withColumn("lane", bucket_of(lanes, "record_id"))
-    in_all_lanes = first_sightings(documents).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    # Most prices never match, so remembering the matches takes far less state than remembering the prices.
-    matches = in_own_lane.join(in_all_lanes, ["ticker", "date", "lane"]).drop("lane").dropDuplicates()
-    return matches.writeStream.format("parquet").option("path", location)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        is_filing = F.col("filing_url").isNotNull()
+        priced = _SeenRows(batch.where(~is_filing).select(*records.columns), batch_id, f"{location}/_seen/prices")
+        filed = _SeenRows(batch.where(is_filing).select(*documents.columns), batch_id, f"{location}/_seen/filings")
+        new_prices, new_filings = priced.add_new(), filed.add_new()
+        with_new_price = splittable_join(new_prices, filed.earlier_near(new_prices).unionByName(new_filings), key)
+        with_old_price = splittable_join(priced.earlier_near(new_filings), new_filings, key)
+        matches = with_new_price.unionByName(with_old_price).distinct()
+        matches.write.parquet(f"{location}/batch={batch_id}", "overwrite")
+
+    return records.unionByName(documents, allowMissingColumns=True).writeStream.foreachBatch(read_once(match))
+
+
+@dataclass(frozen=True)
+class _SeenRows:
+    """One side of a join: a batch's dated rows, and a table of the distinct rows of all batches by month."""
+
+    rows: DataFrame
+    batch_id: int
+    location: str
+
+    def add_new(self) -> DataFrame:
+        """Append the rows that no earlier batch had, and read them back."""
+        months = _months(self.rows)
+        new = self.rows.distinct().subtract(self._read(months, F.col("batch") < self.batch_id))
+        placed = new.withColumns({"batch": F.lit(self.batch_id).cast("long"), "month": F.trunc("date", "month")})
+        write_partitioned(placed, self.location, ["month"], ["date"], replace="nothing")
+        return self._read(months, F.col("batch") == self.batch_id)
+
+    def earlier_near(self, others: DataFrame) -> DataFrame:
+        """The rows of earlier batches in the months of ``others``."""
+        return self._read(_months(others), F.col("batch") < self.batch_id)
+
+    def _read(self, months: list[date], batches: Column) -> DataFrame:
+        schema = f"{self.rows.schema.toDDL()}, batch long, month date"
+        stored = read_partitions(self.rows.sparkSession, self.location, schema, "month", months)
+        return stored.where(batches).select(*self.rows.columns)
+
+
+def _months(rows: DataFrame) -> list[date]:
+    return [row[0] for row in rows.select(F.trunc("date", "month")).distinct().collect()]
+
+
+def quote_table(spark: SparkSession, location: str) -> ChangeLogTable:
+    return ChangeLogTable(spark, location, QUOTES, ["symbol"])
 
 
-def keep_latest_quotes(bars: DataFrame, location: str, buckets: int = 8) -> DataStreamWriter:
-    """Keep a table with each symbol's newest usable bar. The table itself is the only state."""
+def keep_latest_quotes(bars: DataFrame, location: str) -> DataStreamWriter:
+    """Keep ``quote_table`` with each symbol's newest usable bar. The table itself is the only state."""
 
     def newest(quotes: DataFrame) -> DataFrame:
         return latest_per_key(quotes, ["symbol"], ["bar_time", "fetched_at", "fetch_id"])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        table = MergeTable(batch.sparkSession, location, f"{QUOTES}, bucket int", "bucket")
+        table = quote_table(batch.sparkSession, location)
         table.merge(newest(batch), lambda stored, incoming: newest(stored.unionByName(incoming)))
 
     change = F.when(is_positive(F.col("open")), percent_change(F.col("close"), F.col("open")))
     quotes = bars.where(is_positive(F.col("close"))).select(
-        "symbol",
-        "bar_time",
-        "fetch_id",
-        "fetched_at",
-        "close",
-        "volume",
-        change.alias("change_from_open"),
-        bucket_of(buckets, "symbol").alias("bucket"),
+        "symbol", "bar_time", "fetch_id", "fetched_at", "close", "volume", change.alias("change_from_open")
     )
     return quotes.writeStream.foreachBatch(apply)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickerlake import schemas
 from tickerlake.functions.numbers import bucket_of
-from tickerlake.session import unless_configured
+from tickerlake.session import STATE_ON_DISK, tuned
 from tickerlake.sources import files
 from tickerlake.sources.scratch import temporary_dir
+from tickerlake.sources.tables import store
 
 DELIVERIES = 3
 
@@ -37,15 +38,26 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def read_once(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Give a batch handler a stored copy of each batch, which it may use many times."""
+
+    def with_copy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_dir(batch.sparkSession, "batch") as folder:
+            handle(store(batch, f"{folder}/rows"), batch_id)
+
+    return with_copy
+
+
 def replay(tables: Mapping[str, DataFrame], job: StreamJob, output: str, deliveries: int = DELIVERIES) -> None:
     """Feed whole tables to a streaming job, in several deliveries and in no particular order.
 
     The job is stopped after each delivery and resumed from its checkpoint.
     """
-    spark = next(iter(tables.values())).sparkSession
+    caller = next(iter(tables.values())).sparkSession
     # Adaptive execution cannot merge the partitions of stream state, so there should not be needlessly many.
-    one_per_core = unless_configured(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    with one_per_core, temporary_dir(spark, "replay") as work_dir:
+    one_per_core = {"spark.sql.shuffle.partitions": str(caller.sparkContext.defaultParallelism)}
+    spark = tuned(caller, one_per_core | STATE_ON_DISK)
+    with temporary_dir(spark, "replay") as work_dir:
         for name, rows in tables.items():
             numbered = rows.withColumn("delivery", bucket_of(deliveries, rows.columns[0]))
             numbered.write.parquet(f"{work_dir}/waiting/{name}", partitionBy="delivery")

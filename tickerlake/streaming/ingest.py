@@ -1,57 +1,60 @@
 """Continuous ingest: answers land in their slots as they arrive, in whatever order.
 
-A slot's file does not say which fetch wrote it, and the bars of one fetch may arrive in several batches.
-So each batch's contenders for a slot are appended to ``journal``, a folder beside ``raw``, and the slots
-that the batch touches are decided from the journal's rows for their days. Repeated rows count once, which
-makes replays harmless.
+A slot's file does not say which fetch wrote it, and the bars of one fetch may arrive in several batches. So
+``journal``, a table beside ``raw``, keeps the leading answer of each slot, and every batch is merged into the
+days that it touches. Repeated rows count once, which makes replays harmless. Answers whose symbol cannot name
+a folder go to ``bad_symbols``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickerlake.functions.slots import FILINGS, PRICES, Zone
+from tickerlake.functions.slots import FILINGS, PRICES, Zone, can_name_folder
 from tickerlake.operators import landing
-from tickerlake.operators.joins import splittable_join
 from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages, rejected_pages
-from tickerlake.operators.prices import distinct_bars
+from tickerlake.sources.partitioned import MergeTable
 from tickerlake.sources.raw_zone import write_slots
+from tickerlake.streaming.inbox import read_once
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def land_price_stream(bars: DataFrame, raw_root: str) -> DataStreamWriter:
     """Keep each hourly slot equal to all bars of its latest fetch."""
 
-    def land(batch: DataFrame, _batch_id: int) -> None:
-        contenders = _with_earlier_rivals(landing.with_slot(distinct_bars(batch), PRICES), PRICES, raw_root)
-        write_slots(landing.price_files(contenders), raw_root, PRICES)
+    def leaders(rivals: DataFrame) -> DataFrame:
+        return landing.with_slot(landing.surviving_bars(rivals), PRICES)
 
-    return bars.writeStream.foreachBatch(land)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        _report_bad_symbols(batch, "fetch_id", f"{raw_root}/bad_symbols/{PRICES.name}/batch={batch_id}")
+        _land(batch, PRICES, raw_root, leaders, landing.price_bodies)
+
+    return bars.writeStream.foreachBatch(read_once(land))
 
 
 def land_filing_stream(pages: DataFrame, raw_root: str, base_url: str = DEFAULT_BASE_URL) -> DataStreamWriter:
     """Keep each daily slot equal to its latest page that has filings. Bad pages go to ``rejected_pages``."""
 
     def land(parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
-        try:
-            rejected_pages(parsed).write.parquet(f"{raw_root}/rejected_pages/batch={batch_id}", "overwrite")
-            contenders = _with_earlier_rivals(landing.surviving_pages(parsed), FILINGS, raw_root)
-            write_slots(landing.filing_files(contenders), raw_root, FILINGS)
-        finally:
-            parsed.unpersist()
-
-    return parse_pages(pages, base_url).writeStream.foreachBatch(land)
-
-
-def _with_earlier_rivals(answers: DataFrame, zone: Zone, raw_root: str) -> DataFrame:
-    """Append answers to the journal, and return all that it holds for their slots."""
-    journal, time_keys = f"{raw_root}/journal/{zone.name}", zone.keys[1:]
-    times = answers.select(*time_keys).distinct().collect()
-    if not times:
-        return answers
-    answers.sortWithinPartitions(*time_keys).write.parquet(journal, "append", partitionBy="fetch_date")
-    reader = answers.sparkSession.read.schema(answers.schema).option("basePath", journal)
-    rivals = reader.parquet(*{f"{journal}/fetch_date={row.fetch_date}" for row in times})
-    for key in time_keys:
-        rivals = rivals.where(F.col(key).isin({row[key] for row in times}))
-    return splittable_join(rivals, answers.select(*zone.keys).distinct(), zone.keys, "left_semi")
+        rejected_pages(parsed).write.parquet(f"{raw_root}/rejected_pages/batch={batch_id}", "overwrite")
+        _report_bad_symbols(parsed, "page_id", f"{raw_root}/bad_symbols/{FILINGS.name}/batch={batch_id}")
+        _land(parsed, FILINGS, raw_root, landing.surviving_pages, landing.filing_files)
+
+    return parse_pages(pages, base_url).writeStream.foreachBatch(read_once(land))
+
+
+def _report_bad_symbols(answers: DataFrame, call_id: str, location: str) -> None:
+    unwritable = answers.where(~can_name_folder(F.col("symbol"))).select(call_id, "symbol", "fetched_at")
+    if not unwritable.isEmpty():
+        unwritable.distinct().write.parquet(location, "overwrite")
+
+
+def _land(answers: DataFrame, zone: Zone, raw_root: str, leaders: Step, bodies: Step) -> None:
+    slotted = landing.with_slot(answers, zone)
+    schema = leaders(slotted).schema
+    journal = MergeTable(answers.sparkSession, f"{raw_root}/journal/{zone.name}", schema.toDDL(), "fetch_date")
+    days = journal.merge(slotted.select(*schema.names), lambda stored, new: leaders(stored.unionByName(new)))
+    write_slots(bodies(days.join(slotted.select(*zone.keys).distinct(), zone.keys, "left_semi")), raw_root, zone)

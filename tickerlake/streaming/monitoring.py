@@ -1,11 +1,11 @@
 """Monitors for the provider calls, whose failures the ingests report as success."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickerlake.functions.dates import floor_to_hours
-from tickerlake.functions.numbers import bucket_of
+from tickerlake.sources.change_log import ChangeLogTable
 from tickerlake.sources.partitioned import MergeTable
 from tickerlake.streaming.dedupe import first_sightings
 
@@ -32,8 +32,12 @@ def track_fetch_health(fetches: DataFrame, profiles: DataFrame, pages: DataFrame
     return hours.writeStream.outputMode("update").foreachBatch(apply)
 
 
-def track_incidents(fetches: DataFrame, pages: DataFrame, location: str, buckets: int = 8) -> DataStreamWriter:
-    """Keep a table of incidents: failures of one feed and symbol that are less than two hours apart.
+def incident_table(spark: SparkSession, location: str) -> ChangeLogTable:
+    return ChangeLogTable(spark, location, f"{INCIDENTS}, spans {_SPANS}", ["feed", "symbol"])
+
+
+def track_incidents(fetches: DataFrame, pages: DataFrame, location: str) -> DataStreamWriter:
+    """Keep ``incident_table``: failures of one feed and symbol that are less than two hours apart.
 
     A session window would need a watermark, or would emit every incident again in every batch. Instead
     the stream counts failures in fixed spans as long as the gap. All failures of a span belong to one
@@ -48,12 +52,10 @@ def track_incidents(fetches: DataFrame, pages: DataFrame, location: str, buckets
             F.max("fetched_at").alias("ended_at"),
             F.count("*").alias("failures"),
         )
-        .withColumn("bucket", bucket_of(buckets, "symbol"))
     )
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
-        table = MergeTable(changed.sparkSession, location, f"{INCIDENTS}, spans {_SPANS}, bucket int", "bucket")
-        table.merge(changed, _regroup_incidents)
+        incident_table(changed.sparkSession, location).merge(changed, _regroup_incidents)
 
     return spans.writeStream.outputMode("update").foreachBatch(apply)
 
@@ -64,7 +66,7 @@ def _calls(rows: DataFrame, feed: str, call_id: str = "fetch_id") -> DataFrame:
 
 
 def _regroup_incidents(incidents: DataFrame, changed_spans: DataFrame) -> DataFrame:
-    source = ["feed", "symbol", "bucket"]
+    source = ["feed", "symbol"]
     extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     in_order = Window.partitionBy(*source).orderBy("span")
     reach = F.lag("ended_at").over(in_order) + F.make_dt_interval(hours=F.lit(INCIDENT_GAP_HOURS))
