@@ -79,6 +79,47 @@ def _read_row(cells):
     return {"texts": [cell.text().strip() for cell in cells], "links": links, "url": url}
 
 
+class TableReader(HTMLParser):
+    """The rows of filing tables as a browser sees them, where a start tag ends the cell or row before it."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.tables, self.open = [], []
+        self.feed(html)
+        self.close()
+
+    def data_rows(self):
+        return [row for table in self.tables if table["wanted"] for row in table["rows"][1:] if len(row) >= 4]
+
+    def handle_starttag(self, tag, attributes):
+        attributes = dict(attributes)
+        if tag == "table":
+            wanted = "tableFile2" in (attributes.get("class") or "").split()
+            self.open.append({"wanted": wanted, "rows": [], "cell": None})
+            self.tables.append(self.open[-1])
+        elif self.open and tag in ("tr", "th"):
+            self.open[-1]["cell"] = None
+            self.open[-1]["rows"] += [[]] if tag == "tr" else []
+        elif self.open and tag == "td":
+            self.open[-1]["cell"] = {"text": "", "links": []}
+            self.open[-1]["rows"][-1].append(self.open[-1]["cell"])
+        elif tag == "a" and (cell := self._cell()):
+            cell["links"].append(attributes.get("href"))
+
+    def handle_endtag(self, tag):
+        if self.open and tag == "table":
+            self.open.pop()
+        elif self.open and tag in ("td", "tr", "thead", "tbody", "tfoot"):
+            self.open[-1]["cell"] = None
+
+    def handle_data(self, data):
+        if cell := self._cell():
+            cell["text"] += data
+
+    def _cell(self):
+        return next((table["cell"] for table in reversed(self.open) if table["wanted"]), None)
+
+
 def requested_symbols(payload):
     """The symbols of a request, or None if it is unusable."""
     try:
@@ -101,8 +142,13 @@ def latest_calls(calls, call_id, key):
     return {key(call): call for call in sorted(calls, key=lambda call: (call["fetched_at"], call[call_id]))}
 
 
+def can_name_folder(symbol):
+    return "/" not in symbol and 0 < len(symbol.encode()) <= 248
+
+
 def landed_filings(pages):
-    slots = latest_calls([p for p in pages if p["filings"]], "page_id", lambda p: (p["symbol"], p["fetched_at"].date()))
+    landed = [page for page in pages if page["filings"] and can_name_folder(page["symbol"])]
+    slots = latest_calls(landed, "page_id", lambda p: (p["symbol"], p["fetched_at"].date()))
     return [
         (*slot, position, *filing, page["fetched_at"])
         for slot, page in slots.items()

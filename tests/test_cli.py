@@ -3,6 +3,7 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_rows, run_sql
 from tickerlake.cli import main
 from tickerlake.jobs.raw_zone import landed_prices
+from tickerlake.jobs.upserts import FilingIndex
 from tickerlake.plans import combined_sql, ingest_sql, named_queries, pages, warehouse_sql
 from tickerlake.sources.combined_table import read_by_ticker_day
 from tickerlake.sources.sql_results import read_result
@@ -25,6 +26,13 @@ def test_from_file_versions_to_reports(spark, small_data_dir, tmp_path):
     assert run("report", "--sql", "broken", "SELECT nothing", combined=combined, reports=reports) == 1
 
 
+def test_refreshing_a_repaired_zone(spark, small_data_dir, tmp_path):
+    assert run("repair-raw", data=small_data_dir, raw=tmp_path) == 0
+    assert run("refresh-all", data=small_data_dir, raw=tmp_path, combined=tmp_path / "combined", table="repaired") == 0
+    assert spark.table("repaired").count() > 0
+    assert spark.read.parquet(str(tmp_path / "reports/failures")).count() > 0
+
+
 def test_streaming_from_an_inbox(spark, small_data_dir, tmp_path):
     # Each of the two files is a batch of its own, and most fetches are split between them.
     deliver(read_table(spark, small_data_dir, "provider_bars").repartition(2), str(tmp_path), "provider_bars")
@@ -36,18 +44,19 @@ def test_streaming_from_an_inbox(spark, small_data_dir, tmp_path):
 def test_merging_into_a_table_that_does_not_exist_yet(spark, small_data_dir, tmp_path):
     assert run("merge-index", data=small_data_dir, output=tmp_path / "index") == 0
     expected = pages.extract_filings(spark, small_data_dir).select("symbol", "filing_url").distinct()
-    assert_rows(spark.read.parquet(str(tmp_path / "index")).select("symbol", "filing_url"), expected)
+    assert_rows(FilingIndex(spark, str(tmp_path / "index")).read().select("symbol", "filing_url"), expected)
 
 
 @pytest.mark.parametrize(
     ("arguments", "stored", "statement"),
     [
         (["screen-bars"], "", ingest_sql.PRICE_HISTORY),
+        (["adjust-splits"], "", warehouse_sql.SPLIT_ADJUSTED_HISTORY),
         (["compact"], "", combined_sql.COMBINE_PRICES_FILINGS),
         (["apply-increment", "first"], "table", combined_sql.COMBINE_PRICES_FILINGS),
         (["merge-history", "--create"], "", warehouse_sql.PRICE_HISTORY_UPSERT),
     ],
-    ids=["screen", "compact", "increment", "history"],
+    ids=["screen", "splits", "compact", "increment", "history"],
 )
 def test_table_jobs_store_every_row(spark, small_data_dir, tmp_path, arguments, stored, statement):
     assert run(*arguments, data=small_data_dir, output=tmp_path) == 0

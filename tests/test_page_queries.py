@@ -1,5 +1,6 @@
 """The queries that read HTML, against a row-by-row version on the standard library's parser."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -137,3 +138,49 @@ def test_whole_chain(spark, data_dir, landed):
         with_filing = sum(has_filing for _, has_filing in rows)
         expected.append((*key, len(rows), with_filing, min(days, default=None), max(days, default=None)))
     assert_rows(warehouse.end_to_end_refresh(spark, data_dir), expected)
+
+
+def test_failure_log(spark, data_dir, read):
+    requests = load(data_dir, "ingest_requests")
+    asked = {
+        (job, request_id, symbol)
+        for job in ("prices", "filings")
+        for request_id, _, symbol in brute_force.work_items(requests, job)
+    }
+    with_bars = {bar["fetch_id"] for bar in load(data_dir, "provider_bars")}
+    failed = {row["fetch_id"] for row in run_sql(data_dir, ingest_sql.COMPANY_PROFILES).to_pylist() if row["failed"]}
+    profiles = {row["fetch_id"]: row for row in load(data_dir, "profile_payloads") if row["fetch_id"] in failed}
+    expected = {
+        ("request", row["request_id"], row["request_id"], None, "unusable", None, row["received_at"])
+        for row in requests
+        if brute_force.requested_symbols(row["payload"]) is None
+    }
+    calls = [("prices", row["fetch_id"], row, row["fetch_id"] in with_bars) for row in load(data_dir, "price_fetches")]
+    for stage, key, call, has_data in calls + [("filings", page["page_id"], page, page["filings"]) for page in read]:
+        origin = call["request_id"], call["symbol"]
+        if (stage, *origin) not in asked:
+            continue
+        reasons = [
+            call["fetch_error"] is not None and "fetch_failed",
+            not brute_force.can_name_folder(call["symbol"]) and "bad_symbol",
+            call.get("reason"),
+            not has_data and "no_data",
+        ]
+        if any(reasons):
+            expected.add((stage, key, *origin, next(filter(None, reasons)), call["fetch_error"], call["fetched_at"]))
+        if stage == "prices" and (profile := profiles.get(key)):
+            expected.add(("profile", key, *origin, "profile_failed", profile["fetch_error"], profile["fetched_at"]))
+    assert {"unusable", "bad_symbol", "no_data", "no_link", "profile_failed"} <= {row[4] for row in expected}
+    assert_rows(warehouse.refresh_failure_log(spark, data_dir), expected)
+
+
+def test_malformed_pages_read_as_in_a_browser(spark, large_data_dir):
+    expected = set()
+    for page in load(large_data_dir, "malformed_pages"):
+        html = re.sub(r"<[^>]*\Z", "", page["html"] or "") if page["fetch_error"] is None else ""
+        rows = brute_force.TableReader(html).data_rows()
+        names_company = re.search(r"companyName[\s'\">]", re.sub("(?s)<!--.*?-->", "", html))
+        if names_company and all(row[1]["links"] and row[1]["links"][0] is not None for row in rows):
+            cells = [(row[0]["text"].strip(), row[3]["text"].strip(), row[1]["links"][0]) for row in rows]
+            expected |= {(page["page_id"], n, *row[:2], brute_force.BASE_URL + row[2]) for n, row in enumerate(cells)}
+    assert_rows(pages.extract_malformed_filings(spark, large_data_dir).drop("symbol", "company_name"), expected)

@@ -24,7 +24,7 @@ CORE_QUERIES = [
     raw_zone.raw_field_drift,
 ]
 # Text that a plan shows once for each time that it parses a document.
-TABLE_SEARCH = "(?=(<table"
+TABLE_SEARCH = "(?is)^<table"
 JSON_PARSE = '{"envelope"'
 
 
@@ -76,3 +76,9 @@ def test_the_only_broadcast_in_the_combine_is_bounded(plan_of):
 )
 def test_documents_are_parsed_once(plan_of, query, parsing):
     assert plan_of(query).count(parsing) == 1
+
+
+@pytest.mark.parametrize("query", [combined.combine_corrected, combined.project_combined])
+def test_costly_sides_are_stored_before_the_join_reads_them_twice(plan_of, query):
+    plan = plan_of(query)
+    assert "Window" not in plan and JSON_PARSE not in plan

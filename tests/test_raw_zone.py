@@ -5,11 +5,14 @@ import json
 import pytest
 
 from tests.builders import fetch_bars, file_version, index_html, page, request
-from tests.helpers import NAN, assert_rows, at, data_files, day, table
+from tests.helpers import NAN, assert_rows, at, data_files, day, table, write_table
 from tickerlake.functions.slots import FILINGS, PRICES
 from tickerlake.jobs import ingest, raw_zone
+from tickerlake.jobs.refresh import Traffic
 from tickerlake.operators.raw_files import typed_prices
+from tickerlake.plans.ingest import landing_keys
 from tickerlake.sources.raw_zone import read_slots
+from tickerlake.sources.trees import Tree
 
 SLOT = "raw/market_data/symbol={}/date=2024-01-06/hour={}/data.json"
 
@@ -80,16 +83,47 @@ def test_reading_keeps_both_dates_and_survives_stray_and_damaged_files(spark, tm
     assert raw_zone.read_records(spark, str(tmp_path), FILINGS).count() == 0
 
 
-def test_a_filter_on_slot_keys_does_not_open_other_files(spark, tmp_path):
-    for symbol in ("AAA", "BBB"):
-        put(tmp_path, SLOT.format(symbol, "09"), "[]")
+def test_only_wanted_slots_are_listed_and_opened(spark, tmp_path, monkeypatch):
+    put(tmp_path, SLOT.format("AAA", "09"), "[{}]")
+    put(tmp_path, SLOT.format("BBB", "09").replace("01-06", "01-07"), "")
+    read = Tree.read
+
+    def failing_on_empty_files(tree, path, reader, result_type):
+        return read(tree, path, lambda source: reader(source) or 1 / 0, result_type)
+
+    monkeypatch.setattr(Tree, "read", failing_on_empty_files)
     slots = read_slots(spark, str(tmp_path), PRICES)
-    (tmp_path / SLOT.format("BBB", "09")).unlink()
-    assert_rows(slots.where("symbol = 'AAA'").select("body"), [("[]",)])
-    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+    assert slots.inputFiles() == []
+    assert_rows(slots.select("symbol"), [("AAA",), ("BBB",)])
+    assert_rows(slots.where("symbol = 'AAA'").select("body"), [("[{}]",)])
+    for bounds in ({"symbols": ["AAA"]}, {"fetched": (day("2024-01-01"), day("2024-01-06"))}):
+        assert_rows(raw_zone.read_records(spark, str(tmp_path), PRICES, **bounds).select("symbol"), [("AAA",)])
+    with pytest.raises(Exception, match="ZeroDivisionError"):
         slots.collect()
 
 
+def test_a_symbol_without_a_folder_is_reported_and_all_others_land_where_announced(spark, tmp_path):
+    fine, bad = ["AAA", "株" * 28, "BRK:B", "50%41", "ZZZ"], ["", "A/B", "株" * 83]
+    tables = {
+        "ingest_requests": [request(1, "prices", symbols=fine + bad), request(2, "filings", symbols=fine + bad)],
+        "provider_bars": [bar for n, s in enumerate(fine + bad) for bar in fetch_bars(n, s, "2024-01-06", [1.0])],
+        "filing_pages": [page(n, s, "2024-01-06", index_html("/1"), 2) for n, s in enumerate(fine + bad)],
+        "profile_payloads": [],
+    }
+    for name, rows in (tables | {"price_fetches": tables["provider_bars"]}).items():
+        write_table(tmp_path, name, rows)
+    requests, fetches, bars, payloads, pages = Traffic.read(spark, str(tmp_path))
+    root = str(tmp_path / "zone")
+    for report in (
+        ingest.ingest_prices(requests, fetches, bars, payloads, root, str(tmp_path / "prices")),
+        ingest.ingest_filings(requests, pages, root, str(tmp_path / "filings")),
+    ):
+        errors = report.results.where("status = 'error'").select("symbol", "detail")
+        assert_rows(errors, [(symbol, "bad_symbol") for symbol in bad])
+    assert_rows(raw_zone.landed_prices(spark, root).select("symbol"), [(symbol,) for symbol in fine])
+    assert_rows(landing_keys(spark, str(tmp_path)).select("path").dropna(), [(path,) for path in data_files(root)])
+
+
 def test_restoring_an_earlier_state(spark, tmp_path):
     path = SLOT.format("AAA", "09")
     written = [file_version(path, "old", "2024-01-06 09:00"), file_version(path, "new", "2024-01-06 09:30")]
@@ -123,6 +157,11 @@ def test_the_price_ingest_reports_failures_and_goes_on(spark, tmp_path):
             ("GOOGL", "success", 0, None, None),
         ],
     )
+    fetched, results = call["fetched_at"], spark.read.parquet(str(tmp_path / "reports/results"))
+    assert_rows(
+        results.select("fetched_at", "profile_fetched_at", "profile_error"),
+        [(fetched, fetched, None), (fetched, fetched, "timed out"), (None, None, None)],
+    )
     assert_rows(
         spark.read.parquet(str(tmp_path / "reports/statuses")).drop("job", "error"),
         [(1, 200, "Processed 3 symbols", 2), (2, 500, None, None)],

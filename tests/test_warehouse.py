@@ -1,4 +1,6 @@
+import os
 import uuid
+from dataclasses import astuple
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +46,8 @@ def test_rebuilds_leave_no_stale_folder_and_the_catalog_only_logs_it(spark, tmp_
 
     again = refresh.refresh_catalog(spark, str(tmp_path / "table"), name)
     assert again.added_columns == [] and again.partitions.where("status = 'added'").isEmpty()
-    assert_rows(catalog.list_partitions(spark, name), [row[:2] for row in expected])
+    listed = [row.partition.partition("/")[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    assert sorted(listed) == ["ticker=%5EX", "ticker=007", "ticker=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_the_corrections_also_apply_to_files(spark, tmp_path):
@@ -97,6 +100,7 @@ def test_a_failed_report_does_not_stop_the_next(spark, tmp_path, name):
     outcomes = run_reports(spark, str(tmp_path), statements, name)
     assert [bool(outcome.error) for outcome in outcomes] == [True, True, False]
     assert dicts(read_result(spark, outcomes[2].location)) == [{"ticker": "007", "count": "2"}]
+    assert_rows(spark.read.parquet(str(tmp_path / "+outcomes")), [astuple(outcome) for outcome in outcomes])
 
 
 def test_reports_may_quote_a_database_name(spark, tmp_path, name):
@@ -126,16 +130,53 @@ def test_results_read_back_cell_for_cell(spark, tmp_path, cells):
 
 
 def test_the_whole_chain_can_run_again_after_a_stop(spark, tmp_path, name, monkeypatch):
-    inputs = (
-        table(spark, "ingest_requests", [request(1, "prices"), request(2, "filings")]),
-        table(spark, "provider_bars", fetch_bars(1, "AAPL", "2024-01-03", [1.0, 2.0])),
-        table(spark, "filing_pages", [page(1, "AAPL", "2024-01-06", index_html("/1", "/2", "/3"), request_id=2)]),
+    bars = fetch_bars(1, "AAPL", "2024-01-03", [1.0, 2.0]) + fetch_bars(2, "", "2024-01-03", [3.0])
+    good, bad = index_html("/1", "/2", "/3"), index_html("/4").replace("href", "id")
+    traffic = refresh.Traffic(
+        table(spark, "ingest_requests", [request(1, "prices", symbols=["AAPL", ""]), request(2, "filings")]),
+        table(spark, "price_fetches", bars[1:]),
+        table(spark, "provider_bars", bars),
+        table(spark, "profile_payloads", []),
+        table(spark, "filing_pages", [page(1, "AAPL", "2024-01-06", good, 2), page(2, "MSFT", "2024-01-06", bad, 2)]),
     )
+    locations = [str(tmp_path / folder) for folder in ("zone", "table", "reports")]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(refresh, "refresh_catalog", stop)
-        refresh.refresh_all(*inputs, str(tmp_path / "zone"), str(tmp_path / "table"), name)
-    result = refresh.refresh_all(*inputs, str(tmp_path / "zone"), str(tmp_path / "table"), name)
+        refresh.refresh_all(traffic, *locations, name)
+    result = refresh.refresh_all(traffic, *locations, name)
     assert_rows(result, [("AAPL", "yahoo", 6, 6, day("2024-01-03"), day("2024-01-03"))])
+    logged = refresh.read_failure_log(spark, locations[2]).select("stage", "source_id", "reason")
+    assert_rows(logged, [("prices", 2, "bad_symbol"), ("filings", 2, "no_href")])
+    for report in ("prices/statuses", "filings/statuses", "filings/rejected_pages"):
+        assert spark.read.parquet(f"{locations[2]}/{report}").count() == 1
+
+
+def test_a_refresh_opens_only_new_files(spark, tmp_path, name, monkeypatch):
+    monkeypatch.setattr(catalog, "PARTITIONS_PER_CALL", 2)
+    location, values = tmp_path / "table", ["it's", "${x}\\", "a/b=c", "50%41", None]
+    rows = frame(spark, "x int, part string", [(1, value) for value in values])
+    rows.write.parquet(str(location), partitionBy="part")
+    catalog.register_table(spark, name, str(location), "part string")
+    assert_rows(spark.table(name), [(1, value) for value in values])
+    for path, modified in data_files(location).items():
+        # Made-up damage that keeps the file's size and time: opening it would fail.
+        (location / path).write_bytes(bytes((location / path).stat().st_size))
+        os.utime(location / path, ns=(modified, modified))
+    frame(spark, "x int", [(2,), (3,)]).write.parquet(str(location / "part=new"))
+    refreshed = catalog.refresh_table(spark, name, str(location), "part string")
+    assert_rows(refreshed.partitions, [("new", "added", 2), *((value, "kept", 1) for value in values)])
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_tickers(spark, tmp_path):
+    prices = table(spark, "raw_prices", [raw_price(f"S{number}", "2024-04-15") for number in range(40)])
+    combine_jobs.compact(prices, table(spark, "raw_filings", []), str(tmp_path), by_ticker=True)
+    [(bucket,)] = spark.read.parquet(str(tmp_path)).where("ticker = 'S7'").select("ticker_bucket").collect()
+    others = [path for path in data_files(tmp_path) if f"ticker_bucket={bucket}/" not in path]
+    for path in others:
+        (tmp_path / path).write_text("made-up damage: reading this file would fail")
+    found = combine_jobs.look_up(str(tmp_path), frame(spark, "symbol string", [("S7",)]), *[day("2024-04-15")] * 2)
+    assert_rows(found.select("ticker"), [("S7",)])
+    assert len(others) > 8
 
 
 def test_a_lookup_opens_no_month_outside_its_range(spark, tmp_path):

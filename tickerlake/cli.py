@@ -9,14 +9,15 @@ from pyspark.sql import SparkSession
 
 from tickerlake.jobs import combine, ingest, raw_zone, refresh, sql_reports, upserts
 from tickerlake.jobs.incremental import GRAINS, IncrementalTable
-from tickerlake.operators import filings, history
+from tickerlake.jobs.repair import repair
+from tickerlake.operators import filings, history, splits
 from tickerlake.operators.combine import DATE_SOURCES
 from tickerlake.operators.pages import DEFAULT_BASE_URL, page_filings, parse_pages
 from tickerlake.plans import named_queries
 from tickerlake.session import get_session
 from tickerlake.sources.combined_table import TABLE_NAME
 from tickerlake.sources.sql_results import read_result
-from tickerlake.sources.tables import read_documents, read_table, read_tables
+from tickerlake.sources.tables import read_table, read_tables, store
 from tickerlake.streaming import feeds, inbox, monitoring
 from tickerlake.streaming.ingest import land_filing_stream, land_price_stream
 from tickerlake.streaming.raw_files import mirror_raw_files
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--date-source": {"choices": DATE_SOURCES, "default": "fetch", "help": "date prices by fetch or trading day"},
     "--coalesce-ticker": {"action": "store_true", "help": "keep the symbol of filings without a price"},
     "--dedupe": {"action": "store_true", "help": "keep only the latest record of each bar and filing"},
+    "--by-ticker": {"action": "store_true", "help": "split each month into buckets of tickers, for lookups"},
     "--grain": {"choices": GRAINS, "default": "month", "help": "partition length; the same in every run"},
     "--create": {"action": "store_true", "help": "first build the table anew from the archive"},
     "--sql": {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL"), "help": "replaces the standing reports"},
@@ -67,7 +69,7 @@ def ingest_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_filings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the filings of requested index pages in daily slots."""
-    requests, pages = read_table(spark, args.data, "ingest_requests"), read_documents(spark, args.data, "filing_pages")
+    requests, pages = read_table(spark, args.data, "ingest_requests"), read_table(spark, args.data, "filing_pages")
     ingest.ingest_filings(requests, pages, args.raw, args.reports, args.base_url).statuses.show(truncate=False)
 
 
@@ -93,7 +95,8 @@ def refresh_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run SQL reports on the combined table and store their results."""
-    refresh.refresh_catalog(spark, args.combined, args.table)
+    if not spark.catalog.tableExists(args.table):
+        refresh.refresh_catalog(spark, args.combined, args.table)
     outcomes = sql_reports.run_reports(spark, args.reports, dict(args.sql or sql_reports.STANDING_REPORTS), args.table)
     for outcome in outcomes:
         print(f"{outcome.name}: {outcome.location or 'failed'}")
@@ -103,10 +106,21 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def refresh_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run both ingests, the combine job and the catalog refresh."""
-    requests, bars = read_tables(spark, args.data, "ingest_requests", "provider_bars")
-    pages = read_documents(spark, args.data, "filing_pages")
-    refresh.refresh_all(requests, bars, pages, args.raw, args.combined, args.table, args.base_url).show()
+    """Run both ingests, the combine job and the catalog refresh, and log what failed."""
+    traffic, report_dir = refresh.Traffic.read(spark, args.data), f"{args.raw}/reports"
+    refresh.refresh_all(traffic, args.raw, args.combined, report_dir, args.table, args.base_url).show()
+    refresh.read_failure_log(spark, report_dir).groupBy("stage", "reason").count().show()
+
+
+def repair_raw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the raw zone from the log of its versions, with damaged files restored, salvaged or left out."""
+    repair(read_table(spark, args.data, "raw_objects"), args.raw).groupBy("action").count().show()
+
+
+def adjust_splits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the archive's daily closes on one price basis per symbol."""
+    stored = store(splits.adjusted_history(read_table(spark, args.data, "raw_prices")), args.output)
+    stored.where("is_break").show()
 
 
 def screen_bars(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +131,8 @@ def screen_bars(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the archive's combined table by month, and check its row counts."""
-    combine.compact(*read_tables(spark, args.data, "raw_prices", "raw_filings"), args.output).orderBy("month").show()
+    records = read_tables(spark, args.data, "raw_prices", "raw_filings")
+    combine.compact(*records, args.output, args.by_ticker).orderBy("month").show()
 
 
 def apply_increment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,7 +154,7 @@ def merge_index(spark: SparkSession, args: argparse.Namespace) -> None:
     table = upserts.FilingIndex(spark, args.output)
     if args.create:
         table.create(filings.filing_index(read_table(spark, args.data, "raw_filings")))
-    parsed = parse_pages(read_documents(spark, args.data, "filing_pages"), args.base_url)
+    parsed = parse_pages(read_table(spark, args.data, "filing_pages"), args.base_url)
     table.merge(page_filings(parsed)).groupBy("action").count().show()
 
 
@@ -172,8 +187,10 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     refresh_catalog: ("--combined", "--table"),
     report: ("--combined", "--reports", "--table", "--sql"),
     refresh_all: ("--data", "--raw", "--combined", "--table", "--base-url"),
+    repair_raw: ("--data", "--raw"),
+    adjust_splits: ("--data", "--output"),
     screen_bars: ("--data", "--output"),
-    compact: ("--data", "--output"),
+    compact: ("--data", "--output", "--by-ticker"),
     apply_increment: ("increment", "--data", "--output", "--grain"),
     merge_history: ("--data", "--output", "--create"),
     merge_index: ("--data", "--output", "--create", "--base-url"),

@@ -60,10 +60,15 @@ def ingest_filings(
     """Land filings, and store ``results``, ``statuses`` and ``rejected_pages`` under ``report_dir``."""
     with temporary_dir(pages.sparkSession, "pages") as folder:
         parsed = store(parse_pages(pages, base_url), f"{folder}/parsed")
-        slots = land_filings(requests, parsed, raw_root)
-        store(rejected_pages(parsed), f"{report_dir}/rejected_pages")
-        results = reports.filing_results(work_items(requests, FILING_JOB), parsed)
-        return _deliver(slots, requests, FILING_JOB, results, report_dir)
+        return ingest_parsed_filings(requests, parsed, raw_root, report_dir)
+
+
+def ingest_parsed_filings(requests: DataFrame, parsed: DataFrame, raw_root: str, report_dir: str) -> IngestReport:
+    """The same for pages that are already parsed and stored."""
+    slots = land_filings(requests, parsed, raw_root)
+    store(rejected_pages(parsed), f"{report_dir}/rejected_pages")
+    results = reports.filing_results(work_items(requests, FILING_JOB), parsed)
+    return _deliver(slots, requests, FILING_JOB, results, report_dir)
 
 
 def keep_profile_history(payloads: DataFrame, location: str) -> DataFrame:
@@ -88,6 +93,6 @@ def screen_bars(bars: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _deliver(slots: int, requests: DataFrame, job: str, results: DataFrame, report_dir: str) -> IngestReport:
-    results = store(results, f"{report_dir}/results")
+    results = store(reports.with_unlanded_marked(results), f"{report_dir}/results")
     statuses = reports.request_statuses(parse_requests(requests.where(F.col("job") == job)), results)
     return IngestReport(slots, results, store(statuses, f"{report_dir}/statuses"))

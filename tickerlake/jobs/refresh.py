@@ -1,13 +1,21 @@
 """The whole chain in one run: both ingests, the combine job and the catalog refresh."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas
 from tickerlake.jobs.combine import rebuild
-from tickerlake.jobs.ingest import land_filings, land_prices
+from tickerlake.jobs.ingest import ingest_parsed_filings, ingest_prices
+from tickerlake.operators import failures
 from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages
+from tickerlake.operators.profiles import company_profiles
+from tickerlake.operators.requests import FILING_JOB, PRICE_JOB, work_items
 from tickerlake.sources import catalog
 from tickerlake.sources.combined_table import BY_TICKER_DAY, TABLE_NAME
+from tickerlake.sources.scratch import temporary_dir
+from tickerlake.sources.tables import read_stored, read_tables, store
 
 COVERAGE_BY_SOURCE = """
     SELECT ticker, data_source, count(*) AS records, count(filing_url) AS filing_records,
@@ -17,6 +25,20 @@ COVERAGE_BY_SOURCE = """
 """
 
 
+class Traffic(NamedTuple):
+    """The requests of one run and the providers' answers, under the names of their tables."""
+
+    ingest_requests: DataFrame
+    price_fetches: DataFrame
+    provider_bars: DataFrame
+    profile_payloads: DataFrame
+    filing_pages: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Traffic":
+        return cls(*read_tables(spark, data_dir, *cls._fields))
+
+
 def refresh_catalog(spark: SparkSession, location: str, table: str = TABLE_NAME) -> catalog.Refresh:
     """Bring the catalog's entry for the combined table in line with its folder.
 
@@ -27,21 +49,44 @@ def refresh_catalog(spark: SparkSession, location: str, table: str = TABLE_NAME)
 
 
 def refresh_all(
-    requests: DataFrame,
-    bars: DataFrame,
-    pages: DataFrame,
+    traffic: Traffic,
     raw_root: str,
     location: str,
+    report_dir: str,
     table: str = TABLE_NAME,
     base_url: str = DEFAULT_BASE_URL,
 ) -> DataFrame:
     """Run every stage in order, and return the named table's coverage by ticker and source.
 
-    Each stage replaces what it writes, so a run that stopped at any point can simply be started again.
+    No failing request, symbol, page or profile stops the run. ``report_dir`` gets each ingest's report, under
+    ``prices`` and ``filings``, and the log of ``failures``. Every stage replaces what it writes and the log takes
+    each failure once, so a run that stopped at any point can simply be started again.
     """
+    requests, fetches, bars, payloads, pages = traffic
     spark = requests.sparkSession
-    land_prices(requests, bars, raw_root)
-    land_filings(requests, parse_pages(pages, base_url), raw_root)
+    ingest_prices(requests, fetches, bars, payloads, raw_root, f"{report_dir}/{PRICE_JOB}")
+    with temporary_dir(spark, "pages") as folder:
+        parsed = store(parse_pages(pages, base_url), f"{folder}/parsed")
+        ingest_parsed_filings(requests, parsed, raw_root, f"{report_dir}/{FILING_JOB}")
+        unlogged = _failures(traffic, parsed).join(read_failure_log(spark, report_dir), failures.KEY, "left_anti")
+        unlogged.write.parquet(f"{report_dir}/failures", "append")
     rebuild(spark, raw_root, location)
     refresh_catalog(spark, location, table)
     return spark.sql(COVERAGE_BY_SOURCE, {"table": table})
+
+
+def read_failure_log(spark: SparkSession, report_dir: str) -> DataFrame:
+    """What failed in all runs so far, why and when."""
+    return read_stored(spark, f"{report_dir}/failures", failures.SCHEMA)
+
+
+def _failures(traffic: Traffic, parsed_pages: DataFrame) -> DataFrame:
+    requests, fetches, bars, payloads, _ = traffic
+    price_items = work_items(requests, PRICE_JOB)
+    stages = [
+        failures.failed_requests(requests),
+        failures.failed_price_calls(price_items, fetches, bars),
+        failures.failed_profiles(price_items, fetches, payloads, company_profiles(payloads)),
+        failures.failed_pages(work_items(requests, FILING_JOB), parsed_pages),
+    ]
+    return reduce(DataFrame.unionByName, stages)

@@ -60,9 +60,17 @@ def current_versions(objects: DataFrame) -> DataFrame:
 
 def current_files(objects: DataFrame, zone: Zone) -> DataFrame:
     """The latest version of each file of a zone, with the slot keys from its path."""
-    in_folder = objects.where(F.col("path").startswith(zone.folder))
-    slotted = current_versions(in_folder).withColumns(zone.parse_path(F.col("path")))
-    return slotted.where(F.col("fetch_date").isNotNull())
+    return in_zone(current_versions(objects.where(F.col("path").startswith(zone.folder))), zone)
+
+
+def in_zone(files: DataFrame, zone: Zone) -> DataFrame:
+    """The rows whose ``path`` is a file of the zone, with its slot keys."""
+    return files.withColumns(zone.parse_path(F.col("path"))).where(F.col("fetch_date").isNotNull())
+
+
+def record_count(body: Column) -> Column:
+    """The number of records in a file; null if it is damaged."""
+    return F.array_size(_records(body, ["symbol"]))
 
 
 def audit(objects: DataFrame) -> DataFrame:
@@ -74,7 +82,7 @@ def audit(objects: DataFrame) -> DataFrame:
         "path",
         *VERSION_RECENCY,
         F.octet_length("body").alias("bytes"),
-        F.array_size(_records(F.col("body"), ["symbol"])).alias("records"),
+        record_count(F.col("body")).alias("records"),
     )
     current = measured.groupBy("path").agg(
         latest(["bytes", "records"], VERSION_RECENCY).alias("current"), F.count("*").alias("versions")

@@ -9,10 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.slots import can_name_folder
+from tickerlake.operators.failures import BAD_SYMBOL
 from tickerlake.operators.profiles import ATTRIBUTES
 from tickerlake.operators.ranking import latest_per_key
 
 _ITEM = ["request_id", "symbol_pos"]
+# Beyond what a caller is told, the stored results say when each answer was fetched and why a profile failed.
+AUDIT_COLUMNS = ("fetched_at", "profile_fetched_at", "profile_error")
 
 
 def price_results(
@@ -22,19 +26,21 @@ def price_results(
     counts = bars.groupBy("fetch_id").agg(F.count_distinct("bar_time").alias("records"))
     answers = (
         latest_per_key(fetches, _ITEM, ["fetched_at", "fetch_id"])
-        .select(*_ITEM, "fetch_id", F.col("fetch_error").alias("detail"))
+        .select(*_ITEM, "fetch_id", "fetched_at", F.col("fetch_error").alias("detail"))
         .join(counts, "fetch_id", "left")
     )
     if profiles is None:
         return _results(items, answers)
-    described = profiles.select("fetch_id", *ATTRIBUTES, F.col("failed").alias("profile_failed"))
-    return _results(items, answers.join(described, "fetch_id", "left"), *ATTRIBUTES, "profile_failed")
+    renamed = {"failed": "profile_failed", "fetch_timestamp": "profile_fetched_at", "error": "profile_error"}
+    described = profiles.select("fetch_id", *ATTRIBUTES, *renamed).withColumnsRenamed(renamed)
+    return _results(items, answers.join(described, "fetch_id", "left"), *ATTRIBUTES, *renamed.values())
 
 
 def filing_results(items: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     """Per filing work item: the filings on its latest page, or why there are none."""
     answers = latest_per_key(parsed_pages, _ITEM, ["fetched_at", "page_id"]).select(
         *_ITEM,
+        "fetched_at",
         F.size("filings").cast("bigint").alias("records"),
         F.coalesce("fetch_error", "reason").alias("detail"),
         "filings",
@@ -42,6 +48,13 @@ def filing_results(items: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     return _results(items, answers, F.coalesce("filings", F.array()).alias("filings"))
 
 
+def with_unlanded_marked(results: DataFrame) -> DataFrame:
+    """After landing, a symbol that cannot name a folder is an ``error``: its records were fetched but not stored."""
+    is_bad = ~can_name_folder(F.col("symbol"))
+    marks = {"status": "error", "detail": BAD_SYMBOL}
+    return results.withColumns({name: F.when(is_bad, mark).otherwise(F.col(name)) for name, mark in marks.items()})
+
+
 def request_statuses(parsed_requests: DataFrame, *results: DataFrame) -> DataFrame:
     """One response per request: 200 with its symbol and record counts, or 500 with an error."""
     counted = reduce(DataFrame.union, [result.select("request_id", "records") for result in results])
@@ -65,4 +78,5 @@ def _results(items: DataFrame, answers: DataFrame, *extra_columns) -> DataFrame:
         F.coalesce("records", F.lit(0)).alias("records"),
         "detail",
         *extra_columns,
+        "fetched_at",
     )

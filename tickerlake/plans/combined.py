@@ -8,6 +8,7 @@ from tickerlake.functions.slots import ZONES
 from tickerlake.operators import coverage, sketches
 from tickerlake.operators.combine import combine, filing_side, join_sides, preview, price_side
 from tickerlake.operators.raw_files import current_files, parse_files
+from tickerlake.sources.scratch import materialize
 from tickerlake.sources.tables import read_table, read_tables
 
 
@@ -53,9 +54,9 @@ def combine_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen combined columns for the raw zone's current files, with nothing written."""
+    """The fifteen combined columns for the raw zone's current files, each of which is parsed once."""
     objects = read_table(spark, data_dir, "raw_objects")
-    return combine(*[parse_files(current_files(objects, zone), zone) for zone in ZONES])
+    return combine(*[materialize(parse_files(current_files(objects, zone), zone), "records") for zone in ZONES])
 
 
 def tag_data_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,8 @@ def combined(prices: str, filings: str, price_date: str = "p.fetch_date", ticker
           ON p.symbol = f.symbol AND {price_date} = f.day)"""
 
 
+WRITABLE_SYMBOL = "(symbol <> '' AND NOT contains(symbol, '/') AND strlen(symbol) <= 248)"
+
 COMBINED = combined("raw_prices", "raw_filings")
 COMBINED_ROWS = "SELECT * EXCLUDE (paired) FROM combined"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import dates
-from tickerlake.functions.slots import FILINGS, PRICES
+from tickerlake.functions.slots import FILINGS, PRICES, can_name_folder
 from tickerlake.jobs import ingest
 from tickerlake.jobs.raw_zone import landed_prices
 from tickerlake.operators import landing, prices, profiles, reports, requests
@@ -13,7 +13,7 @@ from tickerlake.operators.requests import FILING_JOB, PRICE_JOB, work_items
 from tickerlake.schemas import BAR_COLUMNS
 from tickerlake.sources.raw_zone import write_slots
 from tickerlake.sources.scratch import scratch_dir
-from tickerlake.sources.tables import read_documents, read_table, read_tables
+from tickerlake.sources.tables import read_table, read_tables
 
 
 def expand_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,12 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw file that each price fetch and each filing page is bound for."""
+    """The raw file that each price fetch and each filing page is bound for; null if its symbol can have none."""
+    symbol = F.col("symbol")
+    writable = F.when(can_name_folder(symbol), symbol)
     price_paths, filing_paths = (
         landing.with_slot(read_table(spark, data_dir, table), zone).select(
-            F.lit(zone.name).alias("zone"), "fetched_at", zone.path(F.col("symbol")).alias("path"), *zone.keys
+            F.lit(zone.name).alias("zone"), "fetched_at", zone.path(writable).alias("path"), *zone.keys
         )
         for table, zone in (("price_fetches", PRICES), ("filing_pages", FILINGS))
     )
@@ -113,13 +115,14 @@ def price_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price ingest's result for each requested symbol, with its company profile."""
     asked, fetches, bars = read_tables(spark, data_dir, "ingest_requests", "price_fetches", "provider_bars")
-    return reports.price_results(work_items(asked, PRICE_JOB), fetches, bars, company_profiles(spark, data_dir))
+    results = reports.price_results(work_items(asked, PRICE_JOB), fetches, bars, company_profiles(spark, data_dir))
+    return results.drop(*reports.AUDIT_COLUMNS)
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response per request of either ingest: status code, message and records, or an error."""
     asked, fetches, bars = read_tables(spark, data_dir, "ingest_requests", "price_fetches", "provider_bars")
-    pages = parse_pages(read_documents(spark, data_dir, "filing_pages"))
+    pages = parse_pages(read_table(spark, data_dir, "filing_pages"))
     return reports.request_statuses(
         requests.parse_requests(asked),
         reports.price_results(work_items(asked, PRICE_JOB), fetches, bars),

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``plans.ingest``."""
 
-from tickerlake.plans.common_sql import PROFILES, json_object, json_string, percent, query, whole
+from tickerlake.plans.common_sql import PROFILES, WRITABLE_SYMBOL, json_object, json_string, percent, query, whole
 
 _BAR_TEXT = "strftime(bar_time, '%Y-%m-%d %H:%M:%S')"
 _FETCH_TEXT = "strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f')"
@@ -36,7 +36,7 @@ def _fetch_returns(bars: str) -> str:
 _LANDED = f"""
     SELECT symbol, {_SLOT}, {_BAR_TEXT} AS date, open, high, low, close, volume, daily_return,
            fetched_at AS fetch_timestamp
-    FROM fetch_returns
+    FROM fetch_returns WHERE {WRITABLE_SYMBOL}
     QUALIFY rank() OVER (
         PARTITION BY symbol, date_trunc('hour', fetched_at) ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
@@ -89,12 +89,13 @@ PROFILE_HISTORY = query(
 )
 
 LANDING_KEYS = f"""
-    SELECT 'prices' AS zone, fetched_at, {_PRICE_PATH} AS path, symbol, {_SLOT} FROM price_fetches
-    UNION ALL
-    SELECT 'filings', fetched_at,
-           'raw/company_financials/symbol=' || symbol || strftime(fetched_at, '/date=%Y-%m-%d/filings.json'),
-           symbol, fetched_at::DATE, NULL
-    FROM filing_pages"""
+    SELECT * REPLACE (CASE WHEN {WRITABLE_SYMBOL} THEN path END AS path) FROM (
+        SELECT 'prices' AS zone, fetched_at, {_PRICE_PATH} AS path, symbol, {_SLOT} FROM price_fetches
+        UNION ALL
+        SELECT 'filings', fetched_at,
+               'raw/company_financials/symbol=' || symbol || strftime(fetched_at, '/date=%Y-%m-%d/filings.json'),
+               symbol, fetched_at::DATE, NULL
+        FROM filing_pages)"""
 
 LATEST_SNAPSHOT = query(
     f"""ranked AS (

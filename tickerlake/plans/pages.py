@@ -11,7 +11,7 @@ from tickerlake.operators import landing, pages, reports
 from tickerlake.operators.requests import FILING_JOB, work_items
 from tickerlake.sources.raw_zone import write_slots
 from tickerlake.sources.scratch import scratch_dir
-from tickerlake.sources.tables import read_documents, read_table
+from tickerlake.sources.tables import read_table
 
 
 def extract_company_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,11 @@ def extract_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_filings(_parsed(spark, data_dir)).drop("fetched_at")
 
 
+def extract_malformed_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filing records of the pages that were never ingested because their markup is broken."""
+    return pages.page_filings(pages.parse_pages(read_table(spark, data_dir, "malformed_pages"))).drop("fetched_at")
+
+
 def reject_bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose filings are discarded whole, with the reason and the number of rows lost."""
     return pages.rejected_pages(_parsed(spark, data_dir))
@@ -59,22 +64,22 @@ def filing_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole filing ingest with its reports, and read the records back from the files."""
     root = scratch_dir(spark, "filing-ingest")
     requests = read_table(spark, data_dir, "ingest_requests")
-    ingest_filings(requests, read_documents(spark, data_dir, "filing_pages"), root, f"{root}/reports")
+    ingest_filings(requests, read_table(spark, data_dir, "filing_pages"), root, f"{root}/reports")
     return landed_filings(spark, root)
 
 
 def filing_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filing ingest's result for each requested symbol, with its filings in page order."""
     items = work_items(read_table(spark, data_dir, "ingest_requests"), FILING_JOB)
-    return reports.filing_results(items, _parsed(spark, data_dir))
+    return reports.filing_results(items, _parsed(spark, data_dir)).drop(*reports.AUDIT_COLUMNS)
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_pages(read_documents(spark, data_dir, "filing_pages"))
+    return pages.parse_pages(read_table(spark, data_dir, "filing_pages"))
 
 
 def _fetched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, "filing_pages").where(F.col("fetch_error").isNull())
+    return read_table(spark, data_dir, "filing_pages").where(F.col("fetch_error").isNull())
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

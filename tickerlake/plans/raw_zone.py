@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.slots import FILINGS, PRICES, ZONES
 from tickerlake.jobs.raw_zone import read_records, restore_to_scratch
+from tickerlake.jobs.repair import repair
 from tickerlake.operators import raw_files
 from tickerlake.schemas import BAR_COLUMNS
 from tickerlake.sources.raw_zone import read_slots
-from tickerlake.sources.tables import read_documents, read_table
+from tickerlake.sources.scratch import scratch_dir
+from tickerlake.sources.tables import read_table
 
 
 def scan_prices_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def scan_filings_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot of every raw file that is not of length zero, from its folder names and without opening it."""
+    """The slot of every raw file, empty ones included, from its folder names and without opening it."""
     raw_root = restore_to_scratch(read_table(spark, data_dir, "raw_objects"))
     prices, filings = (
         read_slots(spark, raw_root, zone).select(F.lit(zone.name).alias("zone"), *zone.keys) for zone in ZONES
@@ -39,9 +41,14 @@ def scan_partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone per day: files, overwritten versions, bytes, records, and empty or damaged files."""
-    return raw_files.audit(read_documents(spark, data_dir, "raw_objects"))
+    return raw_files.audit(read_table(spark, data_dir, "raw_objects"))
 
 
 def raw_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the raw JSON: which fields occur with which types, how often and when."""
     return raw_files.field_drift(read_table(spark, data_dir, "raw_objects"))
+
+
+def raw_zone_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw zone without damage, and list each file as kept, restored, salvaged or lost."""
+    return repair(read_table(spark, data_dir, "raw_objects"), scratch_dir(spark, "repaired"))

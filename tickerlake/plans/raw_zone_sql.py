@@ -19,7 +19,7 @@ SCAN_FILINGS_JSON = query(
 )
 
 SCAN_PARTITION_COLUMNS = query(
-    RAW_FILES, select="SELECT zone, symbol, fetch_date, hour FROM raw_files WHERE zone <> 'other' AND body <> ''"
+    RAW_FILES, select="SELECT zone, symbol, fetch_date, hour FROM raw_files WHERE zone <> 'other'"
 )
 
 RAW_ZONE_AUDIT = query(

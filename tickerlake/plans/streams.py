@@ -42,7 +42,7 @@ def stream_filing_day_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest quote of every symbol current as provider answers arrive."""
     output = _backfill(spark, data_dir, feeds.keep_latest_quotes, "provider_bars")
-    return read_stored(spark, output, feeds.QUOTES)
+    return feeds.quote_table(spark, output).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group fetch failures into incidents per feed and symbol as they arrive."""
     output = _backfill(spark, data_dir, monitoring.track_incidents, "price_fetches", "filing_pages")
-    return read_stored(spark, output, monitoring.INCIDENTS)
+    return monitoring.incident_table(spark, output).read().drop("spans")
 
 
 def _backfill(spark: SparkSession, data_dir: str, job: inbox.StreamJob, *tables: str) -> str:

@@ -13,12 +13,12 @@ from tickerlake import schemas
 from tickerlake.jobs import combine as combine_jobs
 from tickerlake.jobs import raw_zone, refresh, sql_reports, upserts
 from tickerlake.jobs.incremental import IncrementalTable
-from tickerlake.operators import coverage, filings, history, pages
+from tickerlake.operators import coverage, filings, history, pages, splits
 from tickerlake.plans.combined import combine_prices_filings, project_combined
 from tickerlake.sources import catalog, combined_table
 from tickerlake.sources.scratch import materialize, scratch_dir
 from tickerlake.sources.sql_results import read_result, write_result
-from tickerlake.sources.tables import read_documents, read_table, read_tables
+from tickerlake.sources.tables import read_table, read_tables, store
 
 
 def combine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,13 @@ def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with _own_table_name(spark) as table:
         catalog.register_table(spark, table, location, combined_table.BY_TICKER_DAY, schemas.COMBINED)
         outcomes = sql_reports.run_reports(spark, scratch_dir(spark, "reports"), table=table)
+    if failed := [f"{outcome.name}: {outcome.error}" for outcome in outcomes if outcome.error]:
+        raise RuntimeError(f"The other reports are stored, but these failed: {'; '.join(failed)}")
     results = [
         read_result(spark, outcome.location)
         .withColumnRenamed("total_records", "records")
         .withColumn("report", F.lit(outcome.name))
         for outcome in outcomes
-        if outcome.error is None
     ]
     together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), results)
     return together.select("report", "ticker", "records", "earliest", "latest")
@@ -82,11 +83,23 @@ def sink_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both ingests, the combine job and the catalog refresh, and report coverage by ticker and source."""
-    requests, bars = read_tables(spark, data_dir, "ingest_requests", "provider_bars")
-    fetched_pages = read_documents(spark, data_dir, "filing_pages")
-    raw_root, location = scratch_dir(spark, "raw-zone"), _new_location(spark)
+    root = scratch_dir(spark, "refresh")
+    with _own_table_name(spark) as table:
+        by_source = refresh.refresh_all(refresh.Traffic.read(spark, data_dir), root, f"{root}/table", root, table)
+        return materialize(by_source, "coverage")
+
+
+def refresh_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh past every failure, and read its stored log of what failed, why and when."""
+    root = scratch_dir(spark, "refresh")
     with _own_table_name(spark) as table:
-        return materialize(refresh.refresh_all(requests, bars, fetched_pages, raw_root, location, table), "coverage")
+        refresh.refresh_all(refresh.Traffic.read(spark, data_dir), root, f"{root}/table", root, table)
+    return refresh.read_failure_log(spark, root)
+
+
+def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each symbol's daily closes on one price basis, without the jumps that partial restatements leave."""
+    return store(splits.adjusted_history(read_table(spark, data_dir, "raw_prices")), _new_location(spark))
 
 
 def combine_incremental(
@@ -116,7 +129,7 @@ def watchlist_lookup(
 ) -> DataFrame:
     """The stored combined rows in a range of dates for the symbols that were fetched on one day."""
     location = _new_location(spark)
-    combined_table.write_by_month(combine_prices_filings(spark, data_dir), location)
+    combined_table.write_by_month(combine_prices_filings(spark, data_dir), location, by_ticker=True)
     watchlist = read_table(spark, data_dir, "price_fetches").where(F.col("fetched_at").cast("date") == fetched_on)
     return combine_jobs.look_up(location, watchlist, first, last)
 
@@ -134,7 +147,7 @@ def filing_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the filings on newly fetched pages into the stored index, keeping when each was first seen."""
     table = upserts.FilingIndex(spark, _new_location(spark))
     table.create(filings.filing_index(read_table(spark, data_dir, "raw_filings")))
-    actions = table.merge(pages.page_filings(pages.parse_pages(read_documents(spark, data_dir, "filing_pages"))))
+    actions = table.merge(pages.page_filings(pages.parse_pages(read_table(spark, data_dir, "filing_pages"))))
     return upserts.with_actions(table.read(), actions)
 
 

@@ -75,3 +75,26 @@ PRICE_HISTORY_UPSERT = query(
            {percent("close", "lag(close) OVER days")} AS daily_return, fetch_timestamp, action
     FROM merged WINDOW days AS (PARTITION BY symbol ORDER BY date)""",
 )
+
+SPLIT_ADJUSTED_HISTORY = query(
+    BARS,
+    """originals AS (
+        SELECT symbol, date, close AS original FROM usable_prices
+        QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetch_date, hour DESC, record_id DESC) = 1)""",
+    """steps AS (
+        SELECT symbol, date, close, (close / original) / lag(close / original) OVER days AS step,
+               close / lag(close) OVER days AS move, original / lag(original) OVER days AS original_move
+        FROM bars JOIN originals USING (symbol, date) WINDOW days AS (PARTITION BY symbol ORDER BY date))""",
+    """breaks AS (
+        SELECT *, coalesce(greatest(step, 1 / step) > 1.4 AND greatest(step, 1 / step) < 25
+                           AND greatest(move, 1 / move) > greatest(original_move, 1 / original_move), false) AS is_break
+        FROM steps)""",
+    """factors AS (
+        SELECT symbol, date, close, is_break, coalesce(product(CASE WHEN is_break THEN step END) OVER (
+            PARTITION BY symbol ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS factor
+        FROM breaks)""",
+    select=f"""
+    SELECT *, close * factor AS adjusted_close,
+           {percent("close * factor", "lag(close * factor) OVER days")} AS adjusted_return
+    FROM factors WINDOW days AS (PARTITION BY symbol ORDER BY date)""",
+)
