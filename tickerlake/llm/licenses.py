@@ -40,6 +40,8 @@ _SPELLINGS = {
 def canonical_lines(text: Column) -> Column:
     """Only lower-case letters, digits and line breaks, in one spelling, without copyright lines or list numbers."""
     text = F.regexp_replace(F.lower(text), _VARIABLE_LINE_START, "")
+    # Without spaces, "under a GPL" would read as "under AGPL".
+    text = F.regexp_replace(text, r"under\s+a\s", "under the ")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n&]+", "")
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
