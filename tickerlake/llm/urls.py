@@ -106,9 +106,10 @@ def judge_urls(
     ]
     ruling = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     learned = F.when(F.col("purity") >= settings.reject_purity, "block").otherwise("allow")
+    verdict = F.coalesce(ruling[1], learned)
     rows = pages.select(*keep, *host_and_path(text_of("url")))
     return splittable_join(rows, path_templates(pages, labels, settings), ["host", "path"]).select(
-        *keep, host, path, ruling[0].alias("rule"), F.coalesce(ruling[1], learned).alias("verdict"), "template", "purity"
+        *keep, host, path, ruling[0].alias("rule"), verdict.alias("verdict"), "template", "purity"
     )
 
 
