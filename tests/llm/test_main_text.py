@@ -32,6 +32,10 @@ CASES = {
         + "</div></body>",
         TEXT,
     ),
+    "an article in a wider main": (
+        f"<main><header>Site</header><article>{ARTICLE}</article><div><p>Nice one!</p></div></main>",
+        TEXT,
+    ),
     "sections": ("<div>" + f"<div><h2>Part</h2><p>{ONE}</p></div>" * 3 + "</div>", " ".join([f"Part {ONE}"] * 3)),
     "a layout table": (f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<tr><td>© Site</table>", f"{ONE} {TWO}"),
     "inserts": (

@@ -11,6 +11,7 @@ import pytest
 from tests.helpers import assert_rows, dicts, load
 from tests.llm import brute_force
 from tickerlake.llm import queries
+from tickerlake.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,8 @@ def test_source_mix(spark, corpus_dir, docs):
     rate = sum(len(brute_force.words(row["text"])) for row in docs.values()) / sum(weights.values())
     assert targets == pytest.approx({source: weight * rate for source, weight in weights.items()})
     assert dict(taken) == pytest.approx(targets, abs=0.5)
+
+
+def test_the_command_line_stores_a_result(spark, small_data_dir, tmp_path):
+    main(["benchmark_overlap", "--data", small_data_dir, "--save", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(load(small_data_dir, "documents"))

@@ -134,7 +134,8 @@ def _settle_zones(blocks: list[Block], elements: list[Element]) -> None:
     """Boilerplate stays so all the way down, unless its element turns out to wrap the article.
 
     Such a wrapper, like a form around the whole page or a menu that was never closed, holds most of the text,
-    all that is marked as content, and a headline or a ``main`` element.
+    all that is marked as content, and a headline or a ``main`` element. Where an ``article`` element has the
+    headline, vaguer marks of content around or beside it do not count.
     """
     chars, marked_chars, headlines = (dict.fromkeys(elements, 0) for _ in range(3))
     for block in blocks:
@@ -149,3 +150,7 @@ def _settle_zones(blocks: list[Block], elements: list[Element]) -> None:
         wraps = headlines[element] and 2 * chars[element] > chars[page] and marked_chars[element] == marked_chars[page]
         own = NEUTRAL if wraps and element.hint == BOILERPLATE else element.hint
         element.zone = BOILERPLATE if element.parent.zone == BOILERPLATE else own or element.parent.zone
+    articles = {each for each in elements if each.tag == "article" and each.zone == CONTENT and headlines[each]}
+    for element in elements[1:] if articles else ():
+        if element.zone == CONTENT and element not in articles:
+            element.zone = element.parent.zone
