@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import (
     DOCUMENT_COLUMNS,
-    Save,
     arrow_schema,
     digest,
     distinct_texts,
@@ -62,7 +61,7 @@ def near_duplicate_groups(
         led = _leaders(members).join(nodes.select("node", "n_shingles", "first.text_id"), "node")
         candidates = save(distinct_texts(docs).join(led, "text_id").drop("text_id"))
         parts = save(_compare_with_leaders(candidates, minhash))
-        seats = _seats_in_tiles(members, _in_blocks(parts, block_shingles), save)
+        seats = _seats_in_tiles(save(members.select("node", "bucket").join(_in_blocks(parts, block_shingles), "node")))
         links = _compare_in_tiles(splittable_join(seats, candidates.select("node", "text"), ["node"]), minhash)
         components = connected_components(links.union(parts.select("node", "part")))
         return materialize(_name_components(prints, nodes, components), "near-duplicate-groups")
@@ -121,17 +120,19 @@ def _compare_with_leaders(candidates: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _in_blocks(parts: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each leader's followers into blocks, with those that did not join it in blocks of their own."""
-    homed = parts.withColumn("home", F.xxhash64("leader", F.col("part") == F.col("leader")))
+    """A leader has two *homes*, for the followers that joined it and for the others. Each is dealt into blocks."""
+    named = parts.withColumn("name", F.xxhash64("leader", F.col("part") == F.col("leader")))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    counts = homed.groupBy("home").agg(F.ceil(weight / block_shingles).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return splittable_join(homed, counts, ["home"]).select("node", "part", "centrality", block.alias("block"))
+    counts = named.groupBy("name").agg(F.ceil(weight / block_shingles).alias("blocks"))
+    home = F.struct("name", "blocks").alias("home")
+    return splittable_join(named, counts, ["name"]).select("node", "part", "centrality", home)
 
 
-def _seats_in_tiles(members: DataFrame, blocks: DataFrame, save: Save) -> DataFrame:
-    """The tiles in which each node has to be, so that any two parts that share a bucket are compared."""
-    placed = save(members.select("node", "bucket").join(blocks, "node"))
+def _seats_in_tiles(placed: DataFrame) -> DataFrame:
+    """The tiles in which each node has to be, so that any two parts that share a bucket are compared.
+
+    Buckets decide only which homes meet. A large home counts as one until the last step names its blocks.
+    """
     divided = (
         placed.groupBy("bucket")
         .agg(
@@ -140,21 +141,25 @@ def _seats_in_tiles(members: DataFrame, blocks: DataFrame, save: Save) -> DataFr
         )
         .where("is_divided")
     )
-    cells = save(
+    cells = (
         splittable_join(placed, divided, ["bucket"])
-        .groupBy("bucket", "block")
+        .groupBy("bucket", "home")
         .agg(F.bool_or(F.col("part") != F.col("main_part")).alias("has_strays"))
     )
-    with_strays = cells.where("has_strays").select("bucket", F.col("block").alias("other"))
-    meetings = splittable_join(cells, with_strays, ["bucket"]).where("NOT has_strays OR block <= other")
-    invitations = meetings.select(
-        "bucket",
-        F.least("block", "other").alias("low_block"),
-        F.greatest("block", "other").alias("high_block"),
-        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
+    with_strays = cells.where("has_strays").select("bucket", F.col("home").alias("other"))
+    meetings = splittable_join(cells, with_strays, ["bucket"])
+    # A home with strays meets all others. Those without must be invited in return.
+    there, back = F.struct("home", "other"), F.struct(F.col("other").alias("home"), F.col("home").alias("other"))
+    both_ways = F.when(F.col("has_strays"), F.array(there)).otherwise(F.array(there, back))
+    invited = splittable_join(placed, meetings.select("bucket", F.inline(both_ways)), ["bucket", "home"])
+    own = F.xxhash64("home.name", F.pmod(F.xxhash64("node"), F.col("home.blocks")))
+    return (
+        invited.select("node", "part", own.alias("block"), "other")
+        .distinct()
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
+        .withColumn("tile", F.sort_array(F.array("block", F.xxhash64("other.name", "number"))))
+        .select(F.col("tile")[0].alias("low_block"), F.col("tile")[1].alias("high_block"), "block", "node", "part")
     )
-    seats = splittable_join(placed, invitations, ["bucket", "block"])
-    return seats.select("low_block", "high_block", "block", "node", "part").distinct()
 
 
 def _compare_in_tiles(seats: DataFrame, minhash: MinHash) -> DataFrame:
