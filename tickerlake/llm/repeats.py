@@ -80,7 +80,10 @@ class Repeats:
 
         All occurrences go, the first too. A cut may fall inside a character, so the remainder is not text.
         """
-        covered = self.forests.select(F.inline("covered")).union(self.crowded.select("node", "start", "end"))
+        # Windows that start less than their length apart overlap, so each such stretch becomes one span.
+        stretches = self.crowded.groupBy("node", F.floor(F.col("start") / (F.col("end") - F.col("start"))))
+        joined = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        covered = self.forests.select(F.inline("covered")).union(joined.select("node", "start", "end"))
         per_text = covered.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
         lookup = per_text.join(self.nodes, "node").drop("node")
         marked = splittable_join(self._addressed([*keep, "text"]), lookup, ["text_id"], "left")
