@@ -54,6 +54,7 @@ CASES = {
         '<article><script>"</p>"</script><STYLE>p{}</STYLE><!-- <p>no</p> --><p title="a>b">Yes</P></div><!-- open',
         "Yes",
     ),
+    "endless references": (f"<article>&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}"),
     "plain text": (ONE, ONE),
     "only a menu": (f"<nav>{LINKS}</nav>", ""),
     "very long and deep": ("<div>" * 5000 + "<article>" + "<p>Word." * 30_000, " ".join(["Word."] * 30_000)),

@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -85,7 +87,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
         open_counts[closed] -= 1
         return closed
 
-    parts = _MARKUP.split(html) + [None] * 4
+    parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html)) + [None] * 4
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
             pieces.append(unescape(text))
