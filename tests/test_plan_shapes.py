@@ -78,7 +78,9 @@ def test_documents_are_parsed_once(plan_of, query, parsing):
     assert plan_of(query).count(parsing) == 1
 
 
-@pytest.mark.parametrize("query", [combined.combine_corrected, combined.project_combined])
-def test_costly_sides_are_stored_before_the_join_reads_them_twice(plan_of, query):
-    plan = plan_of(query)
-    assert "Window" not in plan and JSON_PARSE not in plan
+def test_prices_are_deduplicated_once_and_filings_before_the_join(plan_of):
+    assert len(re.findall("WindowGroupLimit.*Final", plan_of(combined.combine_corrected))) == 1
+
+
+def test_files_are_parsed_before_the_join_reads_them_twice(plan_of):
+    assert JSON_PARSE not in plan_of(combined.project_combined)

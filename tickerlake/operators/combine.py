@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import read_day, read_time
 from tickerlake.functions.numbers import whole_number
-from tickerlake.operators.joins import ROWS_PER_CELL, spread_join
+from tickerlake.operators.joins import ROWS_PER_CELL, spread_join, spread_one_to_many
 from tickerlake.operators.ranking import latest_per_key, top_per_key
 from tickerlake.schemas import COMBINED_COLUMNS, PRICE_COLUMNS
 from tickerlake.sources.scratch import materialize
@@ -34,12 +34,14 @@ def combine(
     * ``coalesce_ticker`` keeps the symbol of an unpaired filing, whose ticker is otherwise null;
     * ``dedupe`` keeps only the latest record of each bar and filing, where refetches otherwise multiply.
 
-    The join reads the keys of its inputs twice, so deduplicated sides are stored first.
+    The join counts its inputs' keys first, so a deduplicated side is stored unless it has one row per key.
     """
-    sides = typed_sides(prices, filings, date_source, dedupe)
+    price_rows, filing_rows = typed_sides(prices, filings, date_source, dedupe)
+    one_price_per_key = dedupe and date_source == "bar"
     if dedupe:
-        sides = [materialize(side, "latest-records") for side in sides]
-    return combine_sides(*sides, coalesce_ticker, rows_per_cell)
+        filing_rows = materialize(filing_rows, "latest-filings")
+        price_rows = price_rows if one_price_per_key else materialize(price_rows, "latest-prices")
+    return combine_sides(price_rows, filing_rows, coalesce_ticker, rows_per_cell, one_price_per_key)
 
 
 def typed_sides(prices: DataFrame, filings: DataFrame, date_source: str, dedupe: bool) -> list[DataFrame]:
@@ -51,16 +53,23 @@ def typed_sides(prices: DataFrame, filings: DataFrame, date_source: str, dedupe:
 
 
 def combine_sides(
-    prices: DataFrame, filings: DataFrame, coalesce_ticker: bool = False, rows_per_cell: int = ROWS_PER_CELL
+    prices: DataFrame,
+    filings: DataFrame,
+    coalesce_ticker: bool = False,
+    rows_per_cell: int = ROWS_PER_CELL,
+    one_price_per_key: bool = False,
 ) -> DataFrame:
     """The second half: the combined columns for two typed sides."""
-    joined = join_sides(prices, filings, rows_per_cell)
+    joined = join_sides(prices, filings, rows_per_cell, one_price_per_key)
     return with_ticker_and_source(joined, coalesce_ticker).select(*COMBINED_COLUMNS)
 
 
-def join_sides(prices: DataFrame, filings: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+def join_sides(
+    prices: DataFrame, filings: DataFrame, rows_per_cell: int = ROWS_PER_CELL, one_price_per_key: bool = False
+) -> DataFrame:
     """The full outer join of both typed sides. ``date`` is the price's date, else the filing's."""
-    joined = spread_join(
+    join = spread_one_to_many if one_price_per_key else spread_join
+    joined = join(
         prices.withColumnsRenamed(
             {"ticker": "price_ticker", "date": "price_date", "fetch_timestamp": "market_data_timestamp"}
         ),

@@ -49,13 +49,26 @@ def spread_lookup(rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], row
     return _join_in_cells(rows, lookup, on, "inner", _busy_key_grids(rows, lookup.limit(0), on, rows_per_cell))
 
 
-def _join_in_cells(left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str, grids: DataFrame) -> DataFrame:
+def spread_one_to_many(
+    one: DataFrame, many: DataFrame, on: Mapping[str, str], how: str, rows_per_cell: int = ROWS_PER_CELL
+) -> DataFrame:
+    """``spread_join`` for a left side with at most one row per key. That side is not counted, so it is read once."""
+    grids = _busy_key_grids(one.limit(0), many, on, rows_per_cell).withColumn("_has_partners", F.lit(True))
+    # The left row is copied to all cells of its key, so a right row that meets none has no partner.
+    return _join_in_cells(one, many, on, how, grids, left_in_all_cells=True)
+
+
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, on: Mapping[str, str], how: str, grids: DataFrame, left_in_all_cells=False
+) -> DataFrame:
     left_cells = _place_in_cells(left, list(on), grids, "left", "right")
     right_cells = _place_in_cells(right, list(on.values()), grids, "right", "left")
     conditions = [F.col(one) == F.col(other) for one, other in {**on, "_left_cell": "_right_cell"}.items()]
     # A row whose key has partners is not unmatched just because none of them fell into its cell.
     is_pair = F.col("_left_cell") == F.col("_right_cell")
     may_be_unmatched = F.coalesce("_left_cell", "_right_cell") >= 0
+    if left_in_all_cells:
+        may_be_unmatched |= F.col("_left_cell").isNull()
     # Broadcasting one side would bring all cells of a key back to the task that holds its other side.
     joined = left_cells.join(right_cells.hint("merge"), conditions, how)
     return joined.where(may_be_unmatched | is_pair).drop("_left_cell", "_right_cell")
