@@ -169,7 +169,7 @@ def test_a_refresh_opens_only_new_files(spark, tmp_path, name, monkeypatch):
 
 def test_a_lookup_opens_only_the_buckets_of_its_tickers(spark, tmp_path):
     prices = table(spark, "raw_prices", [raw_price(f"S{number}", "2024-04-15") for number in range(40)])
-    combine_jobs.compact(prices, table(spark, "raw_filings", []), str(tmp_path), by_ticker=True)
+    combine_jobs.compact(prices, table(spark, "raw_filings", []), str(tmp_path), ticker_buckets=16)
     [(bucket,)] = spark.read.parquet(str(tmp_path)).where("ticker = 'S7'").select("ticker_bucket").collect()
     others = [path for path in data_files(tmp_path) if f"ticker_bucket={bucket}/" not in path]
     for path in others:

@@ -46,7 +46,7 @@ _OPTIONS = {
     "--date-source": {"choices": DATE_SOURCES, "default": "fetch", "help": "date prices by fetch or trading day"},
     "--coalesce-ticker": {"action": "store_true", "help": "keep the symbol of filings without a price"},
     "--dedupe": {"action": "store_true", "help": "keep only the latest record of each bar and filing"},
-    "--by-ticker": {"action": "store_true", "help": "split each month into buckets of tickers, for lookups"},
+    "--ticker-buckets": {"type": int, "help": "split each month into so many buckets of tickers, for lookups"},
     "--grain": {"choices": GRAINS, "default": "month", "help": "partition length; the same in every run"},
     "--create": {"action": "store_true", "help": "first build the table anew from the archive"},
     "--sql": {"action": "append", "nargs": 2, "metavar": ("NAME", "SQL"), "help": "replaces the standing reports"},
@@ -132,7 +132,7 @@ def screen_bars(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the archive's combined table by month, and check its row counts."""
     records = read_tables(spark, args.data, "raw_prices", "raw_filings")
-    combine.compact(*records, args.output, args.by_ticker).orderBy("month").show()
+    combine.compact(*records, args.output, args.ticker_buckets).orderBy("month").show()
 
 
 def apply_increment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,7 +190,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     repair_raw: ("--data", "--raw"),
     adjust_splits: ("--data", "--output"),
     screen_bars: ("--data", "--output"),
-    compact: ("--data", "--output", "--by-ticker"),
+    compact: ("--data", "--output", "--ticker-buckets"),
     apply_increment: ("increment", "--data", "--output", "--grain"),
     merge_history: ("--data", "--output", "--create"),
     merge_index: ("--data", "--output", "--create", "--base-url"),

@@ -45,13 +45,16 @@ def rebuild(
     return statistics
 
 
-def compact(prices: DataFrame, filings: DataFrame, location: str, by_ticker: bool = False) -> DataFrame:
+def compact(prices: DataFrame, filings: DataFrame, location: str, ticker_buckets: int | None = None) -> DataFrame:
     """Store the combination of raw records by month, and return a summary of what was stored.
 
-    ``by_ticker`` splits each month into buckets of tickers, for ``look_up``. Raises ``RowCountMismatch``
+    ``ticker_buckets`` splits each month by a hash of the ticker, for ``look_up``. Raises ``RowCountMismatch``
     unless every month holds as many rows as the inputs' key counts call for.
     """
-    combined_table.write_by_month(combine(prices, filings), location, by_ticker=by_ticker)
+    if ticker_buckets:
+        combined_table.write_for_lookups(combine(prices, filings), location, ticker_buckets)
+    else:
+        combined_table.write_by_month(combine(prices, filings), location)
     stored = combined_table.read_by_month(prices.sparkSession, location)
     summary = materialize(coverage.monthly_summary(stored), "months")
     check_monthly_counts(summary, coverage.expected_records(prices, filings))
@@ -75,9 +78,8 @@ def check_monthly_counts(summary: DataFrame, expected: DataFrame) -> None:
 def look_up(location: str, watchlist: DataFrame, first: date, last: date) -> DataFrame:
     """The monthly table's rows for the ``symbol`` values of a watchlist, from ``first`` to ``last``.
 
-    Only those months are opened, and in a table that is stored by ticker only the watchlist's buckets.
+    Only those months are opened, and in a table with ticker buckets only the watchlist's buckets.
     """
     tickers = watchlist.select(F.col("symbol").alias("ticker")).distinct()
-    buckets = [row[0] for row in tickers.select(combined_table.ticker_bucket()).distinct().collect()]
-    in_range = combined_table.read_date_range(watchlist.sparkSession, location, first, last, buckets)
+    in_range = combined_table.read_candidates(location, tickers, first, last)
     return splittable_join(in_range, tickers, ["ticker"], "left_semi")

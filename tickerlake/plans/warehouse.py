@@ -129,7 +129,7 @@ def watchlist_lookup(
 ) -> DataFrame:
     """The stored combined rows in a range of dates for the symbols that were fetched on one day."""
     location = _new_location(spark)
-    combined_table.write_by_month(combine_prices_filings(spark, data_dir), location, by_ticker=True)
+    combined_table.write_for_lookups(combine_prices_filings(spark, data_dir), location, ticker_buckets=16)
     watchlist = read_table(spark, data_dir, "price_fetches").where(F.col("fetched_at").cast("date") == fetched_on)
     return combine_jobs.look_up(location, watchlist, first, last)
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.functions.numbers import bucket_of
+from tickerlake.sources import files
 from tickerlake.sources.partitioned import write_partitioned
 from tickerlake.sources.tables import read_stored
 
@@ -15,8 +16,8 @@ from tickerlake.sources.tables import read_stored
 TABLE_NAME = "combined_finance_data"
 BY_TICKER_DAY = "ticker string, date date"
 BY_MONTH = "month date"
-# Part of the stored layout: a table must be written anew if this changes.
-TICKER_BUCKETS = 16
+# An empty file whose name ends in the number of ticker buckets, if the table has any.
+_BUCKETS_MARKER = "_ticker-buckets-"
 
 
 def write_by_ticker_day(combined: DataFrame, location: str) -> None:
@@ -28,14 +29,17 @@ def read_by_ticker_day(spark: SparkSession, location: str) -> DataFrame:
     return read_stored(spark, location, schemas.COMBINED)
 
 
-def ticker_bucket() -> Column:
-    return bucket_of(TICKER_BUCKETS, "ticker")
+def write_by_month(combined: DataFrame, location: str, replace: str = "table") -> None:
+    """Write one folder per month, sorted by ticker and date."""
+    by_month = combined.withColumn("month", F.trunc("date", "month"))
+    write_partitioned(by_month, location, ["month"], ["ticker", "date"], replace)
 
 
-def write_by_month(combined: DataFrame, location: str, replace: str = "table", by_ticker: bool = False) -> None:
-    """Write one folder per month, or ``by_ticker`` one per month and bucket of tickers, sorted by ticker and date."""
-    keys = {"month": F.trunc("date", "month")} | ({"ticker_bucket": ticker_bucket()} if by_ticker else {})
-    write_partitioned(combined.withColumns(keys), location, list(keys), ["ticker", "date"], replace)
+def write_for_lookups(combined: DataFrame, location: str, ticker_buckets: int) -> None:
+    """Replace the table with one folder per month and hash bucket of tickers."""
+    keys = {"month": F.trunc("date", "month"), "ticker_bucket": bucket_of(ticker_buckets, "ticker")}
+    write_partitioned(combined.withColumns(keys), location, list(keys), ["ticker", "date"])
+    files.touch(combined.sparkSession, f"{location}/{_BUCKETS_MARKER}{ticker_buckets}")
 
 
 def read_by_month(spark: SparkSession, location: str) -> DataFrame:
@@ -43,11 +47,13 @@ def read_by_month(spark: SparkSession, location: str) -> DataFrame:
     return read_stored(spark, location, f"{schemas.COMBINED}, {BY_MONTH}")
 
 
-def read_date_range(spark: SparkSession, location: str, first: date, last: date, buckets: Sequence[int]) -> DataFrame:
-    """The monthly table's rows from ``first`` to ``last``. No other month is opened, and no other ticker bucket."""
-    in_buckets = F.col("ticker_bucket").isNull() | F.col("ticker_bucket").isin(buckets)
-    return (
-        read_stored(spark, location, f"{schemas.COMBINED}, {BY_MONTH}, ticker_bucket int")
-        .where(F.col("month").between(first.replace(day=1), last) & F.col("date").between(first, last) & in_buckets)
-        .drop("month", "ticker_bucket")
-    )
+def read_candidates(location: str, tickers: DataFrame, first: date, last: date) -> DataFrame:
+    """The monthly table's rows from ``first`` to ``last``, without the buckets that hold none of the tickers."""
+    spark = tickers.sparkSession
+    wanted = F.col("month").between(first.replace(day=1), last) & F.col("date").between(first, last)
+    for name in files.children(spark, location):
+        if name.startswith(_BUCKETS_MARKER):
+            buckets = tickers.select(bucket_of(int(name.removeprefix(_BUCKETS_MARKER)), "ticker")).distinct()
+            wanted &= F.col("ticker_bucket").isin([bucket for (bucket,) in buckets.collect()])
+    stored = read_stored(spark, location, f"{schemas.COMBINED}, {BY_MONTH}, ticker_bucket int")
+    return stored.where(wanted).drop("month", "ticker_bucket")

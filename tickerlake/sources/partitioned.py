@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.session import tuned
 from tickerlake.sources import files
-from tickerlake.sources.tables import in_session, no_rows, read_stored
+from tickerlake.sources.tables import no_rows, on_all_cores, read_stored
 
 ROWS_PER_FILE = 5_000_000
 # What Spark and Hive call a folder whose value is null or empty.
@@ -50,9 +49,7 @@ def write_partitioned(
     }[replace]
     if replace != "nothing":
         files.require_output_folder(rows.sparkSession, location, f"{keys[0]}=")
-    # Creating folders costs more than their bytes suggest, so even a small write uses all cores.
-    spark = tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
-    arranged = in_session(spark, rows).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
+    arranged = on_all_cores(rows).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
     writer = arranged.write.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=rows_per_file)
     writer.parquet(location, mode, partitionBy=list(keys))
 

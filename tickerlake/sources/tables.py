@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake import schemas
+from tickerlake.session import tuned
 from tickerlake.sources import files
 
 
@@ -43,5 +44,10 @@ def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return no_rows(spark, rows.schema).union(rows)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Keep even small shuffles spread out. Creating files and folders costs more than their bytes suggest."""
+    return in_session(tuned(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}), rows)
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 
 from tickerlake.session import ship_with_tasks
 from tickerlake.sources import files
+from tickerlake.sources.tables import on_all_cores
 
 ship_with_tasks(__name__)
 
@@ -75,7 +76,7 @@ class Tree:
         Spark's partitioned writer cannot name a file, and it commits folders one after another. Here each file
         is replaced atomically and a retried task writes the same bytes again, so no commit is needed.
         """
-        pairs = contents.select("path", F.col("body").cast("binary"))
+        pairs = on_all_cores(contents).select("path", F.col("body").cast("binary"))
         return pairs.mapInArrow(partial(_put_files, self._uri), "files long").agg(F.sum("files")).first()[0] or 0
 
 
