@@ -46,7 +46,9 @@ class Mix:
         ``epoch`` counts a document's earlier uses, ``taken`` is the words to read, and ``stream_offset`` the
         words of the mix before them. Of rows that share id, source and text, the least stands for all.
         """
-        rows = self.docs.select(_identity().alias("identity"), F.struct(*keep).alias("document"))
+        # With exactly the stored key's type, the join shares the aggregate's shuffle of the texts.
+        identity = _identity().cast(self.draws.schema["identity"].dataType)
+        rows = self.docs.select(identity.alias("identity"), F.struct(*keep).alias("document"))
         documents = rows.groupBy("identity").agg(F.min("document").alias("document"))
         used = documents.join(self.draws, "identity")
         return used.select("document.*", "epoch", "position", "stream_offset", "taken").orderBy("stream_offset")
