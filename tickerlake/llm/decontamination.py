@@ -38,7 +38,8 @@ def find_contamination(
     After the ``keep`` columns come ``n_words``, the words inside any occurrence ``n_hit``, the distinct
     ``item_ids`` as sorted strings, and the maximal runs of hit words: as ``word_spans``, and as ``spans`` of
     code points in the original text. An item without words matches nothing; one without an id hits words but
-    is not listed. A benchmark beyond ``max_pattern_bytes`` takes several scans, with the same result.
+    is not listed. A benchmark beyond ``max_pattern_bytes`` takes several scans, with the same result. A null or
+    empty text has no words, an empty benchmark hits nothing, and repeated rows each get their result.
     """
     texts = F.explode(F.array(*map(utf8_of, item_texts)))
     passages = items.select(F.col("item_id").cast("string"), texts.alias("passage")).distinct()

@@ -80,7 +80,8 @@ def identify_languages(
     """The ``keep`` columns with ``lang_pred``, its ``score`` from 0 to 1, the ``runner_up``, and ``ambiguous``.
 
     Only the text is used. A prediction is ambiguous if it leads by less than ``min_lead``, and ties go to the
-    language that sorts first. A text without letters, or a model without languages, gives ``und`` and 0.
+    language that sorts first. A text without letters, or a model without languages, gives ``und`` and 0; so
+    does a null text. Long texts count whole, and repeated rows each get their result.
     """
     columns = "lang_pred string, score double, runner_up string, runner_up_score double"
     predicted = map_rows(docs, keep, model.predict, [utf8_of()], columns)

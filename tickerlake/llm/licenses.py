@@ -65,7 +65,8 @@ def scan_licenses(
     After the ``keep`` columns come the sorted ``license_ids``, their most restrictive ``category`` (else
     ``unknown``), the ``scope`` of the match (``text``, ``notice`` or null) and the entire text's
     ``canonical_sha256``. A match of the entire text overrules notices, and "all rights reserved" counts only
-    where no licence is granted. One changed word is no match.
+    where no licence is granted. One changed word is no match, and neither is a null or empty text. Repeated
+    rows each get their result, and no documents give no rows.
     """
     segments = docs.select(digest(text_of()).alias("text_id"), F.inline(let(canonical_lines(text_of()), _segments)))
     # The catalogue is a constant of the program, so its size does not depend on the data.

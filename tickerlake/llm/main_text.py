@@ -77,6 +77,7 @@ def extract_main_text(
 
     Character references are decoded, white space becomes one space, and blocks are joined in page order by one
     space. A null page, or one without content, gives the empty text. Broken markup is read as far as it goes.
+    A block whose costs tie is dropped. Repeated rows each get their result, and no pages give no rows.
     """
     extracted = map_rows(pages, keep, partial(_main_text, weights), [utf8_of("html")], "text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

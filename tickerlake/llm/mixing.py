@@ -78,6 +78,7 @@ def mix_sources(
     Null is a source like any other. A source without a schedule, and a document without words, is never used.
     Within a source, documents follow a hash of ``seed``, id and text, so reruns agree. The document at which
     a source reaches its target is used if half of it fits, or without ``whole_documents`` as far as it fits.
+    A null text has size 0, repeated rows are separate documents, and no documents give an empty mix.
     """
     sized = docs.select(
         "doc_id",

@@ -43,7 +43,8 @@ def judge_quality(
 
     ``trusted`` lists the ``doc_id`` of the target's documents. ``score`` is the mean log-likelihood ratio of
     a text's n-grams; it is 0 without n-grams or without a target. ``base_failed`` marks texts that are too
-    short or too repetitive. The others are ``kept`` if they score ``min_score`` or more.
+    short or too repetitive. The others are ``kept`` if they score ``min_score`` or more. A null or empty text
+    has counts of 0 and fails. Repeated rows each count in the model and each get their result.
     """
     weights = _log_ratios(_bucket_counts(docs, trusted))
     measures = F.struct(text_statistics(text_of()).alias("counts"), _score(text_of(), weights).alias("score"))

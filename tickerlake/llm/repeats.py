@@ -98,7 +98,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, max_suffixes: int = MAX_
     """The maximal repeats of ``min_bytes`` or more in the UTF-8 bytes of ``text``.
 
     Repeats never cross documents, but may overlap or lie in the same one. A repeated row is a copy like any
-    other, and ids play no part.
+    other, and ids play no part. A null text has no bytes, and no documents give no repeats.
     """
     with working_tables(docs.sparkSession, "repeats") as save:
         nodes = save(_anchored_texts(docs, min_bytes))

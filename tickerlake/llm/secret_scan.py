@@ -74,6 +74,7 @@ class SecretLedger:
 
         ``keep`` might be a path and a revision. A secret has a ``kind``, ``start`` and ``end`` in code points,
         and the same in bytes. Secrets are ordered by start, then as the rules are; kinds may overlap.
+        A null or empty text has none. Repeated rows are scanned once and each get their result.
         """
         self._apply_rules(self._unseen(versions)).write.parquet(self._location, "append")
         rows = versions.select(*keep, digest(text_of()).alias("text_id"))

@@ -95,6 +95,7 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a URL is blocked if
     its template's purity reaches ``reject_purity``. Null and unreadable URLs share the empty host and path.
+    Without labels every purity is the prior. Repeated rows each get their result, and no pages give no rows.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
