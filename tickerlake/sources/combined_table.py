@@ -1,6 +1,5 @@
 """The two stored layouts of the combined table: by ticker and date, and by month."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
