@@ -93,8 +93,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON array that each hourly slot's file holds."""
-    return landing.price_files(read_table(spark, data_dir, "provider_bars"))
+    """The JSON array that each hourly slot's file holds. A symbol that cannot name a folder has no files."""
+    return landing.price_files(read_table(spark, data_dir, "provider_bars").where(can_name_folder(F.col("symbol"))))
 
 
 def sink_prices_json(spark: SparkSession, data_dir: str) -> DataFrame:
