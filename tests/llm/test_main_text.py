@@ -32,6 +32,43 @@ CASES = {
         + "</div></body>",
         TEXT,
     ),
+    "comments longer than the article": (
+        f"<div>{ARTICLE}</div><div><h3>30 Comments</h3>" + f"<p>{OTHER}</p>" * 30 + "</div>",
+        TEXT,
+    ),
+    "comments in the article": (f"<article>{ARTICLE}<div><h2>Kommentare (1)</h2><p>{OTHER}</div></article>", TEXT),
+    "a chapter on comments": (
+        f"<article>{ARTICLE}<h2>Comments</h2><p>{OTHER}<h2>Strings</h2><p>{ONE}</article>",
+        f"{TEXT} Comments {OTHER} Strings {ONE}",
+    ),
+    "a long unmarked sidebar": (f"<div>{ARTICLE}</div><div>" + f"<div><p>{OTHER}</p></div>" * 4 + "</div>", TEXT),
+    "a box beside the article": (f"<div id=content><div>{ARTICLE}</div><div><h3>About</h3><p>{OTHER}</div>", TEXT),
+    "classes that qualify": (
+        f'<div class="no-sidebar"><article class="has-comments tag-social">{ARTICLE}</article></div>'
+        f"<div id=comments>{OTHER * 9}</div>",
+        TEXT,
+    ),
+    "a linked headline": (
+        f'<article><header><h1><a href="/">Title</a></h1></header><div><p>{ONE}<p>So.<p>{TWO}</div></article>',
+        TEXT,
+    ),
+    "a headline above the text": (f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}<p>So.<p>{TWO}</div>", TEXT),
+    "an article's header": (
+        f'<div class="post-header"><h1>Title</h1></div><div class="post-body"><p>{ONE}<p>So.<p>{TWO}</div>',
+        TEXT,
+    ),
+    "a summary above the text": (
+        f"<main><div><h1>Title</h1><p>{OTHER}</div><div><p>{ONE}<p>{TWO}</div></main>",
+        f"Title {OTHER} {ONE} {TWO}",
+    ),
+    "the site's name as a headline": (f"<div><h1>Site</h1></div>{LINKS}<div><p>{ONE}<p>{TWO}</div>", f"{ONE} {TWO}"),
+    "divisions as paragraphs": (
+        f"<div>{LINKS}</div><div><h1>Title</h1><div>{ONE}</div><div>{TWO * 4}</div></div>",
+        f"Title {ONE} {TWO * 4}",
+    ),
+    "a heading's id": (f'<article>{ARTICLE}<h2 id="related-work">Related work</h2></article>', f"{TEXT} Related work"),
+    "a listing": (f'<article>{ARTICLE}<pre>x = 1 <span class="comment"># one</span></pre>', f"{TEXT} x = 1 # one"),
+    "fallback text": (f'<article>{ARTICLE}<video>Cannot play.</video><p style="DISPLAY: NONE">x</article>', TEXT),
     "an article in a wider main": (
         f"<main><header>Site</header><article>{ARTICLE}</article><div><p>Nice one!</p></div></main>",
         TEXT,
@@ -76,6 +113,19 @@ def test_page(extracted, name):
     assert (extracted[name]["text"], extracted[name]["n_chars"]) == (CASES[name][1], len(CASES[name][1]))
 
 
+def test_any_jumble_of_tags_gives_words_in_page_order(spark):
+    tags = "p div h1 h2 article main nav header pre td video span a".split()
+    markup = [f"<{slash}{tag}{mark}>" for tag in tags for slash, mark in (("", ""), ("/", ""), ("", " class=ad href"))]
+
+    def jumble(rng):
+        return "".join(rng.choice(markup) + rng.choice(["", "Comments", f" {place} "]) for place in range(40))
+
+    rows = dicts(extract_main_text(pages(spark, [(seed, None, jumble(random.Random(seed))) for seed in range(2000)])))
+    numbers = [[int(word) for word in row["text"].split() if word.isdigit()] for row in rows]
+    assert len(rows) == 2000 and any(numbers)
+    assert all(each == sorted(set(each)) for each in numbers)
+
+
 def test_the_fit_learns_from_marked_blocks(spark):
     html = f"<article><p>{ONE[:-1]}</p></article><footer><p>{OTHER}</p></footer>"
     assert fit_block_classifier(pages(spark, [(1, "u", html)])).ends_sentence < PRIOR_WEIGHTS.ends_sentence

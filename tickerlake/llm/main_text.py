@@ -6,7 +6,6 @@ tree make it costly to separate them, so a short line stays with its article and
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from operator import mul
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import map_rows, random_share, utf8_of
 from tickerlake.llm.min_cut import source_side
-from tickerlake.llm.page_blocks import BOILERPLATE, CONTENT, NEUTRAL, Block, Element, read_blocks
+from tickerlake.llm.page_blocks import BOILERPLATE, CONTENT, NEUTRAL, OUTSIDE, Block
+from tickerlake.llm.page_layout import PROSE_TAGS, read_page
 
 
 class BlockFeatures(NamedTuple):
@@ -29,7 +29,7 @@ class BlockFeatures(NamedTuple):
     link_density: float
     ends_sentence: float
     is_prose: float
-    in_densest: float
+    in_core: float
 
 
 # The bound on the labelled blocks that a fit uses, and the number of pages that are drawn to find them.
@@ -37,13 +37,12 @@ MAX_TRAINING_BLOCKS = 50_000
 TRAINING_PAGES = 2_000
 # Where a fit starts, and what it is pulled towards.
 PRIOR_WEIGHTS = BlockFeatures(
-    constant=-2.0, log_length=0.5, link_density=-5.0, ends_sentence=0.3, is_prose=0.7, in_densest=3.0
+    constant=-2.0, log_length=0.5, link_density=-5.0, ends_sentence=0.3, is_prose=0.7, in_core=3.0
 )
 
 _PRIOR_STRENGTH = 0.05
-_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-# Log-odds that the markup adds: inside a marked part, and outside on a page that marks its content.
-_MARKUP_ODDS = {CONTENT: 4.0, BOILERPLATE: -20.0, NEUTRAL: -2.0}
+# The log-odds that a block's zone adds.
+_ZONE_ODDS = {CONTENT: 4.0, NEUTRAL: 0.0, OUTSIDE: -2.0, BOILERPLATE: -20.0}
 # The cost of separating blocks that follow each other, and those whose elements are close in the tree.
 _ADJACENT_COST, _SIBLING_COST, _COUSIN_COST = 0.3, 1.2, 0.4
 _UNITS = 100
@@ -84,50 +83,28 @@ def extract_main_text(
 
 
 def _main_text(weights: BlockFeatures, html: bytes) -> tuple[str]:
-    blocks, elements = read_blocks(html.decode(errors="replace"))
-    marks_content = any(block.element.zone == CONTENT for block in blocks)
-    gains = []
-    for block, features in zip(blocks, _features(blocks, elements)):
-        zone = block.element.zone
-        markup = _MARKUP_ODDS[zone] if zone != NEUTRAL or marks_content else 0.0
-        gains.append(round(_UNITS * (sum(map(mul, weights, features)) + markup)))
+    blocks = read_page(html.decode(errors="replace"))
+    gains = [round(_UNITS * (sum(map(mul, weights, _features(block))) + _ZONE_ODDS[block.zone])) for block in blocks]
     is_content = source_side(gains, _smoothness_edges(blocks))
     return (" ".join(block.text for block, kept in zip(blocks, is_content) if kept),)
 
 
 def _labelled_blocks(html: bytes) -> tuple[list[tuple]]:
-    blocks, elements = read_blocks(html.decode(errors="replace"))
-    zones = (block.element.zone for block in blocks)
-    return ([(list(each), zone == CONTENT) for each, zone in zip(_features(blocks, elements), zones) if zone],)
-
-
-def _features(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFeatures]:
-    densest = _densest_subtree(blocks, elements)
-    for block in blocks:
-        yield BlockFeatures(
-            1.0,
-            min(max(math.log(len(block.text) / 60), -1.5), 2.5),
-            block.linked_chars / len(block.text),
-            float(block.text[-1] in ".!?…。"),
-            float(block.element.tag in _PROSE_TAGS),
-            float(block.element in densest),
-        )
-
-
-def _densest_subtree(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The element whose own paragraphs have the most unlinked text, with all that it contains."""
-    mass: Counter[Element] = Counter()
-    for block in blocks:
-        if block.element.zone != BOILERPLATE:
-            holder = block.element.parent if block.element.tag in _PROSE_TAGS else block.element
-            mass[holder] += 3 * (len(block.text) - block.linked_chars)
-            # An article that is cut into like sections outweighs each of them.
-            mass[holder.parent or holder] += 2 * (len(block.text) - block.linked_chars)
-    subtree = {holder for holder, _ in mass.most_common(1)}
-    for element in elements:
-        if element.parent in subtree:
-            subtree.add(element)
-    return subtree
+    marked = [block for block in read_page(html.decode(errors="replace")) if block.zone in (CONTENT, BOILERPLATE)]
+    return ([(list(_features(block)), block.zone == CONTENT) for block in marked],)
+
+
+def _features(block: Block) -> BlockFeatures:
+    # An article's headline often links to the article itself.
+    is_headline = block.in_core and block.element.tag == "h1"
+    return BlockFeatures(
+        1.0,
+        min(max(math.log(len(block.text) / 60), -1.5), 2.5),
+        0.0 if is_headline else block.linked_chars / len(block.text),
+        float(block.text[-1] in ".!?…。"),
+        float(block.element.tag in PROSE_TAGS),
+        float(block.in_core),
+    )
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
@@ -137,7 +114,7 @@ def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """
     last: dict[tuple, int] = {}
     for place, block in enumerate(blocks):
-        parent, is_boilerplate = block.element.parent, block.element.zone == BOILERPLATE
+        parent, is_boilerplate = block.element.parent, block.zone == BOILERPLATE
         for cost, shared in (_ADJACENT_COST, None), (_SIBLING_COST, parent), (_COUSIN_COST, parent and parent.parent):
             tie = cost, shared, is_boilerplate
             if tie in last:

@@ -3,8 +3,11 @@
 import re
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
-CONTENT, NEUTRAL, BOILERPLATE = 1, 0, -1
+# The zones of a page. A block is OUTSIDE if it has no mark itself, but the page shows the article to be elsewhere.
+CONTENT, NEUTRAL, OUTSIDE, BOILERPLATE = 1, 0, -1, -2
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # The HTML elements that begin a new block, that have no content, and whose end tag may be left out.
 _BLOCK_TAGS = frozenset(
@@ -23,14 +26,20 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 # Tags, and words in class, id, role and itemprop values, by which pages mark their parts.
-_CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs button comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer form gdpr"
-    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget".split()
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
+    " button comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog"
+    " disclaimer discussion disqus feedback foot footer form gdpr login masthead menu modal nav navbar navigation"
+    " newsletter notice notices pager pagination popup promo related replies reply respond share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# A name like "has-comments" or "tag-social" says what an element goes with, not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+# Elements whose text is shown only where they fail to work, and the mark that they share with hidden ones.
+_FALLBACK_TAGS = frozenset("audio canvas object video".split())
+_HIDDEN = "[hidden]"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _UNSHOWN = "script|style|title|noscript|template|textarea|select|iframe|svg"
@@ -47,19 +56,33 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``hint`` is what the element's own markup says, and ``zone`` what it and its ancestors say together."""
+    """``hint`` is what the element's own markup says, and ``zone`` what it and its ancestors say together.
+
+    It holds the page's blocks from ``start`` up to ``end``. ``in_article`` is a closer mark than one of content.
+    """
 
     tag: str
     parent: "Element | None"
+    start: int
     hint: int = NEUTRAL
     zone: int = NEUTRAL
+    in_article: bool = False
+    end: int = 0
 
 
 @dataclass(slots=True)
 class Block:
+    """``zone`` and ``in_core`` depend on the whole page, and are set by ``page_layout``."""
+
     text: str
     linked_chars: int
     element: Element
+    zone: int = NEUTRAL
+    in_core: bool = False
+
+    @property
+    def plain_chars(self) -> int:
+        return len(self.text) - self.linked_chars
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
@@ -69,8 +92,8 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     open elements end with their parent or with the page.
     """
     blocks: list[Block] = []
-    elements = [current := Element("", None)]
-    open_counts: dict[str, int] = {}
+    elements = [current := Element("", None, 0)]
+    open_counts = {"": 1}
     pieces: list[str] = []
     linked_chars, in_link = 0, False
 
@@ -83,9 +106,21 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
     def close() -> str:
         nonlocal current, in_link
-        closed, current, in_link = current.tag, current.parent, False
-        open_counts[closed] -= 1
-        return closed
+        closed, current, in_link = current, current.parent, False
+        closed.end = len(blocks)
+        open_counts[closed.tag] -= 1
+        return closed.tag
+
+    def start(tag: str, words: set[str]) -> None:
+        nonlocal current
+        hint = _hint(words, current)
+        if hint == BOILERPLATE or tag in _BLOCK_TAGS or open_counts.get(tag):
+            end_block()
+            while tag in _ENDED_BY.get(current.tag, ()):
+                close()
+            in_article = current.in_article or not words.isdisjoint(_ARTICLE_WORDS)
+            elements.append(current := Element(tag, current, len(blocks), hint, hint or current.zone, in_article))
+            open_counts[tag] = open_counts.get(tag, 0) + 1
 
     parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html)) + [None] * 4
     for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -103,56 +138,33 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
                 pass
         elif slash:
             pieces.append(" " if tag in _BLOCK_TAGS else "")
-        elif (hint := _hint(tag, attributes, current)) == BOILERPLATE or tag in _BLOCK_TAGS or open_counts.get(tag):
-            end_block()
-            while tag in _ENDED_BY.get(current.tag, ()):
-                close()
-            elements.append(current := Element(tag, current, hint, hint or current.zone))
-            open_counts[tag] = open_counts.get(tag, 0) + 1
+        else:
+            # In a listing, classes such as "comment" colour the code.
+            start(tag, {tag} if open_counts.get("pre") else _marks(tag, attributes))
         if tag == "a":
             in_link = not slash and "href" in attributes.lower()
     end_block()
-    _settle_zones(blocks, elements)
+    while current:
+        close()
     return blocks, elements
 
 
-def _hint(tag: str, attributes: str, parent: Element) -> int:
-    if tag in ("html", "body"):
-        return NEUTRAL
-    words = {tag}
-    for name, value in _ATTRIBUTE.findall(attributes):
+def _marks(tag: str, attributes: str) -> set[str]:
+    """The words that say what an element is. The id of a heading only repeats its text."""
+    words = {_HIDDEN if tag in _FALLBACK_TAGS else tag}
+    for name, value in _ATTRIBUTE.findall(attributes) if tag not in ("html", "body") else ():
         name = name.lower()
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            return BOILERPLATE
-        if name in ("class", "id", "role", "itemprop"):
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
-    # Within an article, a header holds the headline.
-    if words & _BOILERPLATE_WORDS or "header" in words and parent.zone != CONTENT:
-        return BOILERPLATE
-    return CONTENT if words & _CONTENT_WORDS else NEUTRAL
+        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
+            words.add(_HIDDEN)
+        elif name in ("class", "role", "itemprop") or name == "id" and tag not in HEADINGS:
+            for each in value.split():
+                words.update(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(each))))
+    return words
 
 
-def _settle_zones(blocks: list[Block], elements: list[Element]) -> None:
-    """Boilerplate stays so all the way down, unless its element turns out to wrap the article.
-
-    Such a wrapper, like a form around the whole page or a menu that was never closed, holds most of the text,
-    all that is marked as content, and a headline or a ``main`` element. Where an ``article`` element has the
-    headline, vaguer marks of content around or beside it do not count.
-    """
-    chars, marked_chars, headlines = (dict.fromkeys(elements, 0) for _ in range(3))
-    for block in blocks:
-        chars[block.element] += len(block.text)
-        marked_chars[block.element] += len(block.text) * (block.element.zone == CONTENT)
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        marked_chars[element.parent] += marked_chars[element]
-        headlines[element.parent] += headlines[element] + (element.tag in ("h1", "main"))
-    page = elements[0]
-    for element in elements[1:]:
-        wraps = headlines[element] and 2 * chars[element] > chars[page] and marked_chars[element] == marked_chars[page]
-        own = NEUTRAL if wraps and element.hint == BOILERPLATE else element.hint
-        element.zone = BOILERPLATE if element.parent.zone == BOILERPLATE else own or element.parent.zone
-    articles = {each for each in elements if each.tag == "article" and each.zone == CONTENT and headlines[each]}
-    for element in elements[1:] if articles else ():
-        if element.zone == CONTENT and element not in articles:
-            element.zone = element.parent.zone
+def _hint(words: set[str], parent: Element) -> int:
+    # Within an article, a header holds the headline.
+    is_page_header = "header" in words and parent.zone != CONTENT and words.isdisjoint(_ARTICLE_WORDS)
+    if is_page_header or _HIDDEN in words or not words.isdisjoint(_BOILERPLATE_WORDS):
+        return BOILERPLATE
+    return NEUTRAL if words.isdisjoint(_CONTENT_WORDS) else CONTENT
