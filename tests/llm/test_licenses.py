@@ -1,10 +1,11 @@
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from tests.helpers import assert_rows, dicts
 from tests.llm.builders import documents, prose
-from tickerlake.llm.license_texts import LICENSES
+from tickerlake.llm.license_texts import LICENSES, License
 from tickerlake.llm.licenses import known_digests, scan_licenses
 
 TEXTS = {each.license_id: each.texts[0] for each in LICENSES if each.texts}
@@ -21,6 +22,14 @@ CASES = {
         "© 2031 Someone. All rights reserved.\n" + BSD.replace("\n2.", "\n*").replace("HOLDER OR", "OWNER OR"),
         (["BSD-3-Clause"], "permissive", "text"),
     ),
+    "a named holder": (
+        BSD.replace("the copyright holder", "Made Up Ltd.").replace("THE COPYRIGHT HOLDER", "MADE UP\nLTD"),
+        (["BSD-3-Clause"], "permissive", "text"),
+    ),
+    "a named author": (TEXTS["ISC"].replace("THE AUTHOR", "A. PERSON"), (["ISC"], "permissive", "text")),
+    "a header over code": (textwrap.indent(MIT, "# ") + "print(1)", (["MIT"], "permissive", "notice")),
+    "a bundle": (f"One part:{BSD}Another part:{MIT}", (["BSD-3-Clause", "MIT"], "permissive", "notice")),
+    "one clause more": (BSD.replace("\nTHIS SOFTWARE IS", "\n4. Not for sale.\n\nTHIS SOFTWARE IS"), NOTHING),
     "one clause fewer": (TEXTS["BSD-2-Clause"], (["BSD-2-Clause"], "permissive", "text")),
     "one word changed": (MIT.replace("hereby granted", "not granted"), NOTHING),
     "a notice": (f"{prose(1)}\nLicenced under the Apache Licence v2.0", (["Apache-2.0"], "permissive", "notice")),
@@ -55,6 +64,28 @@ def test_repeated_rows_without_an_id_stay(scanned):
     assert [row["license_ids"] for row in scanned if row["doc_id"] is None] == [["MIT"]] * 2
 
 
+def test_a_licence_can_be_given_by_its_digest(spark):
+    [scan] = scan_licenses(documents(spark, [(1, f"{prose(5)} copyright owner")])).collect()
+    own = License("LicenseRef-Own", "copyleft", digests=(scan.canonical_sha256,))
+    rewrapped = documents(spark, [(1, f"{prose(5).upper()} Copyright\nOwner."), (2, prose(6))])
+    assert_rows(scan_licenses(rewrapped, [own]).select("doc_id", "category"), [(1, "copyleft"), (2, "unknown")])
+
+
+def test_the_stored_digests_are_those_of_the_published_texts(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {
+        each.license_id: file
+        for each in LICENSES
+        for file in (folder / each.license_id, folder / each.license_id.removesuffix(".0"))
+        if each.digests and file.exists()
+    }
+    if not files:
+        pytest.skip("this system keeps no copies of the common licences")
+    scans = scan_licenses(documents(spark, list(enumerate(file.read_text() for file in files.values()))))
+    expected = [(number, license_id, "text") for number, license_id in enumerate(files)]
+    assert_rows(scans.selectExpr("doc_id", "array_join(license_ids, ',')", "scope"), expected)
+
+
 def test_no_digest_stands_for_two_licences(spark):
     assert known_digests(spark).distinct().groupBy("digest").count().where("count > 1").isEmpty()
 

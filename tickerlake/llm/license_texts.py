@@ -5,10 +5,13 @@ from typing import NamedTuple
 
 
 class License(NamedTuple):
+    """A long text may be given by its digest, the ``canonical_sha256`` that a scan returns for it."""
+
     license_id: str
     category: str
     names: tuple[str, ...] = ()
     texts: tuple[str, ...] = ()
+    digests: tuple[str, ...] = ()
 
     def wordings(self) -> Iterator[str]:
         """Every text, bare and under each name as its title, and every notice that names the licence."""
@@ -29,6 +32,21 @@ _SUBJECTS = ("", "This work is", "This project is", "This software is", "This fi
 _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "the", "a", "the terms of the")
 
+# The first and last words of the MIT, ISC and BSD texts, the words between which they name the holder, and a
+# phrase that all of them have.
+TEXT_BOUNDS = (
+    ("permission is hereby granted free of charge", "other dealings in the software"),
+    ("permission to use copy modify", "performance of this software"),
+    ("redistribution and use in source and binary forms", "possibility of such damage"),
+)
+HOLDER_PLACES = (
+    ("neither the name", "may be used to endorse"),
+    ("software is provided by", "as is and any"),
+    ("provided as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable for any"),
+)
+LIABILITY = "in no event shall"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation
@@ -87,42 +105,89 @@ Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 with the License. You may obtain a copy of the License at
 """
 
+_APACHE_DISCLAIMER = """
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License.
+"""
+
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
 _GPL_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version.
 """
 
+# The canonical digests of entire licences that are too long to quote. The Apache License is passed on with its
+# appendix, without it, and without its closing line as well.
+_DIGESTS = {
+    "Apache-2.0": (
+        "0025b082e10d40d456945c05fc5d433fa28005940eb674832521830f0cb60091",
+        "6f315afd4eb46b38ba7abbbfe2a16ce4e1c987a23ba1bdac5333f28e253821e9",
+        "2ca42738a3e78cae78cbcc01f0269c8f3b3a42db5f8ec5bf1cb6ee26a08a84f8",
+    ),
+    "CC0-1.0": ("6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea",),
+    "GFDL-1.2": ("1a6fc6bb3844d52e7795e3bf7202a687bed12d3051aa7f33e91b09b8bb1faa9b",),
+    "GFDL-1.3": ("74d80bff76086ee0af8e4731073a85603bc89535d853a40027051fc4b1c4b90d",),
+    "GPL-1.0": ("e3e8184985f05e347e9b90a8b1f856d66c0363b7f234ab611362379a2ec8ef79",),
+    "GPL-2.0": ("1eff4d16042e96a2d020dba594bd8602cb3537fe1f73a6753f991a78658d1138",),
+    "GPL-3.0": ("5f4250510e38385115c029b3a131fed62594af69b9a814087878d1b651481260",),
+    "LGPL-2.0": ("75dd130a10b37f97a1bfae809da6b480e64d9d370e8ec7637bec63d09836fe58",),
+    "LGPL-2.1": ("f26924927ae6244e8b426cc42b5c8a72b88b73fea6954a805aae5496ce60554e",),
+    "LGPL-3.0": ("1eaa78569480631d2383387e4b50d67f2151b0ccadc22ccf887b2f28f4d1e8b0",),
+    "MPL-1.1": ("a23e80c3dbaeec9f46fa27637fadd68ee3ff720d773972282439adb6a347c57c",),
+    "MPL-2.0": ("60b1f360ef56d79c3f97fd15c281ba25027bc5388b34702b06dd978efea2e87e",),
+}
+
 
-def _gnu(short: str, long: str, version: int, *texts: str) -> License:
-    names = (f"GNU {long}General Public License", f"GNU {short}", short)
-    versioned = tuple(f"{name} {number}" for name in names for number in (version, f"{version}.0"))
-    return License(f"{short}-{version}.0", "copyleft", versioned, texts)
+def _known(license_id: str, category: str, names: tuple[str, ...] = (), *texts: str) -> License:
+    return License(license_id, category, names, texts, _DIGESTS.get(license_id, ()))
+
+
+def _gnu(short: str, long: str, version: str, *texts: str) -> License:
+    names = (f"GNU {long} License", f"GNU {short}", short)
+    versioned = tuple(f"{name} {number}" for name in names for number in (version.removesuffix(".0"), version))
+    return _known(f"{short}-{version}", "copyleft", versioned, *texts)
 
 
 def _creative_commons(short: str, long: str, category: str) -> License:
     names = (f"CC {short} 4.0", f"Creative Commons {long} 4.0", f"Creative Commons {long} 4.0 International")
-    return License(f"CC-{short}-4.0", category, (*names, *(f"{name} License" for name in names)))
+    return _known(f"CC-{short}-4.0", category, (*names, *(f"{name} License" for name in names)))
 
 
 LICENSES = (
-    License("CC0-1.0", "public_domain", ("CC0", "CC0 1.0", "CC0 1.0 Universal")),
-    License("Unlicense", "public_domain", ("Unlicense",)),
-    License("MIT", "permissive", ("MIT", "MIT License", "MIT License (MIT)"), (_MIT,)),
-    License("ISC", "permissive", ("ISC License",), (_ISC,)),
-    License("BSD-2-Clause", "permissive", ("BSD 2-Clause License",), (_BSD_CONDITIONS + _BSD_DISCLAIMER,)),
-    License(
-        "BSD-3-Clause",
+    _known("CC0-1.0", "public_domain", ("CC0", "CC0 1.0", "CC0 1.0 Universal")),
+    _known("Unlicense", "public_domain", ("Unlicense",)),
+    _known("MIT", "permissive", ("MIT", "MIT License", "MIT License (MIT)"), _MIT),
+    _known("ISC", "permissive", ("ISC License",), _ISC),
+    _known("BSD-2-Clause", "permissive", ("BSD 2-Clause License",), _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    _known(
+        "BSD-3-Clause", "permissive", ("BSD 3-Clause License",), _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+    ),
+    _known(
+        "Apache-2.0",
         "permissive",
-        ("BSD 3-Clause License",),
-        (_BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,),
+        ("Apache 2.0", "Apache 2.0 License", "Apache License 2.0"),
+        _APACHE_HEADER,
+        _APACHE_HEADER + _APACHE_DISCLAIMER,
     ),
-    License("Apache-2.0", "permissive", ("Apache 2.0", "Apache 2.0 License", "Apache License 2.0"), (_APACHE_HEADER,)),
-    License("MPL-2.0", "copyleft", ("MPL 2.0", "Mozilla Public License 2.0")),
-    _gnu("GPL", "", 2, _GPL_HEADER.format(2)),
-    _gnu("GPL", "", 3, _GPL_HEADER.format(3)),
-    _gnu("LGPL", "Lesser ", 3),
-    _gnu("AGPL", "Affero ", 3),
+    _known("MPL-1.1", "copyleft", ("MPL 1.1", "Mozilla Public License 1.1")),
+    _known("MPL-2.0", "copyleft", ("MPL 2.0", "Mozilla Public License 2.0"), _MPL_HEADER),
+    _gnu("GPL", "General Public", "1.0"),
+    _gnu("GPL", "General Public", "2.0", _GPL_HEADER.format(2)),
+    _gnu("GPL", "General Public", "3.0", _GPL_HEADER.format(3)),
+    _gnu("LGPL", "Library General Public", "2.0"),
+    _gnu("LGPL", "Lesser General Public", "2.1"),
+    _gnu("LGPL", "Lesser General Public", "3.0"),
+    _gnu("AGPL", "Affero General Public", "3.0"),
+    _gnu("GFDL", "Free Documentation", "1.2"),
+    _gnu("GFDL", "Free Documentation", "1.3"),
     _creative_commons("BY", "Attribution", "permissive"),
     _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
     _creative_commons("BY-NC", "Attribution-NonCommercial", "noncommercial"),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let
 from tickerlake.llm.corpus import digest, text_of
-from tickerlake.llm.license_texts import CATEGORIES, LICENSES, License
+from tickerlake.llm.license_texts import CATEGORIES, HOLDER_PLACES, LIABILITY, LICENSES, TEXT_BOUNDS, License
 from tickerlake.operators.joins import splittable_join
 
 # A line needs a sign, a year or a placeholder: wrapped licence texts have lines that begin "copyright notice".
-_COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|©|[\d\[<])|©|\(c\)[ \t]*\d).*?(?=all rights reserved|$)"
+_COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|©|[\d\[<{])|©|\(c\)[ \t]*\d).*?(?=all rights reserved|$)"
 _LIST_NUMBER = r"\d{1,2}[.)](?=[ \t])"
 _VARIABLE_LINE_START = rf"(?md)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 _RESERVATION = "allrightsreserved"
@@ -23,6 +23,7 @@ _SPELLINGS = {
     "authoris": "authoriz",
     "centre": "center",
     "copyrightowner": "copyrightholder",
+    "copyright\nowner": "copyright\nholder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -35,6 +36,8 @@ _SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The most letters that a holder's name has, and that lie between the first and last words of a short licence.
+_NAME_LETTERS, _TEXT_LETTERS = 100, 1500
 
 
 def canonical_lines(text: Column) -> Column:
@@ -50,10 +53,11 @@ def canonical_lines(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, licenses: Sequence[License] = LICENSES) -> DataFrame:
     """The canonical ``digest`` of every wording, with its ``license_id`` and the rank of its category."""
-    rows = [(each.license_id, CATEGORIES.index(each.category), list(each.wordings())) for each in licenses]
-    listed = spark.createDataFrame(rows, "license_id string, rank int, wordings array<string>")
-    wordings = listed.withColumn("wording", F.explode("wordings"))
-    return wordings.select(digest(_unbroken(canonical_lines(F.col("wording")))).alias("digest"), "license_id", "rank")
+    rows = [(each.license_id, CATEGORIES.index(each.category), [*each.wordings()], each.digests) for each in licenses]
+    listed = spark.createDataFrame(rows, "license_id string, rank int, wordings array<string>, digests array<string>")
+    computed = F.transform("wordings", lambda wording: digest(_unbroken(canonical_lines(wording))))
+    digests = F.array_union(computed, F.transform("digests", lambda each: F.unhex(each)))
+    return listed.select(F.explode(digests).alias("digest"), "license_id", "rank")
 
 
 def scan_licenses(
@@ -61,7 +65,9 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences that each text is or carries.
 
-    The entire text is looked up, and so is each paragraph and line, which finds the notice in a longer text.
+    The entire text is looked up. So is each paragraph and line, and each stretch that begins and ends as a short
+    licence does, which finds the notice or header in a longer text. A holder's name may be any.
+
     After the ``keep`` columns come the sorted ``license_ids``, their most restrictive ``category`` (else
     ``unknown``), the ``scope`` of the match (``text``, ``notice`` or null) and the entire text's
     ``canonical_sha256``. A match of the entire text overrules notices, and "all rights reserved" counts only
@@ -95,16 +101,38 @@ def scan_licenses(
 
 
 def _unbroken(lines: Column) -> Column:
-    """Without line breaks, and without a reservation of rights unless that is all there is."""
-    return let(
-        F.replace(lines, F.lit("\n")),
-        lambda joined: F.when(joined == _RESERVATION, joined).otherwise(F.replace(joined, F.lit(_RESERVATION))),
-    )
+    """Without line breaks or holders' names, and without a reservation of rights unless that is all there is."""
+
+    def generic(joined: Column) -> Column:
+        nameless = unreserved = F.replace(joined, F.lit(_RESERVATION))
+        for before, after in HOLDER_PLACES:
+            nameless = F.regexp_replace(nameless, _between(before, after, _NAME_LETTERS), _letters(before + after))
+        return F.when(joined == _RESERVATION, joined).when(_limits_liability(joined), nameless).otherwise(unreserved)
+
+    return let(F.replace(lines, F.lit("\n")), generic)
 
 
 def _segments(lines: Column) -> Column:
-    """The digests of the entire text, of its paragraphs and of its lines."""
-    parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n")))
+    """The digests of the entire text, of its paragraphs, of its lines and of what may be short licences in it."""
+    bounded = F.lit("|".join(_between(first, last, _TEXT_LETTERS) for first, last in TEXT_BOUNDS))
+    quoted = let(
+        F.replace(lines, F.lit("\n")),
+        lambda joined: F.when(_limits_liability(joined), F.regexp_extract_all(joined, bounded, 0)).otherwise(F.array()),
+    )
+    parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"), quoted))
     return F.transform(
         parts, lambda part, place: F.struct(digest(_unbroken(part)).alias("digest"), (place == 0).alias("is_entire"))
     )
+
+
+def _limits_liability(joined: Column) -> Column:
+    """A cheap test that spares ordinary texts the patterns."""
+    return joined.contains(_letters(LIABILITY))
+
+
+def _between(first: str, last: str, most_letters: int) -> str:
+    return f"{_letters(first)}.{{1,{most_letters}}}?{_letters(last)}"
+
+
+def _letters(words: str) -> str:
+    return words.replace(" ", "")
