@@ -42,12 +42,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A key may have header lines, or be quoted with escaped line breaks. One that is cut off ends with its Base64.
+_KEY_TO_ITS_END = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_BASE64_LINES = r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{32,}+)*+"
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_KEY_TO_ITS_END}|{_BASE64_LINES})"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("service_token", r"(?<![\w-])(?:gh[opsur]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}"),
     Rule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
