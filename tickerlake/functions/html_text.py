@@ -71,7 +71,11 @@ def tables(page: Column, css_class: str) -> Column:
         inside_tables = F.filter(_own_pieces(pieces), lambda own: own[0].depth > 0)
         return F.sort_array(F.transform(inside_tables, joined)).html
 
-    return let(_pieces(let(_pieces(page, "table"), without_other_tables), "table"), separated)
+    def found(pieces: Column) -> Column:
+        untangled = let(_pieces(without_other_tables(pieces), "table"), separated)
+        return F.when(_are_nested(pieces), untangled).otherwise(F.filter(pieces, lambda piece: piece.rlike(wanted)))
+
+    return let(_pieces(page, "table"), found)
 
 
 def first_element(page: Column, tag: str, css_class: str) -> Column:
@@ -159,6 +163,15 @@ def _pieces(fragment: Column, tag: str) -> Column:
     return _find_all(F.concat(F.lit("<i>"), fragment), rf"({_TAG}{_until(_start_or_end(tag))})")
 
 
+def _are_nested(pieces: Column) -> Column:
+    """Whether an element starts right after another has started."""
+
+    def starts_inside(piece: Column, place: Column) -> Column:
+        return (place > 1) & ~piece.startswith("</") & ~F.get(pieces, place - 1).startswith("</")
+
+    return F.size(F.filter(pieces, starts_inside)) > 0
+
+
 def _depths(pieces: Column) -> Column:
     """Each piece's ``depth`` and ``place``, and whether it ``opens`` an element. The first piece has depth 0.
 
