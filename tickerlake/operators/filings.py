@@ -7,7 +7,7 @@ from tickerlake.functions.dates import read_day, read_time
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.history import RECORD_RECENCY
 from tickerlake.operators.joins import as_of_join, splittable_join
-from tickerlake.operators.ranking import latest, latest_per_key, top_per_key
+from tickerlake.operators.ranking import latest_per_key, top_per_key
 
 FILING = ("symbol", "filing_url")
 DESCRIPTION = ("company_name", "filing_type", "filing_date")
@@ -31,18 +31,12 @@ def dated_filings(records: DataFrame) -> DataFrame:
 
 def filing_index(records: DataFrame) -> DataFrame:
     """The current filings with the first and last day on which each was fetched, and how often."""
-    return _with_filing_day(
-        _with_fetch_time(records)
-        .where(F.col("filing_url").isNotNull())
-        .groupBy(*FILING)
-        .agg(
-            latest(DESCRIPTION, RECORD_RECENCY).alias("current"),
-            F.min("fetch_date").alias("first_seen"),
-            F.max("fetch_date").alias("last_seen"),
-            F.count_distinct("record_id").alias("sightings"),
-        )
-        .select(*FILING, "current.*", "first_seen", "last_seen", "sightings")
+    sightings = records.groupBy(*FILING).agg(
+        F.min("fetch_date").alias("first_seen"),
+        F.max("fetch_date").alias("last_seen"),
+        F.count_distinct("record_id").alias("sightings"),
     )
+    return current_filings(records).join(sightings, list(FILING))
 
 
 def of_form(filings: DataFrame, filing_type: str, prefix: bool = False) -> DataFrame:
