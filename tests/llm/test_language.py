@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,23 @@ def test_odd_texts(spark, model):
     assert_rows(identify_languages(documents(spark, []), model), [])
 
 
+@pytest.mark.parametrize("section_bytes", [1, 2, 3, 50])
+def test_sections_and_spacing_do_not_change_a_prediction(model, monkeypatch, section_bytes):
+    text = sentence("l2", 1)
+    whole = model.predict(text.encode())
+    monkeypatch.setattr("tickerlake.llm.language._SECTION_BYTES", section_bytes)
+    assert model.predict(f"(1) {text.replace(' ', ',  ')}...".encode()) == whole
+
+
+def test_a_long_text_takes_a_small_multiple_of_its_size(model):
+    text = f"{sentence('l2', 1, 1000)} ".encode() * 500
+    tracemalloc.start()
+    language, *_ = model.predict(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert language == "l2" and peak < 20 * len(text)
+
+
 @pytest.mark.parametrize(
     ("training", "expected"),
     [([], ("und", 0.0)), ([(1, "abc", "x")], ("x", 1.0)), ([(1, "abc", "y"), (2, "abc", "x")], ("x", 0.5))],

@@ -20,6 +20,8 @@ MAX_TRAINING_ROWS = 4000
 
 _FEATURE_BITS = 13
 _LONGEST_NGRAM = 4
+# N-grams take some sixty times the memory of their text, so a long text is counted in sections.
+_SECTION_BYTES = 2**16
 _STEPS = 150
 _PENALTY = 1e-4
 # Turns every ASCII byte that is no letter into a space.
@@ -104,14 +106,27 @@ def codewords(count: int) -> np.ndarray:
 
 def _features(text: str) -> np.ndarray:
     """The square roots of the relative frequencies of hashed n-grams, a vector of length 1 for any text."""
-    letters = b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
-    codes = grams = np.frombuffer(b" " + letters + b" ", np.uint8).astype(np.uint32)
-    every_length = [grams]
+    letters = _single_spaced(text)
+    counts = sum(_ngram_counts(letters, start) for start in range(0, len(letters), _SECTION_BYTES))
+    return np.sqrt(counts.astype(np.float32) / int(counts.sum()))
+
+
+def _single_spaced(text: str) -> np.ndarray:
+    """The bytes of the lower-cased words, with one space between them and at both ends."""
+    codes = np.frombuffer(f" {text} ".lower().encode().translate(_LETTERS_ONLY), np.uint8)
+    is_letter = codes != 32
+    return codes[np.append(True, is_letter[1:] | is_letter[:-1])]
+
+
+def _ngram_counts(letters: np.ndarray, start: int) -> np.ndarray:
+    """Per bucket, the n-grams that begin in the section at ``start``. They may end in the next one."""
+    codes = grams = letters[start : start + _SECTION_BYTES + _LONGEST_NGRAM - 1].astype(np.uint32)
+    every_length = [grams[:_SECTION_BYTES]]
     for length in range(1, _LONGEST_NGRAM):
         grams = grams[:-1] << 8 | codes[length:]
-        every_length.append(grams)
+        every_length.append(grams[:_SECTION_BYTES])
     buckets = np.concatenate(every_length) * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS
-    return np.sqrt(np.bincount(buckets, minlength=2**_FEATURE_BITS).astype(np.float32) / len(buckets))
+    return np.bincount(buckets, minlength=2**_FEATURE_BITS)
 
 
 def _packed_features(text: bytes) -> tuple[bytes]:
