@@ -228,7 +228,9 @@ def _decode_entities(value: Column, in_attribute: bool = False) -> Column:
         .when(piece.startswith("&") & (piece != "&"), by_name(piece))
         .otherwise(piece),
     )
-    return F.when(value.contains("&"), F.array_join(decoded, "")).otherwise(value)
+    # Most values have no entity, or only the ampersands between a link's parameters.
+    ampersands_only = F.replace(value, F.lit("&amp;"), F.lit("&"))
+    return F.when(value.rlike("&(?!amp;)"), F.array_join(decoded, "")).otherwise(ampersands_only)
 
 
 def _code_point(entity: Column) -> Column:

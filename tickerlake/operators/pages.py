@@ -33,13 +33,15 @@ def data_rows(page: Column) -> Column:
 
 def row_fields(cells: Column, base_url: str = DEFAULT_BASE_URL) -> Column:
     """A data row's form, date and URL. The link is appended to ``base_url`` even if it is absolute."""
+    # Both texts go through one expression, because each use of it puts the table of entities into the plan.
+    texts = F.transform(F.array(cells[FORM_CELL], cells[DATE_CELL]), html.text)
     return let(
-        html.first_tag(cells[LINK_CELL], "a"),
-        lambda link: F.struct(
-            html.text(cells[FORM_CELL]).alias("filing_type"),
-            html.text(cells[DATE_CELL]).alias("filing_date"),
-            F.concat(F.lit(base_url), html.attribute(link, "href")).alias("filing_url"),
-            link.isNotNull().alias("has_link"),
+        F.struct(texts.alias("texts"), html.first_tag(cells[LINK_CELL], "a").alias("link")),
+        lambda row: F.struct(
+            row.texts[0].alias("filing_type"),
+            row.texts[1].alias("filing_date"),
+            F.concat(F.lit(base_url), html.attribute(row.link, "href")).alias("filing_url"),
+            row.link.isNotNull().alias("has_link"),
         ),
     )
 
