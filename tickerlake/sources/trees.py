@@ -3,7 +3,8 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -24,6 +25,8 @@ ship_with_tasks(__name__)
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _CALLS_PER_TASK = 16
 _FOLDERS_AT_ONCE = 256
+# File contents pass between Spark and Python in batches of about this size, however many files a task has.
+BATCH_BYTES = 2**20
 _ENTRIES = "path string, bytes long, modified long"
 _ENTRY_TYPES = pa.schema({"path": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
 
@@ -59,14 +62,21 @@ class Tree:
         def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             store, root = FileSystem.from_uri(uri)
 
-            def read_one(name: str | None) -> object:
+            def read_one(name: str | None) -> tuple[object, int]:
                 if name is None:
-                    return None
+                    return None, 0
                 with store.open_input_file(f"{root}/{name}") as source:
-                    return reader(source)
+                    return reader(source), source.size()
 
             for paths in batches:
-                yield pa.array(_for_each(store, read_one, paths.to_pylist()), arrow_type)
+                results, held = [], 0
+                for result, size in _for_each(store, read_one, paths.to_pylist()):
+                    if results and held + size > BATCH_BYTES:
+                        yield pa.array(results, arrow_type)
+                        results, held = [], 0
+                    results.append(result)
+                    held += size
+                yield pa.array(results, arrow_type)
 
         return read_files(path)
 
@@ -80,11 +90,18 @@ class Tree:
         return pairs.mapInArrow(partial(_put_files, self._uri), "files long").agg(F.sum("files")).first()[0] or 0
 
 
-def _for_each(store: FileSystem, call: Callable, *arguments: list) -> list:
+def _for_each(store: FileSystem, call: Callable, items: Iterable) -> Iterator:
+    """The results of the calls in order. Only a few calls run ahead of the consumer."""
     if store.type_name not in _OBJECT_STORES:
-        return list(map(call, *arguments))
+        yield from map(call, items)
+        return
     with ThreadPoolExecutor(_CALLS_PER_TASK) as pool:
-        return list(pool.map(call, *arguments))
+        running = deque()
+        for item in items:
+            running.append(pool.submit(call, item))
+            if len(running) == _CALLS_PER_TASK:
+                yield running.popleft().result()
+        yield from (each.result() for each in running)
 
 
 def _descend(uri: str, wants_files: list[bool], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +124,8 @@ def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     store, root = FileSystem.from_uri(uri)
     put = partial(_write if store.type_name in _OBJECT_STORES else _write_and_rename, store)
     for batch in batches:
-        _for_each(store, put, [f"{root}/{path}" for path in batch["path"].to_pylist()], batch["body"].to_pylist())
-        yield pa.record_batch({"files": [batch.num_rows]})
+        written = _for_each(store, lambda row: put(f"{root}/{row['path']}", row["body"]), batch.to_pylist())
+        yield pa.record_batch({"files": [sum(1 for _ in written)]})
 
 
 def _write(store: FileSystem, path: str, body: bytes) -> None:
