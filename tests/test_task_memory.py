@@ -1,7 +1,9 @@
 """A task holds a bounded part of its input at a time. All file contents are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tickerlake.session import with_size_limits
 from tickerlake.sources import trees
 
 MEGABYTE = 2**20
@@ -23,3 +25,25 @@ def test_a_reading_task_holds_few_files_at_a_time(spark, tmp_path):
     held = trees.Tree(spark, str(tmp_path)).read(F.col("id").cast("string"), count_held, "binary")
     counts = [int(count) for (count,) in spark.range(0, 100, 1, 1).select(held).collect()]
     assert len(counts) == 100 and max(counts) <= 8
+
+
+def test_a_writing_task_receives_few_bodies_at_a_time(spark, tmp_path, monkeypatch):
+    put_files = trees._put_files
+
+    def small(batch):
+        if batch.nbytes > 2 * MEGABYTE:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(trees, "_put_files", lambda uri, batches: put_files(uri, map(small, batches)))
+    body = F.repeat(F.lit("x"), MEGABYTE // 4).alias("body")
+    contents = spark.range(0, 40, 1, 1).select(F.col("id").cast("string").alias("path"), body)
+    assert trees.Tree(spark, str(tmp_path)).write(contents) == 40
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [MEGABYTE // 4] * 40
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1k", "1k"), ("100b", "100b"), ("3KB", "2048"), ("1g", "2048")])
+def test_a_size_limit_keeps_smaller_settings_and_the_callers_session(spark, settings, chosen, used):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({key: chosen})
+    assert (with_size_limits(spark, {key: 2048}).conf.get(key), spark.conf.get(key)) == (used, chosen)

@@ -1,5 +1,6 @@
 """Session helpers. Every job also runs in a session that the caller configured."""
 
+import re
 import sys
 from collections.abc import Mapping
 
@@ -40,6 +41,16 @@ def tuned(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     return copy
 
 
+def with_size_limits(spark: SparkSession, limits: Mapping[str, int]) -> SparkSession:
+    """A copy of the session in which these settings, all sizes in bytes, are no larger than their limits."""
+    copy = tuned(spark, {})
+    for key, limit in limits.items():
+        size = re.fullmatch(r"(\d+)([kmgtp]?)b?", (copy.conf.get(key, None) or "").strip().lower())
+        if not size or not 0 < int(size[1]) * 1024 ** " kmgtp".index(size[2] or " ") <= limit:
+            copy.conf.set(key, str(limit))
+    return copy
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tickerlake.session import ship_with_tasks
+from tickerlake.session import ship_with_tasks, with_size_limits
 from tickerlake.sources import files
-from tickerlake.sources.tables import on_all_cores
+from tickerlake.sources.tables import in_session, on_all_cores
 
 ship_with_tasks(__name__)
 
@@ -87,7 +87,13 @@ class Tree:
         is replaced atomically and a retried task writes the same bytes again, so no commit is needed.
         """
         pairs = on_all_cores(contents).select("path", F.col("body").cast("binary"))
-        return pairs.mapInArrow(partial(_put_files, self._uri), "files long").agg(F.sum("files")).first()[0] or 0
+        return _write_in_tasks(pairs, partial(_put_files, self._uri))
+
+
+def _write_in_tasks(rows: DataFrame, put: Callable) -> int:
+    """Hand the rows to ``put`` in small batches, and add up the numbers of files that it reports."""
+    session = with_size_limits(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+    return in_session(session, rows).mapInArrow(put, "files long").agg(F.sum("files")).first()[0] or 0
 
 
 def _for_each(store: FileSystem, call: Callable, items: Iterable) -> Iterator:
