@@ -12,10 +12,10 @@ from tickerlake.operators import failures
 from tickerlake.operators.pages import DEFAULT_BASE_URL, parse_pages
 from tickerlake.operators.profiles import company_profiles
 from tickerlake.operators.requests import FILING_JOB, PRICE_JOB, work_items
-from tickerlake.sources import catalog
+from tickerlake.sources import catalog, files
 from tickerlake.sources.combined_table import BY_TICKER_DAY, TABLE_NAME
 from tickerlake.sources.scratch import temporary_dir
-from tickerlake.sources.tables import read_stored, read_tables, store
+from tickerlake.sources.tables import in_session, read_stored, read_tables, store
 
 COVERAGE_BY_SOURCE = """
     SELECT ticker, data_source, count(*) AS records, count(filing_url) AS filing_records,
@@ -72,7 +72,7 @@ def refresh_all(
         unlogged.write.parquet(f"{report_dir}/failures", "append")
     rebuild(spark, raw_root, location)
     refresh_catalog(spark, location, table)
-    return spark.sql(COVERAGE_BY_SOURCE, {"table": table})
+    return in_session(spark, files.batched_listing(spark).sql(COVERAGE_BY_SOURCE, {"table": table}))
 
 
 def read_failure_log(spark: SparkSession, report_dir: str) -> DataFrame:

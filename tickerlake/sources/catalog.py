@@ -22,7 +22,7 @@ from tickerlake.session import ship_with_tasks
 from tickerlake.sources import files
 from tickerlake.sources.partitioned import partition_value
 from tickerlake.sources.tables import no_rows, read_stored, store
-from tickerlake.sources.trees import Tree
+from tickerlake.sources.trees import SPARK_SCHEMA, Tree
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -34,7 +34,6 @@ _MANIFEST = "folder string, path string, bytes long, modified long, records long
 _FILE = ["folder", "path", "bytes", "modified"]
 # Two manifests take turns. This table property names the one that matches the catalog, and is set last.
 _MANIFEST_PROPERTY = "tickerlake.manifest"
-_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 class SchemaConflict(ValueError):
@@ -147,7 +146,7 @@ def _updated_manifest(tree: Tree, keys: StructType, known: DataFrame) -> DataFra
 
 def _read_footer(source: pa.NativeFile) -> tuple[int, str]:
     footer = pq.read_metadata(source)
-    if declared := (footer.metadata or {}).get(_SPARK_SCHEMA):
+    if declared := (footer.metadata or {}).get(SPARK_SCHEMA):
         return footer.num_rows, declared.decode()
     return footer.num_rows, from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True).json()
 

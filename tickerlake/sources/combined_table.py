@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.numbers import bucket_of
 from tickerlake.sources import files
-from tickerlake.sources.partitioned import write_partitioned
+from tickerlake.sources.partitioned import write_many_partitions, write_partitioned
 from tickerlake.sources.tables import read_stored
 
 # The name that the standing SQL reports know the table by, and the partition columns of each layout.
@@ -21,7 +21,7 @@ _BUCKETS_MARKER = "_ticker-buckets-"
 
 def write_by_ticker_day(combined: DataFrame, location: str) -> None:
     """Replace the table with one folder per ticker and date. Null keys get a folder too."""
-    write_partitioned(combined, location, ["ticker", "date"])
+    write_many_partitions(combined, location, ["ticker", "date"])
 
 
 def read_by_ticker_day(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Writing partitioned Parquet, and merging into it without loss if a run stops halfway."""
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tickerlake.sources import files
 from tickerlake.sources.tables import no_rows, on_all_cores, read_stored
+from tickerlake.sources.trees import Tree
 
 ROWS_PER_FILE = 5_000_000
 # What Spark and Hive call a folder whose value is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# The characters that they write as percent escapes in a folder's name.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def partition_value(name: Column) -> Column:
@@ -49,11 +53,39 @@ def write_partitioned(
     }[replace]
     if replace != "nothing":
         files.require_output_folder(rows.sparkSession, location, f"{keys[0]}=")
-    arranged = on_all_cores(rows).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
+    arranged = _arranged(rows, keys, sort_by)
     writer = arranged.write.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=rows_per_file)
     writer.parquet(location, mode, partitionBy=list(keys))
 
 
+def write_many_partitions(rows: DataFrame, location: str, keys: Sequence[str]) -> None:
+    """Replace a table that has very many partitions, most of them small. ``_SUCCESS`` appears when it is complete.
+
+    On a mounted disk, Spark's writer can start several processes for each file to set permissions, and it then
+    commits the folders one after another. There, Spark only starts the table and tasks put the files in place.
+    """
+    spark = rows.sparkSession
+    tree = Tree(spark, location)
+    if not tree.is_mounted:
+        write_partitioned(rows, location, keys)
+        return
+
+    def folder_of(values: tuple) -> str:
+        names = [_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE) for value in values]
+        return "/".join(f"{key}={name}" for key, name in zip(keys, names))
+
+    files.require_output_folder(spark, location, f"{keys[0]}=")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows.limit(0).write.options(**options).parquet(location, "overwrite", partitionBy=list(keys))
+    tree.write_parquet(_arranged(rows, keys), keys, folder_of)
+    files.touch(spark, f"{location}/_SUCCESS")
+    spark.catalog.refreshByPath(location)
+
+
+def _arranged(rows: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    return on_all_cores(rows).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """A partitioned Parquet table that one writer at a time updates from its own contents.

@@ -4,12 +4,17 @@ import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -29,6 +34,8 @@ _FOLDERS_AT_ONCE = 256
 BATCH_BYTES = 2**20
 _ENTRIES = "path string, bytes long, modified long"
 _ENTRY_TYPES = pa.schema({"path": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
+# The entry of a Parquet footer in which Spark looks for the column types.
+SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 class Tree:
@@ -38,6 +45,11 @@ class Tree:
         self._spark = spark
         self._uri = re.sub(r"^s3[an]:", "s3:", files.to_uri(spark, root))
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the files lie on a local or shared disk, and not in a store with a scheme of its own."""
+        return self._uri.startswith("file:")
+
     def list_files(self, folder: str, depth: int, top_folders: Column | None = None) -> DataFrame:
         """The ``path``, ``bytes`` and ``modified`` time of the files that lie ``depth`` folders below ``folder``.
 
@@ -89,6 +101,16 @@ class Tree:
         pairs = on_all_cores(contents).select("path", F.col("body").cast("binary"))
         return _write_in_tasks(pairs, partial(_put_files, self._uri))
 
+    def write_parquet(self, rows: DataFrame, keys: Sequence[str], folder_of: Callable[[tuple], str]) -> int:
+        """Make each run of rows with equal ``keys`` a Parquet file, and return the number of files.
+
+        ``folder_of`` gets the keys as text, and the files get the other columns. Sort each task's rows by the
+        keys: a retried task then replaces exactly the files of its first attempt.
+        """
+        values = rows.drop(*keys)
+        keyed = rows.select(*[F.col(key).cast("string") for key in keys], *values.columns)
+        return _write_in_tasks(keyed, partial(_put_tables, self._uri, list(keys), folder_of, values.schema.json()))
+
 
 def _write_in_tasks(rows: DataFrame, put: Callable) -> int:
     """Hand the rows to ``put`` in small batches, and add up the numbers of files that it reports."""
@@ -128,20 +150,50 @@ def _descend(uri: str, wants_files: list[bool], batches: Iterator[pa.RecordBatch
 
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = FileSystem.from_uri(uri)
-    put = partial(_write if store.type_name in _OBJECT_STORES else _write_and_rename, store)
+
+    def put(row: dict) -> None:
+        with _replacing(store, f"{root}/{row['path']}") as stream:
+            stream.write(row["body"])
+
     for batch in batches:
-        written = _for_each(store, lambda row: put(f"{root}/{row['path']}", row["body"]), batch.to_pylist())
-        yield pa.record_batch({"files": [sum(1 for _ in written)]})
+        yield pa.record_batch({"files": [sum(1 for _ in _for_each(store, put, batch.to_pylist()))]})
 
 
-def _write(store: FileSystem, path: str, body: bytes) -> None:
-    with store.open_output_stream(path, compression=None) as stream:
-        stream.write(body)
+def _put_tables(
+    uri: str, keys: list[str], folder_of: Callable[[tuple], str], columns: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    store, root = FileSystem.from_uri(uri)
+    task, written = TaskContext.get().partitionId(), 0
+    for key, run in groupby(_slices_by_key(batches, keys), itemgetter(0)):
+        _, first = next(run)
+        path = f"{root}/{folder_of(key)}/part-{task:05}-{written}.snappy.parquet"
+        with _replacing(store, path) as stream, pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
+            writer.add_key_value_metadata({SPARK_SCHEMA: columns})
+            writer.write_batch(first)
+            for _, more in run:
+                writer.write_batch(more)
+        written += 1
+    yield pa.record_batch({"files": [written]})
+
+
+def _slices_by_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    for batch in batches:
+        values, start = batch.drop_columns(keys), 0
+        for key, run in groupby(zip(*(batch[name].to_pylist() for name in keys))):
+            length = sum(1 for _ in run)
+            yield key, values.slice(start, length)
+            start += length
 
 
-def _write_and_rename(store: FileSystem, path: str, body: bytes) -> None:
-    folder = posixpath.dirname(path)
-    hidden = f"{folder}/.{uuid.uuid4().hex}"
-    store.create_dir(folder)
-    _write(store, hidden, body)
-    store.move(hidden, path)
+@contextmanager
+def _replacing(store: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes take the place of the file at ``path`` when the block ends."""
+    target = path
+    if store.type_name not in _OBJECT_STORES:
+        folder = posixpath.dirname(path)
+        store.create_dir(folder)
+        target = f"{folder}/.{uuid.uuid4().hex}"
+    with store.open_output_stream(target, compression=None, buffer_size=2**16) as stream:
+        yield stream
+    if target != path:
+        store.move(target, path)
