@@ -1,11 +1,14 @@
 """The table with a folder per ticker and date. The odd tickers are made up for the tests."""
 
 import posixpath
+import uuid
 
 from tests.builders import raw_filing, raw_price
 from tests.helpers import NAN, assert_rows, data_files, table
+from tickerlake.jobs import sql_reports
 from tickerlake.operators.combine import combine
-from tickerlake.sources import combined_table, partitioned
+from tickerlake.sources import catalog, combined_table, partitioned
+from tickerlake.sources.sql_results import read_result
 
 
 def test_tasks_write_the_same_table_as_spark_with_one_file_per_folder(spark, tmp_path):
@@ -30,3 +33,22 @@ def test_a_large_partition_spans_batches_and_tasks(spark, tmp_path, settings):
     stored = spark.read.schema(rows.schema).parquet(str(tmp_path))
     assert stored.count() == 200_000 and rows.exceptAll(stored).isEmpty()
     assert len(data_files(tmp_path / "part=0")) == 1 < len(data_files(tmp_path / "part=3")) <= 8
+
+
+def test_reports_can_share_one_scan_of_the_files(spark, tmp_path, monkeypatch):
+    name, location, write_result = f"table_{uuid.uuid4().hex}", tmp_path / "table", sql_reports.write_result
+    rows = spark.range(3).selectExpr("id", "'007' AS ticker", "date_add('2024-01-01', int(id)) AS date")
+    combined_table.write_by_ticker_day(rows, str(location))
+    catalog.register_table(spark, name, str(location), combined_table.BY_TICKER_DAY)
+
+    def write_and_damage(result, folder):
+        write_result(result, folder)
+        for path in data_files(location):
+            (location / path).write_text("made-up damage: reading this file again would fail")
+
+    monkeypatch.setattr(sql_reports, "write_result", write_and_damage)
+    outcomes = sql_reports.run_reports(spark, str(tmp_path / "reports"), table=name, read_once=True)
+    assert [outcome.error for outcome in outcomes] == [None] * 3
+    for outcome, row in zip(outcomes, [("3",), ("007", "3"), ("007", "2024-01-01", "2024-01-03")]):
+        assert_rows(read_result(spark, outcome.location), [row])
+    assert not spark.catalog.isCached(name)

@@ -1,10 +1,12 @@
 """SQL reports over the catalog's tables, each stored as its own result."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import astuple, dataclass
 
 from py4j.protocol import Py4JJavaError
+from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -20,7 +22,11 @@ OUTCOMES = "name string, location string, error string"
 # No report can have this name.
 OUTCOMES_FOLDER = "+outcomes"
 
-_QUOTED_NAMES = "spark.sql.ansi.doubleQuotedIdentifiers"
+_SETTINGS = {
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # By default a task takes at most 32 files, however small they are.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 STANDING_REPORTS = {
     "total_records": "SELECT count(*) AS total_records FROM IDENTIFIER(:table)",
@@ -41,27 +47,48 @@ class ReportOutcome:
 
 
 def run_reports(
-    spark: SparkSession, output_dir: str, statements: Mapping[str, str] = STANDING_REPORTS, table: str = TABLE_NAME
+    spark: SparkSession,
+    output_dir: str,
+    statements: Mapping[str, str] = STANDING_REPORTS,
+    table: str = TABLE_NAME,
+    read_once: bool = False,
 ) -> list[ReportOutcome]:
     """Store each statement's result under ``<output_dir>/<name>``. One that fails does not stop the rest.
 
     A statement may name any table, or write ``IDENTIFIER(:table)`` for the one given here. In ANSI
     mode, which is Spark's default, double quotes enclose names as in standard SQL. The outcomes are also
     stored, as the Parquet table ``<output_dir>/+outcomes``.
+
+    With ``read_once`` the statements share one scan of ``table``. That pays when it consists of many small files.
     """
     for name in statements:
         files.require_plain_name(name)
-    session = tuned(files.batched_listing(spark), {_QUOTED_NAMES: "true"})
-    outcomes = []
-    for name, statement in statements.items():
-        location = f"{output_dir}/{name}"
-        try:
-            write_result(session.sql(statement, {"table": table}), location)
-        except (PySparkException, Py4JJavaError) as error:
-            log.error("Report %s failed: %s", name, error)
-            outcomes.append(ReportOutcome(name, error=str(error)))
-        else:
-            outcomes.append(ReportOutcome(name, location))
+    session = tuned(files.batched_listing(spark), _SETTINGS)
+    with _cached(session, table) if read_once else nullcontext():
+        outcomes = [_run_report(session, name, statement, table, output_dir) for name, statement in statements.items()]
     stored = spark.createDataFrame([astuple(outcome) for outcome in outcomes], OUTCOMES)
     store(stored.coalesce(1), f"{output_dir}/{OUTCOMES_FOLDER}")
     return outcomes
+
+
+def _run_report(spark: SparkSession, name: str, statement: str, table: str, output_dir: str) -> ReportOutcome:
+    location = f"{output_dir}/{name}"
+    try:
+        write_result(spark.sql(statement, {"table": table}), location)
+    except (PySparkException, Py4JJavaError) as error:
+        log.error("Report %s failed: %s", name, error)
+        return ReportOutcome(name, error=str(error))
+    return ReportOutcome(name, location)
+
+
+@contextmanager
+def _cached(spark: SparkSession, table: str) -> Iterator[None]:
+    """Keep a table on the executors' disks from its first scan to the end of the block."""
+    is_ours = spark.catalog.tableExists(table) and not spark.catalog.isCached(table)
+    if is_ours:
+        spark.catalog.cacheTable(table, StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.catalog.uncacheTable(table)

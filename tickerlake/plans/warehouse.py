@@ -59,7 +59,7 @@ def sql_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     location = _build_from_raw_zone(spark, data_dir)
     with _own_table_name(spark) as table:
         catalog.register_table(spark, table, location, combined_table.BY_TICKER_DAY, schemas.COMBINED)
-        outcomes = sql_reports.run_reports(spark, scratch_dir(spark, "reports"), table=table)
+        outcomes = sql_reports.run_reports(spark, scratch_dir(spark, "reports"), table=table, read_once=True)
     if failed := [f"{outcome.name}: {outcome.error}" for outcome in outcomes if outcome.error]:
         raise RuntimeError(f"The other reports are stored, but these failed: {'; '.join(failed)}")
     results = [
