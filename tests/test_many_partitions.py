@@ -52,3 +52,13 @@ def test_reports_can_share_one_scan_of_the_files(spark, tmp_path, monkeypatch):
     for outcome, row in zip(outcomes, [("3",), ("007", "3"), ("007", "2024-01-01", "2024-01-03")]):
         assert_rows(read_result(spark, outcome.location), [row])
     assert not spark.catalog.isCached(name)
+
+
+def test_a_rebuild_leaves_the_catalog_one_entry_to_list_per_partition(spark, tmp_path):
+    name, location = f"table_{uuid.uuid4().hex}", tmp_path / "table"
+    for first in (0, 1):
+        rows = spark.range(first, first + 2).selectExpr("id", "string(id) AS ticker", "date(NULL) AS date")
+        combined_table.write_by_ticker_day(rows, str(location))
+        refreshed = catalog.refresh_table(spark, name, str(location), combined_table.BY_TICKER_DAY)
+    assert_rows(refreshed.partitions, [("0", None, "gone", 0), ("1", None, "kept", 1), ("2", None, "added", 1)])
+    assert len(list(location.glob("*/*/*"))) == 2
