@@ -3,11 +3,13 @@
 import posixpath
 import uuid
 
+import pytest
+
 from tests.builders import raw_filing, raw_price
-from tests.helpers import NAN, assert_rows, data_files, table
+from tests.helpers import NAN, Stopped, assert_rows, data_files, stop, table
 from tickerlake.jobs import sql_reports
 from tickerlake.operators.combine import combine
-from tickerlake.sources import catalog, combined_table, partitioned
+from tickerlake.sources import catalog, combined_table, files, partitioned
 from tickerlake.sources.sql_results import read_result
 
 
@@ -62,3 +64,14 @@ def test_a_rebuild_leaves_the_catalog_one_entry_to_list_per_partition(spark, tmp
         refreshed = catalog.refresh_table(spark, name, str(location), combined_table.BY_TICKER_DAY)
     assert_rows(refreshed.partitions, [("0", None, "gone", 0), ("1", None, "kept", 1), ("2", None, "added", 1)])
     assert len(list(location.glob("*/*/*"))) == 2
+
+
+def test_files_need_no_commit_and_the_table_is_marked_complete_last(spark, tmp_path, monkeypatch):
+    rows = spark.range(5).selectExpr("id", "string(id) AS ticker", "date('2024-01-01') AS date")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "touch", stop)
+        combined_table.write_by_ticker_day(rows, str(tmp_path))
+    assert len(data_files(tmp_path)) == 5 and not (tmp_path / "_SUCCESS").exists()
+    combined_table.write_by_ticker_day(rows, str(tmp_path))
+    assert (tmp_path / "_SUCCESS").exists()
+    assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path)), rows)
