@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.session import with_size_limits
-from tickerlake.sources import trees
+from tickerlake.sources import partitioned, trees
 
 MEGABYTE = 2**20
 
@@ -47,3 +47,17 @@ def test_a_size_limit_keeps_smaller_settings_and_the_callers_session(spark, sett
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     settings({key: chosen})
     assert (with_size_limits(spark, {key: 2048}).conf.get(key), spark.conf.get(key)) == (used, chosen)
+
+
+def test_a_task_receives_a_large_partition_in_small_batches(spark, tmp_path, monkeypatch):
+    put_tables = trees._put_tables
+
+    def small(batch):
+        if batch.nbytes > 2 * MEGABYTE:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(trees, "_put_tables", lambda *given: put_tables(*given[:-1], map(small, given[-1])))
+    rows = spark.range(0, 2000, 1, 1).selectExpr("repeat(string(id), 2000) AS text", "id div 2000 AS part")
+    partitioned.write_many_partitions(rows, str(tmp_path), ["part"])
+    assert rows.exceptAll(spark.read.schema(rows.schema).parquet(str(tmp_path))).isEmpty()
