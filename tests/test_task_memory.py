@@ -1,10 +1,11 @@
 """A task holds a bounded part of its input at a time. All file contents are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickerlake.session import with_size_limits
-from tickerlake.sources import partitioned, trees
+from tickerlake.sources import combined_table, partitioned, trees
 
 MEGABYTE = 2**20
 
@@ -61,3 +62,25 @@ def test_a_task_receives_a_large_partition_in_small_batches(spark, tmp_path, mon
     rows = spark.range(0, 2000, 1, 1).selectExpr("repeat(string(id), 2000) AS text", "id div 2000 AS part")
     partitioned.write_many_partitions(rows, str(tmp_path), ["part"])
     assert rows.exceptAll(spark.read.schema(rows.schema).parquet(str(tmp_path))).isEmpty()
+
+
+@pytest.fixture
+def task_sizes(settings, monkeypatch):
+    """For each partitioned write: the shuffled bytes that a task aims at, and into how many parts shuffles are cut."""
+    keys = ["advisoryPartitionSizeInBytes", "coalescePartitions.initialPartitionNum"]
+    settings({f"spark.sql.adaptive.{keys[0]}": str(1024 * MEGABYTE)})
+    sizes, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        if "partitionBy" in options:
+            sizes.append(tuple(int(writer._spark.conf.get(f"spark.sql.adaptive.{key}", "1")) for key in keys))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return sizes
+
+
+def test_a_lookup_table_is_sorted_in_small_tasks(spark, tmp_path, task_sizes):
+    rows = spark.range(5).selectExpr("id", "string(id) AS ticker", "date('2024-01-01') AS date")
+    combined_table.write_for_lookups(rows, str(tmp_path), ticker_buckets=2)
+    assert task_sizes == [(16 * MEGABYTE, 200)]

@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.session import tuned, with_size_limits
 from tickerlake.sources import files
-from tickerlake.sources.tables import no_rows, on_all_cores, read_stored
+from tickerlake.sources.tables import in_session, no_rows, on_all_cores, read_stored
 from tickerlake.sources.trees import Tree
 
 ROWS_PER_FILE = 5_000_000
+# Spark sizes tasks by compressed bytes, and rows as repetitive as these take over ten times as much to sort.
+_TASK_BYTES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**24, "spark.sql.files.maxPartitionBytes": 2**25}
+_LEAST_SHUFFLE_PARTITIONS = 200
 # What Spark and Hive call a folder whose value is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The characters that they write as percent escapes in a folder's name.
@@ -83,7 +87,13 @@ def write_many_partitions(rows: DataFrame, location: str, keys: Sequence[str]) -
 
 
 def _arranged(rows: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
-    return on_all_cores(rows).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
+    """The rows in the order of their files. They are also read and joined in tasks of a bounded size."""
+    spark = rows.sparkSession
+    # Adaptive execution merges the shuffle partitions of an outer join but cannot split them.
+    partitions = max(_LEAST_SHUFFLE_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark = tuned(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)})
+    bounded = in_session(with_size_limits(spark, _TASK_BYTES), rows)
+    return on_all_cores(bounded).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
 
 
 @dataclass(frozen=True)
