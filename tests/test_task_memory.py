@@ -1,5 +1,6 @@
 """A task holds a bounded part of its input at a time. All file contents are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -84,3 +85,13 @@ def test_a_lookup_table_is_sorted_in_small_tasks(spark, tmp_path, task_sizes):
     rows = spark.range(5).selectExpr("id", "string(id) AS ticker", "date('2024-01-01') AS date")
     combined_table.write_for_lookups(rows, str(tmp_path), ticker_buckets=2)
     assert task_sizes == [(16 * MEGABYTE, 200)]
+
+
+def test_a_listing_is_passed_on_in_small_batches(tmp_path):
+    paths = [f"{folder}/{number}" for folder in "abc" for number in range(900)]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).touch()
+    batches = list(trees._descend(tmp_path.as_uri(), [False, True], [pa.record_batch({"path": [""]})]))
+    assert sorted(path for batch in batches for path in batch["path"].to_pylist()) == sorted(paths)
+    assert max(batch.num_rows for batch in batches) <= 1000

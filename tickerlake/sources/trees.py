@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 # On these stores an upload appears whole or not at all, and most of a call's time is spent waiting.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _CALLS_PER_TASK = 16
-_FOLDERS_AT_ONCE = 256
+_ENTRIES_AT_ONCE = 1000
 # File contents pass between Spark and Python in batches of about this size, however many files a task has.
 BATCH_BYTES = 2**20
 _ENTRIES = "path string, bytes long, modified long"
@@ -136,16 +136,17 @@ def _descend(uri: str, wants_files: list[bool], batches: Iterator[pa.RecordBatch
     """Go down one level for each of ``wants_files``, to the files or to the folders there."""
     store, root = FileSystem.from_uri(uri)
     root = root.rstrip("/") + "/"
-    for batch in batches:
-        for start in range(0, batch.num_rows, _FOLDERS_AT_ONCE):
-            paths = [root + path for path in batch["path"].slice(start, _FOLDERS_AT_ONCE).to_pylist()]
-            for is_file in wants_files:
-                selectors = [FileSelector(path.rstrip("/"), allow_not_found=True) for path in paths]
-                listed = (entry for listing in _for_each(store, store.get_file_info, selectors) for entry in listing)
-                found = [entry for entry in listed if entry.is_file == is_file and entry.base_name[0] not in "._"]
-                paths = [entry.path for entry in found]
-            sizes, times = [entry.size for entry in found], [entry.mtime_ns for entry in found]
-            yield pa.record_batch([[path.removeprefix(root) for path in paths], sizes, times], schema=_ENTRY_TYPES)
+
+    def below(folders: Iterable[str], levels: list[bool]) -> Iterator[FileInfo]:
+        selectors = (FileSelector(folder.rstrip("/"), allow_not_found=True) for folder in folders)
+        listed = (entry for listing in _for_each(store, store.get_file_info, selectors) for entry in listing)
+        found = (entry for entry in listed if entry.is_file == levels[0] and entry.base_name[0] not in "._")
+        return below((entry.path for entry in found), levels[1:]) if levels[1:] else found
+
+    entries = below((root + path for batch in batches for path in batch["path"].to_pylist()), wants_files)
+    rows = ((entry.path.removeprefix(root), entry.size, entry.mtime_ns) for entry in entries)
+    while some := list(islice(rows, _ENTRIES_AT_ONCE)):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=_ENTRY_TYPES)
 
 
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
