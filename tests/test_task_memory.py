@@ -5,8 +5,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.builders import index_html, page
+from tests.helpers import table
+from tickerlake.jobs.raw_zone import landed_filings
 from tickerlake.session import with_size_limits
 from tickerlake.sources import combined_table, partitioned, trees
+from tickerlake.streaming.inbox import replay
+from tickerlake.streaming.ingest import land_filing_stream
 
 MEGABYTE = 2**20
 
@@ -95,3 +100,18 @@ def test_a_listing_is_passed_on_in_small_batches(tmp_path):
     batches = list(trees._descend(tmp_path.as_uri(), [False, True], [pa.record_batch({"path": [""]})]))
     assert sorted(path for batch in batches for path in batch["path"].to_pylist()) == sorted(paths)
     assert max(batch.num_rows for batch in batches) <= 1000
+
+
+def test_a_stream_lands_its_files_in_small_batches(spark, tmp_path, monkeypatch):
+    put_files = trees._put_files
+
+    def single(batch):
+        if batch.num_rows > 1:
+            raise MemoryError(f"A batch of {batch.num_rows} files")
+        return batch
+
+    monkeypatch.setattr(trees, "BATCH_BYTES", 100)
+    monkeypatch.setattr(trees, "_put_files", lambda uri, batches: put_files(uri, map(single, batches)))
+    pages = table(spark, "filing_pages", [page(n, f"S{n}", "2024-01-06", index_html("/1")) for n in range(100)])
+    replay({"filing_pages": pages}, land_filing_stream, str(tmp_path), deliveries=1)
+    assert landed_filings(spark, str(tmp_path)).count() == 100
