@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import index_html, page
+from tests.builders import index_html, page, raw_filing, raw_price
 from tests.helpers import table
+from tickerlake.jobs.incremental import IncrementalTable
 from tickerlake.jobs.raw_zone import landed_filings
 from tickerlake.session import with_size_limits
 from tickerlake.sources import combined_table, partitioned, trees
@@ -115,3 +116,10 @@ def test_a_stream_lands_its_files_in_small_batches(spark, tmp_path, monkeypatch)
     pages = table(spark, "filing_pages", [page(n, f"S{n}", "2024-01-06", index_html("/1")) for n in range(100)])
     replay({"filing_pages": pages}, land_filing_stream, str(tmp_path), deliveries=1)
     assert landed_filings(spark, str(tmp_path)).count() == 100
+
+
+def test_an_increment_is_kept_and_joined_in_small_tasks(spark, tmp_path, task_sizes):
+    prices = table(spark, "raw_prices", [raw_price("A", "2024-01-05")])
+    filings = table(spark, "raw_filings", [raw_filing("A", "2024-01-05")])
+    IncrementalTable(spark, str(tmp_path)).apply("first", prices, filings)
+    assert task_sizes == [(16 * MEGABYTE, 200)] * 3
