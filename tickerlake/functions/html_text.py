@@ -46,10 +46,10 @@ def tables(page: Column, css_class: str) -> Column:
     Other tables inside one lose their own rows and cells, so their content is part of the cell around them.
     A table of the class inside another stands alone.
     """
-    wanted = f"(?is)^{_start_with_class('table', css_class)}"
+    start_tag = f"(?is)^{_start_with_class('table', css_class)}"
     through_structure = rf"(?is)\G({_until(_start_or_end('t(?:able|[rdh]|head|body|foot)'))}){_TAG}"
 
-    def without_other_tables(pieces: Column) -> Column:
+    def without_other_tables(pieces: Column, wanted: Column) -> Column:
         def kept(piece: Column) -> Column:
             is_last = F.get(pieces, piece.place + 1).startswith("</")
             content = F.regexp_replace(pieces[piece.place], f"(?is)^(?=</){_TAG}", "")
@@ -59,7 +59,7 @@ def tables(page: Column, css_class: str) -> Column:
             return _placed(piece, F.regexp_replace(pieces[piece.place], through_structure, "$1<i>"))
 
         def rewritten(own: Column) -> Column:
-            is_wanted = pieces[own[0].place].rlike(wanted)
+            is_wanted = wanted[own[0].place]
             return F.when(is_wanted, F.transform(own, kept)).otherwise(F.transform(own, dissolved))
 
         return F.array_join(F.sort_array(F.flatten(F.transform(_own_pieces(pieces), rewritten))).html, "")
@@ -72,8 +72,11 @@ def tables(page: Column, css_class: str) -> Column:
         return F.sort_array(F.transform(inside_tables, joined)).html
 
     def found(pieces: Column) -> Column:
-        untangled = let(_pieces(without_other_tables(pieces), "table"), separated)
-        return F.when(_are_nested(pieces), untangled).otherwise(F.filter(pieces, lambda piece: piece.rlike(wanted)))
+        def chosen(wanted: Column) -> Column:
+            untangled = let(_pieces(without_other_tables(pieces, wanted), "table"), separated)
+            return F.when(_are_nested(pieces), untangled).otherwise(F.filter(pieces, lambda _, place: wanted[place]))
+
+        return let(F.transform(pieces, lambda piece: piece.rlike(start_tag)), chosen)
 
     return let(_pieces(page, "table"), found)
 
