@@ -1,9 +1,12 @@
 """The table with a folder per ticker and date. The odd tickers are made up for the tests."""
 
 import posixpath
+import threading
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.builders import raw_filing, raw_price
 from tests.helpers import NAN, Stopped, assert_rows, data_files, stop, table
@@ -75,3 +78,28 @@ def test_files_need_no_commit_and_the_table_is_marked_complete_last(spark, tmp_p
     combined_table.write_by_ticker_day(rows, str(tmp_path))
     assert (tmp_path / "_SUCCESS").exists()
     assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path)), rows)
+
+
+def test_the_catalog_is_told_of_partitions_in_overlapping_calls(spark, tmp_path, monkeypatch):
+    name, location, sql = f"table_{uuid.uuid4().hex}", str(tmp_path / "table"), SparkSession.sql
+    two_calls = threading.Barrier(2, timeout=30)
+
+    def in_pairs(session, statement, *arguments):
+        if "ADD IF NOT EXISTS" in statement:
+            two_calls.wait()
+        return sql(session, statement, *arguments)
+
+    monkeypatch.setattr(SparkSession, "sql", in_pairs)
+    monkeypatch.setattr(catalog, "PARTITIONS_PER_CALL", 3)
+    rows = spark.range(35).selectExpr("id", "id AS part")
+    partitioned.write_many_partitions(rows, location, ["part"])
+    catalog.register_table(spark, name, location, "part bigint")
+    assert_rows(spark.table(name), rows)
+
+
+def test_only_files_with_many_rows_get_dictionaries_and_statistics(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "id < 2 AS few")
+    partitioned.write_many_partitions(rows, str(tmp_path), ["few"])
+    columns = [pq.read_metadata(tmp_path / path).row_group(0).column(0) for path in sorted(data_files(tmp_path))]
+    assert [(column.has_dictionary_page, column.is_stats_set) for column in columns] == [(True, True), (False, False)]
+    assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path)).where("id IN (1, 2)"), [(1, True), (2, False)])

@@ -22,12 +22,13 @@ from tickerlake.session import ship_with_tasks
 from tickerlake.sources import files
 from tickerlake.sources.partitioned import partition_value
 from tickerlake.sources.tables import no_rows, read_stored, store
-from tickerlake.sources.trees import SPARK_SCHEMA, Tree
+from tickerlake.sources.trees import SPARK_SCHEMA, Tree, overlapped
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 PARTITIONS_PER_CALL = 500
+CALLS_AT_ONCE = 4
 
 # A partition whose files have all vanished keeps one row without a path.
 _MANIFEST = "folder string, path string, bytes long, modified long, records long, columns string, is_added boolean"
@@ -162,14 +163,20 @@ def _partitions(manifest: DataFrame, keys: StructType) -> DataFrame:
 
 
 def _add_partitions(table: str, location: str, added: DataFrame, keys: list[str]) -> None:
+    """Only the driver can tell the catalog of partitions, so it makes a few calls at a time."""
+
     def clause(partition: Row) -> str:
         values = ", ".join(f"`{key}` = {_literal(partition[key])}" for key in keys)
         return f"PARTITION ({values}) LOCATION {_literal(f'{location}/{partition.folder}')}"
 
-    waiting = added.select("folder", *[F.col(key).cast("string") for key in keys]).toLocalIterator()
-    while clauses := " ".join(map(clause, islice(waiting, PARTITIONS_PER_CALL))):
+    def add(clauses: str) -> None:
         added.sparkSession.sql(f"ALTER TABLE IDENTIFIER({_literal(table)}) ADD IF NOT EXISTS {clauses}")
 
+    as_text = added.select("folder", *[F.col(key).cast("string") for key in keys])
+    waiting = map(clause, as_text.toLocalIterator(prefetchPartitions=True))
+    batches = iter(lambda: " ".join(islice(waiting, PARTITIONS_PER_CALL)), "")
+    list(overlapped(add, batches, CALLS_AT_ONCE))
+
 
 def _literal(text: str | None) -> str:
     """A SQL string in which nothing can end the string or be taken for a variable."""

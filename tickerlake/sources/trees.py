@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ _CALLS_PER_TASK = 16
 _ENTRIES_AT_ONCE = 1000
 # File contents pass between Spark and Python in batches of about this size, however many files a task has.
 BATCH_BYTES = 2**20
+# In a Parquet file with fewer rows, dictionaries and statistics cost more time and space than they save.
+_FEW_ROWS = 32
 _ENTRIES = "path string, bytes long, modified long"
 _ENTRY_TYPES = pa.schema({"path": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
 # The entry of a Parquet footer in which Spark looks for the column types.
@@ -119,15 +121,17 @@ def _write_in_tasks(rows: DataFrame, put: Callable) -> int:
 
 
 def _for_each(store: FileSystem, call: Callable, items: Iterable) -> Iterator:
-    """The results of the calls in order. Only a few calls run ahead of the consumer."""
-    if store.type_name not in _OBJECT_STORES:
-        yield from map(call, items)
-        return
-    with ThreadPoolExecutor(_CALLS_PER_TASK) as pool:
+    """The results of the calls in order. They overlap on stores where that pays."""
+    return overlapped(call, items, _CALLS_PER_TASK) if store.type_name in _OBJECT_STORES else map(call, items)
+
+
+def overlapped(call: Callable, items: Iterable, at_once: int) -> Iterator:
+    """The results of the calls in order. No more than ``at_once`` calls run ahead of the consumer."""
+    with ThreadPoolExecutor(at_once) as pool:
         running = deque()
         for item in items:
             running.append(pool.submit(call, item))
-            if len(running) == _CALLS_PER_TASK:
+            if len(running) == at_once:
                 yield running.popleft().result()
         yield from (each.result() for each in running)
 
@@ -166,13 +170,15 @@ def _put_tables(
     store, root = FileSystem.from_uri(uri)
     task, written = TaskContext.get().partitionId(), 0
     for key, run in groupby(_slices_by_key(batches, keys), itemgetter(0)):
-        _, first = next(run)
+        slices = map(itemgetter(1), run)
+        first = list(islice(slices, 2))
+        is_large = len(first) > 1 or first[0].num_rows >= _FEW_ROWS
+        options = {"store_schema": False, "use_dictionary": is_large, "write_statistics": is_large}
         path = f"{root}/{folder_of(key)}/part-{task:05}-{written}.snappy.parquet"
-        with _replacing(store, path) as stream, pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
+        with _replacing(store, path) as stream, pq.ParquetWriter(stream, first[0].schema, **options) as writer:
             writer.add_key_value_metadata({SPARK_SCHEMA: columns})
-            writer.write_batch(first)
-            for _, more in run:
-                writer.write_batch(more)
+            for rows in chain(first, slices):
+                writer.write_batch(rows)
         written += 1
     yield pa.record_batch({"files": [written]})
 
