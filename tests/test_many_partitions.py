@@ -7,6 +7,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.builders import raw_filing, raw_price
 from tests.helpers import NAN, Stopped, assert_rows, data_files, stop, table
@@ -103,3 +104,30 @@ def test_only_files_with_many_rows_get_dictionaries_and_statistics(spark, tmp_pa
     columns = [pq.read_metadata(tmp_path / path).row_group(0).column(0) for path in sorted(data_files(tmp_path))]
     assert [(column.has_dictionary_page, column.is_stats_set) for column in columns] == [(True, True), (False, False)]
     assert_rows(spark.read.schema(rows.schema).parquet(str(tmp_path)).where("id IN (1, 2)"), [(1, True), (2, False)])
+
+
+@pytest.mark.parametrize("write", [partitioned.write_many_partitions, partitioned.write_partitioned])
+def test_tasks_read_the_same_rows_as_spark_without_a_list_of_all_files(spark, tmp_path, write):
+    symbols = ["007", "", "株 式", "a+b", "50%41", "".join(map(chr, range(1, 64))), "".join(map(chr, range(64, 128)))]
+    symbols += [f"S{number}" for number in range(1000)] + ["LONG"] * 5000
+    fetched = "1500-03-10 02:30:00.5"
+    prices = [raw_price(name, "2024-01-05", float(n) or NAN, fetch_timestamp=fetched) for n, name in enumerate(symbols)]
+    filings = [raw_filing("007", "2024-01-05"), raw_filing("F", "n/a"), raw_filing("F", "0900-01-02")]
+    rows = combine(table(spark, "raw_prices", prices), table(spark, "raw_filings", filings))
+    location = str(tmp_path / "a table 100%")
+    write(rows, location, ["ticker", "date"])
+    stored = combined_table.read_by_ticker_day(spark, location)
+    expected = spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    assert stored.inputFiles() == [] and stored.schema == expected.schema
+    assert_rows(stored, expected)
+    assert_rows(combined_table.read_by_ticker_day(spark, location, ["date"]), expected.select("date"))
+
+
+def test_unwanted_folders_are_not_read_and_missing_columns_are_null(spark, tmp_path):
+    rows = spark.range(2).selectExpr("double(id) AS close", "string(id) AS ticker", "date(NULL) AS date")
+    combined_table.write_by_ticker_day(rows, str(tmp_path))
+    for path in tmp_path.glob("ticker=0/*/*"):
+        path.write_text("made-up damage: reading this file would fail")
+    stored = combined_table.read_by_ticker_day(spark, str(tmp_path), ["hour", "close"], F.col("ticker") == "1")
+    assert_rows(stored, [(None, 1.0)])
+    assert_rows(combined_table.read_by_ticker_day(spark, str(tmp_path / "not built yet")), [])

@@ -30,7 +30,8 @@ def sink_combined_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw zone's combined rows by ticker and date, and count the rows in each folder."""
     location = _new_location(spark)
     combined_table.write_by_ticker_day(project_combined(spark, data_dir), location)
-    return coverage.partition_sizes(coverage.stored_records(combined_table.read_by_ticker_day(spark, location)))
+    stored = combined_table.read_by_ticker_day(spark, location, ["ticker", "date"])
+    return coverage.partition_sizes(coverage.stored_records(stored))
 
 
 def catalog_refresh_job(spark: SparkSession, data_dir: str, earlier: datetime = datetime(2024, 7, 30, 15)) -> DataFrame:

@@ -1,14 +1,16 @@
 """The two stored layouts of the combined table: by ticker and date, and by month."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerlake import schemas
 from tickerlake.functions.numbers import bucket_of
 from tickerlake.sources import files
-from tickerlake.sources.partitioned import write_many_partitions, write_partitioned
+from tickerlake.sources.partitioned import read_many_partitions, write_many_partitions, write_partitioned
 from tickerlake.sources.tables import read_stored
 
 # The name that the standing SQL reports know the table by, and the partition columns of each layout.
@@ -24,8 +26,13 @@ def write_by_ticker_day(combined: DataFrame, location: str) -> None:
     write_many_partitions(combined, location, ["ticker", "date"])
 
 
-def read_by_ticker_day(spark: SparkSession, location: str) -> DataFrame:
-    return read_stored(spark, location, schemas.COMBINED)
+def read_by_ticker_day(
+    spark: SparkSession, location: str, columns: Sequence[str] = schemas.COMBINED_COLUMNS, where: Column | None = None
+) -> DataFrame:
+    """Some or all combined columns. Folders whose ticker and date fail the condition ``where`` are not read."""
+    keys, known = ["ticker", "date"], StructType.fromDDL(schemas.COMBINED)
+    schema = StructType([field for field in known if field.name in (*keys, *columns)])
+    return read_many_partitions(spark, location, schema, keys, where).select(*columns)
 
 
 def write_by_month(combined: DataFrame, location: str, replace: str = "table") -> None:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerlake.session import tuned, with_size_limits
 from tickerlake.sources import files
@@ -38,6 +39,27 @@ def read_partitions(spark: SparkSession, location: str, schema: str, key: str, v
     return nothing.unionByName(reader.parquet(*existing))
 
 
+def read_many_partitions(
+    spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """The rows of a table that has very many partitions, or of those whose keys meet the condition ``where``.
+
+    Spark's reader takes every file's name apart on the driver, and starts a task for every few files. On a
+    mounted disk, tasks list and read the files instead. They read all columns of ``schema``, which includes the keys.
+    """
+    tree, wanted = Tree(spark, location), F.lit(True) if where is None else where
+    if not tree.is_mounted:
+        return read_stored(spark, location, schema).where(wanted)
+    folders = "^" + "".join(f"{re.escape(key)}=([^/]*)/" for key in keys)
+    values = [
+        partition_value(F.regexp_extract("path", folders, level)).cast(schema[key].dataType).alias(key)
+        for level, key in enumerate(keys, 1)
+    ]
+    listed = tree.list_files("", len(keys)).where(F.col("path").rlike(folders) & (F.col("bytes") > 0))
+    columns = StructType([field for field in schema if field.name not in keys])
+    return tree.read_parquet(listed.select("path", *values).where(wanted), columns).select(*schema.names)
+
+
 def write_partitioned(
     rows: DataFrame,
     location: str,

@@ -17,8 +17,8 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from tickerlake.session import ship_with_tasks, with_size_limits
 from tickerlake.sources import files
@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _CALLS_PER_TASK = 16
 _ENTRIES_AT_ONCE = 1000
+_ROWS_AT_ONCE = 2048
+_FILES_AT_ONCE = 100
 # File contents pass between Spark and Python in batches of about this size, however many files a task has.
 BATCH_BYTES = 2**20
 # In a Parquet file with fewer rows, dictionaries and statistics cost more time and space than they save.
@@ -94,6 +96,15 @@ class Tree:
 
         return read_files(path)
 
+    def read_parquet(self, listed: DataFrame, columns: StructType) -> DataFrame:
+        """The ``columns`` of the Parquet file at each ``path``, followed by the other columns of ``listed``.
+
+        A column that a file lacks is null. Files of any size pass through their task a batch at a time.
+        """
+        result = StructType(columns.fields + listed.drop("path").schema.fields).toNullable()
+        dealt = listed.repartition(self._spark.sparkContext.defaultParallelism, "path")
+        return dealt.mapInArrow(partial(_get_tables, self._uri, to_arrow_schema(columns.toNullable())), result)
+
     def write(self, contents: DataFrame) -> int:
         """Put each ``body`` at its ``path``, and return the number of files.
 
@@ -153,6 +164,38 @@ def _descend(uri: str, wants_files: list[bool], batches: Iterator[pa.RecordBatch
         yield pa.record_batch([list(column) for column in zip(*some)], schema=_ENTRY_TYPES)
 
 
+def _get_tables(uri: str, columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = FileSystem.from_uri(uri)
+
+    def together(listed: pa.RecordBatch, pieces: list[pa.RecordBatch], origins: list[int]) -> pa.RecordBatch:
+        values, carried = pa.Table.from_batches(pieces), listed.drop_columns("path").take(origins)
+        arrays = [column.combine_chunks() for column in values.columns] + carried.columns
+        return pa.record_batch(arrays, names=columns.names + carried.schema.names)
+
+    for listed in batches:
+        pieces, origins = [], []
+        for position, path in enumerate(listed["path"].to_pylist()):
+            for piece in _pieces_of(store, f"{root}/{path}", columns):
+                pieces.append(piece)
+                origins += [position] * piece.num_rows
+                if len(origins) >= _ROWS_AT_ONCE or len(pieces) == _FILES_AT_ONCE:
+                    yield together(listed, pieces, origins)
+                    pieces, origins = [], []
+        if origins:
+            yield together(listed, pieces, origins)
+
+
+def _pieces_of(store: FileSystem, path: str, columns: pa.Schema) -> Iterator[pa.RecordBatch]:
+    with store.open_input_file(path) as source:
+        file = pq.ParquetFile(source, buffer_size=2**16)
+        for piece in file.iter_batches(_ROWS_AT_ONCE, columns=columns.names, use_threads=False):
+            if piece.schema != columns:
+                found = dict(zip(piece.schema.names, piece.columns))
+                arrays = [found.get(field.name, pa.nulls(piece.num_rows)).cast(field.type) for field in columns]
+                piece = pa.record_batch(arrays, schema=columns)
+            yield piece
+
+
 def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = FileSystem.from_uri(uri)
 
