@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import index_html, page, raw_filing, raw_price
 from tests.helpers import table
+from tickerlake.functions.slots import ZONES
 from tickerlake.jobs.incremental import IncrementalTable
-from tickerlake.jobs.raw_zone import landed_filings
+from tickerlake.jobs.raw_zone import landed_filings, read_records
 from tickerlake.session import with_size_limits
 from tickerlake.sources import combined_table, partitioned, trees
 from tickerlake.streaming.inbox import replay
@@ -123,3 +124,10 @@ def test_an_increment_is_kept_and_joined_in_small_tasks(spark, tmp_path, task_si
     filings = table(spark, "raw_filings", [raw_filing("A", "2024-01-05")])
     IncrementalTable(spark, str(tmp_path)).apply("first", prices, filings)
     assert task_sizes == [(16 * MEGABYTE, 200)] * 3
+
+
+@pytest.mark.parametrize("zone", ZONES, ids=lambda zone: zone.name)
+def test_a_task_that_reads_raw_files_needs_one_python_worker(spark, tmp_path, capsys, zone):
+    read_records(spark, str(tmp_path), zone).explain()
+    stages = capsys.readouterr().out.split("Exchange")
+    assert max(stage.count("MapInArrow") + stage.count("ArrowEvalPython") for stage in stages) == 1

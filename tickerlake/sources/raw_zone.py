@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.slots import Zone, can_name_folder
-from tickerlake.sources.trees import Tree
+from tickerlake.sources.trees import Tree, dealt_by_path
 
 
 def read_slots(spark: SparkSession, root: str, zone: Zone, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def read_slots(spark: SparkSession, root: str, zone: Zone, symbols: Sequence[str
     wanted = None if symbols is None else path.isin([zone.symbol_folder(F.lit(symbol)) for symbol in symbols])
     body = tree.read(path, lambda source: source.read(), "binary").cast("string")
     return (
-        tree.list_files(zone.folder, len(zone.keys), wanted)
+        dealt_by_path(tree.list_files(zone.folder, len(zone.keys), wanted))
         .withColumns(zone.parse_path(path))
         .where(F.col("fetch_date").isNotNull())
         .select(*zone.keys, body.alias("body"))

@@ -67,7 +67,7 @@ class Tree:
             entries = entries.mapInArrow(partial(_descend, self._uri, [False]), _ENTRIES).select("path")
             if level == 0 and top_folders is not None:
                 entries = entries.where(top_folders)
-            entries = entries.repartition(self._spark.sparkContext.defaultParallelism, "path")
+            entries = dealt_by_path(entries)
         return entries.mapInArrow(partial(_descend, self._uri, [False] * (depth - dealt) + [True]), _ENTRIES)
 
     def read(self, path: Column, reader: Callable[[pa.NativeFile], object], result_type: str) -> Column:
@@ -102,8 +102,8 @@ class Tree:
         A column that a file lacks is null. Files of any size pass through their task a batch at a time.
         """
         result = StructType(columns.fields + listed.drop("path").schema.fields).toNullable()
-        dealt = listed.repartition(self._spark.sparkContext.defaultParallelism, "path")
-        return dealt.mapInArrow(partial(_get_tables, self._uri, to_arrow_schema(columns.toNullable())), result)
+        get = partial(_get_tables, self._uri, to_arrow_schema(columns.toNullable()))
+        return dealt_by_path(listed).mapInArrow(get, result)
 
     def write(self, contents: DataFrame) -> int:
         """Put each ``body`` at its ``path``, and return the number of files.
@@ -125,6 +125,14 @@ class Tree:
         return _write_in_tasks(keyed, partial(_put_tables, self._uri, list(keys), folder_of, values.schema.json()))
 
 
+def dealt_by_path(listed: DataFrame) -> DataFrame:
+    """Spread a listing evenly over all cores.
+
+    This also ends the listing's stage. A task that both listed and opened files would keep two Python workers.
+    """
+    return listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
+
+
 def _write_in_tasks(rows: DataFrame, put: Callable) -> int:
     """Hand the rows to ``put`` in small batches, and add up the numbers of files that it reports."""
     session = with_size_limits(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
