@@ -1,5 +1,7 @@
 """A task holds a bounded part of its input at a time. All file contents are made up for the tests."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -131,3 +133,19 @@ def test_a_task_that_reads_raw_files_needs_one_python_worker(spark, tmp_path, ca
     read_records(spark, str(tmp_path), zone).explain()
     stages = capsys.readouterr().out.split("Exchange")
     assert max(stage.count("MapInArrow") + stage.count("ArrowEvalPython") for stage in stages) == 1
+
+
+def test_listing_a_wider_folder_takes_no_more_memory(tmp_path):
+    def peak_bytes(width):
+        for number in range(width):
+            (tmp_path / f"symbol={number}").mkdir(exist_ok=True)
+        batches = trees._descend(tmp_path.as_uri(), [False], [pa.record_batch({"path": [""]})])
+        tracemalloc.start()
+        try:
+            assert sum(batch.num_rows for batch in batches) == width
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    narrow, wide = peak_bytes(3000), peak_bytes(30_000)
+    assert wide < 1.5 * narrow

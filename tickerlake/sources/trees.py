@@ -1,12 +1,13 @@
 """Folder trees with too many files for one process. Tasks list, read and write them through Arrow."""
 
+import os
 import posixpath
 import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -161,8 +162,7 @@ def _descend(uri: str, wants_files: list[bool], batches: Iterator[pa.RecordBatch
     root = root.rstrip("/") + "/"
 
     def below(folders: Iterable[str], levels: list[bool]) -> Iterator[FileInfo]:
-        selectors = (FileSelector(folder.rstrip("/"), allow_not_found=True) for folder in folders)
-        listed = (entry for listing in _for_each(store, store.get_file_info, selectors) for entry in listing)
+        listed = chain.from_iterable(_for_each(store, partial(_entries_of, store), folders))
         found = (entry for entry in listed if entry.is_file == levels[0] and entry.base_name[0] not in "._")
         return below((entry.path for entry in found), levels[1:]) if levels[1:] else found
 
@@ -172,6 +172,19 @@ def _descend(uri: str, wants_files: list[bool], batches: Iterator[pa.RecordBatch
         yield pa.record_batch([list(column) for column in zip(*some)], schema=_ENTRY_TYPES)
 
 
+def _entries_of(store: FileSystem, folder: str) -> Iterable[FileInfo]:
+    """What a folder holds, if it exists. Arrow lists all of it at once, which a mounted disk need not."""
+
+    def in_parts() -> Iterator[FileInfo]:
+        with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:
+            while paths := [entry.path.decode() for entry in islice(entries, _ENTRIES_AT_ONCE)]:
+                yield from store.get_file_info(paths)
+
+    if store.type_name == "local":
+        return in_parts()
+    return store.get_file_info(FileSelector(folder.rstrip("/"), allow_not_found=True))
+
+
 def _get_tables(uri: str, columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = FileSystem.from_uri(uri)
 
