@@ -3,15 +3,17 @@
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import index_html, page, raw_filing, raw_price
-from tests.helpers import table
+from tests.helpers import assert_rows, data_files, table
 from tickerlake.functions.slots import ZONES
 from tickerlake.jobs.incremental import IncrementalTable
 from tickerlake.jobs.raw_zone import landed_filings, read_records
+from tickerlake.operators.combine import combine
 from tickerlake.session import with_size_limits
 from tickerlake.sources import combined_table, partitioned, trees
 from tickerlake.streaming.inbox import replay
@@ -149,3 +151,13 @@ def test_listing_a_wider_folder_takes_no_more_memory(tmp_path):
 
     narrow, wide = peak_bytes(3000), peak_bytes(30_000)
     assert wide < 1.5 * narrow
+
+
+def test_the_pairs_of_an_increment_are_sorted_in_tasks_of_bounded_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "ROWS_PER_TASK", 500, raising=False)
+    prices = table(spark, "raw_prices", [raw_price(name, "2024-01-05", float(n)) for n in range(60) for name in "AB"])
+    filed = [raw_filing("A", text) | {"filing_url": f"/{n}"} for n in range(60) for text in ("2024-01-05", "n/a")]
+    filings, stored = table(spark, "raw_filings", filed), IncrementalTable(spark, str(tmp_path))
+    stored.apply("first", prices, filings)
+    assert_rows(stored.read(), combine(prices, filings))
+    assert max(pq.read_metadata(tmp_path / "table" / path).num_rows for path in data_files(tmp_path / "table")) < 600

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.operators.combine import filing_side, join_sides, price_side, with_ticker_and_source
 from tickerlake.sources import files
-from tickerlake.sources.partitioned import read_partitions, write_partitioned
+from tickerlake.sources.partitioned import in_small_tasks, read_partitions, write_partitioned
 from tickerlake.sources.tables import no_rows, read_stored, store
 
 log = logging.getLogger(__name__)
@@ -79,32 +79,35 @@ class IncrementalTable:
             .where(F.when(F.col("has_filing"), with_filing).otherwise(price_only))
             .select(*schemas.COMBINED_COLUMNS, "has_filing", "period")
         )
+        sizes = {(True, row.period): row.with_filing_rows for row in periods if row.with_filing_changes}
+        sizes |= {(False, row.period): row.price_only_rows for row in periods if row.price_only_changes}
         table = f"{self.location}/table"
-        write_partitioned(rows, table, ["has_filing", "period"], ["ticker", "date"], replace="partitions")
+        write_partitioned(rows, table, ["has_filing", "period"], ["ticker", "date"], replace="partitions", sizes=sizes)
         # Overwriting skips a partition that gets no rows, as when all its prices have found a filing.
         for row in periods:
-            if row.price_only_changes and not row.price_only_remains:
+            if row.price_only_changes and not row.price_only_rows:
                 store(no_rows(self.spark, schemas.COMBINED), f"{table}/has_filing=false/period={row.period}")
 
 
 def _affected_periods(prices: DataFrame, filings: DataFrame, is_new: Column) -> list[Row]:
-    """One row per period with new records, saying which of its two partitions they change."""
+    """One row per period with new records, saying which of its two partitions they change and how large both are."""
     key, is_price = ["period", "ticker", "date"], F.col("is_price")
     records = prices.select(*key, "increment", F.lit(True).alias("is_price")).union(
         filings.select(*key, "increment", F.lit(False))
     )
     keys = records.groupBy(*key).agg(
         F.bool_or(is_new).alias("touched"),
-        F.bool_or(is_price).alias("has_price"),
-        F.bool_or(~is_price).alias("has_filing"),
+        F.count_if(is_price).alias("prices"),
+        F.count_if(~is_price).alias("filings"),
         F.bool_or(~is_price & ~is_new).alias("had_filing"),
     )
     periods = keys.groupBy("period").agg(
-        F.expr("bool_or(touched AND has_filing) AS with_filing_changes"),
-        F.expr("bool_or(touched AND has_price AND NOT had_filing) AS price_only_changes"),
-        F.expr("bool_or(has_price AND NOT has_filing) AS price_only_remains"),
+        F.expr("bool_or(touched AND filings > 0) AS with_filing_changes"),
+        F.expr("bool_or(touched AND prices > 0 AND NOT had_filing) AS price_only_changes"),
+        F.expr("sum(filings * greatest(prices, 1)) AS with_filing_rows"),
+        F.expr("sum(if(filings = 0, prices, 0)) AS price_only_rows"),
     )
-    return periods.where("with_filing_changes OR price_only_changes").collect()
+    return in_small_tasks(periods.where("with_filing_changes OR price_only_changes")).collect()
 
 
 def _period_in(periods: list[date | None]) -> Column:

@@ -1,8 +1,9 @@
 """Writing partitioned Parquet, and merging into it without loss if a run stops halfway."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tickerlake.sources.tables import in_session, no_rows, on_all_cores, read_st
 from tickerlake.sources.trees import Tree
 
 ROWS_PER_FILE = 5_000_000
+ROWS_PER_TASK = 500_000
 # Spark sizes tasks by compressed bytes, and rows as repetitive as these take over ten times as much to sort.
 _TASK_BYTES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**24, "spark.sql.files.maxPartitionBytes": 2**25}
 _LEAST_SHUFFLE_PARTITIONS = 200
@@ -67,10 +69,13 @@ def write_partitioned(
     sort_by: Sequence[str] = (),
     replace: str = "table",
     rows_per_file: int = ROWS_PER_FILE,
+    sizes: Mapping[tuple, int] | None = None,
 ) -> None:
     """Write few files per partition, replacing the ``table``, the rows' ``partitions`` or ``nothing``.
 
-    Rebalancing brings a small partition into one task and splits a large one over many.
+    Rebalancing brings a small partition into one task and splits a large one over many. It goes by compressed
+    bytes, which say little about rows that repeat each other. Given ``sizes``, the number of rows for each value
+    of the keys, tasks are cut by rows instead.
     """
     mode, overwrite = {
         "table": ("overwrite", "static"),
@@ -79,7 +84,7 @@ def write_partitioned(
     }[replace]
     if replace != "nothing":
         files.require_output_folder(rows.sparkSession, location, f"{keys[0]}=")
-    arranged = _arranged(rows, keys, sort_by)
+    arranged = _arranged(rows, keys, sort_by, sizes)
     writer = arranged.write.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=rows_per_file)
     writer.parquet(location, mode, partitionBy=list(keys))
 
@@ -108,14 +113,37 @@ def write_many_partitions(rows: DataFrame, location: str, keys: Sequence[str]) -
     spark.catalog.refreshByPath(location)
 
 
-def _arranged(rows: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
-    """The rows in the order of their files. They are also read and joined in tasks of a bounded size."""
+def in_small_tasks(rows: DataFrame, least_partitions: int = 0) -> DataFrame:
+    """The same rows, to be read, joined and grouped in tasks of a bounded size."""
     spark = rows.sparkSession
     # Adaptive execution merges the shuffle partitions of an outer join but cannot split them.
-    partitions = max(_LEAST_SHUFFLE_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(_LEAST_SHUFFLE_PARTITIONS, least_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spark = tuned(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)})
-    bounded = in_session(with_size_limits(spark, _TASK_BYTES), rows)
-    return on_all_cores(bounded).hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by)
+    return in_session(with_size_limits(spark, _TASK_BYTES), rows)
+
+
+def _arranged(
+    rows: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = (), sizes: Mapping[tuple, int] | None = None
+) -> DataFrame:
+    """The rows in the order of their files, in tasks of a bounded size."""
+    if sizes:
+        tasks = sum(sizes.values()) // ROWS_PER_TASK + 1
+        placed = _with_place(on_all_cores(in_small_tasks(rows, tasks)), keys, sizes)
+        dealt = placed.repartitionById(tasks, (F.col("_place") / ROWS_PER_TASK).cast("int")).drop("_place")
+    else:
+        dealt = on_all_cores(in_small_tasks(rows)).hint("rebalance", *keys)
+    return dealt.sortWithinPartitions(*keys, *sort_by)
+
+
+def _with_place(rows: DataFrame, keys: Sequence[str], sizes: Mapping[tuple, int]) -> DataFrame:
+    """Lay the partitions end to end, and scatter the rows of each over its stretch. One without a size is at 0."""
+    starts = accumulate(sizes.values(), initial=0)
+    schema = StructType().add("_key", rows.select(*keys).schema.toNullable()).add("_start", "long").add("_size", "long")
+    stretches = rows.sparkSession.createDataFrame(list(zip(sizes, starts, sizes.values())), schema)
+    # The input partition separates exact copies. Unlike a random number it is the same in a retried task.
+    offset = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.greatest("_size", F.lit(1)))
+    joined = rows.join(F.broadcast(stretches), F.struct(*keys) == F.col("_key"), "left")
+    return joined.select(*rows.columns, (F.zeroifnull("_start") + offset).alias("_place"))
 
 
 @dataclass(frozen=True)
