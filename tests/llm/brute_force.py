@@ -92,6 +92,20 @@ def removed_repeats(texts, width):
     return results
 
 
+def shared_passages(texts, width):
+    """For each text of a list: how many words lie in windows that another text has too, and their runs in bytes."""
+    texts = [text or "" for text in texts]
+    hashed = [[hash(window) for window in windows(words(text), width) if len(window) == width] for text in texts]
+    holders = Counter(window for own in hashed for window in set(own))
+    results = []
+    for text, own in zip(texts, hashed):
+        covered = {start + step for start, window in enumerate(own) if holders[window] > 1 for step in range(width)}
+        places = [word.span() for word in re.finditer(rb"\S+", text.encode())]
+        runs = [list(run) for is_covered, run in groupby(range(len(places)), covered.__contains__) if is_covered]
+        results.append((len(covered), [(places[run[0]][0], places[run[-1]][1]) for run in runs]))
+    return results
+
+
 def maximal_repeats(texts, least):
     """Every string that cannot be extended either way without losing an occurrence: its length and places."""
     places = defaultdict(list)

@@ -80,6 +80,10 @@ def test_repeated_passages(spark, corpus_dir, texts):
         (key, len(text.encode()), len(text.encode()) - len(rest), len(spans), sha256(rest).hexdigest())
         for (key, text), (spans, rest) in zip(texts.items(), brute_force.removed_repeats(texts.values(), 400))
     ]
+    expected = [
+        (*row, words, ",".join(f"{start}:{end}" for start, end in spans))
+        for row, (words, spans) in zip(expected, brute_force.shared_passages(texts.values(), 51))
+    ]
     assert_rows(queries.repeated_passages(spark, corpus_dir).drop("spans"), expected)
 
 

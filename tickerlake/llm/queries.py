@@ -83,8 +83,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from each document, and what remains, when all repeats of 400 bytes or more are removed."""
-    removed = find_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400).removed()
+    """What is cut from each document, and what remains, when all repeats of 400 bytes or more are removed.
+
+    Passages of over 50 words that another document has too are reported, even where they are too short to be cut.
+    """
+    removed = find_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400, min_words=51).removed()
     return removed.select(
         "doc_id",
         "n_bytes",
@@ -92,6 +95,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
         _joined(F.col("spans"), "start", "end").alias("spans"),
+        "n_shared_words",
+        _joined(F.col("shared_spans"), "start", "end").alias("shared_spans"),
     )
 
 

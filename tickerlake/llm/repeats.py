@@ -5,6 +5,10 @@ inside it. Equal windows have equal anchors. So only suffixes whose first window
 sorted, and dealing them out by anchor keeps every common-prefix interval of ``min_bytes`` or more in one shard.
 Anchors go to the shard of the longest text that has them, which lets a passage travel once and in one piece.
 
+Passages of words take the same way, in the same pass. For them a text is *spelled* with a 64-bit hash for each
+word, so a symbol has a ``width`` of eight bytes instead of one. Suffixes start only where symbols do, and all
+places and lengths count bytes of the spelling.
+
 Two bounds keep tasks small. Neither changes which bytes count as repeated, only how a repeat is reported:
 
 - A repeat is reported in pieces where it crosses a multiple of ``SECTION_BYTES`` in a very long text.
@@ -14,6 +18,7 @@ Two bounds keep tasks small. Neither changes which bytes count as repeated, only
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +48,17 @@ SECTION_BYTES = 2**17
 MAX_SUFFIXES = 2**20
 # Text that a shard only compares with takes far less memory than suffixes do.
 _BYTES_PER_SUFFIX = 128
-
-_ANCHORS = "anchor array<long>, first array<long>, windows array<long>, places array<long>"
-_TAILS = "shard long, node long, copies int, offset long, bytes binary, firsts array<long>, counts array<long>"
+# The width of a symbol in each of the two spellings.
+_BYTE, _WORD = 1, 8
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+
+_ANCHORS = "struct<width:int,n_bytes:long,anchor:array<long>,first:array<long>,windows:array<long>,places:array<long>>"
+_TAILS = (
+    "width int, min_bytes int, shard long, node long, copies int,"
+    " offset long, bytes binary, firsts array<long>, counts array<long>"
+)
 _FOREST = (
-    "trees array<struct<prefix:binary, suffixes:array<struct<node:long,start:long>>,"
+    "width int, trees array<struct<prefix:binary, suffixes:array<struct<node:long,start:long>>,"
     " repeats:array<struct<length:long,first:int,last:int>>>>, covered array<struct<node:long,start:long,end:long>>"
 )
 
@@ -60,17 +71,19 @@ class Repeats:
     nodes: DataFrame
     forests: DataFrame
     crowded: DataFrame
+    min_words: int | None = None
 
     def occurrences(self) -> DataFrame:
-        """Every occurrence of every repeat: ``group_id``, ``length``, ``doc_id`` and the byte offset ``start``.
+        """Every occurrence of every repeat of bytes: ``group_id``, ``length``, ``doc_id`` and the offset ``start``.
 
         Repeats nest, so this can be far larger than the interval trees from which it is expanded.
         """
-        trees = self.forests.select(F.inline("trees")).select("prefix", "suffixes", F.inline("repeats"))
+        forests, crowded = (table.where(F.col("width") == _BYTE) for table in (self.forests, self.crowded))
+        trees = forests.select(F.inline("trees")).select("prefix", "suffixes", F.inline("repeats"))
         members = F.array_distinct(F.slice("suffixes", F.col("first") + 1, F.col("last") - F.col("first") + 1))
         group_id = F.concat_ws("-", F.hex("prefix"), "length", "first").alias("group_id")
         groups = trees.select(group_id, "length", F.inline(members)).union(
-            self.crowded.select(F.hex("window"), F.col("end") - F.col("start"), "node", "start")
+            crowded.select(F.hex("window"), F.col("end") - F.col("start"), "node", "start")
         )
         owners = splittable_join(self._addressed(["doc_id"]), self.nodes, ["text_id"])
         return splittable_join(groups, owners, ["node"]).select("group_id", "length", "doc_id", "start")
@@ -79,77 +92,139 @@ class Repeats:
         """Per document: ``n_bytes``, the maximal ``spans`` that repeats cover, and the ``remainder`` as bytes.
 
         All occurrences go, the first too. A cut may fall inside a character, so the remainder is not text.
+
+        With ``min_words``, ``n_shared_words`` and ``shared_spans`` follow: the words in passages that another
+        document has too, and their maximal runs as byte ranges of the text. They do not change what is removed.
         """
         # Windows that start less than their length apart overlap, so each such stretch becomes one span.
-        stretches = self.crowded.groupBy("node", F.floor(F.col("start") / (F.col("end") - F.col("start"))))
+        stretches = self.crowded.groupBy("width", "node", F.floor(F.col("start") / (F.col("end") - F.col("start"))))
         joined = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        covered = self.forests.select(F.inline("covered")).union(joined.select("node", "start", "end"))
-        per_text = covered.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+        in_trees = self.forests.select("width", F.inline("covered"))
+        covered = in_trees.union(joined.select(in_trees.columns))
+        per_text = covered.groupBy("node").agg(
+            F.collect_list(F.when(F.col("width") == _BYTE, F.struct("start", "end"))).alias("covered"),
+            F.collect_list(F.when(F.col("width") == _WORD, F.struct("start", "end"))).alias("_shared"),
+        )
         lookup = per_text.join(self.nodes, "node").drop("node")
         marked = splittable_join(self._addressed([*keep, "text"]), lookup, ["text_id"], "left")
         columns = f"n_bytes long, spans {SPANS}, remainder binary"
-        return map_rows(marked, keep, _cut_out, [utf8_of(), F.col("covered")], columns)
+        if self.min_words is None:
+            return map_rows(marked, keep, _cut_out, [utf8_of(), F.col("covered")], columns)
+        return map_rows(
+            marked,
+            keep,
+            lambda text, repeated, shared: (*_cut_out(text, repeated), *_locate_words(text, shared)),
+            [utf8_of(), F.col("covered"), F.col("_shared")],
+            f"{columns}, n_shared_words long, shared_spans {SPANS}",
+        )
 
     def _addressed(self, columns: Sequence[str]) -> DataFrame:
         return self.docs.select(*dict.fromkeys(columns), digest(text_of()).alias("text_id"))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, max_suffixes: int = MAX_SUFFIXES) -> Repeats:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_suffixes: int = MAX_SUFFIXES, min_words: int | None = None
+) -> Repeats:
     """The maximal repeats of ``min_bytes`` or more in the UTF-8 bytes of ``text``.
 
     Repeats never cross documents, but may overlap or lie in the same one. A repeated row is a copy like any
     other, and ids play no part. A null text has no bytes, and no documents give no repeats.
+
+    With ``min_words``, passages of that many words or more that two documents share are found as well, however
+    few bytes they have and whatever white space lies between their words.
     """
+    least = {_BYTE: min_bytes} if min_words is None else {_BYTE: min_bytes, _WORD: _WORD * min_words}
     with working_tables(docs.sparkSession, "repeats") as save:
-        nodes = save(_anchored_texts(docs, min_bytes))
-        anchors = nodes.select(
-            "node", "copies", "n_bytes", F.inline(F.arrays_zip("anchor", "first", "windows", "places"))
+        nodes = save(_anchored_texts(docs, least))
+        anchors = nodes.select("node", "copies", F.inline("spellings")).select(
+            "node", "copies", "width", "n_bytes", F.inline(F.arrays_zip("anchor", "first", "windows", "places"))
         )
         shards = _shards(save(_repeated_anchors(anchors)), max_suffixes)
         ranges = (
-            splittable_join(anchors, shards, ["anchor"])
+            splittable_join(anchors, shards, ["width", "anchor"])
             .groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("first", "windows", "shard"))).alias("ranges"))
+            .agg(F.sort_array(F.collect_list(F.struct("width", "first", "windows", "shard"))).alias("ranges"))
             .join(nodes.select("node", "copies", "text_id"), "node")
         )
-        tails = save(_cut_tails(distinct_texts(docs).join(ranges, "text_id"), min_bytes))
+        tails = save(_cut_tails(distinct_texts(docs).join(ranges, "text_id"), least))
         return Repeats(
             docs,
             materialize(nodes.select("node", "text_id"), "repeat-texts"),
-            materialize(_interval_trees(tails.where("shard IS NOT NULL"), min_bytes), "repeat-trees"),
-            materialize(_repeated_windows(tails.where("shard IS NULL"), min_bytes), "repeat-windows"),
+            materialize(_interval_trees(tails.where("shard IS NOT NULL")), "repeat-trees"),
+            materialize(_repeated_windows(tails.where("shard IS NULL")), "repeat-windows"),
+            min_words,
         )
 
 
-def _anchored_texts(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """One row per distinct text that has a window. Its number is arbitrary, so it must be stored before use."""
-    sized = docs.select("text", digest(text_of()).alias("text_id"), F.octet_length(text_of()).alias("n_bytes"))
-    long_enough = sized.where(F.col("n_bytes") >= min_bytes)
-    anchored = map_rows(
-        long_enough, ["text_id", "n_bytes"], lambda text: _anchors(text, min_bytes), [utf8_of()], _ANCHORS
+def _spelled(texts: pa.Array, width: int) -> list[bytes]:
+    if width == _BYTE:
+        return texts.to_pylist()
+    return [b"".join(map(xxhash.xxh3_64_digest, text.split())) for text in texts.to_pylist()]
+
+
+def _anchored_texts(docs: DataFrame, least: dict[int, int]) -> DataFrame:
+    """One row per distinct text that has a window. Its number is arbitrary, so it must be stored before use.
+
+    ``least`` holds the bytes of a window for each width.
+    """
+    names = [f"spelling_{width}" for width in least]
+    schema = ", ".join(["text_id binary", *(f"{name} {_ANCHORS}" for name in names)])
+
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches):
+            found = [_anchors(_spelled(part["text"], width), width, min_bytes) for width, min_bytes in least.items()]
+            yield pa.record_batch([part["text_id"], *found], names=["text_id", *names])
+
+    anchored = (
+        docs.select(digest(text_of()).alias("text_id"), utf8_of().alias("text"))
+        .mapInArrow(anchor, schema)
+        .select("text_id", F.filter(F.array(*names), lambda spelling: F.size(spelling.anchor) > 0).alias("spellings"))
+        .where(F.size("spellings") > 0)
     )
-    same_for_all = [F.first(column).alias(column) for column in anchored.columns[1:]]
     # Two copies make all of a text a repeat; further ones add nothing to the suffix array.
     copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
-    return anchored.groupBy("text_id").agg(copies, *same_for_all).withColumn("node", F.monotonically_increasing_id())
+    distinct = anchored.groupBy("text_id").agg(copies, F.first("spellings").alias("spellings"))
+    return distinct.withColumn("node", F.monotonically_increasing_id())
+
+
+def _anchors(texts: list[bytes], width: int, min_bytes: int) -> pa.StructArray:
+    """The anchors of each text. Short texts are hashed together, about ``SECTION_BYTES`` at a time."""
+    offsets = [range(0, len(text) - min_bytes + 1, SECTION_BYTES) for text in texts]
+    length = SECTION_BYTES + min_bytes - width
+    sections = [(row, at, memoryview(text)[at : at + length]) for row, text in enumerate(texts) for at in offsets[row]]
+    lots = np.cumsum([len(section) for _, _, section in sections]) // SECTION_BYTES
+    bounds = [*np.unique(lots, return_index=True)[1], len(sections)]
+    found = [_anchor_runs(*zip(*sections[low:high]), width, min_bytes) for low, high in pairwise(bounds)]
+    rows, *columns = np.hstack([np.empty((5, 0), np.int64), *found])
+    starts = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+    sizes = [pa.array([width] * len(texts), pa.int32()), pa.array(list(map(len, texts)), pa.int64())]
+    return pa.StructArray.from_arrays(
+        [*sizes, *(pa.ListArray.from_arrays(starts, pa.array(column)) for column in columns)],
+        ["width", "n_bytes", "anchor", "first", "windows", "places"],
+    )
 
 
-def _anchors(text: bytes, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows with one anchor: that anchor, the first window, how many, and the anchor's places."""
-    anchor_bytes = max(1, min_bytes // 3)
+def _anchor_runs(
+    rows: Sequence[int], offsets: Sequence[int], sections: Sequence[memoryview], width: int, min_bytes: int
+) -> np.ndarray:
+    """For each run of windows with one anchor: its row, that anchor, where they start, and the anchor's places."""
+    window_symbols = min_bytes // width
+    anchor_symbols = max(1, window_symbols // 3)
     place_bits = np.uint64(2**32 - 1)
-    sections = []
-    for offset in range(0, len(text) - min_bytes + 1, SECTION_BYTES):
-        section = np.frombuffer(text[offset : offset + SECTION_BYTES + min_bytes - 1], np.uint8)
-        hashes = window_hashes(section, anchor_bytes)
-        placed = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
-        least = window_minima(placed, min_bytes - anchor_bytes + 1)
-        moves = run_starts(least)
-        anchors = hashes[least[moves] & place_bits].view(np.int64)
-        runs = run_starts(anchors)
-        windows, places = np.diff(moves[runs], append=len(least)), np.diff(runs, append=len(moves))
-        sections.append((anchors[runs], offset + moves[runs], windows, places))
-    return tuple(map(np.concatenate, zip(*sections)))
+    bounds = np.cumsum([0, *map(len, sections)]) // width
+    hashes = window_hashes(np.frombuffer(b"".join(sections), f"<u{width}"), anchor_symbols)
+    placed = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
+    minima = window_minima(placed, window_symbols - anchor_symbols + 1)
+    # Windows that reach from one section into the next are left out.
+    inside = [minima[low : high - window_symbols + 1] for low, high in pairwise(bounds.tolist())]
+    least, firsts = np.concatenate(inside), np.cumsum([0, *map(len, inside)])
+    moves = run_starts(least)
+    anchors = hashes[least[moves] & place_bits].view(np.int64)
+    runs = np.union1d(run_starts(anchors), np.searchsorted(moves, firsts[:-1]))
+    owners = np.searchsorted(firsts, moves[runs], "right") - 1
+    starts = np.take(offsets, owners) + width * (moves[runs] - firsts[owners])
+    windows, places = np.diff(moves[runs], append=len(least)), np.diff(runs, append=len(moves))
+    return np.stack([np.take(rows, owners), anchors[runs], starts, width * windows, places])
 
 
 def _repeated_anchors(anchors: DataFrame) -> DataFrame:
@@ -157,9 +232,9 @@ def _repeated_anchors(anchors: DataFrame) -> DataFrame:
     section = F.floor(F.col("first") / SECTION_BYTES)
     longest_tail = F.least("n_bytes", (section + 1) * SECTION_BYTES) - F.col("first")
     load = F.col("copies") * (F.col("windows") + F.floor(longest_tail / _BYTES_PER_SUFFIX))
-    home = F.shiftleft(F.col("n_bytes").cast("long"), 32) + F.hash("node", section)
+    home = F.shiftleft(F.col("n_bytes").cast("long"), 32) + F.hash("node", "width", section)
     return (
-        anchors.groupBy("anchor")
+        anchors.groupBy("width", "anchor")
         .agg(
             F.sum(F.col("places") * F.col("copies")).alias("places"),
             F.sum(load).alias("load"),
@@ -174,30 +249,34 @@ def _shards(repeated: DataFrame, max_suffixes: int) -> DataFrame:
     fits = F.col("load") <= max_suffixes
     homes = repeated.groupBy("home").agg(F.ceil(4 * F.sum(F.when(fits, F.col("load"))) / max_suffixes).alias("shards"))
     shard = F.when(fits, F.xxhash64("home", F.pmod(F.xxhash64("anchor"), F.col("shards"))))
-    return splittable_join(repeated, homes, ["home"]).select("anchor", shard.alias("shard"))
+    return splittable_join(repeated, homes, ["home"]).select("width", "anchor", shard.alias("shard"))
 
 
-def _cut_tails(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _cut_tails(texts: DataFrame, least: dict[int, int]) -> DataFrame:
     schema = arrow_schema(_TAILS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches):
-            yield to_batch([tail for row in part.to_pylist() for tail in _tails(min_bytes, **row)], schema)
+            rows = part.select(["node", "copies", "ranges"]).to_pylist()
+            for width, min_bytes in least.items():
+                spelled = zip(rows, _spelled(part["text"], width))
+                tails = [tail for row, text in spelled for tail in _tails(text, width, min_bytes, **row)]
+                yield to_batch(tails, schema)
 
     return texts.select("node", "copies", utf8_of().alias("text"), "ranges").mapInArrow(cut, _TAILS)
 
 
-def _tails(min_bytes: int, node: int, copies: int, text: bytes, ranges: list[dict]) -> Iterator[tuple]:
-    """What each shard needs of a region: from the byte before its first suffix to the region's end."""
-    for region in _regions(ranges):
-        end = region[-1]["first"] + region[-1]["windows"] + min_bytes - 1
+def _tails(text: bytes, width: int, min_bytes: int, node: int, copies: int, ranges: list[dict]) -> Iterator[tuple]:
+    """What each shard needs of a region: from the symbol before its first suffix to the region's end."""
+    for region in _regions([each for each in ranges if each["width"] == width]):
+        end = region[-1]["first"] + region[-1]["windows"] + min_bytes - width
         by_shard: dict[int | None, list[dict]] = {}
         for each in region:
             by_shard.setdefault(each["shard"], []).append(each)
         for shard, own in by_shard.items():
-            offset = max(own[0]["first"] - 1, region[0]["first"])
+            offset = max(own[0]["first"] - width, region[0]["first"])
             firsts, counts = [each["first"] - offset for each in own], [each["windows"] for each in own]
-            yield shard, node, copies, offset, text[offset:end], firsts, counts
+            yield width, min_bytes, shard, node, copies, offset, text[offset:end], firsts, counts
 
 
 def _regions(ranges: list[dict]) -> list[list[dict]]:
@@ -213,33 +292,41 @@ def _regions(ranges: list[dict]) -> list[list[dict]]:
     return regions
 
 
-def _interval_trees(tails: DataFrame, min_bytes: int) -> DataFrame:
+def _interval_trees(tails: DataFrame) -> DataFrame:
     schema = arrow_schema(_FOREST)
 
     def scan(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([to_batch([_scan_shard(shard.to_pylist(), min_bytes)], schema)])
+        rows = shard.to_pylist()
+        width, min_bytes = rows[0]["width"], rows[0]["min_bytes"]
+        return pa.Table.from_batches([to_batch([(width, *_scan_shard(rows, width, min_bytes))], schema)])
 
-    return tails.groupBy("shard").applyInArrow(scan, _FOREST)
+    return tails.groupBy("width", "shard").applyInArrow(scan, _FOREST)
 
 
-def _scan_shard(distinct_tails: list[dict], min_bytes: int) -> tuple[list[tuple], list[tuple]]:
+def _scan_shard(distinct_tails: list[dict], width: int, min_bytes: int) -> tuple[list[tuple], list[tuple]]:
     """The interval trees of one shard, and the spans that the occurrences of their repeats cover."""
     tails = [tail for tail in distinct_tails for _ in range(tail["copies"])]
+    documents = [(tail["node"], copy) for tail in distinct_tails for copy in range(tail["copies"])]
     data = b"".join(tail["bytes"] for tail in tails)
     bounds = np.cumsum([0, *(len(tail["bytes"]) for tail in tails)])
     nodes, offsets = (np.array([tail[column] for tail in tails]) for column in ("node", "offset"))
     firsts = np.array([base + first for base, tail in zip(bounds.tolist(), tails) for first in tail["firsts"]])
     counts = np.array([count for tail in tails for count in tail["counts"]])
-    lefts = np.roll(np.frombuffer(data, np.uint8), 1).astype(np.int32)
-    lefts[bounds[:-1]] = -1 - np.arange(len(tails))
+    symbols = np.frombuffer(data, f"<u{width}")
+    lefts = np.roll(symbols, 1).astype(np.int64 if width == _WORD else np.int32)
+    lefts[bounds[:-1] // width] = -1 - np.arange(len(tails))
 
     trees, covered = [], {}
-    for starts in branching_classes(data, firsts, counts, lefts, min_bytes):
+    for members in branching_classes(symbols, firsts // width, counts // width, lefts, min_bytes // width):
+        starts = width * members
         ends = bounds[np.searchsorted(bounds, starts, "right")]
         ordered, common = sort_suffixes(data, list(zip(starts.tolist(), ends.tolist())))
         starts = np.array([start for start, _ in ordered])
-        repeats, longest = maximal_intervals(common, lefts[starts].tolist(), min_bytes)
         owners = np.searchsorted(bounds, starts, "right") - 1
+        # Bytes repeat at any other place, words only in another document.
+        origins = [documents[owner] for owner in owners.tolist()] if width == _WORD else ordered
+        in_whole_symbols = [length - length % width for length in common]
+        repeats, longest = maximal_intervals(in_whole_symbols, lefts[starts // width].tolist(), origins, min_bytes)
         suffixes = list(zip(nodes[owners].tolist(), (starts - bounds[owners] + offsets[owners]).tolist()))
         trees.append((xxhash.xxh3_128_digest(data[starts[0] : starts[0] + min_bytes]), suffixes, repeats))
         for (node, start), length in zip(suffixes, longest):
@@ -248,14 +335,19 @@ def _scan_shard(distinct_tails: list[dict], min_bytes: int) -> tuple[list[tuple]
     return trees, [(node, *span) for node, spans in covered.items() for span in merge_spans(spans)]
 
 
-def _repeated_windows(tails: DataFrame, min_bytes: int) -> DataFrame:
+def _repeated_windows(tails: DataFrame) -> DataFrame:
     """Every occurrence of each repeated window in the ranges of crowded anchors."""
-    places = tails.select("*", F.explode(F.sequence(F.lit(0), F.col("counts")[0].cast("int") - 1)).alias("place"))
-    window = F.substring(digest(F.substring("bytes", F.col("place") + 1, min_bytes)), 1, 16)
-    windows = places.select("node", "copies", (F.col("offset") + F.col("place")).alias("start"), window.alias("window"))
-    repeated = windows.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1")
-    return splittable_join(windows, repeated, ["window"]).select(
-        "window", "node", "start", (F.col("start") + min_bytes).alias("end")
+    place = F.explode(F.sequence(F.lit(0), F.col("counts")[0].cast("int") - 1, "width"))
+    start = F.col("offset") + F.col("place")
+    window = F.substring(digest(F.substring("bytes", F.col("place") + 1, F.col("min_bytes"))), 1, 16)
+    windows = tails.withColumn("place", place).select(
+        "width", "min_bytes", "node", "copies", start.alias("start"), window.alias("window")
+    )
+    is_shared = (F.min("node") < F.max("node")) | (F.max("copies") > 1)
+    is_repeated = F.when(F.col("width") == _WORD, is_shared).otherwise(F.sum("copies") > 1)
+    repeated = windows.groupBy("width", "window").agg(is_repeated.alias("is_repeated")).where("is_repeated")
+    return splittable_join(windows, repeated, ["width", "window"]).select(
+        "width", "window", "node", "start", (F.col("start") + F.col("min_bytes")).alias("end")
     )
 
 
@@ -263,3 +355,13 @@ def _cut_out(text: bytes, covered: list[dict] | None) -> tuple[int, list[tuple[i
     spans = merge_spans(from_structs(covered))
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return len(text), spans, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
+def _locate_words(text: bytes, shared: list[dict] | None) -> tuple[int, list[tuple[int, int]]]:
+    """How many words these spans of the spelling cover, and where their runs lie in the text."""
+    runs = [(start // _WORD, end // _WORD) for start, end in merge_spans(from_structs(shared))]
+    if not runs:
+        return 0, []
+    is_space = np.frombuffer((b" " + text + b" ").translate(_IS_SPACE), bool)
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    return sum(end - start for start, end in runs), [(int(starts[start]), int(ends[end - 1])) for start, end in runs]

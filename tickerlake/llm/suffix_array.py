@@ -3,7 +3,7 @@
 See Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays" (2004).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cmp_to_key
 from itertools import accumulate, pairwise
 
@@ -18,16 +18,16 @@ Suffix = tuple[int, int]
 
 
 def branching_classes(
-    data: bytes, firsts: np.ndarray, counts: np.ndarray, lefts: np.ndarray, min_bytes: int
+    data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, lefts: np.ndarray, min_length: int
 ) -> Iterator[np.ndarray]:
-    """The first pass of the sort: the starts of suffixes that hash alike in their first ``min_bytes``.
+    """The first pass of the sort: the starts of suffixes that hash alike in their first ``min_length`` symbols.
 
-    The suffixes begin in the ranges ``firsts`` and ``counts``, and ``lefts`` is the symbol before each byte.
+    The suffixes begin in the ranges ``firsts`` and ``counts``, and ``lefts`` is the symbol before each one.
     A class that has one left symbol throughout cannot hold a maximal repeat, so it is not sorted further.
     """
-    lengths = counts + min_bytes - 1
-    stretches = b"".join(data[first : first + length] for first, length in zip(firsts.tolist(), lengths.tolist()))
-    hashes = window_hashes(np.frombuffer(stretches, np.uint8), min_bytes)
+    lengths = counts + min_length - 1
+    stretches = [data[first : first + length] for first, length in zip(firsts.tolist(), lengths.tolist())]
+    hashes = window_hashes(np.concatenate(stretches), min_length)
     hashes = hashes[expand_ranges(np.cumsum(lengths) - lengths, counts)]
     order = np.argsort(hashes)
     starts = expand_ranges(firsts, counts)[order]
@@ -55,14 +55,14 @@ def sort_suffixes(data: bytes, suffixes: list[Suffix]) -> tuple[list[Suffix], li
 
 
 def maximal_intervals(
-    common: list[int], lefts: list[int], min_bytes: int
+    common: list[int], lefts: list[int], origins: Iterable, min_bytes: int
 ) -> tuple[list[tuple[int, int, int]], list[int]]:
     """The maximal repeats among sorted suffixes as (length, first rank, last rank), and each suffix's longest.
 
     An interval of the common-prefix table cannot be extended to the right. It cannot be extended to the left
-    either if the symbols before its suffixes are not all the same.
+    either if the symbols before its suffixes are not all the same. It counts only if they have two ``origins``.
     """
-    changes = [0, *accumulate(one != other for one, other in pairwise(lefts))]
+    changes, moves = ([0, *accumulate(one != other for one, other in pairwise(each))] for each in (lefts, origins))
     repeats, longest = [], [0] * len(lefts)
     open_intervals, unclaimed = [(0, 0)], []
     for last, shared_with_next in enumerate([*common, 0]):
@@ -70,7 +70,7 @@ def maximal_intervals(
         first = last
         while shared_with_next < open_intervals[-1][0]:
             length, first = open_intervals.pop()
-            if length >= min_bytes and changes[first] < changes[last]:
+            if length >= min_bytes and changes[first] < changes[last] and moves[first] < moves[last]:
                 repeats.append((length, first, last))
                 while unclaimed and unclaimed[-1] >= first:
                     longest[unclaimed.pop()] = length
